@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -35,11 +36,15 @@ class Field:
 
 
 class Table:
-    """A stored table: a 64-bit ``id`` followed by the given fields."""
+    """A stored table: a 64-bit ``id`` followed by the given fields.
 
-    def __init__(self, name: str, *fields: Field, append_only: bool = False):
+    In the ``unique`` keys, text is equal if it differs only in case, accents or trailing spaces, and null equals nothing.
+    """
+
+    def __init__(self, name: str, *fields: Field, unique: Sequence[list[str]] = (), append_only: bool = False):
         self.name = name
         self.fields = {field.name: field for field in (Field("id", "bigint"), *fields)}
+        self.unique = unique
         self.append_only = append_only
 
     @property
@@ -59,6 +64,7 @@ STUDIOS = Table(
     Field("contract_active", "boolean", default=True),
     Field("contract_start", "date", required=False),
     Field("contract_end", "date", required=False),
+    unique=[["name"]],
 )
 TITLES = Table(
     "titles",
@@ -74,6 +80,7 @@ TITLES = Table(
 )
 MOVIE_ROWS = Table("movies", Field("duration_seconds", "bigint", bounds=UINT32))
 SERIES_ROWS = Table("series", Field("season_count", "int", default=1, bounds=UINT16))
+EPISODE_KEY = ["series_id", "season", "episode_number"]
 EPISODES = Table(
     "episodes",
     Field("series_id", "bigint", parent="series"),
@@ -81,6 +88,7 @@ EPISODES = Table(
     Field("episode_number", "int", bounds=UINT16),
     Field("episode_name", "string", max_length=200),
     Field("duration_seconds", "bigint", bounds=UINT32),
+    unique=[EPISODE_KEY],
 )
 SUBSCRIBERS = Table(
     "subscribers",
@@ -92,6 +100,7 @@ SUBSCRIBERS = Table(
     Field("status", "string", default=ACTIVE, values=(ACTIVE, IN_ARREARS, CANCELLED)),
     Field("balance", "decimal(10,2)", default=Decimal("0.00"), bounds=MONEY, check="balance >= 0"),
     Field("created_at", "timestamp_ntz"),
+    unique=[["email"], ["tax_id"]],
 )
 PROFILES = Table(
     "viewer_profiles",
@@ -119,6 +128,7 @@ SESSIONS = Table(
     Field("completed", "boolean", default=False),
     Field("started_at", "timestamp_ntz"),
     Field("updated_at", "timestamp_ntz"),
+    unique=[["profile_id", "movie_id"], ["profile_id", "episode_id"]],
 )
 CONSUMPTION = Table(
     "consumption",

@@ -5,9 +5,10 @@ if another owner holds the value at that moment. A statement with a blocked clai
 accepted one frees the values that its owner held in those slots. A null value only frees.
 
 Decisions therefore depend on each other: of (e1, t1), (e2, t1), (e2, t2), refusing the second admits the third.
-Each pass first decides, with ordered scans, every claim whose fate no open decision can change. That clears values
-wanted by any number of owners. The rest falls into independent groups, and each group that is known to fit in a task
-is played through in order there. A larger group takes another pass, which decides at least its earliest claim.
+Owners who share no value with anybody are cleared first. If too many claims are left for one task, ordered scans
+decide every claim whose fate no open decision can change, which clears values wanted by any number of owners. The
+rest falls into independent groups, and each group that is known to fit in a task is played through in order there.
+A larger group takes another pass, which decides at least its earliest claim.
 """
 
 from __future__ import annotations
@@ -36,24 +37,28 @@ def blocked_claims(claims: DataFrame, held: DataFrame) -> DataFrame:
     """``(seq, slot)`` of the blocked claims. ``held`` has the ``(owner, slot, value)`` in force at the start."""
     relevant = held.join(claims.select(*_VALUE).distinct(), _VALUE, "left_semi")
     granted = {"seq": F.lit(_START), "blocked": F.lit(False), "accepted": F.lit(True)}
-    working = materialize(union_all([claims.select(*_CLAIM), relevant.withColumns(granted)]))
+    everything = materialize(union_all([claims.select(*_CLAIM), relevant.withColumns(granted)]))
+    working = materialize(_of_rivals(everything))
     limit = task_rows(claims.sparkSession)
     decided = []
-    while True:
-        narrowed = materialize(_decide_certain(working))
-        working = materialize(_still_relevant(narrowed))
-        decided.append(narrowed)
-        if working.count() <= limit:
-            decided.append(_play_through(working.withColumn("group", F.lit(0))))
-            break
-        grouped = materialize(_independent_groups(working))
-        decided.append(_play_through(grouped.where(F.col("size") <= limit)))
-        working = grouped.where(F.col("size") > limit).drop("group", "size")
-        if working.isEmpty():
-            break
+    while working.count() > limit:
+        decided.append(materialize(_decide_certain(working)))
+        working = materialize(_still_relevant(decided[-1]))
+        if working.count() > limit:
+            grouped = materialize(_independent_groups(working))
+            decided.append(_play_through(grouped.where(F.col("size") <= limit)))
+            working = grouped.where(F.col("size") > limit).drop("group", "size")
+    decided.append(_play_through(working.withColumn("group", F.lit(0))))
     return union_all(part.where("blocked").select("seq", "slot") for part in decided).distinct()
 
 
+def _of_rivals(claims: DataFrame) -> DataFrame:
+    """All claims of the owners who hold or want a value that another owner holds or wants too."""
+    shared = claims.groupBy(*_VALUE).agg((F.min("owner") != F.max("owner")).alias("shared")).where("shared")
+    rivals = join_summary(claims, shared, _VALUE, "left_semi").select("owner").distinct()
+    return join_summary(claims, rivals, "owner", "left_semi")
+
+
 def _not_refused() -> Column:
     return F.coalesce("accepted", F.lit(True))
 
@@ -113,8 +118,8 @@ def _play_through(claims: DataFrame) -> DataFrame:
         held, holders, outcome = {}, Counter(), []
 
         def is_blocked(claim) -> bool:
-            if claim.blocked is not None:
-                return claim.blocked
+            if claim.blocked is not None or claim.value is None:
+                return bool(claim.blocked)
             return holders[claim.slot, claim.value] > (held.get((claim.owner, claim.slot)) == claim.value)
 
         in_order = group.sort_values(["seq", "owner"]).itertuples()

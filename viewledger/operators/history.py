@@ -3,54 +3,72 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from string import Formatter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.operators.changes import union_all
+from viewledger.operators.lineage import materialize
 from viewledger.operators.ordered import Step, scan_slices
 from viewledger.operators.slicing import Slicing, thin
 
 _START = -(2**63)
 
 
-def cell(*parts: Column | str) -> Column:
-    """The name of a piece of state, from literal text and columns. It is null, and so names nothing, if a part is."""
-    return F.concat(*(F.concat(F.lit(part).cast("string"), F.lit("/")) for part in parts))
+def cell(template: str, when: str = "true") -> Column:
+    """The name of a piece of state, such as ``titles/{row}/parent``, with columns in the braces.
+
+    It is null, and so names nothing, if one of those columns is null or the SQL condition ``when`` does not hold.
+    """
+    pieces = [piece for text, column, _, _ in Formatter().parse(template) for piece in (f"'{text}'", column) if piece]
+    return F.expr(f"CASE WHEN {when} THEN concat({', '.join(pieces)}) END")
 
 
 class History:
     """Named cells of state that statements read and write in ``seq`` order.
 
     ``initial`` has the ``(cell, value)`` in force at the start. ``step`` says how writes add up: ``latest`` for
-    registers, ``running_sum`` for counters. Slices for hot cells are planned on first use and then kept.
+    registers, ``running_sum`` for counters. ``reads`` names the cells that a statement looks at, and each of the
+    ``writes`` is a cell and a value. ``few`` says that there are too few statements for any cell to be hot.
     """
 
-    def __init__(self, initial: DataFrame, step: Callable[[str], Step]):
-        self.initial = initial.withColumns({"seq": F.lit(_START), "is_write": F.lit(1)})
-        self.step = step
-        self.slicing: Slicing | None = None
-
-    def consult(
-        self, statements: DataFrame, reads: Mapping[str, Column], writes: Sequence[tuple[Column, Column]]
-    ) -> DataFrame:
-        """Add a column per read cell, with its value just before the statement. A write is a cell and a value."""
-
-        def entry(name: Column, is_write: int, answer: str | None = None, value: Column | None = None) -> Column:
-            fields = {"cell": name, "is_write": is_write, "answer": answer, "value": value}
-            return F.struct(*(F.lit(content).alias(field) for field, content in fields.items()))
-
-        # The statement itself travels under a cell of its own, which saves joining the answers back.
-        entries = F.array(
-            entry(cell("statement", F.col("seq")), 0),
-            *(entry(name, 0, answer) for answer, name in reads.items()),
-            *(entry(name, 1, value=value) for name, value in writes),
-        )
-        spread = statements.select("seq", F.struct("*").alias("statement"), F.inline(entries)).where(F.col("cell").isNotNull())
-        carries = (F.col("is_write") == 0) & F.col("answer").isNull()
-        timeline = union_all([spread.withColumn("statement", F.when(carries, F.col("statement"))), self.initial])
-        self.slicing = self.slicing or Slicing(thin(timeline), ["cell"], ["seq", "is_write"])
-        answered = scan_slices(timeline, self.slicing, {"value": self.step("value")}).where(F.col("is_write") == 0)
-        answers = [F.max(F.when(F.col("answer") == answer, F.col("value"))).alias(answer) for answer in reads]
-        gathered = answered.groupBy("seq").agg(F.first("statement", ignorenulls=True).alias("statement"), *answers)
-        return gathered.select("statement.*", *reads)
+    def __init__(
+        self,
+        initial: DataFrame,
+        step: Callable[[str], Step],
+        reads: Mapping[str, Column],
+        writes: Sequence[tuple[Column, Column]],
+        few: bool = False,
+    ):
+        # A statement's entries are the statement itself, its reads and its writes, in that order. Travelling under a
+        # cell of its own saves joining the answers back to it.
+        self._first_write = 1 + len(reads)
+        self._cells = F.array(cell("statement/{seq}"), *reads.values(), *(name for name, _ in writes))
+        self._payload = {
+            "statement": F.when(F.col("entry") == 0, F.col("statement")),
+            "value": F.get(F.array(*(value for _, value in writes)), F.col("entry") - self._first_write),
+        }
+        self._answers = {
+            name: F.expr(f"max(CASE WHEN entry = {entry} THEN value END) AS {name}")
+            for entry, name in enumerate(reads, start=1)
+        }
+        self._initial = initial.withColumns({"seq": F.lit(_START), "entry": F.lit(self._first_write)})
+        self._steps = {"value": step("value")}
+        self._slicing = Slicing(None, ["cell"], ["seq", "entry"]) if few else None
+
+    def consult(self, statements: DataFrame) -> DataFrame:
+        """Add one column per read, with the value of its cell just before the statement."""
+        if self._slicing is None:
+            # Hot cells are looked for once, since later calls differ only in which writes take effect.
+            statements = materialize(statements)
+            self._slicing = Slicing(self._entries(thin(statements)), ["cell"], ["seq", "entry"])
+        timeline = union_all([self._entries(statements), self._initial])
+        answered = scan_slices(timeline, self._slicing, self._steps).where(f"entry < {self._first_write}")
+        statement = F.first("statement", ignorenulls=True).alias("statement")
+        return answered.groupBy("seq").agg(statement, *self._answers.values()).select("statement.*", *self._answers)
+
+    def _entries(self, statements: DataFrame) -> DataFrame:
+        whole = F.struct("*").alias("statement")
+        spread = statements.select("*", whole, F.posexplode(self._cells).alias("entry", "cell"))
+        return spread.where("cell IS NOT NULL").withColumns(self._payload).select("cell", "seq", "entry", *self._payload)

@@ -16,7 +16,6 @@ from viewledger.operators.changes import top_per_key
 from viewledger.operators.joins import join_summary
 
 ACCEPTED = "accepted"
-ROW_RULES = ("not_null", "enum", "bounds", "check", "one_item")
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
@@ -48,18 +47,18 @@ def reject(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     return rows.withColumn("verdict", verdict)
 
 
-def _field_rules(field: Field) -> Iterable[tuple[str, Column]]:
-    value = F.col(field.name)
+def _field_rules(field: Field) -> Iterable[tuple[str, str]]:
+    """Each rule of a column, with the SQL condition under which a row breaks it."""
     if field.required:
-        yield "not_null", value.isNull()
+        yield "not_null", f"{field.name} IS NULL"
     if field.values:
-        yield "enum", ~code(value).isin(*field.values)
+        yield "enum", f"upper(rtrim({field.name})) NOT IN ({', '.join(map(repr, field.values))})"
     if field.max_length is not None:
-        yield "bounds", F.char_length(value) > field.max_length
+        yield "bounds", f"char_length({field.name}) > {field.max_length}"
     if field.bounds:
-        yield "bounds", ~value.between(*field.bounds)
+        yield "bounds", f"{field.name} NOT BETWEEN {field.bounds[0]} AND {field.bounds[1]}"
     if field.check:
-        yield "check", ~F.expr(field.check)
+        yield "check", f"NOT ({field.check})"
 
 
 def row_rules(table: Table, columns: Iterable[str], listed_only: bool = False) -> dict[str, Column]:
@@ -68,15 +67,12 @@ def row_rules(table: Table, columns: Iterable[str], listed_only: bool = False) -
     For updates, ``listed_only`` checks a column only in the rows that name it in ``changed``.
     """
     columns = list(columns)
-    found = [
-        (rule, is_listed(column) & broken if listed_only else broken)
-        for column in columns
-        for rule, broken in _field_rules(table.fields[column])
-    ]
-    if set(ITEM) <= set(columns):
-        found.append(("one_item", ~names_one_item()))
-    grouped = {name: [broken for rule, broken in found if rule == name] for name in ROW_RULES}
-    return {name: any_of(conditions) for name, conditions in grouped.items() if conditions}
+    conditions: dict[str, list[str]] = {"not_null": [], "enum": [], "bounds": [], "check": []}
+    for column in columns:
+        for rule, broken in _field_rules(table.fields[column]):
+            conditions[rule].append(f"array_contains(changed, '{column}') AND {broken}" if listed_only else broken)
+    rules = {rule: F.expr(" OR ".join(broken)) for rule, broken in conditions.items() if broken}
+    return rules | {"one_item": ~names_one_item()} if set(ITEM) <= set(columns) else rules
 
 
 def with_stored_codes(rows: DataFrame, table: Table) -> DataFrame:

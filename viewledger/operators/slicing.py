@@ -24,33 +24,39 @@ class Slicing:
     """Slices for rows grouped by ``key`` and sorted by ``order``, a list of non-null integer columns.
 
     The cuts are sampled rows of the hot keys, so slices are even however the order is distributed. They only steer
-    where the work is done: results are the same for any cuts, and ``sample`` (see ``thin``) may therefore come from a
-    cheaper stage of the input. There are at most ``SAMPLE_LIMIT`` cuts. A hot key gets slices of
-    about one task's size, or smaller ones to reach ``min_slices``. Any other key forms a single slice, and without a
-    key the whole table counts as one hot key.
+    where the work is done: results are the same for any cuts. The ``sample`` (see ``thin``) may therefore come from a
+    cheaper stage of the input, or be None for an input that is known to be small.
+
+    There are at most ``SAMPLE_LIMIT`` cuts. A hot key gets slices of about one task's size, or smaller ones to reach
+    ``min_slices``. Any other key forms a single slice. Without a key, the whole table counts as one hot key.
     """
 
-    def __init__(self, sample: DataFrame, key: Sequence[str], order: Sequence[Column | str], min_slices: int = 32):
+    def __init__(self, sample: DataFrame | None, key: Sequence[str], order: Sequence[Column | str], min_slices: int = 32):
         self.key = list(key)
         self.order = [F.col(column) if isinstance(column, str) else column for column in order]
+        # Hashing skips nulls, so their positions are hashed too.
         fingerprint = F.xxhash64(F.lit(0), *self.key, *map(F.isnull, self.key))
-        self.place = F.array(fingerprint, *(column.cast("bigint") for column in self.order))
+        self.place = F.array(fingerprint, *self.order)
+        self.cuts: list[list[int]] = []
+        self.is_hot = F.lit(not self.key)
+        if sample is None:
+            return
 
         per_task = min(SAMPLES_PER_TASK, task_rows(sample.sparkSession))
         hot_keys = (
             sample.select(self.place.alias("place"))
-            .orderBy(F.xxhash64("place"))
+            .orderBy(F.rand(seed=2))
             .limit(SAMPLE_LIMIT)
             .groupBy(F.col("place")[0].alias("fingerprint"))
             .agg(F.sort_array(F.collect_list("place")).alias("places"))
             .where(F.size("places") >= (per_task if self.key else 0))
             .collect()
         )
-        self.cuts = []
         for hot in sorted(hot_keys):
             step = max(1, min(per_task, len(hot.places) // min_slices))
             self.cuts += hot.places[step::step]
-        self.is_hot = fingerprint.isin([hot.fingerprint for hot in hot_keys]) if self.key else F.lit(True)
+        if self.key and hot_keys:
+            self.is_hot = fingerprint.isin([hot.fingerprint for hot in hot_keys])
 
     def label(self, rows: DataFrame) -> DataFrame:
         """Add the slice number, which never decreases along the order of a key."""
@@ -58,9 +64,9 @@ class Slicing:
             return rows.withColumn(SLICE, F.lit(0))
         cuts = F.from_json(F.lit(json.dumps(self.cuts)), "array<array<bigint>>")
         strides = F.lit([2**power for power in reversed(range(len(self.cuts).bit_length()))])
-        cuts_passed = F.aggregate(
-            strides,
-            F.lit(0),
-            lambda passed, stride: F.when(self.place >= F.get(cuts, passed + stride - 1), passed + stride).otherwise(passed),
-        )
+
+        def bisect(passed: Column, stride: Column) -> Column:
+            return F.when(self.place >= F.get(cuts, passed + stride - 1), passed + stride).otherwise(passed)
+
+        cuts_passed = F.aggregate(strides, F.lit(0), bisect)
         return rows.withColumn(SLICE, F.when(self.is_hot, cuts_passed).otherwise(0))

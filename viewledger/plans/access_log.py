@@ -61,10 +61,12 @@ def _decide_by_batch(screened: DataFrame, journal: Journal) -> DataFrame:
     return screened
 
 
-def ingest_access_logs(spark: SparkSession, source: str, target: str | None = None, now: datetime = RUN_TIME) -> DataFrame:
+def ingest_access_logs(
+    spark: SparkSession, source: str, target: str | None = None, now: datetime = RUN_TIME, strict: bool = False
+) -> DataFrame:
     """Validate, stamp, number and append presses of play, each on its own merits. Returns what became of each."""
     db = Database.for_job(spark, source, target)
-    with db.transaction() as changes:
+    with db.transaction(strict) as changes:
         append_plays(changes, db.feed("access_logs"), now)
     journal = log_journal(db)
     logged = journal.applied().select("seq", F.lit(ACCEPTED).alias("verdict"), F.col("id").alias("log_id"), "device", "occurred_at")

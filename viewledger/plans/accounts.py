@@ -22,7 +22,7 @@ from viewledger.operators.rules import check_target, is_accepted, keep_last, rej
 from viewledger.operators.slicing import Slicing, thin
 from viewledger.policy import APP, COLUMN_GRANTS
 from viewledger.sources.database import Database
-from viewledger.sources.journal import Journal
+from viewledger.sources.journal import Journal, change_journal
 from viewledger.sources.statements import column_updates, inserts, screened_inserts, screened_updates
 
 # Each is unique on its own, ignoring case, accents and trailing spaces.
@@ -54,7 +54,7 @@ def signup_defaults(spark: SparkSession, source: str, now: datetime = RUN_TIME)
 def register_subscribers(spark: SparkSession, source: str, target: str | None = None, now: datetime = RUN_TIME) -> DataFrame:
     """Admit sign-ups in order under all account rules. A rejected one reserves neither its e-mail nor its tax id."""
     db = Database.for_job(spark, source, target)
-    journal = Journal(db, "register_subscribers")
+    journal = change_journal(db, "register_subscribers")
     subscribers = db.table("subscribers")
     requests = materialize(journal.pending(screened_inserts(db.feed("change_feed"), APP, SUBSCRIBERS)))
     claims = identifier_values(ids_from_seq(requests.where(is_accepted()), subscribers), IDENTIFIERS, "seq")
@@ -68,7 +68,7 @@ def register_subscribers(spark: SparkSession, source: str, target: str | None =
 def update_subscribers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Apply the application's account updates in order, each whole or not at all. A replaced e-mail becomes free."""
     db = Database.for_job(spark, source, target)
-    journal = Journal(db, "update_subscribers")
+    journal = change_journal(db, "update_subscribers")
     subscribers = db.table("subscribers")
     columns = COLUMN_GRANTS[APP, "subscribers"]
     pending = journal.pending(screened_updates(db.feed("change_feed"), APP, SUBSCRIBERS, columns))
@@ -87,7 +87,7 @@ def cancel_subscriptions(spark: SparkSession, source: str, target: str | None =
     An account's last status request decides.
     """
     db = Database.for_job(spark, source, target)
-    journal = Journal(db, "cancel_subscriptions")
+    journal = change_journal(db, "cancel_subscriptions")
     subscribers = db.table("subscribers")
     requests = journal.pending(column_updates(db.feed("change_feed"), APP, SUBSCRIBERS, "status"))
     compared = requests.join(subscribers.select("id", F.col("status").alias("previous_status"), "balance"), "id", "left")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.functions.text import folded
-from viewledger.model import EPISODES, STUDIOS, SUBTYPES, TABLES, TITLES
+from viewledger.model import EPISODE_KEY, EPISODES, STUDIOS, SUBTYPES, TABLES, TITLES
 from viewledger.operators.changes import union_all, update_rows, with_defaults
 from viewledger.operators.ids import assign_ids
 from viewledger.operators.rules import (
@@ -21,11 +21,9 @@ from viewledger.operators.slicing import thin
 from viewledger.plans.catalog import item_totals, with_title_id
 from viewledger.policy import ADMIN, INSERT
 from viewledger.sources.database import Database, Transaction
-from viewledger.sources.journal import Journal
+from viewledger.sources.journal import change_journal
 from viewledger.sources.statements import column_updates, inserted_value, screened_inserts, statements
 
-EPISODE_KEY = ["series_id", "season", "episode_number"]
-
 
 def store_titles(changes: Transaction, titles: DataFrame) -> None:
     """Write a new titles table, and keep the movie and series tables in step if the database has them."""
@@ -43,7 +41,7 @@ def removal_time() -> Column:
 def register_studios(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Add new studios whose names are unique when case, accents and trailing spaces are ignored."""
     db = Database.for_job(spark, source, target)
-    journal = Journal(db, "register_studios")
+    journal = change_journal(db, "register_studios")
     studios = db.table("studios")
     feed = journal.pending(statements(db.feed("change_feed"), ADMIN, INSERT, "studios"))
     requests = screened_inserts(feed, ADMIN, STUDIOS).withColumn("name_key", folded("name"))
@@ -57,7 +55,7 @@ def register_studios(spark: SparkSession, source: str, target: str | None = None
 def add_titles(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Validate new titles, fill in their defaults and add them under an existing studio."""
     db = Database.for_job(spark, source, target)
-    journal = Journal(db, "add_titles")
+    journal = change_journal(db, "add_titles")
     requests = journal.pending(screened_inserts(db.feed("change_feed"), ADMIN, TITLES))
     with db.transaction() as changes:
         accepted = journal.record(changes, check_foreign_keys(requests, db.parents(TITLES)))
@@ -68,7 +66,7 @@ def add_titles(spark: SparkSession, source: str, target: str | None = None) -> D
 def add_title_subtypes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Attach movie and series rows to titles, refusing those whose title is missing or of the other kind."""
     db = Database.for_job(spark, source, target)
-    journal = Journal(db, "add_title_subtypes")
+    journal = change_journal(db, "add_title_subtypes")
     feed = journal.pending(statements(db.feed("change_feed"), ADMIN, INSERT, *SUBTYPES))
     titles = db.table("titles")
     screened = union_all(_screen_subtype_rows(feed, titles, name) for name in SUBTYPES)
@@ -96,7 +94,7 @@ def _screen_subtype_rows(feed: DataFrame, titles: DataFrame, name: str) -> DataF
 def add_episodes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Add episodes to existing series, keeping series, season and number unique."""
     db = Database.for_job(spark, source, target)
-    journal = Journal(db, "add_episodes")
+    journal = change_journal(db, "add_episodes")
     episodes = db.table("episodes")
     requests = journal.pending(screened_inserts(db.feed("change_feed"), ADMIN, EPISODES))
     decided = check_unique(check_foreign_keys(requests, db.parents(EPISODES)), EPISODE_KEY, episodes)
@@ -111,7 +109,7 @@ def retire_titles(spark: SparkSession, source: str, target: str | None = None) -
     A title's last request decides.
     """
     db = Database.for_job(spark, source, target)
-    journal = Journal(db, "retire_titles")
+    journal = change_journal(db, "retire_titles")
     before = db.table("titles")
     requests = journal.pending(column_updates(db.feed("change_feed"), ADMIN, TITLES, "active"))
     with db.transaction() as changes:

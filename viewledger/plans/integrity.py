@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Container, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from viewledger.operators.rules import check_target, check_unique, first_broken,
 from viewledger.plans.catalog_changes import store_titles
 from viewledger.policy import ADMIN, DELETE, UPDATE
 from viewledger.sources.database import Database, Transaction
-from viewledger.sources.journal import Journal
+from viewledger.sources.journal import change_journal
 from viewledger.sources.statements import NEW_ID_COLUMN, TARGET_COLUMN, per_table, statements
 
 
@@ -39,24 +39,22 @@ def stored_ids(db: Database, names: Iterable[str]) -> DataFrame:
     return union_all(db.table(name).select(F.lit(name).alias("table_name"), "id") for name in names)
 
 
-def child_counts(db: Database) -> DataFrame:
-    """``(table_name, id, child_rows)`` for everything that has direct children, in one scan of each table."""
-
-    def link(parent: str, column: str) -> Column:
-        return F.struct(F.lit(parent).alias("table_name"), F.col(column).alias("id"))
-
-    links = [db.table(name).select(F.inline(F.array(link("titles", "id")))) for name in SUBTYPES]
+def child_counts(db: Database, among: Container[str] = TABLES) -> DataFrame:
+    """``(table_name, id, child_rows)`` for everything with direct children ``among`` these tables, each read once."""
+    links = []
     for name, table in TABLES.items():
-        if table.parents:
-            rows = db.distinct_plays(*table.parents) if name == "access_logs" else db.table(name)
-            links.append(rows.select(F.inline(F.array(*(link(parent, column) for column, parent in table.parents.items())))))
-    return union_all(links).where(F.col("id").isNotNull()).groupBy("table_name", "id").agg(F.count("*").alias("child_rows"))
+        parents = {"id": "titles"} if name in SUBTYPES else table.parents
+        if parents and name in among:
+            rows = db.distinct_plays(*parents) if name == "access_logs" else db.table(name)
+            named = rows.select(*(F.col(column).alias(parent) for column, parent in parents.items()))
+            links.append(named.unpivot([], named.columns, "table_name", "id"))
+    return union_all(links).dropna().groupBy("table_name", "id").agg(F.count("*").alias("child_rows"))
 
 
 def restrict_delete(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Carry out the admin's deletes of rows that nothing refers to. Each is weighed alone against the stored tables."""
     db = Database.for_job(spark, source, target)
-    journal = Journal(db, "restrict_delete")
+    journal = change_journal(db, "restrict_delete")
     sent = statements(db.feed("change_feed"), ADMIN, DELETE, *TARGET_COLUMN)
     requests = journal.pending(sent.select("seq", "table_name", per_table(TARGET_COLUMN).alias("id"))).distinct()
     row = ["table_name", "id"]
@@ -92,9 +90,18 @@ def id_columns(parent: str) -> dict[str, str]:
     return {parent: "id"} | children
 
 
-def _cascade(db: Database, parent: str, summarise) -> DataFrame:
+def cascade_key_update(changes: Transaction, parent: str, id_map: DataFrame) -> None:
+    """Give rows of any parent table new ids, and carry them into all descendants.
+
+    ``id_map`` has one ``(old_id, new_id)`` per row to renumber, and the new ids must be free.
+    """
+    columns = id_columns(parent)
+    store_tables(changes, {name: renumber(current_table(changes.db, name), columns[name], id_map) for name in columns})
+
+
+def _cascade(db: Database, parent: str, summarise: Callable[[Database, DataFrame], DataFrame]) -> DataFrame:
     """Renumber ``parent`` and its descendants in one version, together with a report of what that changes."""
-    journal = Journal(db, f"renumber_{parent}")
+    journal = change_journal(db, f"renumber_{parent}")
     sent = statements(db.feed("change_feed"), ADMIN, UPDATE, parent).where(F.col(NEW_ID_COLUMN[parent]).isNotNull())
     requests = sent.select("seq", F.col(TARGET_COLUMN[parent]).alias("old_id"), F.col(NEW_ID_COLUMN[parent]).alias("new_id"))
     stored = db.table(parent)
@@ -104,8 +111,7 @@ def _cascade(db: Database, parent: str, summarise) -> DataFrame:
     with db.transaction() as changes:
         id_map = journal.record(changes, check_unique(possible, ["new_id"])).select("old_id", "new_id")
         if not id_map.isEmpty():
-            columns = id_columns(parent)
-            store_tables(changes, {name: renumber(current_table(db, name), columns[name], id_map) for name in columns})
+            cascade_key_update(changes, parent, id_map)
         changes.append(report, summarise(db, id_map))
     return db.table(report)
 

@@ -72,7 +72,7 @@ def logs_by_profile(spark: SparkSession, source: str, target: str | None = None,
         gathered = db.log_table().withColumn("bucket", F.pmod(F.hash("profile_id"), buckets)).hint("rebalance", "bucket")
         writer = gathered.drop("bucket").write.bucketBy(buckets, "profile_id").sortBy("profile_id")
         writer.saveAsTable(_catalog_name(folder), format="parquet", path=folder)
-        changes.version.tables["access_logs"] = Stored(ACCESS_LOG.schema, [folder], buckets=buckets)
+        changes.adopt("access_logs", Stored(ACCESS_LOG.schema, [folder], buckets=buckets))
     # Read as plain files, a hot profile's bucket is split among tasks like any other large input.
     plays = (
         db.table("access_logs")
@@ -97,6 +97,23 @@ def bucketed_log(db: Database) -> DataFrame:
     return db.spark.table(name)
 
 
+def compact_tables(spark: SparkSession, source: str, max_folders: int = 16) -> DataFrame:
+    """Rewrite, in place, the tables that appends have spread over more than ``max_folders``. Returns their names.
+
+    A table that is laid out in partitions or buckets is left to its own layout job.
+    """
+    db = Database(spark, source)
+    scattered = {
+        name: len(stored.folders)
+        for name, stored in db.version.tables.items()
+        if len(stored.folders) > max_folders and not (stored.partition_by or stored.buckets)
+    }
+    with db.transaction() as changes:
+        for name in scattered:
+            changes.rewrite(name, db.table(name))
+    return spark.createDataFrame(list(scattered.items()), "table_name string, folders_before int")
+
+
 def _catalog_name(folder: str) -> str:
     """Spark knows about buckets only through its catalog, so each bucketed folder gets a table name."""
     return f"access_logs_{hashlib.sha256(folder.encode()).hexdigest()[:16]}"

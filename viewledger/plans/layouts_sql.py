@@ -1,6 +1,9 @@
 """The results of ``layouts`` in DuckDB SQL."""
 
 from viewledger.plans.shared_sql import half_up
+from viewledger.plans.viewing_sql import OPEN_SESSIONS
+
+OPEN_SESSIONS_LOOKUP = OPEN_SESSIONS
 
 LEDGER_BY_MONTH = """
     SELECT date_trunc('month', recorded_at)::DATE AS month_start, count(*) AS ledger_rows,

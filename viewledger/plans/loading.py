@@ -86,3 +86,9 @@ def load_database(spark: SparkSession, source: str, target: str | None = None) -
             )
         )
     return union_all(sizes)
+
+
+def run_sql(spark: SparkSession, source: str, query: str, as_of: date = AS_OF) -> DataFrame:
+    """Run a Spark SQL query over the tables and the analysts' view."""
+    register_views(Database(spark, source), as_of)
+    return spark.sql(query)

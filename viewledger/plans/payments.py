@@ -11,9 +11,9 @@ from viewledger.defaults import RUN_TIME
 from viewledger.functions.exact import from_cents, to_cents
 from viewledger.functions.times import SECOND, micros, month_start, months_apart, wall_clock
 from viewledger.model import CREDIT, DEBIT, MAX_MONEY, MONEY_LEDGER
+from viewledger.operators.balance import bounded_balance
 from viewledger.operators.changes import union_all
 from viewledger.operators.ids import ids_from_seq
-from viewledger.operators.balance import bounded_balance
 from viewledger.operators.lineage import materialize
 from viewledger.operators.ordered import previous, running_sum, scan
 from viewledger.operators.rules import is_accepted, reject, row_rules, with_stored_codes
@@ -85,10 +85,10 @@ def _post(changes: Transaction, entries: DataFrame) -> None:
     changes.upsert("subscribers", db.table("subscribers").drop("balance").join(balances, "id"), ["id"])
 
 
-def apply_transactions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def apply_transactions(spark: SparkSession, source: str, target: str | None = None, strict: bool = False) -> DataFrame:
     """Post credits and debits in order, refusing whole any that would overdraw or overflow its account."""
     db = Database.for_job(spark, source, target)
-    with db.transaction() as changes:
+    with db.transaction(strict) as changes:
         post_requests(changes, db.feed("payment_requests"))
     return payment_journal(db).entries().select("seq", "subscriber_id", "verdict", "balance_after")
 

@@ -106,8 +106,8 @@ def _moved_sessions(moves: DataFrame) -> DataFrame:
     )
 
 
-def apply_progress_feed(db: Database) -> Database:
-    with db.transaction() as changes:
+def apply_progress_feed(db: Database, strict: bool = False) -> Database:
+    with db.transaction(strict) as changes:
         apply_writes(changes, db.feed("progress"))
     return db
 
@@ -119,9 +119,9 @@ def resume_pointers(db: Database) -> DataFrame:
     return sessions.select("profile_id", *item_key(), F.col("id").alias("session_id"), *state)
 
 
-def ingest_playback(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def ingest_playback(spark: SparkSession, source: str, target: str | None = None, strict: bool = False) -> DataFrame:
     """Validate play-head writes, move the resume pointers and bill the ledger. Returns what each write did."""
-    db = apply_progress_feed(Database.for_job(spark, source, target))
+    db = apply_progress_feed(Database.for_job(spark, source, target), strict)
     return playback_journal(db).entries().select("seq", "verdict", "billed_seconds")
 
 

@@ -17,12 +17,12 @@ from viewledger.operators.ordered import running_count, scan
 from viewledger.operators.rules import check_foreign_keys, check_quota, check_target, is_accepted, is_listed
 from viewledger.policy import APP
 from viewledger.sources.database import Database, Transaction
-from viewledger.sources.journal import Journal
+from viewledger.sources.journal import Journal, change_journal
 from viewledger.sources.statements import CARRIED, screened_inserts, screened_updates
 
 
 def admission_journal(db: Database) -> Journal:
-    return Journal(db, "create_profiles")
+    return change_journal(db, "create_profiles")
 
 
 def admit_profiles(changes: Transaction, feed: DataFrame, now: datetime) -> None:
@@ -50,7 +50,7 @@ def update_profiles(spark: SparkSession, source: str, target: str | None = None)
     The quota guards inserts only, so an update may move a profile into a full account.
     """
     db = Database.for_job(spark, source, target)
-    journal = Journal(db, "update_profiles")
+    journal = change_journal(db, "update_profiles")
     profiles = db.table("viewer_profiles")
     columns = CARRIED["viewer_profiles"]
     requests = journal.pending(screened_updates(db.feed("change_feed"), APP, PROFILES, columns))

@@ -18,7 +18,7 @@ from viewledger.plans.replay.screening import does, screen_statements
 from viewledger.plans.replay.structure import PARENT_COLUMN, weigh_structure
 from viewledger.policy import DELETE, INSERT, UPDATE
 from viewledger.sources.database import Database
-from viewledger.sources.journal import Journal
+from viewledger.sources.journal import change_journal
 from viewledger.sources.statements import CARRIED, NEW_ID_COLUMN, TARGET_COLUMN
 
 _UNIQUE_TEXT = {"subscribers": IDENTIFIERS, "studios": ("name",)}
@@ -32,7 +32,7 @@ def replay_change_feed(spark: SparkSession, source: str, target: str | None = No
     resumes with the stretch it was in. Returns each statement's verdict and, for an accepted insert, the new row's id.
     """
     db = Database.for_job(spark, source, target)
-    journal = Journal(db, "replay_change_feed")
+    journal = change_journal(db, "replay_change_feed")
     feed = db.feed("change_feed")
     shares = [number / stretches for number in range(1, stretches)]
     ends = journal.pending(feed).agg(F.percentile_approx("seq", shares)).first()[0] if shares else None
@@ -49,13 +49,13 @@ def replay_change_feed(spark: SparkSession, source: str, target: str | None = No
 
 def _ids_in_use(db: Database, feed: DataFrame) -> DataFrame:
     """New rows are numbered above these, so that no statement can hit one by accident."""
-    mentioned = F.greatest(*{*TARGET_COLUMN.values(), *NEW_ID_COLUMN.values()})
+    mentioned = F.greatest(*TARGET_COLUMN.values(), *NEW_ID_COLUMN.values())
     return union_all([stored_ids(db, _INSERTABLE), feed.select(mentioned.alias("id"))])
 
 
 def _decide(db: Database, feed: DataFrame, ids_in_use: DataFrame) -> DataFrame:
     """The statements with their verdicts. ``id`` and the foreign keys hold identities, or the id of the new row."""
-    screened = materialize(screen_statements(feed))
+    screened = screen_statements(feed)
     refers_to_rows = ~does(INSERT) | ~F.col("table_name").isin(*_UNIQUE_TEXT)
     weighed = weigh_structure(db, screened.where(is_accepted() & refers_to_rows)).withColumnRenamed("verdict", "outcome")
     resolved = {

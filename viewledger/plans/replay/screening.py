@@ -5,13 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.model import SUBTYPES, TABLES, Table
-from viewledger.operators.changes import union_all
-from viewledger.operators.rules import is_listed, reject, row_rules, with_stored_codes
+from viewledger.model import SUBTYPES, TABLES
+from viewledger.operators.lineage import materialize
+from viewledger.operators.rules import (
+    ACCEPTED,
+    first_broken,
+    is_accepted,
+    is_listed,
+    reject,
+    row_rules,
+    with_stored_codes,
+)
 from viewledger.policy import DELETE, INSERT, UPDATE, append_only_rule, grant_rules
-from viewledger.sources.statements import CARRIED, NEW_ID_COLUMN, TARGET_COLUMN, inserted_value, sent_value
-
-_HEADER = ("seq", "changed_at", "actor_role", "table_name", "op", "verdict")
+from viewledger.sources.statements import CARRIED, NEW_ID_COLUMN, TARGET_COLUMN, inserted_value, per_table
 
 
 def does(op: str) -> Column:
@@ -23,32 +29,35 @@ def screen_statements(feed: DataFrame) -> DataFrame:
 
     ``changed`` is reduced to the columns that are really set, which for an insert are all that the feed carries.
     """
-    unknown = ~F.col("table_name").isin(*TABLES) | ~F.col("op").isin(INSERT, UPDATE, DELETE)
-    permitted = reject(feed, grant_rules() | append_only_rule() | {"unknown_statement": unknown})
-    # Statements on sessions and ledgers carry no values, so all that they can do is to delete a session.
-    bare = reject(permitted.where(~F.col("table_name").isin(*CARRIED)), {"not_null": ~does(DELETE)})
-    parts = [_screen_values(permitted.where(F.col("table_name") == name), TABLES[name]) for name in CARRIED]
-    return union_all([*parts, bare.select(*_HEADER, F.col("entry_id").alias("target_id"))]).distinct()
-
-
-def _screen_values(statements: DataFrame, table: Table) -> DataFrame:
-    columns = list(CARRIED[table.name])
-    renumberable = table.name in NEW_ID_COLUMN
-    new_id = F.when(does(UPDATE), F.col(NEW_ID_COLUMN[table.name])) if renumberable else F.lit(None).cast("bigint")
-    strays = F.array_except("changed", F.lit([*columns, "id"] if renumberable else columns))
-    well_formed = reject(
-        statements,
-        {"unknown_column": does(UPDATE) & (F.size(strays) > 0), "not_null": does(UPDATE) & is_listed("id") & new_id.isNull()},
-    )
-    target_id = F.col(TARGET_COLUMN[table.name])
-    flat = well_formed.select(
-        *_HEADER,
-        (target_id if table.name in SUBTYPES else F.when(~does(INSERT), target_id)).alias("target_id"),
+    table_name = F.col("table_name")
+    carried = per_table({name: F.lit(list(columns)) for name, columns in CARRIED.items()})
+    settable = F.when(table_name.isin(*NEW_ID_COLUMN), F.array_append(carried, "id")).otherwise(carried)
+    new_id = F.when(does(UPDATE), per_table(NEW_ID_COLUMN))
+    malformed = {
+        "unknown_statement": ~table_name.isin(*TABLES) | ~F.col("op").isin(INSERT, UPDATE, DELETE),
+        "unknown_column": does(UPDATE) & (F.size(F.array_except("changed", settable)) > 0),
+        # Statements on sessions and ledgers carry no values, so all that they can do is to delete a session.
+        "not_null": (carried.isNull() & ~does(DELETE)) | (does(UPDATE) & is_listed("id") & new_id.isNull()),
+    }
+    target_id = per_table(TARGET_COLUMN).otherwise(F.col("entry_id"))
+    setting = F.when(does(INSERT), carried).when(does(UPDATE), F.array_intersect("changed", carried))
+    owners = {column: TABLES[name] for name, columns in CARRIED.items() for column in columns}
+    flat = reject(feed, grant_rules() | append_only_rule() | malformed).select(
+        "seq",
+        "changed_at",
+        "actor_role",
+        "table_name",
+        "op",
+        "verdict",
+        F.when(~does(INSERT) | table_name.isin(*SUBTYPES), target_id).alias("target_id"),
         new_id.alias("new_id"),
-        F.when(does(INSERT), F.lit(columns)).when(does(UPDATE), F.array_intersect("changed", F.lit(columns))).alias("changed"),
-        *(
-            F.when(does(INSERT), inserted_value(table, name)).when(does(UPDATE) & is_listed(name), sent_value(name)).alias(name)
-            for name in columns
-        ),
+        setting.alias("changed"),
+        *(inserted_value(table, column).alias(column) for column, table in owners.items()),
     )
-    return with_stored_codes(reject(flat, row_rules(table, columns, listed_only=True)), table)
+    screened = flat.distinct().withColumns({column: F.when(is_listed(column), F.col(column)) for column in owners})
+    faults = {}
+    for name, columns in CARRIED.items():
+        screened = with_stored_codes(screened, TABLES[name])
+        faults[name] = first_broken(row_rules(TABLES[name], columns, listed_only=True))
+    verdict = F.when(is_accepted(), per_table(faults).otherwise(ACCEPTED)).otherwise(F.col("verdict"))
+    return materialize(screened.withColumn("verdict", verdict))

@@ -6,11 +6,17 @@ the verdicts are those of running the statements in order. The number of passes
 statements that overturn each other, not the length of the feed.
 
 Ids can change, so a stored row is known here by its *identity*, the id that it had at the start. Inserted rows get
-ids that the feed never mentions, so no statement can refer to one.
+ids that the feed never mentions, so no statement can refer to one. A pass consults three kinds of state in turn:
+
+- ``<table>/<id>``: the identity of the row that has this id now.
+- ``<table>/<identity>/<attribute>``: a row's parent, its place in a series, and the subtypes it has or may take.
+- ``<table>/<identity>/children`` and ``place/<series>/<season>/<number>``: numbers of rows.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,171 +25,197 @@ from viewledger.operators.changes import union_all
 from viewledger.operators.history import History, cell
 from viewledger.operators.lineage import materialize
 from viewledger.operators.ordered import latest, running_sum
-from viewledger.operators.rules import first_broken, is_accepted
-from viewledger.plans.catalog_changes import EPISODE_KEY
+from viewledger.operators.rules import first_broken
 from viewledger.plans.integrity import child_counts
-from viewledger.plans.replay.screening import does
-from viewledger.policy import DELETE, INSERT
+from viewledger.session import task_rows
 from viewledger.sources.database import Database, in_parallel
 from viewledger.sources.statements import per_table
 
 # The foreign key of each table that statements can attach to a parent.
 PARENT_COLUMN = {"viewer_profiles": "subscriber_id", "titles": "studio_id", "episodes": "series_id"}
-_WITH_OWN_IDS = ("subscribers", "viewer_profiles", "studios", "titles", "episodes", "play_sessions")
-_NUMBERING = ("season", "episode_number")
-
-
-def _id_space(table: Column) -> Column:
-    return F.when(table.isin(*SUBTYPES), "titles").otherwise(table)
-
 
-def _holding(value: Column | None) -> Column:
-    """A register's content. The wrapper lets a write of null empty the register."""
-    return F.struct(F.lit(value).cast("bigint").alias("held"))
+# What the rules need to know about the stored rows of each table, as integers or null.
+_ATTRIBUTES = {
+    "subscribers": {},
+    "studios": {},
+    "viewer_profiles": {"parent": "subscriber_id"},
+    "titles": {
+        "parent": "studio_id",
+        **{f"has_{name}": f"if({subtype.column} IS NULL, NULL, 1)" for name, subtype in SUBTYPES.items()},
+        **{f"takes_{name}": f"if(kind = '{subtype.kind}', 1, NULL)" for name, subtype in SUBTYPES.items()},
+    },
+    "episodes": {"parent": "series_id", "season": "season", "episode_number": "episode_number"},
+    "play_sessions": {column: column for column in SESSIONS.parents},
+}
+
+# What can be wrong with a statement, in terms of the cells that it has read.
+_ID_FAULTS = {
+    "missing": "row IS NULL AND (op != 'insert' OR on_subtype)",
+    "foreign_key": "parent_id IS NOT NULL AND parent IS NULL",
+    "duplicate": "occupant IS NOT NULL",
+}
+_PRESENCE_FAULTS = {
+    "missing": "on_subtype AND op != 'insert' AND has_subtype IS NULL",
+    "duplicate": "op = 'insert' AND has_subtype IS NOT NULL",
+}
+_RELATIVE_FAULTS = {
+    "subtype": "on_subtype AND op = 'insert' AND takes_subtype IS NULL",
+    "foreign_key": "table_name = 'episodes' AND parent_id IS NOT NULL AND parent_is_series IS NULL",
+    "duplicate": "zeroifnull(rivals) > 0",
+    "quota": f"zeroifnull(siblings) >= {PROFILE_QUOTA}",
+    "restricted": "zeroifnull(children) > 0 OR payments IS NOT NULL",
+}
+_VERDICTS = ("subtype", "missing", "foreign_key", "duplicate", "quota", "restricted")
+
+
+def _none_of(*faults: dict[str, str]) -> str:
+    return " AND ".join(f"NOT ({condition})" for group in faults for condition in group.values())
 
 
 def weigh_structure(db: Database, statements: DataFrame) -> DataFrame:
     """``seq``, the ``verdict``, and the identities of the target (``row``) and of the ``parent`` being set."""
-    parent_table = per_table({name: F.lit(TABLES[name].parents[column]) for name, column in PARENT_COLUMN.items()})
-    statements = statements.select(
-        "seq",
-        "table_name",
-        "op",
-        "target_id",
-        F.nullif("new_id", "target_id").alias("new_id"),
-        parent_table.alias("parent_table"),
-        per_table(PARENT_COLUMN).alias("parent_id"),
-        *_NUMBERING,
-    )
-    ids, attributes, counters = _initial_state(db, statements)
-    # Most deletes fail and most other statements succeed, which makes a good first guess.
-    guess = statements.withColumns({"assumed": ~does(DELETE) & F.col("new_id").isNull(), "assumed_row": F.col("target_id")})
+    statements = _outline(statements)
+    few = statements.count() <= task_rows(db.spark)
+    registers, counters = _initial_state(db, statements)
+    stages = [_ids(registers, few), _attributes(registers, few), _counts(counters, few)]
+    groups = (_ID_FAULTS, _PRESENCE_FAULTS, _RELATIVE_FAULTS)
+    verdict = first_broken({name: F.expr(" OR ".join(f[name] for f in groups if name in f)) for name in _VERDICTS})
+    outcome = [
+        f"NOT ({_none_of(_ID_FAULTS)}) OR {_none_of(_RELATIVE_FAULTS)} AS fits",
+        "if(verdict = 'accepted' AND (new_id IS NOT NULL OR op = 'delete' AND NOT on_subtype), row, NULL) AS leaving",
+    ]
+    # A guess says which statements suit their relatives, and which rows give up their id. Most deletes fail.
+    guess = statements.selectExpr("*", "op != 'delete' AS assumed", "bigint(NULL) AS assumed_leaving")
     while True:
-        weighed = _count_relatives(counters, _read_attributes(attributes, _resolve_ids(ids, guess))).withColumn("verdict", _verdict())
-        weighed = materialize(weighed.select(*guess.columns, "row", "parent", "verdict"))
-        moved = is_accepted() & F.col("new_id").isNotNull() & ~F.col("row").eqNullSafe(F.col("assumed_row"))
-        if weighed.where((is_accepted() != F.col("assumed")) | moved).isEmpty():
+        consulted = guess
+        for stage in stages:
+            consulted = stage.consult(consulted)
+        decided = consulted.withColumn("verdict", verdict)
+        weighed = materialize(decided.selectExpr(*guess.columns, "row", "parent", "verdict", *outcome))
+        if weighed.where("fits != assumed OR leaving IS DISTINCT FROM assumed_leaving").isEmpty():
             return weighed.select("seq", "verdict", "row", "parent")
-        guess = weighed.select(*statements.columns, is_accepted().alias("assumed"), F.col("row").alias("assumed_row"))
+        guess = weighed.selectExpr(*statements.columns, "fits AS assumed", "leaving AS assumed_leaving")
+
+
+def _outline(statements: DataFrame) -> DataFrame:
+    """The structural part of each statement. A ``space`` is the table whose ids are meant; subtypes use the title's."""
+    parents = {name: TABLES[name].parents[column] for name, column in PARENT_COLUMN.items()}
+    on_subtype = F.col("table_name").isin(*SUBTYPES)
+    return statements.select(
+        *("seq", "table_name", "op", "target_id", "kind", "season", "episode_number"),
+        F.nullif("new_id", "target_id").alias("new_id"),
+        on_subtype.alias("on_subtype"),
+        F.when(on_subtype, "titles").otherwise(F.col("table_name")).alias("space"),
+        per_table(PARENT_COLUMN).alias("parent_id"),
+        per_table({name: F.lit(parent) for name, parent in parents.items()}).alias("parent_table"),
+    ).withColumn("parent_space", F.expr("if(parent_table = 'series', 'titles', parent_table)"))
+
+
+class _Registers(History):
+    """Cells that hold an integer or nothing. Each of the ``writes`` is a cell and its new content in SQL."""
+
+    def __init__(self, initial: DataFrame, reads: dict[str, Column], writes: list[tuple[Column, str]], few: bool):
+        super().__init__(initial, latest, reads, [(name, _holding(content)) for name, content in writes], few)
+        self._contents = {answer: F.col(f"{answer}.held") for answer in reads}
+
+    def consult(self, statements: DataFrame) -> DataFrame:
+        return super().consult(statements).withColumns(self._contents)
+
+
+def _holding(content: str) -> Column:
+    """The wrapper lets a write of null empty a register."""
+    return F.expr(f"named_struct('held', bigint({content}))")
 
 
 def _named_ids() -> dict[str, Column]:
-    own = _id_space(F.col("table_name"))
     return {
-        "row": cell(own, F.col("target_id")),
-        "occupant": cell(own, F.col("new_id")),
-        "parent": cell(_id_space(F.col("parent_table")), F.col("parent_id")),
+        "row": cell("{space}/{target_id}"),
+        "occupant": cell("{space}/{new_id}"),
+        "parent": cell("{parent_space}/{parent_id}"),
     }
 
 
-def _stored_attributes(name: str) -> dict[str, Column]:
-    """What the rules need to know about a stored row of a table, as integers."""
-    known = {"parent": F.col(PARENT_COLUMN[name])} if name in PARENT_COLUMN else {}
-    if name == "episodes":
-        known |= {column: F.col(column) for column in _NUMBERING}
-    if name == "play_sessions":
-        known |= {column: F.col(column) for column in SESSIONS.parents}
-    if name == "titles":
-        for table, subtype in SUBTYPES.items():
-            known[f"has_{table}"] = F.when(F.col(subtype.column).isNotNull(), 1)
-            known[f"fits_{table}"] = F.when(F.col("kind") == subtype.kind, 1)
-    return known
-
-
-def _initial_state(db: Database, statements: DataFrame) -> tuple[History, History, History]:
-    """The stored state, as far as the statements can reach it."""
+def _initial_state(db: Database, statements: DataFrame) -> list[DataFrame]:
+    """The stored registers and counters, as far as the statements can reach them."""
     named = materialize(statements.select(F.explode(F.array(*_named_ids().values())).alias("named")).distinct())
-    ids, attributes = [], []
-    for name in _WITH_OWN_IDS:
-        rows = db.table(name).withColumn("named", cell(name, F.col("id"))).join(named, "named", "left_semi")
-        ids.append(rows.select(F.col("named").alias("cell"), _holding(F.col("id")).alias("value")))
-        cells = [
-            F.struct(cell(name, F.col("id"), attribute).alias("cell"), _holding(value).alias("value"))
-            for attribute, value in _stored_attributes(name).items()
-        ]
-        if cells:
-            attributes.append(rows.select(F.inline(F.array(*cells))))
-    children = (
-        child_counts(db)
-        .join(named, cell(_id_space(F.col("table_name")), F.col("id")) == F.col("named"), "left_semi")
-        .select(cell(F.col("table_name"), F.col("id")).alias("cell"), F.col("child_rows").alias("value"))
-    )
-    places = db.table("episodes").select(cell("place", *map(F.col, EPISODE_KEY)).alias("cell"), F.lit(1).alias("value"))
-    states = [union_all(ids), union_all(attributes), union_all([children, places])]
-    stored = in_parallel(db.spark, [lambda state=state: materialize(state) for state in states])
-    return History(stored[0], latest), History(stored[1], latest), History(stored[2], running_sum)
 
+    def reachable(rows: DataFrame, name: Column) -> DataFrame:
+        return rows.join(named, name == F.col("named"), "left_semi")
 
-def _read_registers(history: History, statements: DataFrame, reads: dict[str, Column], writes: list) -> DataFrame:
-    """``writes`` are a condition, a cell and its new content."""
-    consulted = history.consult(statements, reads, [(F.when(when, name), _holding(value)) for when, name, value in writes])
-    return consulted.withColumns({answer: F.col(f"{answer}.held") for answer in reads})
+    states = []
+    for table, attributes in _ATTRIBUTES.items():
+        contents = {f"{table}/{{id}}": "id"} | {f"{table}/{{id}}/{name}": sql for name, sql in attributes.items()}
+        state = F.create_map(*(part for name, sql in contents.items() for part in (cell(name), _holding(sql))))
+        states.append(reachable(db.table(table), cell(f"{table}/{{id}}")).select(state.alias("state")))
+    registers = union_all(states).select(F.explode("state").alias("cell", "value"))
 
+    # Payments are counted apart from a subscriber's other children, which are what the quota is about.
+    children = child_counts(db, set(TABLES) - {"money_ledger"}).withColumn("kind", F.lit("children"))
+    payments = child_counts(db, {"money_ledger"}).withColumn("kind", F.lit("payments"))
+    space = F.when(F.col("table_name").isin(*SUBTYPES), "titles").otherwise(F.col("table_name"))
+    families = reachable(children.union(payments).withColumn("space", space), cell("{space}/{id}"))
+    places = db.table("episodes").select(cell("place/{series_id}/{season}/{episode_number}"), F.lit(1))
+    counters = families.select(cell("{table_name}/{id}/{kind}"), "child_rows").union(places).toDF("cell", "value")
+    return in_parallel(db.spark, [partial(materialize, registers), partial(materialize, counters)])
 
-def _resolve_ids(ids: History, statements: DataFrame) -> DataFrame:
-    """Find out which rows the ids of a statement stand for at its moment."""
-    reads = _named_ids()
-    assumed = F.col("assumed")
-    vacates = F.col("new_id").isNotNull() | (does(DELETE) & ~F.col("table_name").isin(*SUBTYPES))
-    writes = [(assumed & vacates, reads["row"], None), (assumed, reads["occupant"], F.col("assumed_row"))]
-    return _read_registers(ids, statements, reads, writes)
 
+def _ids(registers: DataFrame, few: bool) -> History:
+    """Which rows the ids of a statement stand for at its moment."""
+    leaves = "assumed_leaving IS NOT NULL"
+    writes = [(cell("{space}/{target_id}", leaves), "NULL"), (cell("{space}/{new_id}", leaves), "assumed_leaving")]
+    return _Registers(registers, _named_ids(), writes, few)
 
-def _read_attributes(attributes: History, statements: DataFrame) -> DataFrame:
-    """Find out where the target hangs before the statement, and which subtype rows exist."""
-    table = F.col("table_name")
 
-    def own(attribute: Column | str, *tables: str) -> Column:
-        return F.when(table.isin(*tables), cell(_id_space(table), F.col("row"), attribute))
+def _attributes(registers: DataFrame, few: bool) -> History:
+    """Where the target hangs before the statement, and which subtype rows a title has and may take."""
 
+    def own(attribute: str, when: str = "true") -> Column:
+        tables = ", ".join(f"'{table}'" for table, attributes in _ATTRIBUTES.items() if attribute in attributes)
+        return cell(f"{{space}}/{{row}}/{attribute}", f"table_name IN ({tables}) AND {when}")
+
+    movable = ("parent", "season", "episode_number")
     reads = {
-        "old_parent": own("parent", *PARENT_COLUMN),
-        **{f"old_{column}": own(column, "episodes") for column in _NUMBERING},
-        **{column: own(column, "play_sessions") for column in SESSIONS.parents},
-        "has_subtype": own(F.concat(F.lit("has_"), table), *SUBTYPES),
-        "fits_subtype": own(F.concat(F.lit("fits_"), table), *SUBTYPES),
-        "parent_is_series": F.when(table == "episodes", cell("titles", F.col("parent"), "has_series")),
+        **{f"old_{name}": own(name) for name in (*movable, *SESSIONS.parents)},
+        "has_subtype": cell("titles/{row}/has_{table_name}", "on_subtype"),
+        "takes_subtype": cell("titles/{row}/takes_{table_name}", "on_subtype"),
+        "parent_is_series": cell("titles/{parent}/has_series", "table_name = 'episodes'"),
     }
-    assumed = F.col("assumed")
-    writes = [(assumed & F.col(name).isNotNull(), reads[f"old_{name}"], F.col(name)) for name in ("parent", *_NUMBERING)]
-    writes.append((assumed, reads["has_subtype"], F.when(~does(DELETE), 1)))
-    return _read_registers(attributes, statements, reads, writes)
-
-
-def _count_relatives(counters: History, statements: DataFrame) -> DataFrame:
-    """Count the target's children, its new parent's children, and the episodes in the place that it moves to."""
-    table, parent_table = F.col("table_name"), F.col("parent_table")
-    position = ("parent", *_NUMBERING)
-    old_place = cell("place", *(F.col(f"old_{name}") for name in position))
-    new_place = F.when(~does(DELETE), cell("place", *(F.coalesce(name, f"old_{name}") for name in position)))
+    # Adding a subtype row that exists, or removing one that does not, would leave its register as it is anyway.
+    applies = f"assumed AND {_none_of(_ID_FAULTS)}"
+    adds_or_removes = f"on_subtype AND op != 'update' AND {applies}"
+    takes = {name: sql for name, sql in _ATTRIBUTES["titles"].items() if name.startswith("takes_")}
+    writes = [
+        *((own(name, f"{name} IS NOT NULL AND {applies}"), name) for name in movable),
+        *((own(name, f"kind IS NOT NULL AND {applies}"), sql) for name, sql in takes.items()),
+        (cell("titles/{row}/has_{table_name}", adds_or_removes), "if(op = 'insert', 1, NULL)"),
+    ]
+    return _Registers(registers, reads, writes, few)
+
+
+def _counts(counters: DataFrame, few: bool) -> History:
+    """How many children the target and its new parent have, and how many episodes are in the place that it takes."""
+    old_place = cell("place/{old_parent}/{old_season}/{old_episode_number}")
+    new_place = cell(
+        "place/{nvl(parent, old_parent)}/{nvl(season, old_season)}/{nvl(episode_number, old_episode_number)}",
+        "op != 'delete'",
+    )
     reads = {
-        "children": F.when(does(DELETE), cell(table, F.col("row"))),
-        "siblings": F.when(does(INSERT) & (table == "viewer_profiles"), cell(parent_table, F.col("parent"))),
-        "rivals": F.when(~new_place.eqNullSafe(old_place), new_place),
+        "children": cell("{table_name}/{row}/children", "op = 'delete'"),
+        "payments": cell("subscribers/{row}/payments", "op = 'delete' AND table_name = 'subscribers'"),
+        "siblings": cell("subscribers/{parent}/children", "op = 'insert' AND table_name = 'viewer_profiles'"),
+        "rivals": F.nullif(new_place, old_place),
     }
-    title = F.when(table.isin(*SUBTYPES), cell("titles", F.col("row")))
-    gains = [cell(parent_table, F.col("parent")), new_place, F.when(does(INSERT), title)]
+    gains = [
+        new_place,
+        cell("{parent_table}/{parent}/children"),
+        cell("titles/{row}/children", "on_subtype AND op = 'insert'"),
+    ]
     losses = [
-        F.when(does(DELETE) | F.col("parent").isNotNull(), cell(parent_table, F.col("old_parent"))),
         old_place,
-        F.when(does(DELETE), title),
-        *(cell(parent, F.col(column)) for column, parent in SESSIONS.parents.items()),
+        cell("{parent_table}/{old_parent}/children", "op = 'delete' OR parent IS NOT NULL"),
+        cell("titles/{row}/children", "on_subtype AND op = 'delete'"),
+        *(cell(f"{parent}/{{old_{column}}}/children") for column, parent in SESSIONS.parents.items()),
     ]
-    writes = [(F.when(F.col("assumed"), name), F.lit(step)) for step, names in ((1, gains), (-1, losses)) for name in names]
-    return counters.consult(statements, reads, writes)
-
-
-def _verdict() -> Column:
-    on_subtype = F.col("table_name").isin(*SUBTYPES)
-    has_subtype = F.col("has_subtype").isNotNull()
-    no_parent = F.col("parent").isNull() | ((F.col("parent_table") == "series") & F.col("parent_is_series").isNull())
-    return first_broken(
-        {
-            "subtype": on_subtype & does(INSERT) & F.col("fits_subtype").isNull(),
-            "missing": ~does(INSERT) & (F.col("row").isNull() | (on_subtype & ~has_subtype)),
-            "foreign_key": F.col("parent_id").isNotNull() & no_parent,
-            "duplicate": F.col("occupant").isNotNull() | (F.col("rivals") > 0) | (does(INSERT) & has_subtype),
-            "quota": F.col("siblings") >= PROFILE_QUOTA,
-            "restricted": F.col("children") > 0,
-        }
-    )
+    applies = F.expr(f"assumed AND {_none_of(_ID_FAULTS, _PRESENCE_FAULTS)}")
+    writes = [(F.when(applies, name), F.lit(step)) for step, names in ((1, gains), (-1, losses)) for name in names]
+    return History(counters, running_sum, reads, writes, few)

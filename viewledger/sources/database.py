@@ -28,6 +28,10 @@ MAX_PATCHES = 8
 CONCURRENT_WRITES = 6
 
 
+class RejectedRows(ValueError):
+    """A strict transaction met rows that break a rule."""
+
+
 @dataclass(frozen=True)
 class Stored:
     """Where a table's rows lie. Partitions and buckets describe the first folder; later ones are plain appends."""
@@ -176,12 +180,13 @@ class Database:
         return self.spark.read.schema(schema).parquet(*folders)
 
     @contextmanager
-    def transaction(self) -> Iterator[Transaction]:
+    def transaction(self, strict: bool = False) -> Iterator[Transaction]:
         """Collect changes and publish them as one version. The database reads as before until the block ends.
 
-        A location takes one writer at a time: one that finds its version already published fails.
+        A location takes one writer at a time: one that finds its version already published fails. A ``strict``
+        transaction also fails, publishing nothing, if it would quarantine any row.
         """
-        changes = Transaction(self)
+        changes = Transaction(self, strict)
         yield changes
         in_parallel(self.spark, changes.writes)
         if changes.version != self.version:
@@ -192,8 +197,9 @@ class Database:
 class Transaction:
     """Changes to several tables. Unless a method says otherwise, its write runs when the transaction ends."""
 
-    def __init__(self, db: Database):
+    def __init__(self, db: Database, strict: bool):
         self.db = db
+        self.strict = strict
         self.version = replace(db.version, tables=dict(db.version.tables), marks=dict(db.version.marks))
         self.writes: list[Callable[[], None]] = []
 
@@ -206,6 +212,8 @@ class Transaction:
         folder = Folder(self.db.spark, self.new_folder(kept))
         rows.withColumn("kept", keep).write.partitionBy("kept").parquet(folder.location)
         written = {flag: [folder / f"kept={flag}"] if folder.has(f"kept={flag}") else [] for flag in ("true", "false")}
+        if self.strict and written["false"]:
+            raise RejectedRows(f"nothing was changed, because the rows in {written['false'][0]} were rejected")
         schema = _schema(_conform(kept, rows))
         self._extend(kept, schema, written["true"])
         self._extend(rest, _schema(rows), written["false"])
@@ -231,6 +239,10 @@ class Transaction:
         else:
             self.rewrite(name, upsert(self.db.table(name), rows, key) if self.db.stored(name) else rows)
 
+    def adopt(self, name: str, stored: Stored) -> None:
+        """Make files that the caller has written to a ``new_folder`` the new version of a table."""
+        self.version.tables[name] = stored
+
     def mark(self, name: str, progress: int | str) -> None:
         """Record how far a job has come, together with its changes."""
         self.version.marks[name] = progress

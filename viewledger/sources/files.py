@@ -43,16 +43,17 @@ class Folder:
         if self.has(name) or not self._fs.rename(draft, self._path(self / name)):
             raise FileExistsError(self / name)
 
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> Folder:
+        """Make a new folder for intermediate data, which is removed again when the application ends."""
+        folder = cls(spark, fresh_location(spark, "scratch"))
+        made = folder._path(folder.location)
+        folder._fs.mkdirs(made)
+        folder._fs.deleteOnExit(made)
+        return folder
+
 
 def fresh_location(spark: SparkSession, purpose: str) -> str:
     """An unused location inside the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/viewledger/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
-
-
-def scratch_location(spark: SparkSession) -> str:
-    """A location for an intermediate table, in a folder that is made here and removed when the application ends."""
-    folder = Folder(spark, fresh_location(spark, "scratch"))
-    made = folder._path(folder.location)
-    folder._fs.mkdirs(made)
-    folder._fs.deleteOnExit(made)
-    return folder / "rows"
+    application = f"{shared_folder(spark).rstrip('/')}/viewledger/{spark.sparkContext.applicationId}"
+    return f"{application}/{purpose}-{uuid.uuid4().hex}"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,16 +12,31 @@ from viewledger.operators.joins import null_safe_join
 from viewledger.operators.rules import is_accepted, reject
 from viewledger.sources.database import Database, Transaction
 
+_REPLAY = "replay_change_feed"
+# The jobs that decide a statement as a whole. The others take one column from it, which does no harm twice.
+_WHOLE_STATEMENT_JOBS = (
+    "register_subscribers",
+    "update_subscribers",
+    "create_profiles",
+    "update_profiles",
+    "register_studios",
+    "add_titles",
+    "add_title_subtypes",
+    "add_episodes",
+    "restrict_delete",
+)
+
 
 class Journal:
     """Two tables, ``applied/<name>`` and ``quarantine/<name>``, that between them hold each ``seq`` once.
 
     They are committed together with the job's effects. If a stored table keeps ``seq`` itself, it can serve as the
-    ``applied`` one.
+    ``applied`` one. Rows that one of the ``peers`` has decided are not pending either.
     """
 
-    def __init__(self, db: Database, name: str, applied: str | None = None):
+    def __init__(self, db: Database, name: str, applied: str | None = None, peers: Sequence[str] = ()):
         self.db = db
+        self.peers = [Journal(db, peer) for peer in peers]
         self.applied_table = applied or f"applied/{name}"
         self.quarantine_table = f"quarantine/{name}"
 
@@ -39,7 +56,8 @@ class Journal:
 
     def pending(self, rows: DataFrame) -> DataFrame:
         """The rows that have no verdict yet."""
-        return rows.join(_since(self.entries(), rows).select("seq"), "seq", "left_anti") if self else rows
+        decided = [journal.entries().select("seq") for journal in (self, *self.peers) if journal]
+        return rows.join(_since(union_all(decided), rows), "seq", "left_anti") if decided else rows
 
     def repeated(self, rows: DataFrame) -> DataFrame:
         """The rows that have a verdict already."""
@@ -59,6 +77,11 @@ class Journal:
         return changes.append_split(decided, keep, self.applied_table, self.quarantine_table)
 
 
+def change_journal(db: Database, job: str) -> Journal:
+    """The journal of a job on the change feed. The full replay and the narrower jobs skip each other's statements."""
+    return Journal(db, job, peers=_WHOLE_STATEMENT_JOBS if job == _REPLAY else [_REPLAY])
+
+
 def _since(entries: DataFrame, rows: DataFrame) -> DataFrame:
     """Only entries from the lowest ``seq`` of the rows on matter. A literal bound lets the scan skip older files."""
     lowest = rows.agg(F.min("seq")).first()[0]

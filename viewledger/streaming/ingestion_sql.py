@@ -2,9 +2,14 @@
 
 from viewledger.plans.access_log_sql import STAMPED_TIME
 from viewledger.plans.payments_sql import TRIED_REQUESTS
+from viewledger.plans.playback_sql import CONSUMPTION_FROM_PROGRESS, SESSION_STATE
 from viewledger.plans.profiles_sql import PROFILE_REQUESTS
 from viewledger.plans.shared_sql import VALID_PLAYS
 
+STREAM_CONSUMPTION = CONSUMPTION_FROM_PROGRESS
+
+STREAM_SESSION_STATE = SESSION_STATE
+
 STREAM_BALANCES = f"WITH {TRIED_REQUESTS} SELECT * FROM totals WHERE last_seq IS NOT NULL"
 
 STREAM_ACCESS_LOGS = f"""

@@ -62,6 +62,9 @@ def run_stream(
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", db.folder / f"_streams/{name}")
     writer.foreachBatch(commit).trigger(**trigger).start().awaitTermination()
+    if mark not in db.version.marks:
+        # No file has arrived yet, but readers should find the tables.
+        commit(db.spark.createDataFrame([], rows.schema), -1)
 
 
 def set_aside_repeats(changes: Transaction, journal: Journal, batch: DataFrame) -> None:
