@@ -10,6 +10,7 @@ import random
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
+from viewledger.model import EPISODE_KEY, ITEM
 from viewledger.sources.statements import CARRIED, NEW_ID_COLUMN
 
 _MOMENTS = [datetime(2025, 11, 2, 4), datetime(2026, 3, 8, 2, 30), datetime(2026, 6, 1), datetime(2026, 7, 1)]
@@ -33,12 +34,14 @@ class _Generator(random.Random):
         return self.one(None, self.moment().date())
 
     def spelling(self, stem: str, number: int) -> str:
-        return self.one(stem, stem.upper(), stem.replace("a", "ã"), stem.replace("a", "á")) + f"{number}" + self.one("", " ")
+        variant = self.one(stem, stem.upper(), stem.replace("a", "ã"), stem.replace("a", "a\u0301"))
+        return f"{variant}{number}" + self.one("", " ")
 
     def item(self) -> dict:
         movie, episode = self.key(6), self.key(12)
         usual = self.one((movie, None), (None, episode))
-        return dict(zip(("movie_id", "episode_id"), self.mostly(usual, (None, None), (movie, episode), (99, None), (None, 99))))
+        odd = [(None, None), (movie, episode), (99, None), (None, 99)]
+        return dict(zip(ITEM, self.mostly(usual, *odd)))
 
     def viewing(self) -> dict:
         return {"profile_id": self.mostly(self.key(14), 99), **self.item()}
@@ -133,7 +136,7 @@ def _catalog(pick: _Generator) -> dict[str, list[dict]]:
     pick.shuffle(places)
 
     def episode(number: int) -> dict:
-        return dict(zip(("series_id", "season", "episode_number"), places[number]), duration_seconds=pick.mostly(1600, 0))
+        return dict(zip(EPISODE_KEY, places[number]), duration_seconds=pick.mostly(1600, 0))
 
     return {"studios": pick.stored(7, studio), "titles": pick.stored(20, title), "episodes": pick.stored(24, episode)}
 

@@ -6,8 +6,8 @@ import unicodedata
 from decimal import Decimal
 from functools import cache
 
-from viewledger.model import SUBTYPES, TABLES
-from viewledger.sources.statements import CARRIED, NEW_ID_COLUMN, TARGET_COLUMN
+from viewledger.model import ID_NAMES, SUBTYPES, TABLES
+from viewledger.sources.statements import CARRIED, NEW_ID_COLUMN
 
 _LEDGERS = ("consumption", "access_logs", "money_ledger")
 _APP_TABLES = ("subscribers", "viewer_profiles", "play_sessions")
@@ -47,7 +47,7 @@ class Service:
         try:
             self._authorise(sent)
             if sent["op"] == "delete":
-                self._delete(sent["table_name"], sent[TARGET_COLUMN.get(sent["table_name"], "entry_id")])
+                self._delete(sent["table_name"], sent[ID_NAMES.get(sent["table_name"], "entry_id")])
             else:
                 self._write(sent, new_row_id)
         except Refused as refusal:
@@ -58,7 +58,8 @@ class Service:
         role, op, name = sent["actor_role"], sent["op"], sent["table_name"]
         app_may = (op in ("insert", "update") and name in _APP_TABLES) or (op == "insert" and name in _LEDGERS[1:])
         _refuse_if(role != "admin" and not (role == "app" and app_may), "denied_operation")
-        _refuse_if((role, op, name) == ("app", "update", "subscribers") and set(sent["changed"]) - _APP_COLUMNS, "denied_column")
+        if (role, op, name) == ("app", "update", "subscribers"):
+            _refuse_if(set(sent["changed"]) - _APP_COLUMNS, "denied_column")
         _refuse_if(name in _LEDGERS and op != "insert", "append_only")
         _refuse_if(name not in TABLES or op not in ("insert", "update", "delete"), "unknown_statement")
         _refuse_if(name not in CARRIED and op != "delete", "not_null")
@@ -70,7 +71,7 @@ class Service:
         return title if title and title[SUBTYPES[name].column] is not None else None
 
     def _children(self, name: str, key: int) -> list[tuple[dict, str]]:
-        links = [(child, column) for child, table in TABLES.items() for column, to in table.parents.items() if to == name]
+        links = [(child, column) for child in TABLES for column, to in TABLES[child].parents.items() if to == name]
         return [(row, column) for child, column in links for row in self.tables[child].values() if row[column] == key]
 
     def _delete(self, name: str, key: int | None) -> None:
@@ -85,7 +86,7 @@ class Service:
 
     def _write(self, sent: dict, new_row_id: object) -> None:
         name, inserting = sent["table_name"], sent["op"] == "insert"
-        key = sent[TARGET_COLUMN[name]]
+        key = sent[ID_NAMES[name]]
         new_key = None if inserting else sent.get(NEW_ID_COLUMN.get(name))
         if not inserting:
             _refuse_if(set(sent["changed"]) - {*CARRIED[name], *["id"] * (name in NEW_ID_COLUMN)}, "unknown_column")
@@ -110,8 +111,8 @@ class Service:
         _refuse_if(new_key not in (None, key) and self._find(name, new_key), "duplicate")
         self._check_unique(name, row, values)
         if inserting and name == "viewer_profiles":
-            siblings = [other for other in self.tables[name].values() if other["subscriber_id"] == values["subscriber_id"]]
-            _refuse_if(len(siblings) >= 5, "quota")
+            owners = [other["subscriber_id"] for other in self.tables[name].values()]
+            _refuse_if(owners.count(values["subscriber_id"]) >= 5, "quota")
 
         row.update(values)
         if new_key is not None:

@@ -43,7 +43,13 @@ _FILLERS = {
         "max_rating": 18,
         "created_at": NOON,
     },
-    "play_sessions": {"profile_id": 1, "position_seconds": 0, "completed": False, "started_at": NOON, "updated_at": NOON},
+    "play_sessions": {
+        "profile_id": 1,
+        "position_seconds": 0,
+        "completed": False,
+        "started_at": NOON,
+        "updated_at": NOON,
+    },
     "consumption": {"profile_id": 1, "seconds": 60, "recorded_at": NOON},
     "money_ledger": {"subscriber_id": 1, "recorded_at": NOON},
     "progress": {"profile_id": 1, "completed": False, "event_time": NOON},

@@ -9,6 +9,7 @@ from tests.support.row_by_row import Service, in_order
 from tests.support.sessions import in_background, selected, with_task_rows
 from tests.support.tables import read_source, records, statement, tuples, write_source
 from viewledger.plans.accounts import register_subscribers, update_subscribers
+from viewledger.plans.integrity import current_table
 from viewledger.plans.replay import job, replay_change_feed
 from viewledger.sources.database import Database
 
@@ -48,7 +49,7 @@ def _assert_replayed(source: str, db: Database, outcome: list[dict]) -> None:
     verdicts = {row["seq"]: service.run(row, new_ids[row["seq"]]) for row in in_order(tables["change_feed"])}
     assert sorted((row["seq"], row["verdict"]) for row in outcome) == list(verdicts.items())
     for name, rows in service.tables.items():
-        written = sorted(records(db.log_table() if name == "access_logs" else db.table(name)), key=lambda row: row["id"])
+        written = sorted(records(current_table(db, name)), key=lambda row: row["id"])
         assert written == [rows[key] for key in sorted(rows)], name
 
 

@@ -103,7 +103,8 @@ def test_intermediate_tables_go_to_the_shared_folder(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     session.conf.set(SHARED_FOLDER, str(tmp_path))
-    assert all(tmp_path in Path(file.removeprefix("file:")).parents for file in materialize(session.range(3)).inputFiles())
+    files = materialize(session.range(3)).inputFiles()
+    assert files and all(tmp_path in Path(file.removeprefix("file:")).parents for file in files)
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

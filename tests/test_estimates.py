@@ -43,8 +43,8 @@ def test_studio_audience(spark, source, target):
     for estimated, row in zip(tuples(approx_studio_audience(spark, source, target)), exact, strict=True):
         assert estimated[:3] == row[:3] and all(map(_is_close, estimated[3:], row[3:]))
 
-    spring = "month_start BETWEEN '2026-03-01' AND '2026-05-01'"
-    exact = _exactly(source, f"{_CREDITED} SELECT studio_id, count(DISTINCT profile_id) FROM credited WHERE {spring} GROUP BY 1")
+    in_spring = "credited WHERE month_start BETWEEN '2026-03-01' AND '2026-05-01'"
+    exact = _exactly(source, f"{_CREDITED} SELECT studio_id, count(DISTINCT profile_id) FROM {in_spring} GROUP BY 1")
     reach = dict(tuples(studio_reach(spark, target, date(2026, 3, 1), date(2026, 5, 1))))
     assert len(reach) == len(exact) and all(_is_close(reach[studio], viewers) for studio, viewers in exact)
 
@@ -55,7 +55,8 @@ def test_resume_quantiles(spark, source):
             SELECT s.*, series_id, if(movie_id IS NULL, e.duration_seconds, t.duration_seconds) AS duration
             FROM play_sessions s LEFT JOIN titles t ON t.id = movie_id LEFT JOIN episodes e ON e.id = episode_id
         ) WHERE NOT completed AND duration > 0 GROUP BY 1 ORDER BY 1"""
-    for row, (title, values) in zip(tuples(approx_resume_quantiles(spark, source)), _exactly(source, query), strict=True):
+    estimated = tuples(approx_resume_quantiles(spark, source))
+    for row, (title, values) in zip(estimated, _exactly(source, query), strict=True):
         assert row[:2] == (title, len(values)) and row[2] <= row[3] <= row[4]
         for estimate, level in zip(row[2:], (0.25, 0.5, 0.9)):
             assert estimate in values
@@ -64,7 +65,7 @@ def test_resume_quantiles(spark, source):
 
 
 def _assert_heavy_addresses(spark, source: str) -> None:
-    plays = spark.read.parquet(f"{source}/access_logs.parquet").select("seq", F.lower(F.trim("ip_address")).alias("address"))
+    plays = spark.read.parquet(f"{source}/access_logs.parquet").selectExpr("seq", "lower(trim(ip_address)) AS address")
     exact = dict(tuples(plays.where("address != ''").distinct().groupBy("address").count()))
     total = sum(exact.values())
     reported = tuples(approx_heavy_addresses(spark, source))
@@ -87,7 +88,8 @@ def test_heavy_addresses_among_far_more_than_the_sketch_holds(spark, tmp_path):
 
 
 def test_audit_sample_is_full_fair_and_repeatable(spark, source, tmp_path):
-    june = f"{_CREDITED} SELECT studio_id, list(id ORDER BY id) FROM credited WHERE month_start = '2026-06-01' GROUP BY 1"
+    june = f"""{_CREDITED}
+        SELECT studio_id, list(id ORDER BY id) FROM credited WHERE month_start = '2026-06-01' GROUP BY 1"""
     drawn = records(ledger_audit_sample(spark, source))
     places = []
     for studio, ids in _exactly(source, june):

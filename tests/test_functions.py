@@ -57,7 +57,8 @@ def test_age_counts_completed_years_toward_zero(spark):
     births = [date(2008, 6, 30), date(2008, 7, 1), date(2031, 11, 17), date(2026, 7, 1)]
     assert _evaluate(spark, births, age_in_years("x", date(2026, 6, 30))) == [18, 17, -5, 0]
     leap_day = [date(2000, 2, 29)]
-    assert [_evaluate(spark, leap_day, age_in_years("x", day)) for day in (date(2001, 2, 28), date(2001, 3, 1))] == [[0], [1]]
+    assert _evaluate(spark, leap_day, age_in_years("x", date(2001, 2, 28))) == [0]
+    assert _evaluate(spark, leap_day, age_in_years("x", date(2001, 3, 1))) == [1]
 
 
 def test_a_month_is_half_open(sliced):

@@ -65,7 +65,8 @@ def runs(request, spark, awkward, tmp_path_factory):
         target, source = str(targets / name), read_source(awkward)
         result, written = records(JOBS[name](spark, awkward, target)), contents(target)
         JOBS[name](spark, awkward, target)
-        return Run(Service(source).tables, {row["seq"]: row for row in source["change_feed"]}, result, written, contents(target))
+        feed = {row["seq"]: row for row in source["change_feed"]}
+        return Run(Service(source).tables, feed, result, written, contents(target))
 
     with in_background(run, selected(request, "name")) as results:
         yield lambda name: results[name,].result()
@@ -98,7 +99,8 @@ def test_accepted_rows_are_added_in_order_and_the_others_quarantined(runs, name,
     assert all(None not in row for row in _only(added, *required))
     assert all(row.get("created_at", RUN_TIME) == RUN_TIME and row.get("contract_active", True) for row in added)
     rejected = [row for row in run.result if row["verdict"] != "accepted"]
-    assert sorted(_only(run.written[f"quarantine/{name}"], "seq", "verdict")) == sorted(_only(rejected, "seq", "verdict"))
+    quarantined = run.written[f"quarantine/{name}"]
+    assert sorted(_only(quarantined, "seq", "verdict")) == sorted(_only(rejected, "seq", "verdict"))
 
 
 @pytest.mark.parametrize("name", ["ingest_playback"])
@@ -147,7 +149,9 @@ def test_only_deleted_rows_disappear(runs, name):
     assert run.before | {table: run.after(table) for table in expected if table in run.written} == expected
 
 
-@pytest.mark.parametrize(("name", "parent"), [("cascade_title_ids", "titles"), ("cascade_profile_ids", "viewer_profiles")])
+@pytest.mark.parametrize(
+    ("name", "parent"), [("cascade_title_ids", "titles"), ("cascade_profile_ids", "viewer_profiles")]
+)
 def test_a_cascade_changes_nothing_but_the_mapped_ids(runs, name, parent):
     run = runs(name)
     new_ids = dict(_only(run.result, "old_id", "new_id"))

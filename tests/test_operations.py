@@ -49,7 +49,8 @@ def test_nightly_run_resumes_and_carries_on_the_next_night(spark, source, target
         patch.setattr(nightly, "apply_writes", _stop)
         nightly.nightly_run(spark, source, target)
 
-    deliver(source, progress=[{"seq": 2, "movie_id": 1, "position_seconds": 130}], access_logs=[{"seq": 9, "movie_id": 1}])
+    deliver(source, progress=[{"seq": 2, "movie_id": 1, "position_seconds": 130}])
+    deliver(source, access_logs=[{"seq": 9, "movie_id": 1}])
     sizes = tuples(nightly.nightly_run(spark, source, target, now=datetime(2026, 8, 6)))
     assert {("tables", "money_ledger", 1), ("published/auditor", "consumption", 2)} <= set(sizes)
     db = Database(spark, target)
@@ -90,7 +91,8 @@ def test_state_history_grows_with_the_feed(spark, source, target):
     for seq, state in enumerate(["RJ", "rj", "SP"]):
         deliver(source, change_feed=[statement(seq, "app", "update", "subscribers", {"state": state}, subscriber_id=1)])
         history = subscriber_state_history(spark, source, target)
-    assert tuples(history.selectExpr("version", "state", "valid_to IS NULL")) == [(1, "SP", False), (2, "RJ", False), (3, "SP", True)]
+    versions = tuples(history.selectExpr("version", "state", "valid_to IS NULL"))
+    assert versions == [(1, "SP", False), (2, "RJ", False), (3, "SP", True)]
 
 
 def test_the_replay_skips_what_a_narrower_job_has_decided(spark, source, target):
@@ -101,11 +103,13 @@ def test_the_replay_skips_what_a_narrower_job_has_decided(spark, source, target)
 
 
 def test_any_parent_can_be_renumbered(spark, source, target):
-    db = Database.for_job(spark, deliver(source, money_ledger=[{"id": 1, "kind": "CREDITO", "amount": Decimal(1)}]), target)
+    deliver(source, money_ledger=[{"id": 1, "kind": "CREDITO", "amount": Decimal(1)}])
+    db = Database.for_job(spark, source, target)
     with db.transaction() as changes:
         cascade_key_update(changes, "subscribers", spark.sql("SELECT 1L AS old_id, 50L AS new_id"))
     assert tuples(db.table("subscribers"), "id") == [(50,)]
-    assert [tuples(db.table(name), "id", "subscriber_id") for name in ("viewer_profiles", "money_ledger")] == [[(1, 50)]] * 2
+    for name in ("viewer_profiles", "money_ledger"):
+        assert tuples(db.table(name), "id", "subscriber_id") == [(1, 50)]
 
 
 def test_the_audit_counts_each_broken_rule(spark, source):
@@ -138,7 +142,8 @@ def test_the_command_line_runs_a_job_with_its_parameters(spark, source, target,
 
 
 def test_the_command_line_runs_a_stream(spark, source, target, capsys):
-    cli.main(["stream_access_logs", "--source", source, "--target", target, "--files-per-batch", "1", "--now", "none"], spark)
+    options = ["--source", source, "--target", target, "--files-per-batch", "1", "--now", "none"]
+    cli.main(["stream_access_logs", *options], spark)
     assert "192.0.2.1" in capsys.readouterr().out
 
 

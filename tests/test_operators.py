@@ -42,7 +42,8 @@ def frame(session, rows, columns: str):
 def test_scan_equals_a_plain_window(spark, key, task_rows):
     pick = random.Random(1)
     keys = [(1, None)] * 3 + [(None, 1), (None, None)]
-    rows = [(*pick.choice([*keys, (seq, 0)]), seq % 7, seq, pick.choice([None, None, seq % 11 - 5])) for seq in range(600)]
+    values = [None] * 20 + list(range(-5, 6))
+    rows = [(*pick.choice([*keys, (seq, 0)]), seq % 7, seq, pick.choice(values)) for seq in range(600)]
     session = with_task_rows(spark, task_rows)
     steps = {
         "number": running_count(),
@@ -72,8 +73,8 @@ def test_scan_equals_a_plain_window(spark, key, task_rows):
 
 def test_slices_of_a_hot_key_are_even_when_its_order_is_not(spark):
     session = with_task_rows(spark, 2000)
-    bunched = F.when(F.col("id") % 1000 == 0, F.col("id") * 10**12).otherwise(F.col("id"))
-    rows = session.range(300_000).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"), bunched.alias("seq"))
+    bunched = "if(id % 1000 = 0, id * 1000000000000, id) AS seq"
+    rows = session.range(300_000).selectExpr("if(id % 3 = 0, 0, id) AS key", bunched)
     sizes = Slicing(thin(rows), ["key"], ["seq"]).label(rows).groupBy("key", SLICE).count()
     assert sizes.agg(F.max("count")).first()[0] < 3 * 2000
     assert sizes.where(f"key != 0 AND {SLICE} != 0").isEmpty()
@@ -91,9 +92,11 @@ def test_as_of_join_takes_the_last_event_up_to_the_row(sliced):
     rows = [(pick.choice([1, 3, None]), pick.randrange(40), seq) for seq in range(150)]
 
     def value_at(key, at):
-        return max(((time, seq, value) for k, time, seq, value in events if k == key and time <= at), default=[None])[-1]
+        earlier = [event[1:] for event in events if event[0] == key and event[1] <= at]
+        return max(earlier)[-1] if earlier else None
 
-    joined = as_of_join(frame(sliced, rows, "key at seq"), frame(sliced, events, "key at seq value"), ["key"], ["value"])
+    sides = frame(sliced, rows, "key at seq"), frame(sliced, events, "key at seq value")
+    joined = as_of_join(*sides, ["key"], ["value"])
     assert tuples(joined, "seq", "value") == [(seq, value_at(key, at)) for key, at, seq in rows]
 
 
@@ -103,7 +106,8 @@ def test_bounded_balance_equals_a_loop(spark, task_rows):
     ceiling = 1000
     openings = {1: 0, 2: 500, 3: 990, 4: -20}
     deltas = {1: (-80, -30, 50), 2: (-1, 1), 3: (-5, 9), 4: (7, 25)}
-    rows = [(owner, seq, openings[owner], pick.choice(deltas[owner])) for seq in range(700) for owner in [pick.choice([1, 1, 2, 3, 4])]]
+    owners = pick.choices([1, 1, 2, 3, 4], k=700)
+    rows = [(owner, seq, openings[owner], pick.choice(deltas[owner])) for seq, owner in enumerate(owners)]
     balances, expected = dict(openings), []
     for owner, seq, _, delta in rows:
         fits = 0 <= balances[owner] + delta <= ceiling
@@ -126,12 +130,14 @@ def test_components_of_a_long_chain_a_star_and_pairs(spark, task_rows):
 @pytest.mark.parametrize("task_rows", [1, 12, 100_000])
 def test_claims_in_chains_crowds_and_handovers(spark, task_rows):
     held = [(1, "email", "a"), (2, "email", "b"), (3, "email", "twin"), (4, "email", "twin")]
-    chain = [(10 + step, 100 + step, slot, f"{(step + shift) // 2}") for step in range(5) for slot, shift in (("email", 1), ("tax", 0))]
+    chain = [(10 + step, 100 + step, "email", f"e{(step + 1) // 2}") for step in range(5)]
+    chain += [(10 + step, 100 + step, "tax", f"t{step // 2}") for step in range(5)]
     crowd = [(200 + step, 200 + step, "email", "wanted") for step in range(30)]
     wishes = [(1, "b"), (2, "c"), (1, "b"), (1, "b"), (2, "a"), (3, "twin"), (4, None), (3, "twin"), (4, "c")]
     handovers = [(300 + step, owner, "email", value) for step, (owner, value) in enumerate(wishes)]
     session = with_task_rows(spark, task_rows)
-    blocked = blocked_claims(frame(session, chain + crowd + handovers, "seq owner slot value"), frame(session, held, "owner slot value"))
+    claims = frame(session, chain + crowd + handovers, "seq owner slot value")
+    blocked = blocked_claims(claims, frame(session, held, "owner slot value"))
     late_in_crowd = [(seq, "email") for seq in range(201, 230)]
     assert tuples(blocked) == [(11, "tax"), (13, "tax"), *late_in_crowd, (300, "email"), (305, "email")]
 
@@ -140,7 +146,7 @@ def test_claims_in_chains_crowds_and_handovers(spark, task_rows):
 def test_overlaps_equal_set_intersections(sliced, tile):
     pick = random.Random(4)
     sets = {10**12 + name: set(pick.sample(range(40), pick.randint(1, 25))) for name in range(18)}
-    membership = frame(sliced, [(name, member) for name, members in sets.items() for member in members], "set_id member")
+    membership = frame(sliced, [(name, member) for name in sets for member in sets[name]], "set_id member")
     expected = [(a, len(sets[a]), b, len(sets[b]), len(sets[a] & sets[b])) for a, b in permutations(sets, 2)]
     assert tuples(set_overlaps(membership, 3, tile)) == sorted(row for row in expected if row[-1] >= 3)
 
@@ -155,7 +161,8 @@ def test_ids_continue_after_the_stored_ones(sliced):
 
 def test_snapshot_changes(spark):
     snapshot = frame(spark, [(1, "a", 10), (2, "b", None), (3, "c", 30)], "id text number")
-    updates = frame(spark, [(1, 1, ["text", "number"], "x", 11), (2, 1, ["number"], "ignored", None)], "seq id changed text number")
+    sent = [(1, 1, ["text", "number"], "x", 11), (2, 1, ["number"], "ignored", None)]
+    updates = frame(spark, sent, "seq id changed text number")
     assert tuples(update_rows(snapshot, updates, ["text", "number"]))[0] == (1, "x", None)
     newer = frame(spark, [(8, "y", None), (9, "z", 5)], "id text number")
     assert tuples(upsert(snapshot, newer, ["number"]), "id") == [(1,), (3,), (8,), (9,)]

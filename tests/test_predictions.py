@@ -42,7 +42,8 @@ def test_recommendations_are_full_lists_that_beat_the_chart(predicted, name, tab
                 FROM ledger JOIN titles t ON t.id = title_id"""
     watched = run_duckdb(source, query).to_pandas()
     seen, later = (watched[watched.past == past].groupby("profile_id").title_id.agg(set) for past in (True, False))
-    chart = watched[watched.past & watched.active].groupby("title_id").size().sort_values(ascending=False, kind="stable")
+    viewers = watched[watched.past & watched.active].groupby("title_id").size()
+    chart = viewers.sort_values(ascending=False, kind="stable")
     lists = dict(list(result.sort_values("list_rank").groupby("profile_id")))
     assert lists.keys() <= set(seen.index)
     hits = chart_hits = 0
@@ -58,7 +59,9 @@ def test_recommendations_are_full_lists_that_beat_the_chart(predicted, name, tab
 
 
 @pytest.mark.parametrize("tables", ["medium"])
-@pytest.mark.parametrize(("name", "label", "bar"), [("predict_completion", "completed", 0.62), ("predict_lapse", "lapsed", 0.70)])
+@pytest.mark.parametrize(
+    ("name", "label", "bar"), [("predict_completion", "completed", 0.62), ("predict_lapse", "lapsed", 0.70)]
+)
 def test_probabilities_rank_well_and_are_calibrated(predicted, name, tables, label, bar):
     _, result = predicted(name, tables)
     assert _area_under_curve(result.probability, result[label]) >= bar

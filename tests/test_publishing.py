@@ -21,7 +21,13 @@ def source(spark, tmp_path) -> str:
 
 @pytest.mark.parametrize(
     ("role", "datasets"),
-    [("intern", None), ("APP", None), ("app", ["access_logs"]), ("auditor", ["money_ledger"]), ("analyst", ["subscribers"])],
+    [
+        ("intern", None),
+        ("APP", None),
+        ("app", ["access_logs"]),
+        ("auditor", ["money_ledger"]),
+        ("analyst", ["subscribers"]),
+    ],
 )
 def test_what_is_not_granted_is_refused(spark, source, target, role, datasets):
     with pytest.raises(PermissionError):

@@ -143,4 +143,5 @@ def test_a_watched_movie_cannot_be_deleted(attempt):
 def test_a_watched_movie_can_be_retired(attempt):
     when = datetime(2026, 7, 1)
     feed = [statement(1, "admin", "update", "titles", {"active": False}, title_id=1, changed_at=when)]
-    assert tuples(attempt(retire_titles, change_feed=feed)) == [(1, True, False, when, 2700), (2, True, True, None, 2700)]
+    titles = tuples(attempt(retire_titles, change_feed=feed))
+    assert titles == [(1, True, False, when, 2700), (2, True, True, None, 2700)]

@@ -38,7 +38,7 @@ class Field:
 class Table:
     """A stored table: a 64-bit ``id`` followed by the given fields.
 
-    In the ``unique`` keys, text is equal if it differs only in case, accents or trailing spaces, and null equals nothing.
+    In ``unique`` keys, case, accents and trailing spaces do not count, and null equals nothing.
     """
 
     def __init__(self, name: str, *fields: Field, unique: Sequence[list[str]] = (), append_only: bool = False):
@@ -178,6 +178,17 @@ class Subtype:
 
 SUBTYPES = {"movies": Subtype(MOVIE, "duration_seconds"), "series": Subtype(SERIES, "season_count")}
 
+# What other tables and the feeds call the id of each parent table. A subtype row has the id of its title.
+ID_NAMES = {
+    "subscribers": "subscriber_id",
+    "viewer_profiles": "profile_id",
+    "studios": "studio_id",
+    "titles": "title_id",
+    "movies": "title_id",
+    "series": "title_id",
+    "episodes": "episode_id",
+}
+
 # Raw requests. ``seq`` is the order in which they take effect, and rows with equal ``seq`` are copies.
 FEEDS = {
     "progress": """

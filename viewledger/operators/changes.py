@@ -46,7 +46,8 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], *order: str) -> DataFram
 def with_defaults(rows: DataFrame, table: Table, now: datetime | None = None) -> DataFrame:
     """Add the table's columns that the rows lack: its defaults, and ``now`` as the time of creation."""
     present = rows.columns
-    filled = {name: F.lit(field.default).cast(field.type) for name, field in table.fields.items() if name not in present}
+    absent = [field for field in table.fields.values() if field.name not in present]
+    filled = {field.name: F.lit(field.default).cast(field.type) for field in absent}
     if now and "created_at" in filled:
         filled["created_at"] = wall_clock(now)
     return rows.withColumns(filled)
@@ -58,7 +59,7 @@ def upsert(snapshot: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFram
 
 
 def update_rows(snapshot: DataFrame, updates: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Apply partial updates by ``id``: each column takes its value from the highest ``seq`` listing it in ``changed``."""
+    """Apply partial updates by ``id``. A column takes the value of the highest ``seq`` listing it in ``changed``."""
     last = updates.groupBy("id").agg(
         *(
             F.max_by(F.struct(column), F.when(F.array_contains("changed", column), F.col("seq"))).alias(f"_{column}")

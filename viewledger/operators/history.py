@@ -71,4 +71,5 @@ class History:
     def _entries(self, statements: DataFrame) -> DataFrame:
         whole = F.struct("*").alias("statement")
         spread = statements.select("*", whole, F.posexplode(self._cells).alias("entry", "cell"))
-        return spread.where("cell IS NOT NULL").withColumns(self._payload).select("cell", "seq", "entry", *self._payload)
+        named = spread.where("cell IS NOT NULL")
+        return named.withColumns(self._payload).select("cell", "seq", "entry", *self._payload)

@@ -8,7 +8,7 @@ its neighbours. Ordinary keys are never cut, so the data is shuffled once either
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -26,6 +26,7 @@ class Step:
     summary: Callable[[Column], Column]
     inherited: Callable[[Column, WindowSpec], Column]
     combine: Callable[[Column, Column], Column]
+    misled_by_copies: bool = False
 
 
 def _so_far(window: WindowSpec, inclusive: bool = False) -> WindowSpec:
@@ -43,7 +44,8 @@ def _running(aggregate: Callable, combine: Callable, value: Column | str, inclus
 
 def running_sum(value: Column | str) -> Step:
     """The sum up to and including the row."""
-    return _running(F.sum, lambda own, earlier: F.coalesce(own + earlier, own, earlier), value, inclusive=True)
+    total = _running(F.sum, lambda own, earlier: F.coalesce(own + earlier, own, earlier), value, inclusive=True)
+    return replace(total, misled_by_copies=True)
 
 
 def running_count(condition: Column | None = None) -> Step:
@@ -78,6 +80,7 @@ def following(value: Column | str) -> Step:
         summary=lambda place: F.min_by(value, place),
         inherited=lambda summary, window: F.lead(summary).over(window),
         combine=F.coalesce,
+        misled_by_copies=True,
     )
 
 
@@ -95,15 +98,39 @@ def scan(
     ``thin`` from an earlier stage that has the same key and order columns. If rows that are equal in key and order
     are copies, ``drop_copies`` removes them first, which saves the shuffle of a separate ``distinct``.
     """
-    return scan_slices(rows, Slicing(thin(rows) if sample is None else sample, key, order), steps, drop_copies)
+    slicing = Slicing(thin(rows) if sample is None else sample, key, order)
+    return scan_slices(rows, slicing, steps, drop_copies).drop(SLICE)
 
 
 def scan_slices(rows: DataFrame, slicing: Slicing, steps: Mapping[str, Step], drop_copies: bool = False) -> DataFrame:
-    """``scan`` with slices that are already planned, for several passes in the same order."""
-    if not slicing.cuts:
-        grouped, whole = _group(rows, slicing.key, slicing.order, drop_copies)
-        return grouped.withColumns({name: step.within(whole) for name, step in steps.items()})
+    """``scan`` with slices that are already planned.
 
+    If there are any, the result keeps their ``SLICE`` column, so that a further pass over it needs no shuffle.
+    """
+    part = [*slicing.key, SLICE] if slicing.cuts else slicing.key
+    window = Window.partitionBy(*part).orderBy(*slicing.order)
+    results = {name: step.within(window) for name, step in steps.items()}
+    if slicing.cuts:
+        rows = _in_slices(rows, slicing, steps, drop_copies)
+        results = {name: step.combine(results[name], F.col(f"_{name}")) for name, step in steps.items()}
+    elif part:
+        # Left to itself, Spark would keep an earlier partitioning on part of the key, where the skew may be.
+        rows = rows.repartition(*part)
+    if not drop_copies:
+        scanned = rows.withColumns(results)
+    elif any(step.misled_by_copies for step in steps.values()):
+        scanned = rows.withColumns(_first_of_equals(window)).where("_first").withColumns(results)
+    else:
+        scanned = rows.withColumns(results | _first_of_equals(window)).where("_first")
+    return scanned.drop("_first", *(f"_{name}" for name in steps))
+
+
+def _first_of_equals(window: WindowSpec) -> dict[str, Column]:
+    return {"_first": F.rank().over(window) == F.row_number().over(window)}
+
+
+def _in_slices(rows: DataFrame, slicing: Slicing, steps: Mapping[str, Step], drop_copies: bool) -> DataFrame:
+    """The rows partitioned by slice, with what their slice inherits for each step in a column ``_<step>``."""
     hot = rows.where(slicing.is_hot)
     if drop_copies:
         # No cut can separate the copies of one row, so a flood of them has to shrink before the shuffle.
@@ -117,22 +144,17 @@ def scan_slices(rows: DataFrame, slicing: Slicing, steps: Mapping[str, Step], dr
         .agg(*(step.summary(slicing.place).alias(name) for name, step in steps.items()))
         .select(*part, *(step.inherited(F.col(name), across).alias(f"_{name}") for name, step in steps.items()))
     )
-    grouped, within = _group(slicing.label(rows), part, slicing.order, drop_copies)
+    labelled = slicing.label(rows)
+    grouped = labelled.repartitionByRange(*part) if slicing.in_order else labelled.repartition(*part)
     # There is one row per slice of a hot key, and the size of the sample bounds their number.
-    joined = null_safe_join(grouped, F.broadcast(inheritance), part, "left")
-    results = {name: step.combine(step.within(within), F.col(f"_{name}")) for name, step in steps.items()}
-    return joined.withColumns(results).drop(SLICE, *(f"_{name}" for name in steps))
+    return null_safe_join(grouped, F.broadcast(inheritance), part, "left")
 
 
-def _group(rows: DataFrame, key: list[str], order: list[Column], drop_copies: bool) -> tuple[DataFrame, WindowSpec]:
-    window = Window.partitionBy(*key).orderBy(*order)
-    if key:
-        # Left to itself, Spark would keep an earlier partitioning on part of the key, where the skew may be.
-        rows = rows.repartition(*key)
-    if drop_copies:
-        first_of_equals = F.rank().over(window) == F.row_number().over(window)
-        rows = rows.withColumn("_first", first_of_equals).where("_first").drop("_first")
-    return rows, window
+def sort_and_number(rows: DataFrame, column: str, number: str) -> DataFrame:
+    """Sort a whole table by a unique integer column and number its rows from 1, with a single shuffle."""
+    slicing = Slicing(thin(rows), [], [column], in_order=True)
+    numbered = slicing.label(scan_slices(rows, slicing, {number: running_count()}))
+    return numbered.orderBy(SLICE, column).drop(SLICE)
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
@@ -142,17 +164,21 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     return scan(rows, key, order, {"rank": running_count()}).where(F.col("rank") <= limit)
 
 
-def as_of_join(rows: DataFrame, events: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
+def as_of_join(
+    rows: DataFrame, events: DataFrame, key: Sequence[str], values: Sequence[str], sample: DataFrame | None = None
+) -> DataFrame:
     """Give each row the ``values`` of the latest event with its key at or before its time; null if there is none.
 
     Both sides have the integer columns ``at`` (the time) and ``seq`` (which orders equal times). Nulls in a key are
-    equal, event values must not be null, and copies count once. Rows are never paired, so the cost is that of one sort.
+    equal, event values must not be null, and copies count once. Rows are never paired, so the cost is that of one
+    sort. ``sample`` may stand in for ``thin(rows)``.
     """
-    timeline = union_all(
-        [
-            rows.withColumn("_asks", F.lit(1)),
-            events.select(*key, "at", "seq", *values, F.lit(0).alias("_asks")),
-        ]
-    )
-    found = scan(timeline, key, ["at", "_asks", "seq"], {value: latest(value) for value in values}, drop_copies=True)
+
+    def timeline(asking: DataFrame, telling: DataFrame) -> DataFrame:
+        told = telling.select(*key, "at", "seq", *values, F.lit(0).alias("_asks"))
+        return union_all([asking.withColumn("_asks", F.lit(1)), told])
+
+    sample = timeline(thin(rows) if sample is None else sample, thin(events))
+    steps = {value: latest(value) for value in values}
+    found = scan(timeline(rows, events), key, ["at", "_asks", "seq"], steps, sample, drop_copies=True)
     return found.where(F.col("_asks") == 1).drop("_asks")

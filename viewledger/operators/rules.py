@@ -77,8 +77,8 @@ def row_rules(table: Table, columns: Iterable[str], listed_only: bool = False) -
 
 def with_stored_codes(rows: DataFrame, table: Table) -> DataFrame:
     """Spell the enumerated columns as the table stores them."""
-    present = rows.columns
-    return rows.withColumns({name: code(name) for name, field in table.fields.items() if field.values and name in present})
+    enumerated = {name for name, field in table.fields.items() if field.values}
+    return rows.withColumns({name: code(name) for name in rows.columns if name in enumerated})
 
 
 def flag_found(rows: DataFrame, column: str, parent: DataFrame, flag: str) -> DataFrame:

@@ -29,9 +29,18 @@ class Slicing:
 
     There are at most ``SAMPLE_LIMIT`` cuts. A hot key gets slices of about one task's size, or smaller ones to reach
     ``min_slices``. Any other key forms a single slice. Without a key, the whole table counts as one hot key.
+    ``in_order`` asks for consecutive slices to lie in consecutive partitions.
     """
 
-    def __init__(self, sample: DataFrame | None, key: Sequence[str], order: Sequence[Column | str], min_slices: int = 32):
+    def __init__(
+        self,
+        sample: DataFrame | None,
+        key: Sequence[str],
+        order: Sequence[Column | str],
+        min_slices: int = 32,
+        in_order: bool = False,
+    ):
+        self.in_order = in_order
         self.key = list(key)
         self.order = [F.col(column) if isinstance(column, str) else column for column in order]
         # Hashing skips nulls, so their positions are hashed too.
@@ -60,6 +69,8 @@ class Slicing:
 
     def label(self, rows: DataFrame) -> DataFrame:
         """Add the slice number, which never decreases along the order of a key."""
+        if SLICE in rows.columns:
+            return rows
         if not self.cuts:
             return rows.withColumn(SLICE, F.lit(0))
         cuts = F.from_json(F.lit(json.dumps(self.cuts)), "array<array<bigint>>")

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from viewledger.defaults import RUN_TIME
 from viewledger.functions.text import code
 from viewledger.functions.times import instant
-from viewledger.model import ACCESS_LOG, SESSION_KEY
+from viewledger.functions.totals import tally
+from viewledger.model import ACCESS_LOG, ITEM, SESSION_KEY
 from viewledger.operators.ids import assign_ids
-from viewledger.operators.joins import join_summary
-from viewledger.operators.rules import ACCEPTED, check_foreign_keys, is_accepted, reject, row_rules
+from viewledger.operators.lineage import materialize
+from viewledger.operators.rules import ACCEPTED, check_foreign_keys, flag_found, is_accepted, reject, row_rules
 from viewledger.operators.slicing import thin
 from viewledger.sources.database import Database, Transaction
 from viewledger.sources.journal import Journal
@@ -27,14 +28,17 @@ def log_journal(db: Database) -> Journal:
     return Journal(db, "access_logs", applied="access_logs")
 
 
-def screen_plays(db: Database, plays: DataFrame) -> DataFrame:
-    """Give each press of play a verdict. Works on streams too."""
-    return check_foreign_keys(reject(plays, row_rules(ACCESS_LOG, CHECKED_COLUMNS)), db.parents(ACCESS_LOG))
+def _screen(plays: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    return check_foreign_keys(reject(plays, row_rules(ACCESS_LOG, CHECKED_COLUMNS)), parents)
 
 
-def valid_plays(db: Database, plays: DataFrame) -> DataFrame:
-    """``seq``, profile, device and time of the presses that the log would accept, copies included."""
-    accepted = screen_plays(db, plays).where(is_accepted())
+def sound_plays(db: Database, plays: DataFrame) -> DataFrame:
+    """``seq``, profile, device and time of the presses that the log would accept if their profile is stored.
+
+    Reports join to the profiles anyway, and can do so after aggregating. Copies stay.
+    """
+    items = {column: db.table(ACCESS_LOG.parents[column]) for column in ITEM}
+    accepted = _screen(plays, items).where(is_accepted())
     return accepted.select("seq", "profile_id", code("device").alias("device"), "occurred_at")
 
 
@@ -42,23 +46,22 @@ def append_plays(changes: Transaction, plays: DataFrame, now: datetime, whole_ba
     """Decide the presses that are new; number, stamp and append the accepted ones. The others are kept as sent."""
     db = changes.db
     journal = log_journal(db)
-    decided = screen_plays(db, journal.pending(plays).distinct())
+    pending, parents = journal.pending(plays), db.parents(ACCESS_LOG)
+    decided = _screen(pending.distinct(), parents)
     if whole_batches:
-        decided = _decide_by_batch(decided, journal)
-    stored_form = {"device": code("device"), "occurred_at": F.coalesce("occurred_at", instant(now))}
-    stamped = decided.withColumns({name: F.when(is_accepted(), value).otherwise(F.col(name)) for name, value in stored_form.items()})
-    journal.record(changes, assign_ids(stamped, db.table_if_stored("access_logs"), is_accepted(), thin(plays)))
+        if journal:
+            settled = journal.entries().join(pending.select("batch_id").distinct(), "batch_id", "left_semi")
+            decided = _reject_batches(decided, settled, "batch_closed")
+        decided = _reject_batches(decided, _screen(pending, parents).where(~is_accepted()), "batch_aborted")
+    for name, stored_form in {"device": code("device"), "occurred_at": F.coalesce("occurred_at", instant(now))}.items():
+        decided = decided.withColumn(name, F.when(is_accepted(), stored_form).otherwise(F.col(name)))
+    journal.record(changes, assign_ids(decided, db.table_if_stored("access_logs"), is_accepted(), thin(plays)))
 
 
-def _decide_by_batch(screened: DataFrame, journal: Journal) -> DataFrame:
-    """Valid rows fall with an invalid row of their batch, and cannot join a batch that an earlier run has settled."""
-    refused = {"batch_aborted": screened.where(~is_accepted())}
-    if journal:
-        refused = {"batch_closed": journal.entries()} | refused
-    for verdict, rows in refused.items():
-        batches = rows.select("batch_id", F.lit(True).alias(verdict)).distinct()
-        screened = reject(join_summary(screened, batches, "batch_id", "left"), {verdict: F.col(verdict)}).drop(verdict)
-    return screened
+def _reject_batches(decided: DataFrame, culprits: DataFrame, verdict: str) -> DataFrame:
+    """Reject the valid rows of every batch that has one of the culprits."""
+    batches = materialize(culprits.select(F.col("batch_id").alias("id")).distinct())
+    return reject(flag_found(decided, "batch_id", batches, "_falls"), {verdict: F.col("_falls")}).drop("_falls")
 
 
 def ingest_access_logs(
@@ -69,12 +72,19 @@ def ingest_access_logs(
     with db.transaction(strict) as changes:
         append_plays(changes, db.feed("access_logs"), now)
     journal = log_journal(db)
-    logged = journal.applied().select("seq", F.lit(ACCEPTED).alias("verdict"), F.col("id").alias("log_id"), "device", "occurred_at")
+    logged = journal.applied().select(
+        "seq", F.lit(ACCEPTED).alias("verdict"), F.col("id").alias("log_id"), "device", "occurred_at"
+    )
     return logged.unionByName(journal.quarantined().select("seq", "verdict"), allowMissingColumns=True)
 
 
-def append_log_batches_strict(spark: SparkSession, source: str, target: str | None = None, now: datetime = RUN_TIME) -> DataFrame:
-    """Append each multi-row upload to the log whole or not at all. Returns one row per upload."""
+def append_log_batches_strict(
+    spark: SparkSession, source: str, target: str | None = None, now: datetime = RUN_TIME
+) -> DataFrame:
+    """Append each multi-row upload to the log whole or not at all. Returns one row per upload.
+
+    An upload that an earlier run has settled takes no more rows.
+    """
     db = Database.for_job(spark, source, target)
     with db.transaction() as changes:
         append_plays(changes, db.feed("access_logs"), now, whole_batches=True)
@@ -84,7 +94,7 @@ def append_log_batches_strict(spark: SparkSession, source: str, target: str | No
         .entries()
         .groupBy("batch_id")
         .agg(
-            F.count("*").alias("sent_rows"),
+            tally("sent_rows"),
             F.count_if(invalid).alias("invalid_rows"),
             F.min(F.when(invalid, F.col("seq"))).alias("first_invalid_seq"),
             F.count("id").alias("appended_rows"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from viewledger.defaults import RUN_TIME
 from viewledger.functions.text import code, folded
+from viewledger.functions.totals import tally, total
 from viewledger.model import CANCELLED, SUBSCRIBERS
 from viewledger.operators.changes import union_all, update_rows, with_defaults
 from viewledger.operators.claims import blocked_claims
@@ -51,7 +52,9 @@ def signup_defaults(spark: SparkSession, source: str, now: datetime = RUN_TIME)
     return staged.select("seq", F.col("id").alias("new_id"), "payment_method", "status", "balance", "created_at")
 
 
-def register_subscribers(spark: SparkSession, source: str, target: str | None = None, now: datetime = RUN_TIME) -> DataFrame:
+def register_subscribers(
+    spark: SparkSession, source: str, target: str | None = None, now: datetime = RUN_TIME
+) -> DataFrame:
     """Admit sign-ups in order under all account rules. A rejected one reserves neither its e-mail nor its tax id."""
     db = Database.for_job(spark, source, target)
     journal = change_journal(db, "register_subscribers")
@@ -90,7 +93,8 @@ def cancel_subscriptions(spark: SparkSession, source: str, target: str | None =
     journal = change_journal(db, "cancel_subscriptions")
     subscribers = db.table("subscribers")
     requests = journal.pending(column_updates(db.feed("change_feed"), APP, SUBSCRIBERS, "status"))
-    compared = requests.join(subscribers.select("id", F.col("status").alias("previous_status"), "balance"), "id", "left")
+    stored = subscribers.select("id", F.col("status").alias("previous_status"), "balance")
+    compared = requests.join(stored, "id", "left")
     deciding = keep_last(reject(compared, {"missing": F.col("previous_status").isNull()}), "id")
     idle = {
         "not_a_cancellation": ~F.col("status").eqNullSafe(CANCELLED),
@@ -106,15 +110,15 @@ def cancel_subscriptions(spark: SparkSession, source: str, target: str | None =
 
 
 def _with_belongings(db: Database, accounts: DataFrame) -> DataFrame:
-    watched = db.table("consumption").groupBy(F.col("profile_id").alias("id")).agg(F.sum("seconds").alias("seconds"))
+    watched = db.table("consumption").groupBy(F.col("profile_id").alias("id")).agg(total("seconds"))
     households = (
         db.table("viewer_profiles")
         .join(accounts, "subscriber_id", "left_semi")
         .join(watched, "id", "left")
         .groupBy("subscriber_id")
-        .agg(F.count("*").alias("kept_profiles"), F.sum("seconds").alias("kept_seconds"))
+        .agg(tally("kept_profiles"), total("seconds", "kept_seconds"))
     )
-    entries = db.table("money_ledger").groupBy("subscriber_id").agg(F.count("*").alias("kept_transactions"))
+    entries = db.table("money_ledger").groupBy("subscriber_id").agg(tally("kept_transactions"))
     kept = accounts.join(households, "subscriber_id", "left").join(entries, "subscriber_id", "left")
     return kept.fillna(0, ["kept_profiles", "kept_seconds", "kept_transactions"])
 
@@ -147,7 +151,7 @@ def subscriber_state_history(spark: SparkSession, source: str, target: str | Non
 
 def _extend_history(in_force: DataFrame, moves: DataFrame) -> DataFrame:
     """The versions in force, closed where a move follows, and the versions that the moves open."""
-    moves = moves.select("subscriber_id", "state", F.col("changed_at").alias("valid_from"), "seq", F.lit(1).alias("is_move"))
+    moves = moves.selectExpr("subscriber_id", "state", "changed_at AS valid_from", "seq", "1 AS is_move")
     timeline = union_all([in_force.withColumns({"seq": F.lit(0), "is_move": F.lit(0)}), moves])
     in_order = Slicing(thin(moves), ["subscriber_id"], ["is_move", "seq"])
     compared = scan_slices(timeline, in_order, {"previous_state": previous("state")})
@@ -164,9 +168,8 @@ def duplicate_identity_clusters(spark: SparkSession, source: str) -> DataFrame:
     records = materialize(union_all([ids_from_seq(signups, subscribers), subscribers.select("id", *IDENTIFIERS)]))
     members = identifier_values(records, IDENTIFIERS).where(F.col("value").isNotNull())
     components = connected_components(link_through(members.withColumnRenamed("owner", "node"), ["slot", "value"]))
-    clustered = materialize(
-        records.join(components, F.col("id") == F.col("node"), "left").select("seq", F.coalesce("component", "id").alias("cluster"))
-    )
+    labelled = records.join(components, F.col("id") == F.col("node"), "left")
+    clustered = materialize(labelled.select("seq", F.coalesce("component", "id").alias("cluster")))
     clusters = clustered.groupBy("cluster").agg(
         F.min("seq").alias("cluster_seq"),
         F.count("seq").alias("signups"),

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from viewledger.functions.exact import percent
 from viewledger.functions.times import month_start, months_apart
+from viewledger.functions.totals import tally, total
 from viewledger.operators.changes import top_per_key
 from viewledger.operators.lineage import materialize
 from viewledger.operators.overlap import set_overlaps
 from viewledger.plans.catalog import with_title, with_title_id
-from viewledger.plans.traffic import profile_states
+from viewledger.plans.traffic import with_state
 from viewledger.sources.database import Database
 
 AUDIENCE_SKETCHES = "studio_audience_sketches"
@@ -28,35 +29,38 @@ def _monthly_ledger(db: Database) -> DataFrame:
 def top_titles_by_region(spark: SparkSession, source: str, length: int = 10) -> DataFrame:
     """Chart the titles with the most viewers in each region and month."""
     db = Database(spark, source)
-    names = db.table("titles").select(F.col("id").alias("title_id"), F.col("name").alias("title"))
-    totals = (
+    names = db.lookup("titles", F.col("name").alias("title"))
+    per_viewer = (
         with_title_id(db, _monthly_ledger(db))
         .groupBy("profile_id", "month_start", "title_id")
-        .agg(F.sum("seconds").alias("seconds"))
-        .join(profile_states(db), "profile_id")
+        .agg(total("seconds"))
+    )
+    totals = (
+        with_state(db, per_viewer)
         .groupBy(F.col("state").alias("region"), "month_start", "title_id")
-        .agg(F.count("*").alias("viewers"), F.sum("seconds").alias("seconds"))
+        .agg(tally("viewers"), total("seconds"))
         .join(names, "title_id")
     )
-    charts = top_per_key(totals, ["region", "month_start"], [F.desc("viewers"), F.desc("seconds"), "title_id"], length, "chart_rank")
+    order = [F.desc("viewers"), F.desc("seconds"), "title_id"]
+    charts = top_per_key(totals, ["region", "month_start"], order, length, "chart_rank")
     return charts.select("region", "month_start", "chart_rank", "title_id", "title", "viewers", "seconds")
 
 
 def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
     """Track the share of each sign-up month's subscribers that watch anything in that month and the later ones."""
     db = Database(spark, source)
-    cohorts = db.table("subscribers").select(F.col("id").alias("subscriber_id"), month_start("created_at").alias("cohort_month"))
-    households = db.table("viewer_profiles").select(F.col("id").alias("profile_id"), "subscriber_id").join(cohorts, "subscriber_id")
+    cohorts = db.lookup("subscribers", month_start("created_at").alias("cohort_month"))
     active = (
         _monthly_ledger(db)
         .select("profile_id", "month_start")
         .distinct()
-        .join(households, "profile_id")
+        .join(db.lookup("viewer_profiles", "subscriber_id"), "profile_id")
+        .join(cohorts, "subscriber_id")
         .groupBy("cohort_month", months_apart(F.col("cohort_month"), F.col("month_start")).alias("months_since"))
         .agg(F.count_distinct("subscriber_id").alias("active_subscribers"))
         .where(F.col("months_since") >= 0)
     )
-    sizes = cohorts.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
+    sizes = cohorts.groupBy("cohort_month").agg(tally("cohort_size"))
     return active.join(sizes, "cohort_month").select(
         "cohort_month",
         "months_since",
@@ -69,7 +73,7 @@ def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
 def title_audiences(entries: DataFrame) -> DataFrame:
     """Who watched each title, as the membership table that ``set_overlaps`` takes."""
     watched = entries.where(F.col("title_id").isNotNull())
-    return materialize(watched.select(F.col("title_id").alias("set_id"), F.col("profile_id").alias("member")).distinct())
+    return materialize(watched.selectExpr("title_id AS set_id", "profile_id AS member").distinct())
 
 
 def co_viewed_titles(spark: SparkSession, source: str, neighbours: int = 5, min_shared: int = 2) -> DataFrame:
@@ -94,7 +98,7 @@ def approx_studio_audience(spark: SparkSession, source: str, target: str | None
     sketches = (
         with_title(db, _monthly_ledger(db), "studio_id")
         .groupBy("studio_id", "month_start")
-        .agg(F.count("*").alias("ledger_rows"), F.hll_sketch_agg("profile_id", SKETCH_BITS).alias("sketch"))
+        .agg(tally("ledger_rows"), F.hll_sketch_agg("profile_id", SKETCH_BITS).alias("sketch"))
     )
     with db.transaction() as changes:
         changes.replace(AUDIENCE_SKETCHES, sketches)
@@ -108,7 +112,9 @@ def approx_studio_audience(spark: SparkSession, source: str, target: str | None
     )
 
 
-def studio_reach(spark: SparkSession, source: str, first_month: date = date.min, last_month: date = date.max) -> DataFrame:
+def studio_reach(
+    spark: SparkSession, source: str, first_month: date = date.min, last_month: date = date.max
+) -> DataFrame:
     """Estimate each studio's distinct viewers over a range of months from the stored sketches, without the ledger."""
     sketches = Database(spark, source).table(AUDIENCE_SKETCHES)
     in_range = sketches.where(F.col("month_start").between(first_month.isoformat(), last_month.isoformat()))

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from viewledger.defaults import BILLABLE_HOURS, BILLED_MONTH, BILLING_YEAR, OPEN_MONTH
 from viewledger.functions.exact import hours, minutes, percent
 from viewledger.functions.times import in_month, month_start, months_apart
+from viewledger.functions.totals import total
 from viewledger.model import TITLES
 from viewledger.operators.joins import join_summary
 from viewledger.operators.lineage import materialize
 from viewledger.operators.ordered import running_count, scan
-from viewledger.plans.catalog import item_totals, with_title, with_title_id
+from viewledger.plans.catalog import item_totals, title_seconds, with_title, with_title_id
 from viewledger.plans.playback import apply_progress_feed, bills, playback_journal
 from viewledger.policy import ADMIN
 from viewledger.sources.database import Database
@@ -34,15 +35,19 @@ def is_billable(seconds: str, min_hours: int) -> Column:
 def studio_seconds(db: Database, ledger: DataFrame, *by: str) -> DataFrame:
     """The ``seconds`` per ``studio_id`` and further columns of the ledger."""
     per_item = with_title(db, item_totals(ledger, *by), "studio_id")
-    return per_item.groupBy("studio_id", *by).agg(F.sum("seconds").alias("seconds"))
+    return per_item.groupBy("studio_id", *by).agg(total("seconds"))
 
 
 def _studios(db: Database) -> DataFrame:
-    return db.table("studios").select(F.col("id").alias("studio_id"), F.col("name").alias("studio"))
+    return db.lookup("studios", F.col("name").alias("studio"))
 
 
 def studio_billing(
-    spark: SparkSession, source: str, year: int = BILLING_YEAR, month: int = BILLED_MONTH, min_hours: int = BILLABLE_HOURS
+    spark: SparkSession,
+    source: str,
+    year: int = BILLING_YEAR,
+    month: int = BILLED_MONTH,
+    min_hours: int = BILLABLE_HOURS,
 ) -> DataFrame:
     """Bill one month: the minutes and hours watched of each studio above the threshold, largest first."""
     db = Database(spark, source)
@@ -89,17 +94,19 @@ def month_close_billing(
     return db.table(name)
 
 
-def studio_title_statement(spark: SparkSession, source: str, year: int = BILLING_YEAR, month: int = BILLED_MONTH) -> DataFrame:
+def studio_title_statement(
+    spark: SparkSession, source: str, year: int = BILLING_YEAR, month: int = BILLED_MONTH
+) -> DataFrame:
     """Break each studio's month down by title, with the title's audience, share and rank."""
     db = Database(spark, source)
-    titles = db.table("titles").select(F.col("id").alias("title_id"), F.col("name").alias("title"), "studio_id")
+    titles = db.lookup("titles", F.col("name").alias("title"), "studio_id")
     watched = materialize(
         with_title_id(db, ledger_month(db, year, month))
         .groupBy("title_id")
-        .agg(F.count_distinct("profile_id").alias("viewers"), F.sum("seconds").alias("seconds"))
+        .agg(F.count_distinct("profile_id").alias("viewers"), total("seconds"))
         .join(titles, "title_id")
     )
-    totals = watched.groupBy("studio_id").agg(F.sum("seconds").alias("studio_total"))
+    totals = watched.groupBy("studio_id").agg(total("seconds", "studio_total"))
     ranked = scan(watched, ["studio_id"], [-F.col("seconds"), "title_id"], {"title_rank": running_count()})
     return join_summary(ranked, totals, "studio_id").select(
         "title_id",
@@ -136,21 +143,25 @@ def studio_monthly_trend(spark: SparkSession, source: str, min_hours: int = BILL
 
 
 def studio_transfer_impact(
-    spark: SparkSession, source: str, year: int = BILLING_YEAR, month: int = BILLED_MONTH, min_hours: int = BILLABLE_HOURS
+    spark: SparkSession,
+    source: str,
+    year: int = BILLING_YEAR,
+    month: int = BILLED_MONTH,
+    min_hours: int = BILLABLE_HOURS,
 ) -> DataFrame:
     """Show how the pending transfers of titles between studios would restate a month that is already billed."""
     db = Database(spark, source)
-    studios = _studios(db).select("studio_id")
-    transfers = column_updates(db.feed("change_feed"), ADMIN, TITLES, "studio_id").join(studios, "studio_id", "left_semi")
+    studios = db.lookup("studios")
+    transfers = column_updates(db.feed("change_feed"), ADMIN, TITLES, "studio_id").join(studios, "studio_id")
     buyers = transfers.groupBy(F.col("id").alias("title_id")).agg(F.max_by("studio_id", "seq").alias("buyer"))
-    watched = with_title_id(db, item_totals(ledger_month(db, year, month))).groupBy("title_id").agg(F.sum("seconds").alias("seconds"))
+    watched = title_seconds(db, ledger_month(db, year, month))
     owners = F.array("studio_id", F.coalesce("buyer", "studio_id"))
     holdings = (
-        db.table("titles")
-        .select(F.col("id").alias("title_id"), "studio_id")
+        db.lookup("titles", "studio_id")
         .join(buyers, "title_id", "left")
         .join(watched, "title_id", "left")
-        .select("seconds", (F.col("buyer") != F.col("studio_id")).alias("moves"), F.posexplode(owners).alias("side", "owner"))
+        .withColumn("moves", F.col("buyer") != F.col("studio_id"))
+        .select("seconds", "moves", F.posexplode(owners).alias("side", "owner"))
     )
     after = F.col("side") == 1
     impact = holdings.groupBy(F.col("owner").alias("studio_id")).agg(

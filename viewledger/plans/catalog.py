@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewledger.functions.totals import tally, total
 from viewledger.model import EPISODE, ITEM, MOVIE, SERIES
 from viewledger.operators.changes import union_all
 from viewledger.operators.ordered import following, previous, running_count, scan
@@ -15,19 +16,24 @@ EPISODE_DETAILS = ("season", "episode_number", "episode_name")
 
 def with_title_id(db: Database, facts: DataFrame) -> DataFrame:
     """Add ``title_id``: the movie if there is one, else the episode's series, else null."""
-    series = db.table("episodes").select(F.col("id").alias("episode_id"), "series_id")
+    series = db.lookup("episodes", "series_id")
     return facts.join(series, "episode_id", "left").withColumn("title_id", F.coalesce("movie_id", "series_id"))
 
 
 def with_title(db: Database, facts: DataFrame, *columns: Column | str) -> DataFrame:
     """Add ``title_id`` and these columns of the title. Facts that have no stored title are dropped."""
-    titles = db.table("titles").select(F.col("id").alias("title_id"), *columns)
+    titles = db.lookup("titles", *columns)
     return with_title_id(db, facts).join(titles, "title_id")
 
 
 def item_totals(ledger: DataFrame, *by: Column | str) -> DataFrame:
     """``ledger_rows`` and ``seconds`` per item, so that catalog joins see each item once instead of each entry."""
-    return ledger.groupBy(*ITEM, *by).agg(F.count("*").alias("ledger_rows"), F.sum("seconds").alias("seconds"))
+    return ledger.groupBy(*ITEM, *by).agg(tally("ledger_rows"), total("seconds"))
+
+
+def title_seconds(db: Database, ledger: DataFrame) -> DataFrame:
+    """The ``seconds`` per ``title_id``."""
+    return with_title_id(db, item_totals(ledger)).groupBy("title_id").agg(total("seconds"))
 
 
 def items(db: Database) -> DataFrame:
@@ -49,25 +55,32 @@ def episode_order(db: Database) -> DataFrame:
 def playable_items(spark: SparkSession, source: str) -> DataFrame:
     """Flatten the catalog, so that every movie and episode carries its title, studio and duration."""
     db = Database(spark, source)
-    titles = db.table("titles").select(F.col("id").alias("title_id"), F.col("name").alias("title"), "active", "studio_id")
-    studios = db.table("studios").select(F.col("id").alias("studio_id"), F.col("name").alias("studio"))
-    playable = items(db).where(F.col("duration_seconds").isNotNull())
+    titles = db.lookup("titles", F.col("name").alias("title"), "active", "studio_id")
+    studios = db.lookup("studios", F.col("name").alias("studio"))
     about = ["title_id", "title", "active", "studio_id", "studio", "duration_seconds"]
-    return playable.join(titles, "title_id").join(studios, "studio_id", "left").select("item_kind", "item_id", *about, *EPISODE_DETAILS)
+    return (
+        items(db)
+        .where(F.col("duration_seconds").isNotNull())
+        .join(titles, "title_id")
+        .join(studios, "studio_id", "left")
+        .select("item_kind", "item_id", *about, *EPISODE_DETAILS)
+    )
 
 
 def catalog_consistency_audit(spark: SparkSession, source: str) -> DataFrame:
     """Find titles whose subtype is missing or of the wrong kind, or whose episodes do not fit them."""
     db = Database(spark, source)
     titles = db.table("titles").withColumnRenamed("id", "title_id")
-    count = F.count("*")
-    numbered_in_full = (
-        (F.min("episode_number") == 1) & (F.max("episode_number") == count) & (F.count_distinct("episode_number") == count)
-    )
+    number, count = F.col("episode_number"), F.count("*")
+    numbered_in_full = (F.min(number) == 1) & (F.max(number) == count) & (F.count_distinct(number) == count)
     seasons = (
         db.table("episodes")
         .groupBy(F.col("series_id").alias("title_id"), "season")
-        .agg(count.alias("episodes"), numbered_in_full.alias("complete"), F.count_if(F.col("duration_seconds") == 0).alias("empty"))
+        .agg(
+            tally("episodes"),
+            numbered_in_full.alias("complete"),
+            F.count_if(F.col("duration_seconds") == 0).alias("empty"),
+        )
     )
     series = (
         seasons.join(titles, "title_id")
@@ -75,7 +88,7 @@ def catalog_consistency_audit(spark: SparkSession, source: str) -> DataFrame:
         .agg(
             F.sum(F.when(F.col("season") > F.col("season_count"), F.col("episodes"))).alias("beyond_last_season"),
             F.count_if(~F.col("complete")).alias("seasons_with_gaps"),
-            F.sum("empty").alias("empty_episodes"),
+            total("empty", "empty_episodes"),
         )
     )
     movie, serial = F.col("kind") == MOVIE, F.col("kind") == SERIES

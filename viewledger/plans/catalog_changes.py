@@ -18,7 +18,7 @@ from viewledger.operators.rules import (
     row_rules,
 )
 from viewledger.operators.slicing import thin
-from viewledger.plans.catalog import item_totals, with_title_id
+from viewledger.plans.catalog import title_seconds
 from viewledger.policy import ADMIN, INSERT
 from viewledger.sources.database import Database, Transaction
 from viewledger.sources.journal import change_journal
@@ -117,11 +117,11 @@ def retire_titles(spark: SparkSession, source: str, target: str | None = None) -
         columns = ["active", "removed_at"]
         flags = accepted.withColumns({"removed_at": removal_time(), "changed": F.lit(columns)})
         changes.replace("titles", update_rows(before, flags, columns))
-    watched = with_title_id(db, item_totals(db.table("consumption"))).groupBy("title_id").agg(F.sum("seconds").alias("kept"))
+    watched = title_seconds(db, db.table("consumption"))
     return (
         before.select("id", F.col("active").alias("was_active"))
         .join(db.table("titles"), "id")
         .withColumnRenamed("id", "title_id")
         .join(watched, "title_id", "left")
-        .select("title_id", "was_active", "active", "removed_at", F.zeroifnull("kept").alias("kept_seconds"))
+        .select("title_id", "was_active", "active", "removed_at", F.zeroifnull("seconds").alias("kept_seconds"))
     )

@@ -35,10 +35,11 @@ def stored_constraint_audit(spark: SparkSession, source: str) -> DataFrame:
 def _row_violations(db: Database, table: Table, rows: DataFrame) -> DataFrame:
     rules = row_rules(table, table.fields)
     for column, parent in db.parents(table).items():
-        rows = flag_found(rows, column, parent, f"found_{column}")
+        rows = flag_found(rows, column, parent.select("id").distinct(), f"found_{column}")
         rules[f"foreign_key({column})"] = F.col(column).isNotNull() & ~F.col(f"found_{column}")
     if table.name in SUBTYPES:
-        rows = flag_found(rows, "id", db.table("titles").where(F.col("kind") == SUBTYPES[table.name].kind), "found")
+        fitting = db.table("titles").where(F.col("kind") == SUBTYPES[table.name].kind)
+        rows = flag_found(rows, "id", fitting.select("id").distinct(), "found")
         rules["subtype"] = ~F.col("found")
     counts = F.create_map(*(part for rule, broken in rules.items() for part in (F.lit(rule), F.count_if(broken))))
     return rows.agg(counts.alias("counts")).select(F.explode("counts").alias("rule_name", "violations"))

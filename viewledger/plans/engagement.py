@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from viewledger.defaults import AS_OF
 from viewledger.functions.exact import ratio
 from viewledger.functions.times import age_in_years
+from viewledger.functions.totals import tally, total
 from viewledger.model import ITEM, SESSION_KEY
 from viewledger.operators.changes import union_all
 from viewledger.operators.joins import join_summary
 from viewledger.operators.lineage import materialize
 from viewledger.operators.ordered import running_sum, scan
 from viewledger.operators.rules import first_broken
+from viewledger.operators.slicing import thin
 from viewledger.plans.playback import pending_moves
 from viewledger.sources.database import Database
 
@@ -29,12 +31,9 @@ OLDEST_BAND = "55_plus"
 
 def _demographics(db: Database, as_of: date) -> DataFrame:
     """An allow-list: whatever columns the inputs gain later, only these come out."""
-    regions = db.table("subscribers").select(F.col("id").alias("subscriber_id"), F.col("state").alias("region"))
-    return (
-        db.table("viewer_profiles")
-        .join(regions, "subscriber_id")
-        .select(F.col("id").alias("profile_id"), age_in_years("birth_date", as_of).alias("age"), "region", "is_child", "subscriber_id")
-    )
+    regions = db.lookup("subscribers", F.col("state").alias("region"))
+    profiles = db.lookup("viewer_profiles", "subscriber_id", age_in_years("birth_date", as_of).alias("age"), "is_child")
+    return profiles.join(regions, "subscriber_id").select("profile_id", "age", "region", "is_child", "subscriber_id")
 
 
 def with_measures(db: Database, profiles: DataFrame) -> DataFrame:
@@ -42,9 +41,9 @@ def with_measures(db: Database, profiles: DataFrame) -> DataFrame:
     watched = (
         db.table("consumption")
         .groupBy("profile_id")
-        .agg(F.count_distinct(F.struct(*ITEM)).alias("distinct_items"), F.sum("seconds").alias("total_seconds"))
+        .agg(F.count_distinct(F.struct(*ITEM)).alias("distinct_items"), total("seconds", "total_seconds"))
     )
-    finished = db.table("play_sessions").where("completed").groupBy("profile_id").agg(F.count("*").alias("completed_items"))
+    finished = db.table("play_sessions").where("completed").groupBy("profile_id").agg(tally("completed_items"))
     return profiles.join(watched, "profile_id", "left").join(finished, "profile_id", "left").fillna(0, MEASURES)
 
 
@@ -91,15 +90,15 @@ def refresh_engagement(spark: SparkSession, source: str) -> DataFrame:
     completions = F.coalesce(F.max_by("completed", "seq").cast("bigint"), F.count("stored_complete"))
     measures = (
         evidence.groupBy(*SESSION_KEY)
-        .agg(F.sum("seconds").alias("seconds"), completions.alias("completions"))
+        .agg(total("seconds"), completions.alias("completions"))
         .groupBy("profile_id")
         .agg(
             F.count("seconds").alias("distinct_items"),
-            F.sum("seconds").alias("total_seconds"),
-            F.sum("completions").alias("completed_items"),
+            total("seconds", "total_seconds"),
+            total("completions", "completed_items"),
         )
     )
-    profiles = db.table("viewer_profiles").select(F.col("id").alias("profile_id"))
+    profiles = db.lookup("viewer_profiles")
     return profiles.join(measures, "profile_id", "left").fillna(0, MEASURES)
 
 
@@ -108,7 +107,7 @@ def reidentification_risk(spark: SparkSession, source: str, as_of: date = AS_OF,
     return (
         _demographics(Database(spark, source), as_of)
         .groupBy("age", F.upper("region").alias("region"), "is_child")
-        .agg(F.count("*").alias("profiles"), F.count_distinct("subscriber_id").alias("accounts"))
+        .agg(tally("profiles"), F.count_distinct("subscriber_id").alias("accounts"))
         .withColumn("at_risk", F.col("accounts") < min_accounts)
     )
 
@@ -129,15 +128,25 @@ def engagement_cube(spark: SparkSession, source: str, as_of: date = AS_OF) -> Da
             F.col("total_seconds").alias("seconds"),
         )
     )
-    for dimension in dimensions:
-        profiles = profiles.withColumn(dimension, F.explode(F.array(dimension, F.lit("ALL"))))
-    totals = profiles.groupBy(*dimensions).agg(
-        F.count("*").alias("profiles"),
+
+    def in_every_group(rows: DataFrame) -> DataFrame:
+        for dimension in dimensions:
+            rows = rows.withColumn(dimension, F.explode(F.array(dimension, F.lit("ALL"))))
+        return rows
+
+    members = in_every_group(profiles)
+    totals = members.groupBy(*dimensions).agg(
+        tally("profiles"),
         F.count_distinct("subscriber_id").alias("accounts"),
         F.count_if(F.col("seconds") > 0).alias("viewers"),
-        F.sum("seconds").alias("total_seconds"),
+        total("seconds", "total_seconds"),
     )
-    cumulative = scan(profiles.groupBy(*dimensions, "seconds").count(), dimensions, ["seconds"], {"up_to": running_sum("count")})
+    histograms = members.groupBy(*dimensions, "seconds").count()
+    steps = {"up_to": running_sum("count")}
+    cumulative = scan(histograms, dimensions, ["seconds"], steps, in_every_group(thin(profiles)))
     middle = F.ceil(F.col("profiles") / 2)
-    holds_middle = (F.col("up_to") >= middle) & (F.col("up_to") - F.col("count") < middle)
-    return join_summary(cumulative, totals, dimensions).where(holds_middle).select(*totals.columns, F.col("seconds").alias("median_seconds"))
+    return (
+        join_summary(cumulative, totals, dimensions)
+        .where((F.col("up_to") >= middle) & (F.col("up_to") - F.col("count") < middle))
+        .select(*totals.columns, F.col("seconds").alias("median_seconds"))
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from viewledger.functions.exact import quotient
 from viewledger.functions.times import SECOND, micros
+from viewledger.functions.totals import tally, total
 from viewledger.model import ACCESS_LOG, MONEY_LEDGER, SESSIONS
 from viewledger.operators.changes import union_all
 from viewledger.operators.ordered import running_max, scan
@@ -36,7 +37,7 @@ def feed_violation_report(spark: SparkSession, source: str) -> DataFrame:
             F.struct(
                 F.lit(feed).alias("feed"),
                 F.lit(rule).alias("rule_name"),
-                F.count("*").alias("checked_rows"),
+                tally("checked_rows"),
                 F.count_if(rule).alias("violations"),
                 F.min(F.when(F.col(rule), F.col("seq"))).alias("first_seq"),
             )
@@ -54,11 +55,13 @@ def orphan_references(spark: SparkSession, source: str) -> DataFrame:
         for column, parent in db.parents(table).items():
             named = db.feed(feed).where(F.col(column).isNotNull())
             unknown = named.join(parent.select(F.col("id").alias(column)), column, "left_anti")
-            orphans.append(unknown.select(F.lit(feed).alias("feed"), F.lit(column).alias("column_name"), F.col(column).alias("missing_id"), "seq"))
+            place = [F.lit(feed).alias("feed"), F.lit(column).alias("column_name")]
+            orphans.append(unknown.select(*place, F.col(column).alias("missing_id"), "seq"))
     return (
         union_all(orphans)
+        .distinct()
         .groupBy("feed", "column_name", "missing_id")
-        .agg(F.count_distinct("seq").alias("orphan_rows"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
+        .agg(tally("orphan_rows"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
     )
 
 
@@ -68,12 +71,12 @@ def feed_delivery_report(spark: SparkSession, source: str, late_seconds: int = 3
     A write is as late as its time lies behind the newest time that had arrived by then.
     """
     feed = Database(spark, source).feed("progress")
-    writes = feed.groupBy("seq", "event_time").agg(F.count("*").alias("deliveries"))
+    writes = feed.groupBy("seq", "event_time").agg(tally("deliveries"))
     compared = scan(writes, [], ["seq"], {"newest": running_max("event_time")}, thin(feed))
     lateness = quotient(micros("newest") - micros("event_time"), SECOND)
     return compared.groupBy(F.col("event_time").cast("date").alias("event_date")).agg(
-        F.sum("deliveries").alias("delivered_rows"),
-        F.count("*").alias("writes"),
+        total("deliveries", "delivered_rows"),
+        tally("writes"),
         F.count_if(F.col("deliveries") > 1).alias("repeated_writes"),
         F.count_if(lateness > late_seconds).alias("late_writes"),
         F.max(lateness).alias("max_lateness_seconds"),

@@ -26,7 +26,8 @@ def screen_changes(spark: SparkSession, source: str, target: str | None = None)
     """Screen every attempted statement against the role policy, and store the allowed and the denied ones apart."""
     db = Database.for_job(spark, source, target)
     journal = Journal(db, "screen_changes")
-    decided = journal.pending(db.feed("change_feed")).distinct().withColumn("verdict", first_broken(grant_rules(), "allowed"))
+    sent = journal.pending(db.feed("change_feed"))
+    decided = sent.distinct().withColumn("verdict", first_broken(grant_rules(), "allowed"))
     with db.transaction() as changes:
         journal.record(changes, decided, F.col("verdict") == "allowed")
     denied = F.when(F.col("verdict") == "denied_column", F.array_join(denied_columns(), ","))
@@ -82,4 +83,5 @@ def publish_for_roles(spark: SparkSession, source: str, target: str | None = Non
         for name in names:
             rows = published.table(name)
             written[role, name, ",".join(sorted(rows.columns))] = rows
-    return row_counts(written, ["role_name", "dataset", "column_names"]).select("role_name", "dataset", "row_count", "column_names")
+    counted = row_counts(written, ["role_name", "dataset", "column_names"])
+    return counted.select("role_name", "dataset", "row_count", "column_names")

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Container, Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewledger.model import SUBTYPES, TABLES
+from viewledger.functions.totals import tally, total
+from viewledger.model import ID_NAMES, SUBTYPES, TABLES
 from viewledger.operators.changes import renumber, union_all, update_rows
 from viewledger.operators.joins import join_summary
 from viewledger.operators.rules import check_target, check_unique, first_broken, flag_found, keep_last, reject
@@ -15,7 +16,7 @@ from viewledger.plans.catalog_changes import store_titles
 from viewledger.policy import ADMIN, DELETE, UPDATE
 from viewledger.sources.database import Database, Transaction
 from viewledger.sources.journal import change_journal
-from viewledger.sources.statements import NEW_ID_COLUMN, TARGET_COLUMN, per_table, statements
+from viewledger.sources.statements import NEW_ID_COLUMN, per_table, statements
 
 
 def current_table(db: Database, name: str) -> DataFrame:
@@ -48,17 +49,17 @@ def child_counts(db: Database, among: Container[str] = TABLES) -> DataFrame:
             rows = db.distinct_plays(*parents) if name == "access_logs" else db.table(name)
             named = rows.select(*(F.col(column).alias(parent) for column, parent in parents.items()))
             links.append(named.unpivot([], named.columns, "table_name", "id"))
-    return union_all(links).dropna().groupBy("table_name", "id").agg(F.count("*").alias("child_rows"))
+    return union_all(links).dropna().groupBy("table_name", "id").agg(tally("child_rows"))
 
 
 def restrict_delete(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Carry out the admin's deletes of rows that nothing refers to. Each is weighed alone against the stored tables."""
     db = Database.for_job(spark, source, target)
     journal = change_journal(db, "restrict_delete")
-    sent = statements(db.feed("change_feed"), ADMIN, DELETE, *TARGET_COLUMN)
-    requests = journal.pending(sent.select("seq", "table_name", per_table(TARGET_COLUMN).alias("id"))).distinct()
+    sent = statements(db.feed("change_feed"), ADMIN, DELETE, *ID_NAMES)
+    requests = journal.pending(sent.select("seq", "table_name", per_table(ID_NAMES).alias("id"))).distinct()
     row = ["table_name", "id"]
-    stored = stored_ids(db, TARGET_COLUMN).join(child_counts(db), row, "left").fillna(0, ["child_rows"])
+    stored = stored_ids(db, ID_NAMES).join(child_counts(db), row, "left").fillna(0, ["child_rows"])
     obstacles = {"missing": F.col("child_rows").isNull(), "restricted": F.col("child_rows") > 0}
     decided = join_summary(requests, stored, row, "left").withColumn("verdict", first_broken(obstacles, "deleted"))
     with db.transaction() as changes:
@@ -77,17 +78,18 @@ def _without(db: Database, deleted: DataFrame) -> dict[str, DataFrame]:
         rows = tables[home] if home in tables else db.table(home)
         if name in SUBTYPES:
             column = SUBTYPES[name].column
-            tables[home] = update_rows(rows, doomed.withColumns({"changed": F.lit([column]), column: F.lit(None)}), [column])
+            clearing = doomed.withColumns({"changed": F.lit([column]), column: F.lit(None)})
+            tables[home] = update_rows(rows, clearing, [column])
         else:
             tables[home] = rows.join(doomed, "id", "left_anti")
     return tables
 
 
 def id_columns(parent: str) -> dict[str, str]:
-    """The column in which each table holds ids of ``parent``, the parent itself included. Subtypes share the title's id."""
+    """The column in which each table holds ids of ``parent``, itself included. Subtypes share the title's id."""
     family = {parent, *SUBTYPES} if parent == "titles" else {parent}
-    children = {name: column for name, table in TABLES.items() for column, owner in table.parents.items() if owner in family}
-    return {parent: "id"} | children
+    links = [(name, column, owner) for name, table in TABLES.items() for column, owner in table.parents.items()]
+    return {parent: "id"} | {name: column for name, column, owner in links if owner in family}
 
 
 def cascade_key_update(changes: Transaction, parent: str, id_map: DataFrame) -> None:
@@ -103,7 +105,7 @@ def _cascade(db: Database, parent: str, summarise: Callable[[Database, DataFrame
     """Renumber ``parent`` and its descendants in one version, together with a report of what that changes."""
     journal = change_journal(db, f"renumber_{parent}")
     sent = statements(db.feed("change_feed"), ADMIN, UPDATE, parent).where(F.col(NEW_ID_COLUMN[parent]).isNotNull())
-    requests = sent.select("seq", F.col(TARGET_COLUMN[parent]).alias("old_id"), F.col(NEW_ID_COLUMN[parent]).alias("new_id"))
+    requests = sent.select("seq", ID_NAMES[parent], NEW_ID_COLUMN[parent]).toDF("seq", "old_id", "new_id")
     stored = db.table(parent)
     current = check_target(keep_last(reject(journal.pending(requests).distinct(), {}), "old_id"), "old_id", stored)
     possible = reject(flag_found(current, "new_id", stored, "taken"), {"id_taken": F.col("taken")}).drop("taken")
@@ -117,7 +119,7 @@ def _cascade(db: Database, parent: str, summarise: Callable[[Database, DataFrame
 
 
 def cascade_title_ids(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Renumber titles and carry the new ids into episodes, sessions, the ledger and the log. Returns each changed row."""
+    """Renumber titles, also in episodes, sessions, the ledger and the log. Returns each changed row."""
     return _cascade(Database.for_job(spark, source, target), "titles", _rows_of_titles)
 
 
@@ -132,15 +134,15 @@ def _rows_of_titles(db: Database, id_map: DataFrame) -> DataFrame:
 
 
 def cascade_profile_ids(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Renumber profiles and carry the new ids into their sessions, consumption and plays. Returns what moved with each."""
+    """Renumber profiles, also in their sessions, consumption and plays. Returns what moved with each."""
     return _cascade(Database.for_job(spark, source, target), "viewer_profiles", _totals_of_profiles)
 
 
 def _totals_of_profiles(db: Database, id_map: DataFrame) -> DataFrame:
     owner = F.col("profile_id").alias("old_id")
-    rows = F.count("*")
-    sessions = db.table("play_sessions").groupBy(owner).agg(rows.alias("session_rows"))
-    entries = db.table("consumption").groupBy(owner).agg(rows.alias("consumption_rows"), F.sum("seconds").alias("seconds"))
-    plays = db.plays().select(owner, "seq").join(id_map, "old_id", "left_semi").groupBy("old_id").agg(F.count_distinct("seq").alias("log_rows"))
+    sessions = db.table("play_sessions").groupBy(owner).agg(tally("session_rows"))
+    entries = db.table("consumption").groupBy(owner).agg(tally("consumption_rows"), total("seconds"))
+    moved_plays = db.plays().select(owner, "seq").join(id_map, "old_id", "left_semi").distinct()
+    plays = moved_plays.groupBy("old_id").agg(tally("log_rows"))
     totals = id_map.join(sessions, "old_id", "left").join(entries, "old_id", "left").join(plays, "old_id", "left")
     return totals.fillna(0).select("old_id", "new_id", "session_rows", "consumption_rows", "log_rows", "seconds")

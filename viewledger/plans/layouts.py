@@ -8,21 +8,28 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.functions.exact import ratio
 from viewledger.functions.times import month_start
+from viewledger.functions.totals import tally, total
 from viewledger.model import ACCESS_LOG
 from viewledger.plans.viewing import open_sessions
-from viewledger.sources.database import Database, Stored
+from viewledger.sources.database import Database, Stored, Transaction
+
+
+def _partition(changes: Transaction, table: str, folder_name: str, value: Column) -> None:
+    rows = changes.db.table(table).withColumn(folder_name, value)
+    changes.rewrite(table, rows.hint("rebalance", folder_name), partition_by=folder_name)
 
 
 def open_sessions_lookup(spark: SparkSession, source: str, target: str | None = None, profile_id: int = 1) -> DataFrame:
-    """Store the sessions sorted by profile, flag and recency, then serve one profile's unfinished ones from that copy."""
+    """Store the sessions sorted by profile, flag and recency, and serve one profile's unfinished ones from there."""
     db = Database.for_job(spark, source, target)
     with db.transaction() as changes:
-        changes.rewrite("play_sessions", db.table("play_sessions").orderBy("profile_id", "completed", F.desc("updated_at"), "id"))
+        arranged = db.table("play_sessions").orderBy("profile_id", "completed", F.desc("updated_at"), "id")
+        changes.rewrite("play_sessions", arranged)
     return open_sessions(spark, db.location, profile_id)
 
 
@@ -31,11 +38,11 @@ def ledger_by_month(spark: SparkSession, source: str, target: str | None = None)
     db = Database.for_job(spark, source, target)
     month = month_start("recorded_at").alias("month_start")
     with db.transaction() as changes:
-        changes.rewrite("consumption", db.table("consumption").select("*", month).hint("rebalance", "month_start"), "month_start")
+        _partition(changes, "consumption", "month_start", month)
     return (
         db.table("consumption")
         .groupBy(month)
-        .agg(F.count("*").alias("ledger_rows"), F.sum("seconds").alias("seconds"), F.min("id").alias("min_id"), F.max("id").alias("max_id"))
+        .agg(tally("ledger_rows"), total("seconds"), F.min("id").alias("min_id"), F.max("id").alias("max_id"))
     )
 
 
@@ -43,13 +50,13 @@ def subscribers_by_state(spark: SparkSession, source: str, target: str | None =
     """Store the subscribers in one folder per state, and count the copy's accounts and money per state and status."""
     db = Database.for_job(spark, source, target)
     with db.transaction() as changes:
-        changes.rewrite("subscribers", db.table("subscribers").withColumn("region", F.upper("state")).hint("rebalance", "region"), "region")
+        _partition(changes, "subscribers", "region", F.upper("state"))
     return (
         db.table("subscribers")
         .groupBy(F.upper("state").alias("state"), "status")
         .agg(
-            F.count("*").alias("accounts"),
-            F.sum("balance").alias("total_balance"),
+            tally("accounts"),
+            total("balance", "total_balance"),
             ratio(F.sum("balance"), F.count("*"), 10, 2).alias("avg_balance"),
         )
     )
@@ -60,7 +67,9 @@ def subscribers_in_state(db: Database, state: str) -> DataFrame:
     return db.table("subscribers", partition=state.upper()).where(F.upper("state") == state.upper())
 
 
-def logs_by_profile(spark: SparkSession, source: str, target: str | None = None, buckets: int | None = None) -> DataFrame:
+def logs_by_profile(
+    spark: SparkSession, source: str, target: str | None = None, buckets: int | None = None
+) -> DataFrame:
     """Store the access log bucketed and sorted by profile, and summarise each profile's plays from that copy.
 
     By default there is one bucket per shuffle partition. ``bucketed_log`` reads the copy for joins.
@@ -69,7 +78,8 @@ def logs_by_profile(spark: SparkSession, source: str, target: str | None = None,
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     with db.transaction() as changes:
         folder = changes.new_folder("access_logs")
-        gathered = db.log_table().withColumn("bucket", F.pmod(F.hash("profile_id"), buckets)).hint("rebalance", "bucket")
+        bucket = F.pmod(F.hash("profile_id"), buckets)
+        gathered = db.log_table().withColumn("bucket", bucket).hint("rebalance", "bucket")
         writer = gathered.drop("bucket").write.bucketBy(buckets, "profile_id").sortBy("profile_id")
         writer.saveAsTable(_catalog_name(folder), format="parquet", path=folder)
         changes.adopt("access_logs", Stored(ACCESS_LOG.schema, [folder], buckets=buckets))
@@ -77,9 +87,9 @@ def logs_by_profile(spark: SparkSession, source: str, target: str | None = None,
     plays = (
         db.table("access_logs")
         .groupBy("profile_id")
-        .agg(F.count("*").alias("plays"), F.min("occurred_at").alias("first_play"), F.max("occurred_at").alias("last_play"))
+        .agg(tally("plays"), F.min("occurred_at").alias("first_play"), F.max("occurred_at").alias("last_play"))
     )
-    profiles = db.table("viewer_profiles").select(F.col("id").alias("profile_id"), "subscriber_id")
+    profiles = db.lookup("viewer_profiles", "subscriber_id")
     return profiles.join(plays, "profile_id", "left").fillna(0, ["plays"])
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from viewledger.defaults import BILLED_MONTH, BILLING_YEAR
 from viewledger.functions.exact import quotient
 from viewledger.functions.times import SECOND, micros, month_start
+from viewledger.functions.totals import tally, total
 from viewledger.model import ITEM, SESSION_KEY
-from viewledger.operators.ordered import first_per_key, previous, running_count, running_max, scan
+from viewledger.operators.ordered import first_per_key, previous, running_max, scan, sort_and_number
 from viewledger.operators.rules import first_broken, is_accepted
 from viewledger.operators.slicing import thin
 from viewledger.plans.billing import ledger_month
@@ -20,25 +21,26 @@ from viewledger.sources.database import Database
 
 def ledger_listing(spark: SparkSession, source: str) -> DataFrame:
     """List the whole consumption ledger in id order, with line numbers that have no gaps."""
-    numbered = scan(Database(spark, source).table("consumption"), [], ["id"], {"line_number": running_count()})
-    return numbered.select("id", "line_number", *SESSION_KEY, "seconds", "recorded_at").orderBy("id")
+    numbered = sort_and_number(Database(spark, source).table("consumption"), "id", "line_number")
+    return numbered.select("id", "line_number", *SESSION_KEY, "seconds", "recorded_at")
 
 
 def ledger_audit_sample(
     spark: SparkSession, source: str, year: int = BILLING_YEAR, month: int = BILLED_MONTH, size: int = 50, seed: int = 1
 ) -> DataFrame:
-    """Draw ``size`` of each studio's ledger rows of a month at random. The draw depends only on the ids and the seed."""
+    """Draw ``size`` of each studio's ledger rows of a month at random. Only the ids and the seed decide which."""
     db = Database(spark, source)
-    entries = with_title(db, ledger_month(db, year, month), "studio_id").select("id", "studio_id", "seconds", "recorded_at")
+    credited = with_title(db, ledger_month(db, year, month), "studio_id")
+    entries = credited.select("id", "studio_id", "seconds", "recorded_at")
     drawn = first_per_key(entries, ["studio_id"], [F.xxhash64("id", F.lit(seed)), "id"], size)
-    totals = entries.groupBy("studio_id").agg(F.count("*").alias("studio_rows"))
+    totals = entries.groupBy("studio_id").agg(tally("studio_rows"))
     return drawn.join(totals, "studio_id").select(*entries.columns, "studio_rows")
 
 
 def unlicensed_consumption(spark: SparkSession, source: str) -> DataFrame:
     """Sum, per title and month, the viewing outside the studio's contract dates or after the title's removal."""
     db = Database(spark, source)
-    contracts = db.table("studios").select(F.col("id").alias("studio_id"), "contract_start", "contract_end")
+    contracts = db.lookup("studios", "contract_start", "contract_end")
     day = F.col("recorded_at").cast("date")
     findings = {
         "before_contract": day < F.col("contract_start"),
@@ -51,18 +53,18 @@ def unlicensed_consumption(spark: SparkSession, source: str) -> DataFrame:
         .withColumn("finding", first_broken(findings, otherwise=None))
         .where(F.col("finding").isNotNull())
         .groupBy("title_id", month_start("recorded_at").alias("month_start"), "finding", "studio_id")
-        .agg(F.count("*").alias("ledger_rows"), F.sum("seconds").alias("seconds"))
+        .agg(tally("ledger_rows"), total("seconds"))
     )
 
 
 def age_rating_audit(spark: SparkSession, source: str) -> DataFrame:
     """Report the profiles that watched titles rated above their own limit."""
     db = Database(spark, source)
-    profiles = db.table("viewer_profiles").select(F.col("id").alias("profile_id"), "is_child", "max_rating")
+    profiles = db.lookup("viewer_profiles", "is_child", "max_rating")
     per_rating = (
         with_title(db, db.table("consumption"), "rating")
         .groupBy("profile_id", "rating")
-        .agg(F.count_distinct("title_id").alias("titles"), F.sum("seconds").alias("seconds"))
+        .agg(F.count_distinct("title_id").alias("titles"), total("seconds"))
     )
     over = F.col("rating") > F.col("max_rating")
     return (
@@ -72,7 +74,7 @@ def age_rating_audit(spark: SparkSession, source: str) -> DataFrame:
             F.sum(F.when(over, F.col("titles"))).alias("titles_over"),
             F.max("rating").alias("highest_rating"),
             F.sum(F.when(over, F.col("seconds"))).alias("seconds_over"),
-            F.sum("seconds").alias("total_seconds"),
+            total("seconds", "total_seconds"),
         )
         .where(F.col("titles_over") > 0)
     )
@@ -84,17 +86,18 @@ def rewatch_billing(spark: SparkSession, source: str) -> DataFrame:
     stretches = (
         pending_moves(db)
         .where(F.col("billed_seconds") > 0)
-        .select("seq", *SESSION_KEY, F.zeroifnull("previous_position").alias("start"), F.col("position_seconds").alias("end"))
+        .selectExpr("seq", *SESSION_KEY, "zeroifnull(previous_position) AS start", "position_seconds AS end")
     )
     # Every stretch starts at some written position, so the raw feed shows how the starts are spread.
     sample = thin(db.feed("progress")).withColumn("start", F.zeroifnull("position_seconds"))
     swept = scan(stretches, SESSION_KEY, ["start", "seq"], {"covered": running_max("end", inclusive=False)}, sample)
     unseen = F.greatest(F.col("end") - F.greatest("start", "covered"), F.lit(0))
-    per_item = swept.groupBy(*ITEM).agg(F.sum(F.col("end") - F.col("start")).alias("billed"), F.sum(unseen).alias("unique"))
+    length = F.col("end") - F.col("start")
+    per_item = swept.groupBy(*ITEM).agg(F.sum(length).alias("billed"), F.sum(unseen).alias("unique"))
     return (
         with_title_id(db, per_item)
         .groupBy("title_id")
-        .agg(F.sum("billed").alias("billed_seconds"), F.sum("unique").alias("unique_seconds"))
+        .agg(total("billed", "billed_seconds"), total("unique", "unique_seconds"))
         .withColumn("rewatched_seconds", F.col("billed_seconds") - F.col("unique_seconds"))
     )
 
@@ -114,7 +117,7 @@ def skip_ahead_billing(spark: SparkSession, source: str, tolerance_seconds: int
         paired.where(advance > 0)
         .groupBy("profile_id")
         .agg(
-            F.count("*").alias("forward_moves"),
+            tally("forward_moves"),
             F.sum(advance).alias("advanced_seconds"),
             F.count_if(skipped).alias("skips"),
             F.sum(F.when(skipped, excess)).alias("excess_seconds"),

@@ -31,9 +31,10 @@ def require_declared_schema(origin: Database, table: Table) -> None:
     stored = origin.stored(table.name)
     if stored and stored.folders:
         found = dict(origin.spark.read.parquet(stored.folders[0]).dtypes)
-        wrong = [f"{name} is {found.get(name, 'absent')}, not {field.type}" for name, field in table.fields.items() if found.get(name) != field.type]
-        if wrong:
-            raise ValueError(f"{table.name} does not have its declared schema: {'; '.join(wrong)}")
+        for name, field in table.fields.items():
+            if found.get(name) != field.type:
+                mismatch = f"{name} is {found.get(name, 'absent')}, not {field.type}"
+                raise ValueError(f"{table.name} does not have its declared schema: {mismatch}")
 
 
 def load(origin: Database, target: str | None) -> Database:
@@ -56,7 +57,7 @@ def load(origin: Database, target: str | None) -> Database:
 
 
 def _load_table(changes: Transaction, origin: Database, table: Table, loaded: dict[str, DataFrame]) -> DataFrame:
-    """Typed inputs are trusted on nulls, lengths and codes; what is checked is how rows relate, and the named checks."""
+    """Typed inputs are trusted on nulls, lengths and codes. What is tested are the checks and how rows relate."""
     rules = {name: broken for name, broken in row_rules(table, table.fields).items() if name in ("check", "one_item")}
     screened = reject(origin.table(table.name), rules)
     if table.name in SUBTYPES:
@@ -67,7 +68,7 @@ def _load_table(changes: Transaction, origin: Database, table: Table, loaded: di
 
 
 def load_database(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Create all tables at ``target`` and load them parents first, keeping out rows that break a check or a foreign key.
+    """Create all tables and load them parents first, keeping out rows that break a check or a foreign key.
 
     The access log starts empty. The tables are registered for SQL users, and their sizes returned.
     """

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from viewledger.defaults import RUN_TIME
 from viewledger.functions.exact import from_cents, to_cents
 from viewledger.functions.times import SECOND, micros, month_start, months_apart, wall_clock
+from viewledger.functions.totals import tally
 from viewledger.model import CREDIT, DEBIT, MAX_MONEY, MONEY_LEDGER
 from viewledger.operators.balance import bounded_balance
 from viewledger.operators.changes import union_all
@@ -39,7 +40,7 @@ def _signed_amount() -> Column:
 
 
 def _accounts(db: Database, balance: str) -> DataFrame:
-    return db.table("subscribers").select(F.col("id").alias("subscriber_id"), F.col("balance").alias(balance))
+    return db.lookup("subscribers", F.col("balance").alias(balance))
 
 
 def decide_requests(db: Database, requests: DataFrame) -> DataFrame:
@@ -54,12 +55,13 @@ def decide_requests(db: Database, requests: DataFrame) -> DataFrame:
     folded = bounded_balance(valid, "subscriber_id", int(MAX_MONEY * 100), thin(requests))
     refused = ~F.col("applied")
     tried = reject(folded, {"overdraft": refused & (F.col("balance") + F.col("delta") < 0), "overflow": refused})
-    decided = union_all([tried.withColumn("balance_after", from_cents(F.col("balance"))), screened.where(~is_accepted())])
+    tried = tried.withColumn("balance_after", from_cents(F.col("balance")))
+    decided = union_all([tried, screened.where(~is_accepted())])
     return decided.select(*requests.columns, "verdict", "balance_after")
 
 
 def request_totals(decided: DataFrame) -> DataFrame:
-    """Per account with tried requests: the last ``balance``, how many were accepted and refused, and the ``last_seq``."""
+    """Per account with tried requests: its last balance and ``seq``, and how many were accepted and refused."""
     return (
         decided.where(was_tried())
         .groupBy("subscriber_id")
@@ -81,7 +83,7 @@ def post_requests(changes: Transaction, requests: DataFrame) -> None:
 def _post(changes: Transaction, entries: DataFrame) -> None:
     db = changes.db
     changes.append("money_ledger", ids_from_seq(entries, db.table_if_stored("money_ledger")))
-    balances = entries.groupBy(F.col("subscriber_id").alias("id")).agg(F.max_by("balance_after", "seq").alias("balance"))
+    balances = entries.groupBy("subscriber_id").agg(F.max_by("balance_after", "seq")).toDF("id", "balance")
     changes.upsert("subscribers", db.table("subscribers").drop("balance").join(balances, "id"), ["id"])
 
 
@@ -96,9 +98,7 @@ def apply_transactions(spark: SparkSession, source: str, target: str | None = No
 def closing_balances(spark: SparkSession, source: str, subscriber_id: int | None = None) -> DataFrame:
     """Give the balance of every account, or of one, as it will be once the pending requests are posted."""
     db = Database(spark, source)
-    accounts = db.table("subscribers").select(
-        F.col("id").alias("subscriber_id"), "full_name", F.col("balance").alias("opening_balance")
-    )
+    accounts = db.lookup("subscribers", "full_name", F.col("balance").alias("opening_balance"))
     requests = db.feed("payment_requests")
     if subscriber_id is not None:
         accounts, requests = (rows.where(F.col("subscriber_id") == subscriber_id) for rows in (accounts, requests))
@@ -118,7 +118,7 @@ def balance_lookup(spark: SparkSession, source: str, subscriber_id: int = 1) ->
 def reconcile_balances(spark: SparkSession, source: str) -> DataFrame:
     """Find the accounts whose cached balance differs from the sum of their ledger."""
     db = Database(spark, source)
-    booked = db.table("money_ledger").groupBy("subscriber_id").agg(F.sum(_signed_amount()).alias("net"), F.count("*").alias("rows"))
+    booked = db.table("money_ledger").groupBy("subscriber_id").agg(F.sum(_signed_amount()).alias("net"), tally("rows"))
     ledger_balance = F.zeroifnull("net")
     return (
         _accounts(db, "cached_balance")
@@ -139,7 +139,7 @@ def account_statements(spark: SparkSession, source: str) -> DataFrame:
     ledger = Database(spark, source).table("money_ledger").withColumn("month", month_start("recorded_at"))
     is_credit = F.col("kind") == CREDIT
     busy_months = ledger.groupBy("subscriber_id", "month").agg(
-        F.count("*").alias("entries"),
+        tally("entries"),
         F.sum(F.when(is_credit, F.col("amount"))).alias("credits"),
         F.sum(F.when(~is_credit, F.col("amount"))).alias("debits"),
     )
@@ -190,5 +190,6 @@ def reverse_double_charges(
     with db.transaction() as changes:
         accepted = journal.record(changes, reject(due, {"overflow": F.abs("balance_after") > MAX_MONEY}))
         note = F.concat(F.lit("Reversal of repeated debit "), F.col("seq").cast("string"))
-        _post(changes, accepted.withColumns({"kind": F.lit(CREDIT), "description": note, "recorded_at": wall_clock(now)}))
+        as_credit = {"kind": F.lit(CREDIT), "description": note, "recorded_at": wall_clock(now)}
+        _post(changes, accepted.withColumns(as_credit))
     return journal.entries().drop("verdict").withColumnRenamed("seq", "debit_id")

@@ -53,7 +53,7 @@ def follow_play_heads(screened: DataFrame, sessions: DataFrame, sample: DataFram
         "started_at": latest("started_at"),
     }
     timeline = union_all([screened.withColumn("is_write", F.lit(1)), stored])
-    sample = sample.withColumn("is_write", F.lit(1))
+    sample = union_all([sample.withColumn("is_write", F.lit(1)), thin(stored)])
     followed = scan(timeline, SESSION_KEY, ["is_write", "seq"], steps, sample, drop_copies=True)
     advance = F.col("position_seconds") - F.zeroifnull("previous_position")
     billed = F.when(is_accepted(), F.greatest(advance, F.lit(0)))
@@ -84,7 +84,7 @@ def apply_writes(changes: Transaction, writes: DataFrame) -> None:
         sessions = null_safe_join(sessions, writes.select(*SESSION_KEY).distinct(), SESSION_KEY, "left_semi")
     tried = F.col("billed_seconds").isNotNull()
     screened = journal.reject_stale(screen_writes(db, pending), list(SESSION_KEY), tried)
-    same = (F.col("position_seconds") == F.col("previous_position")) & (F.col("completed") == F.col("previous_completed"))
+    same = F.expr("position_seconds = previous_position AND completed = previous_completed")
     effects = {"inserted": F.col("previous_position").isNull(), "unchanged": same, "updated": ~same}
     moves = journal.record(changes, reject(follow_play_heads(screened, sessions, thin(writes)), effects), tried)
     changes.upsert("play_sessions", _moved_sessions(moves), SESSION_KEY)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from viewledger.defaults import TRAINING_CUTOFF
 from viewledger.functions.items import item_key
 from viewledger.functions.times import wall_clock
+from viewledger.functions.totals import tally
 from viewledger.model import MOVIE
 from viewledger.operators.changes import top_per_key, union_all
 from viewledger.operators.joins import join_summary
@@ -44,36 +46,42 @@ def recommend_titles(spark: SparkSession, source: str, cutoff: date = TRAINING_C
     db = Database(spark, source)
     watched = title_audiences(with_title(db, db.table("consumption").where(F.col("recorded_at") < wall_clock(cutoff))))
     active = db.table("titles").where("active").select(F.col("id").alias("title_id"))
-
-    weight = (F.col("shared") * WEIGHT_UNIT / (F.col("size") + AUDIENCE_SHRINKAGE)).cast("bigint")
-    related = set_overlaps(watched).select("set_id", F.col("other_id").alias("title_id"), weight.alias("weight")).join(active, "title_id")
-    model = materialize(top_per_key(related, ["set_id"], [F.desc("weight"), "title_id"], MODEL_NEIGHBOURS))
-    votes = watched.join(model, "set_id").select("member", "title_id", "weight")
-
-    # However many of the most watched titles a profile has seen, this many of them hold enough that it has not.
-    audiences = materialize(watched.groupBy(F.col("set_id").alias("title_id")).count().join(active, "title_id"))
-    chart = scan(audiences, [], [-F.col("count"), "title_id"], {"place": running_count()}).drop("count")
-    places = watched.groupBy("member").count().select("member", F.explode(F.sequence(F.lit(1), F.col("count") + length)).alias("place"))
-    fillers = join_summary(places, chart, "place")
-
     seen = watched.select("member", F.col("set_id").alias("title_id"), F.lit(True).alias("seen"))
+    score = F.zeroifnull(F.sum("weight")) / WEIGHT_UNIT
     candidates = (
-        union_all([votes, fillers, seen])
+        union_all([_votes(watched, active), _chart_fillers(watched, active, length), seen])
         .groupBy(F.col("member").alias("profile_id"), "title_id")
-        .agg((F.zeroifnull(F.sum("weight")) / WEIGHT_UNIT).alias("score"), F.min("place").alias("place"), F.max("seen").alias("seen"))
+        .agg(score.alias("score"), F.min("place").alias("place"), F.max("seen").alias("seen"))
         .where(F.col("seen").isNull())
     )
-    lists = top_per_key(candidates, ["profile_id"], [F.desc("score"), F.asc_nulls_last("place"), "title_id"], length, "list_rank")
+    order = [F.desc("score"), F.asc_nulls_last("place"), "title_id"]
+    lists = top_per_key(candidates, ["profile_id"], order, length, "list_rank")
     return lists.select("profile_id", "list_rank", "title_id", "score")
 
 
+def _votes(watched: DataFrame, active: DataFrame) -> DataFrame:
+    """The ``weight`` that each title a profile has watched gives to its nearest neighbours."""
+    weight = (F.col("shared") * WEIGHT_UNIT / (F.col("size") + AUDIENCE_SHRINKAGE)).cast("bigint")
+    related = set_overlaps(watched).select("set_id", F.col("other_id").alias("title_id"), weight.alias("weight"))
+    model = top_per_key(related.join(active, "title_id"), ["set_id"], [F.desc("weight"), "title_id"], MODEL_NEIGHBOURS)
+    return watched.join(materialize(model), "set_id").select("member", "title_id", "weight")
+
+
+def _chart_fillers(watched: DataFrame, active: DataFrame, length: int) -> DataFrame:
+    """For each profile, so much of the top of the chart that ``length`` titles in it must be new to the profile."""
+    audiences = materialize(watched.groupBy(F.col("set_id").alias("title_id")).count().join(active, "title_id"))
+    chart = scan(audiences, [], [-F.col("count"), "title_id"], {"place": running_count()}).drop("count")
+    places = F.explode(F.sequence(F.lit(1), F.col("count") + length)).alias("place")
+    return join_summary(watched.groupBy("member").count().select("member", places), chart, "place")
+
+
 def _vector(features: Sequence[Column]) -> Column:
     return array_to_vector(F.array(*(F.zeroifnull(feature.cast("double")) for feature in features)))
 
 
 def _with_probability(training: DataFrame, cases: DataFrame, label: str, features: Sequence[Column]) -> DataFrame:
-    """Add the ``probability`` of the label from a logistic regression, or its smoothed rate if one outcome is absent."""
-    examples = materialize(training.select(_vector(features).alias("features"), F.col(label).cast("double").alias("label")))
+    """Add the label's ``probability`` by logistic regression, or its smoothed rate if one outcome never occurs."""
+    examples = materialize(training.select(_vector(features), F.col(label).cast("double")).toDF("features", "label"))
     seen, positive = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if positive in (0, seen):
         return cases.withColumn("probability", F.lit((positive + 1) / (seen + 2)))
@@ -90,20 +98,18 @@ def predict_completion(spark: SparkSession, source: str, cutoff: date = TRAINING
     """
     db = Database(spark, source)
     is_past = F.col("started_at") < wall_clock(cutoff)
-    sessions = materialize(
-        db.table("play_sessions")
-        .select("id", "profile_id", "completed", is_past.alias("past"), *item_key())
-        .join(items(db).select("item_kind", "item_id", "title_id", "duration_seconds"), ["item_kind", "item_id"], "left")
-    )
+    item = ["item_kind", "item_id"]
+    sessions = db.table("play_sessions").select("id", "profile_id", "completed", is_past.alias("past"), *item_key())
+    sessions = materialize(sessions.join(items(db).select(*item, "title_id", "duration_seconds"), item, "left"))
     past = sessions.where("past")
-    overall = past.agg(F.avg(F.col("completed").cast("int"))).first()[0] or 0.0
-    surprise = F.when(F.col("past"), F.col("completed").cast("int") - overall).otherwise(0.0)
+    outcome, own = F.col("completed").cast("int"), F.col("past").cast("int")
+    overall = past.agg(F.avg(outcome)).first()[0] or 0.0
     features = [F.col("item_kind") == MOVIE, F.log1p(F.greatest("duration_seconds", F.lit(0)))]
-    for name, key in {"profile": ["profile_id"], "title": ["title_id"], "item": ["item_kind", "item_id"]}.items():
-        started, finished = F.col(f"{name}_started"), F.col(f"{name}_finished")
-        history = past.groupBy(*key).agg(F.count("*").alias(f"{name}_started"), F.count_if("completed").alias(f"{name}_finished"))
+    for name, key in {"profile": ["profile_id"], "title": ["title_id"], "item": item}.items():
+        history = past.groupBy(*key).agg(tally(f"{name}_started"), F.sum(outcome).alias(f"{name}_finished"))
         sessions = join_summary(sessions, history, key, "left")
-        features.append((finished - started * overall - surprise) / (started - F.col("past").cast("int") + RATE_SHRINKAGE))
+        started, finished = F.col(f"{name}_started") - own, F.col(f"{name}_finished") - own * outcome
+        features.append((finished - started * overall) / (started + RATE_SHRINKAGE))
     scored = _with_probability(sessions.where("past"), sessions.where(~F.col("past")), "completed", features)
     return scored.select(F.col("id").alias("session_id"), "completed", "probability")
 
@@ -114,7 +120,7 @@ def predict_lapse(spark: SparkSession, source: str, cutoff: date = TRAINING_CUTO
     The model learns from the same question asked at the start of each of the months before.
     """
     db = Database(spark, source)
-    households = db.table("viewer_profiles").select(F.col("id").alias("profile_id"), "subscriber_id")
+    households = db.lookup("viewer_profiles", "subscriber_id")
     active_days = (
         db.table("consumption")
         .select("profile_id", F.col("recorded_at").cast("date").alias("day"))
@@ -137,34 +143,42 @@ def predict_lapse(spark: SparkSession, source: str, cutoff: date = TRAINING_CUTO
         )
         .where(F.col("active_days") > 0)
     )
-    features = [F.log1p(name) for name in ("idle_days", "tenure_days", "active_days", *(f"active_in_{span}" for span in spans))]
+    features = [F.log1p(name) for name in accounts.drop("subscriber_id", "months_back", "lapsed").columns]
     now = F.col("months_back") == 0
-    return _with_probability(accounts.where(~now), accounts.where(now), "lapsed", features).select("subscriber_id", "lapsed", "probability")
+    scored = _with_probability(accounts.where(~now), accounts.where(now), "lapsed", features)
+    return scored.select("subscriber_id", "lapsed", "probability")
 
 
 def engagement_segments(spark: SparkSession, source: str, segments: int = 5) -> DataFrame:
     """Split profiles into segments by k-means on their standardised log measures, numbered from the least watching."""
     db = Database(spark, source)
-    profiles = materialize(with_measures(db, db.table("viewer_profiles").select(F.col("id").alias("profile_id"))))
+    profiles = materialize(with_measures(db, db.lookup("viewer_profiles")))
     logs = [F.log1p(F.greatest(measure, F.lit(0))) for measure in MEASURES]
     spreads = profiles.agg(*map(F.stddev_pop, logs)).first()
     # Distances do not depend on the origin, so the coordinates need not be centred.
-    located = profiles.withColumn("features", _vector([log / spread if spread else F.lit(0) for log, spread in zip(logs, spreads)]))
+    coordinates = [log / spread if spread else F.lit(0) for log, spread in zip(logs, spreads)]
+    located = profiles.withColumn("features", _vector(coordinates))
     points = materialize(located.groupBy("features").count().orderBy("features"))
     wanted = min(segments, points.count())
     if wanted < 2:
         return profiles.withColumn("segment", F.lit(1))
     clustered = _best_clustering(points, wanted).transform(located)
-    by_watching = sorted(clustered.groupBy("prediction").agg(F.avg("total_seconds")).collect(), key=lambda row: row[::-1])
+    means = clustered.groupBy("prediction").agg(F.avg("total_seconds").alias("mean")).collect()
+    by_watching = sorted(means, key=lambda cluster: (cluster.mean, cluster.prediction))
     segment = F.array_position(F.lit([row.prediction for row in by_watching]), F.col("prediction"))
     return clustered.select(*profiles.columns, segment.cast("int").alias("segment"))
 
 
 def _best_clustering(points: DataFrame, clusters: int) -> KMeansModel:
     """Of several starts, the one that fills the most clusters at the lowest cost."""
-    starts = [
-        KMeans(k=clusters, weightCol="count", seed=seed, maxIter=60, tol=0.005, initMode="k-means||" if seed else "random")
-        for seed in range(SEGMENT_RESTARTS)
-    ]
-    models = in_parallel(points.sparkSession, [lambda start=start: start.fit(points) for start in starts])
-    return min(models, key=lambda model: (-sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost))
+
+    def fit(seed: int) -> KMeansModel:
+        # The random start always has enough different centres, however few points there are.
+        start = "k-means||" if seed else "random"
+        return KMeans(k=clusters, weightCol="count", seed=seed, initMode=start, maxIter=60, tol=0.005).fit(points)
+
+    def shortcoming(model: KMeansModel) -> tuple[int, float]:
+        return -sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost
+
+    models = in_parallel(points.sparkSession, [partial(fit, seed) for seed in range(SEGMENT_RESTARTS)])
+    return min(models, key=shortcoming)

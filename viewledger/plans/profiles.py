@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from viewledger.defaults import RUN_TIME
 from viewledger.functions.times import micros
+from viewledger.functions.totals import total
 from viewledger.model import PROFILE_QUOTA, PROFILES
 from viewledger.operators.changes import update_rows, with_defaults
 from viewledger.operators.ids import assign_ids
@@ -56,7 +57,8 @@ def update_profiles(spark: SparkSession, source: str, target: str | None = None)
     requests = journal.pending(screened_updates(db.feed("change_feed"), APP, PROFILES, columns))
     requests = requests.withColumn("subscriber_id", F.when(is_listed("subscriber_id"), F.col("subscriber_id")))
     with db.transaction() as changes:
-        accepted = journal.record(changes, check_foreign_keys(check_target(requests, "id", profiles), db.parents(PROFILES)))
+        decided = check_foreign_keys(check_target(requests, "id", profiles), db.parents(PROFILES))
+        accepted = journal.record(changes, decided)
         changes.replace("viewer_profiles", update_rows(profiles, accepted, columns))
     counted = db.table("viewer_profiles").join(journal.applied().groupBy("id").count(), "id", "left")
     return counted.select("id", *columns, F.zeroifnull("count").alias("applied_updates"))
@@ -65,10 +67,10 @@ def update_profiles(spark: SparkSession, source: str, target: str | None = None)
 def profile_quota_audit(spark: SparkSession, source: str, quota: int = PROFILE_QUOTA) -> DataFrame:
     """List the stored profiles that lie beyond their account's quota, counting from the oldest."""
     db = Database(spark, source)
-    profiles = db.table("viewer_profiles").select(F.col("id").alias("profile_id"), "subscriber_id", "created_at")
+    profiles = db.lookup("viewer_profiles", "subscriber_id", "created_at")
     numbered = scan(profiles, ["subscriber_id"], [micros("created_at"), "profile_id"], {"slot": running_count()})
     crowded = profiles.groupBy("subscriber_id").count().where(F.col("count") > quota)
-    watched = db.table("consumption").groupBy("profile_id").agg(F.sum("seconds").alias("seconds"))
+    watched = db.table("consumption").groupBy("profile_id").agg(total("seconds"))
     return (
         join_summary(numbered.where(F.col("slot") > quota), crowded, "subscriber_id")
         .join(watched, "profile_id", "left")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewledger.model import SUBTYPES, TABLES
+from viewledger.model import ID_NAMES, SUBTYPES, TABLES
 from viewledger.operators.changes import renumber, union_all, update_rows, with_defaults
 from viewledger.operators.claims import blocked_claims
 from viewledger.operators.ids import ids_from_seq
@@ -19,7 +19,7 @@ from viewledger.plans.replay.structure import PARENT_COLUMN, weigh_structure
 from viewledger.policy import DELETE, INSERT, UPDATE
 from viewledger.sources.database import Database
 from viewledger.sources.journal import change_journal
-from viewledger.sources.statements import CARRIED, NEW_ID_COLUMN, TARGET_COLUMN
+from viewledger.sources.statements import CARRIED, NEW_ID_COLUMN
 
 _UNIQUE_TEXT = {"subscribers": IDENTIFIERS, "studios": ("name",)}
 _INSERTABLE = [name for name in CARRIED if name not in SUBTYPES]
@@ -43,13 +43,13 @@ def replay_change_feed(spark: SparkSession, source: str, target: str | None = No
         with db.transaction() as changes:
             accepted = journal.record(changes, _decide(db, pending, _ids_in_use(db, feed)))
             store_tables(changes, _new_versions(db, accepted))
-    new_row_id = F.when(is_accepted() & does(INSERT), F.coalesce("target_id", "id"))
-    return journal.entries().select("seq", "actor_role", "table_name", "op", "target_id", "verdict", new_row_id.alias("new_row_id"))
+    new_row_id = F.when(is_accepted() & does(INSERT), F.coalesce("target_id", "id")).alias("new_row_id")
+    return journal.entries().select("seq", "actor_role", "table_name", "op", "target_id", "verdict", new_row_id)
 
 
 def _ids_in_use(db: Database, feed: DataFrame) -> DataFrame:
     """New rows are numbered above these, so that no statement can hit one by accident."""
-    mentioned = F.greatest(*TARGET_COLUMN.values(), *NEW_ID_COLUMN.values())
+    mentioned = F.greatest(*ID_NAMES.values(), *NEW_ID_COLUMN.values())
     return union_all([stored_ids(db, _INSERTABLE), feed.select(mentioned.alias("id"))])
 
 
@@ -57,11 +57,11 @@ def _decide(db: Database, feed: DataFrame, ids_in_use: DataFrame) -> DataFrame:
     """The statements with their verdicts. ``id`` and the foreign keys hold identities, or the id of the new row."""
     screened = screen_statements(feed)
     refers_to_rows = ~does(INSERT) | ~F.col("table_name").isin(*_UNIQUE_TEXT)
-    weighed = weigh_structure(db, screened.where(is_accepted() & refers_to_rows)).withColumnRenamed("verdict", "outcome")
+    weighed = weigh_structure(db, screened.where(is_accepted() & refers_to_rows))
     resolved = {
         "verdict": F.coalesce("outcome", "verdict"),
         "id": F.coalesce("row", "id"),
-        **{column: F.when(F.col(column).isNotNull(), F.coalesce("parent", column)) for column in PARENT_COLUMN.values()},
+        **{column: F.when(F.isnotnull(column), F.coalesce("parent", column)) for column in PARENT_COLUMN.values()},
     }
     placed = ids_from_seq(screened, ids_in_use).join(weighed, "seq", "left").withColumns(resolved)
     return _check_unique_text(db, materialize(placed.drop("outcome", "row", "parent")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.model import SUBTYPES, TABLES
+from viewledger.model import ID_NAMES, SUBTYPES, TABLES
 from viewledger.operators.lineage import materialize
 from viewledger.operators.rules import (
     ACCEPTED,
@@ -17,7 +17,7 @@ from viewledger.operators.rules import (
     with_stored_codes,
 )
 from viewledger.policy import DELETE, INSERT, UPDATE, append_only_rule, grant_rules
-from viewledger.sources.statements import CARRIED, NEW_ID_COLUMN, TARGET_COLUMN, inserted_value, per_table
+from viewledger.sources.statements import CARRIED, NEW_ID_COLUMN, inserted_value, per_table
 
 
 def does(op: str) -> Column:
@@ -39,7 +39,7 @@ def screen_statements(feed: DataFrame) -> DataFrame:
         # Statements on sessions and ledgers carry no values, so all that they can do is to delete a session.
         "not_null": (carried.isNull() & ~does(DELETE)) | (does(UPDATE) & is_listed("id") & new_id.isNull()),
     }
-    target_id = per_table(TARGET_COLUMN).otherwise(F.col("entry_id"))
+    target_id = per_table(ID_NAMES).otherwise(F.col("entry_id"))
     setting = F.when(does(INSERT), carried).when(does(UPDATE), F.array_intersect("changed", carried))
     owners = {column: TABLES[name] for name, columns in CARRIED.items() for column in columns}
     flat = reject(feed, grant_rules() | append_only_rule() | malformed).select(

@@ -73,7 +73,7 @@ def _none_of(*faults: dict[str, str]) -> str:
 
 
 def weigh_structure(db: Database, statements: DataFrame) -> DataFrame:
-    """``seq``, the ``verdict``, and the identities of the target (``row``) and of the ``parent`` being set."""
+    """``seq``, the ``outcome``, and the identities of the target (``row``) and of the ``parent`` being set."""
     statements = _outline(statements)
     few = statements.count() <= task_rows(db.spark)
     registers, counters = _initial_state(db, statements)
@@ -93,7 +93,7 @@ def weigh_structure(db: Database, statements: DataFrame) -> DataFrame:
         decided = consulted.withColumn("verdict", verdict)
         weighed = materialize(decided.selectExpr(*guess.columns, "row", "parent", "verdict", *outcome))
         if weighed.where("fits != assumed OR leaving IS DISTINCT FROM assumed_leaving").isEmpty():
-            return weighed.select("seq", "verdict", "row", "parent")
+            return weighed.selectExpr("seq", "verdict AS outcome", "row", "parent")
         guess = weighed.selectExpr(*statements.columns, "fits AS assumed", "leaving AS assumed_leaving")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from viewledger.functions.text import address
 from viewledger.functions.times import from_micros
+from viewledger.functions.totals import tally, total
 from viewledger.operators.components import connected_components, link_through
 from viewledger.operators.joins import join_summary
 from viewledger.operators.lineage import materialize
@@ -21,10 +22,6 @@ def _with_address(plays: DataFrame) -> DataFrame:
     return plays.withColumn("ip_address", address("ip_address")).where(F.col("ip_address").isNotNull())
 
 
-def _households(db: Database) -> DataFrame:
-    return db.table("viewer_profiles").select(F.col("id").alias("profile_id"), "subscriber_id")
-
-
 def account_sharing(spark: SparkSession, source: str, min_addresses: int = 3) -> DataFrame:
     """Flag the days on which an account played from several addresses, and count how often it switched between them."""
     db = Database(spark, source)
@@ -32,21 +29,22 @@ def account_sharing(spark: SparkSession, source: str, min_addresses: int = 3) ->
     def by_account_day(plays: DataFrame) -> DataFrame:
         at = F.unix_micros("occurred_at")
         timed = _with_address(plays).where(F.col("occurred_at").isNotNull())
-        narrow = timed.select("seq", "profile_id", "ip_address", at.alias("at"), from_micros(at).cast("date").alias("play_date"))
-        return narrow.join(_households(db), "profile_id")
+        play_date = from_micros(at).cast("date").alias("play_date")
+        narrow = timed.select("seq", "profile_id", "ip_address", at.alias("at"), play_date)
+        return narrow.join(db.lookup("viewer_profiles", "subscriber_id"), "profile_id")
 
     day = ["subscriber_id", "play_date"]
-    sample = by_account_day(thin(db.plays()))
-    ordered = scan(by_account_day(db.plays()), day, ["at", "seq"], {"before": previous("ip_address")}, sample, drop_copies=True)
+    plays, sample = by_account_day(db.plays()), by_account_day(thin(db.plays()))
+    ordered = scan(plays, day, ["at", "seq"], {"before": previous("ip_address")}, sample, drop_copies=True)
     return (
         ordered.groupBy(*day, "ip_address", "profile_id")
-        .agg(F.count("*").alias("plays"), F.count_if(F.col("ip_address") != F.col("before")).alias("switches"))
+        .agg(tally("plays"), F.count_if(F.col("ip_address") != F.col("before")).alias("switches"))
         .groupBy(*day)
         .agg(
-            F.sum("plays").alias("plays"),
+            total("plays"),
             F.count_distinct("ip_address").alias("addresses"),
             F.count_distinct("profile_id").alias("profiles"),
-            F.sum("switches").alias("switches"),
+            total("switches"),
         )
         .where(F.col("addresses") >= min_addresses)
     )
@@ -58,16 +56,17 @@ def shared_address_clusters(spark: SparkSession, source: str, max_accounts: int
     An address that more than ``max_accounts`` use is public and links nobody.
     """
     db = Database(spark, source)
-    accounts = db.table("subscribers").select(F.col("id").alias("subscriber_id"))
+    accounts = db.lookup("subscribers")
     uses = (
         _with_address(db.plays().select("profile_id", "ip_address").distinct())
-        .join(_households(db).join(accounts, "subscriber_id"), "profile_id")
+        .join(db.lookup("viewer_profiles", "subscriber_id"), "profile_id")
+        .join(accounts, "subscriber_id")
         .select(F.col("subscriber_id").alias("node"), "ip_address")
         .distinct()
     )
     components = connected_components(link_through(uses, ["ip_address"], max_accounts))
     linked = materialize(components.withColumnRenamed("node", "subscriber_id"))
-    clusters = linked.groupBy("component").agg(F.min("subscriber_id").alias("least"), F.count("*").alias("size"))
+    clusters = linked.groupBy("component").agg(F.min("subscriber_id").alias("least"), tally("size"))
     return accounts.join(join_summary(linked, clusters, "component"), "subscriber_id", "left").select(
         "subscriber_id",
         F.coalesce("least", "subscriber_id").alias("cluster_id"),
@@ -85,7 +84,7 @@ def approx_heavy_addresses(spark: SparkSession, source: str, share: float = 0.00
     tracked = math.ceil(3.5 / (error / 2))
     frequent = F.call_function("approx_top_k", F.col("ip_address"), F.lit(tracked), F.lit(tracked))
     return (
-        plays.agg(frequent.alias("frequent"), F.count("*").alias("total_plays"))
+        plays.agg(frequent.alias("frequent"), tally("total_plays"))
         .select(F.inline("frequent").alias("ip_address", "estimated_plays"), "total_plays")
         .where(F.col("estimated_plays") >= F.col("total_plays") * (share - error / 2))
     )

@@ -8,29 +8,32 @@ from pyspark.sql import functions as F
 from viewledger.functions.exact import hours
 from viewledger.functions.text import code
 from viewledger.functions.times import DAY, SECOND, from_micros, micros
+from viewledger.functions.totals import tally, total
 from viewledger.model import DEVICES, SESSION_KEY
 from viewledger.operators.ordered import as_of_join
-from viewledger.plans.access_log import valid_plays
+from viewledger.operators.slicing import thin
+from viewledger.plans.access_log import sound_plays
 from viewledger.plans.accounts import state_moves
 from viewledger.sources.database import Database
 
 UNKNOWN_DEVICE = "UNKNOWN"
 
 
-def profile_states(db: Database) -> DataFrame:
-    """``profile_id``, ``subscriber_id`` and the upper-case ``state`` of each profile whose subscriber is stored."""
-    states = db.table("subscribers").select(F.col("id").alias("subscriber_id"), F.upper("state").alias("state"))
-    return db.table("viewer_profiles").select(F.col("id").alias("profile_id"), "subscriber_id").join(states, "subscriber_id")
+def with_state(db: Database, rows: DataFrame) -> DataFrame:
+    """Add the profile's ``subscriber_id`` and upper-case ``state``. Rows without both parents are dropped."""
+    households = db.lookup("viewer_profiles", "subscriber_id")
+    states = db.lookup("subscribers", F.upper("state").alias("state"))
+    return rows.join(households, "profile_id").join(states, "subscriber_id")
 
 
 def traffic_by_region_device(spark: SparkSession, source: str) -> DataFrame:
     """Count valid presses of play of all time by the subscriber's current state and by device, busiest first."""
     db = Database(spark, source)
-    per_profile = valid_plays(db, db.plays()).groupBy("profile_id", "device").agg(F.count_distinct("seq").alias("plays"))
+    plays = sound_plays(db, db.plays()).drop("occurred_at").distinct()
     return (
-        per_profile.join(profile_states(db), "profile_id")
+        with_state(db, plays.groupBy("profile_id", "device").count())
         .groupBy("state", "device")
-        .agg(F.sum("plays").alias("accesses"))
+        .agg(total("count", "accesses"))
         .orderBy("state", F.desc("accesses"), "device")
     )
 
@@ -38,17 +41,17 @@ def traffic_by_region_device(spark: SparkSession, source: str) -> DataFrame:
 def traffic_by_state_at_play(spark: SparkSession, source: str) -> DataFrame:
     """Repeat the traffic audit with the state that each subscriber had at the moment of play."""
     db = Database(spark, source)
-    plays = (
-        valid_plays(db, db.plays().where(F.col("occurred_at").isNotNull()))
-        .join(profile_states(db), "profile_id")
-        .select("subscriber_id", F.unix_micros("occurred_at").alias("at"), "seq", "device", F.col("state").alias("stored_state"))
-    )
+
+    def by_account(plays: DataFrame) -> DataFrame:
+        timed = sound_plays(db, plays).withColumn("at", F.unix_micros("occurred_at")).where(F.col("at").isNotNull())
+        return with_state(db, timed).select("subscriber_id", "at", "seq", "device", F.col("state").alias("stored"))
+
     moves = state_moves(db.feed("change_feed")).withColumn("at", micros("changed_at"))
     return (
-        as_of_join(plays, moves, ["subscriber_id"], ["state"])
-        .withColumn("state", F.coalesce("state", "stored_state"))
+        as_of_join(by_account(db.plays()), moves, ["subscriber_id"], ["state"], by_account(thin(db.plays())))
+        .withColumn("state", F.coalesce("state", "stored"))
         .groupBy("state", "device")
-        .agg(F.count("*").alias("accesses"), F.count_if(F.col("state") != F.col("stored_state")).alias("moved_accesses"))
+        .agg(tally("accesses"), F.count_if(F.col("state") != F.col("stored")).alias("moved_accesses"))
     )
 
 
@@ -60,14 +63,18 @@ def hours_by_region_device(spark: SparkSession, source: str) -> DataFrame:
         .withColumns({"device": code("device"), "at": F.unix_micros("occurred_at")})
         .where(F.col("occurred_at").isNotNull() & F.col("device").isin(*DEVICES))
     )
-    entries = db.table("consumption").select(*SESSION_KEY, micros("recorded_at").alias("at"), F.col("id").alias("seq"), "seconds")
-    return (
+    entries = db.table("consumption").select(
+        *SESSION_KEY, micros("recorded_at").alias("at"), F.col("id").alias("seq"), "seconds"
+    )
+    per_profile = (
         as_of_join(entries, plays, SESSION_KEY, ["device"])
         .groupBy("profile_id", F.coalesce("device", F.lit(UNKNOWN_DEVICE)).alias("device"))
-        .agg(F.count("*").alias("ledger_rows"), F.sum("seconds").alias("seconds"))
-        .join(profile_states(db), "profile_id")
+        .agg(tally("ledger_rows"), total("seconds"))
+    )
+    return (
+        with_state(db, per_profile)
         .groupBy(F.col("state").alias("region"), "device")
-        .agg(F.sum("ledger_rows").alias("ledger_rows"), F.sum("seconds").alias("seconds"))
+        .agg(total("ledger_rows"), total("seconds"))
         .withColumn("hours", hours("seconds"))
     )
 
@@ -90,7 +97,8 @@ def peak_concurrent_profiles(spark: SparkSession, source: str) -> DataFrame:
         F.struct(F.greatest("start", "day").alias("at"), F.lit(1).alias("step")),
         F.struct(F.least("end", F.col("day") + DAY).alias("at"), F.lit(-1).alias("step")),
     )
-    open_spans = _sweep(spans.withColumn("day", F.explode(days)).select("profile_id", "day", F.inline(edges)), "profile_id", "day")
+    daily = spans.withColumn("day", F.explode(days))
+    open_spans = _sweep(daily.select("profile_id", "day", F.inline(edges)), "profile_id", "day")
     switched = F.signum("level") - F.signum(F.col("level") - F.col("step"))
     watching = _sweep(open_spans.withColumn("step", switched.cast("int")).where(F.col("step") != 0), "day")
     peaks = watching.groupBy("day").agg(F.max(F.struct("level", (-F.col("at")).alias("earliness"))).alias("peak"))
@@ -103,5 +111,5 @@ def peak_concurrent_profiles(spark: SparkSession, source: str) -> DataFrame:
 
 def _sweep(edges: DataFrame, *key: str) -> DataFrame:
     """The ``level`` after each instant. Equal instants are summed first, so a window has a row per second at most."""
-    instants = edges.groupBy(*key, "at").agg(F.sum("step").alias("step"))
+    instants = edges.groupBy(*key, "at").agg(total("step"))
     return instants.withColumn("level", F.sum("step").over(Window.partitionBy(*key).orderBy("at")))

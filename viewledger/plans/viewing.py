@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from viewledger.functions.exact import percent, quotient
 from viewledger.functions.items import is_movie, item_key, names_one_item
 from viewledger.functions.times import SECOND, micros
+from viewledger.functions.totals import tally, total
 from viewledger.model import ITEM, SESSION_KEY
 from viewledger.operators.changes import latest_per_key
 from viewledger.operators.ordered import previous, running_count, scan, scan_slices
@@ -36,11 +37,12 @@ def continue_watching(spark: SparkSession, source: str, profile_id: int | None =
     sessions = _unfinished(db)
     if profile_id is not None:
         sessions = sessions.where(F.col("profile_id") == profile_id)
-    names = db.table("titles").select(F.col("id").alias("title_id"), F.col("name").alias("title"))
+    names = db.lookup("titles", F.col("name").alias("title"))
     lists = (
         _newest_first(sessions.select("id", "profile_id", *ITEM, "position_seconds", "updated_at"))
         .select("*", *item_key())
-        .join(items(db).join(names, "title_id", "left"), ["item_kind", "item_id"], "left")
+        .join(items(db), ["item_kind", "item_id"], "left")
+        .join(names, "title_id", "left")
         .select(
             F.col("id").alias("session_id"),
             "profile_id",
@@ -73,7 +75,8 @@ def next_episode(spark: SparkSession, source: str) -> DataFrame:
     """Give each profile one card per series it has begun: the episode to resume, or the one to start next."""
     db = Database(spark, source)
     sessions = db.table("play_sessions").where(~is_movie())
-    deciding = latest_per_key(sessions.join(episode_order(db), "episode_id"), ["profile_id", "series_id"], "updated_at", "id")
+    in_series = sessions.join(episode_order(db), "episode_id")
+    deciding = latest_per_key(in_series, ["profile_id", "series_id"], "updated_at", "id")
     done = F.col("completed")
     cards = deciding.select(
         "profile_id",
@@ -87,8 +90,8 @@ def next_episode(spark: SparkSession, source: str) -> DataFrame:
         .groupBy("profile_id", F.col("episode_id").alias("play_episode_id"))
         .agg(F.max_by("position_seconds", "id").alias("paused_at"))
     )
-    start = F.when(F.col("play_episode_id").isNotNull(), F.zeroifnull("paused_at"))
-    return cards.join(paused, ["profile_id", "play_episode_id"], "left").select(*cards.columns, start.alias("start_seconds"))
+    start = F.when(F.col("play_episode_id").isNotNull(), F.zeroifnull("paused_at")).alias("start_seconds")
+    return cards.join(paused, ["profile_id", "play_episode_id"], "left").select(*cards.columns, start)
 
 
 def series_funnel(spark: SparkSession, source: str) -> DataFrame:
@@ -97,12 +100,17 @@ def series_funnel(spark: SparkSession, source: str) -> DataFrame:
     episodes = episode_order(db)
     sessions = db.table("play_sessions").where(~is_movie()).join(episodes, "episode_id")
     # A session says something about its own episode and about the one before, which saves joining sessions to sessions.
-    evidence = sessions.select("profile_id", "completed", F.posexplode(F.array("episode_id", "previous_id")).alias("back", "about"))
+    concerned = F.posexplode(F.array("episode_id", "previous_id")).alias("back", "about")
+    evidence = sessions.select("profile_id", "completed", concerned)
     own = F.col("back") == 0
     viewers = (
         evidence.where(F.col("about").isNotNull())
         .groupBy("profile_id", F.col("about").alias("episode_id"))
-        .agg(F.bool_or(own).alias("began"), F.bool_or(own & F.col("completed")).alias("ended"), F.bool_or(~own).alias("went_on"))
+        .agg(
+            F.bool_or(own).alias("began"),
+            F.bool_or(own & F.col("completed")).alias("ended"),
+            F.bool_or(~own).alias("went_on"),
+        )
     )
     counts = viewers.groupBy("episode_id").agg(
         F.count_if("began").alias("started"),
@@ -128,7 +136,7 @@ def approx_resume_quantiles(spark: SparkSession, source: str) -> DataFrame:
     levels = {"p25": 0.25, "p50": 0.5, "p90": 0.9}
     estimates = F.percentile_approx(reached, list(levels.values()), QUANTILE_ACCURACY)
     return sessions.groupBy("title_id").agg(
-        F.count("*").alias("open_sessions"), *(estimates[index].alias(name) for index, name in enumerate(levels))
+        tally("open_sessions"), *(estimates[index].alias(name) for index, name in enumerate(levels))
     )
 
 
@@ -142,12 +150,12 @@ def viewing_sittings(spark: SparkSession, source: str, gap_seconds: int = 1800)
     opens_sitting = F.coalesce(F.col("at") - F.col("previous_at") > gap_seconds * SECOND, F.lit(True))
     numbered = scan_slices(spaced, in_time_order, {"sitting_number": running_count(opens_sitting)})
     per_item = numbered.groupBy("profile_id", "sitting_number", *ITEM).agg(
-        F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.count("*").alias("writes")
+        F.min("event_time").alias("first"), F.max("event_time").alias("last"), tally("writes")
     )
     return per_item.groupBy("profile_id", "sitting_number").agg(
         F.min("first").alias("started_at"),
         F.max("last").alias("ended_at"),
-        F.sum("writes").alias("writes"),
+        total("writes"),
         F.count("movie_id").alias("movies"),
         F.count("episode_id").alias("episodes"),
     )

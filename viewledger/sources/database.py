@@ -19,7 +19,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewledger.model import FEEDS, SUBTYPES, TABLES, Table
+from viewledger.model import FEEDS, ID_NAMES, SUBTYPES, TABLES, Table
 from viewledger.operators.changes import latest_per_key, union_all, upsert
 from viewledger.sources.files import Folder, fresh_location
 
@@ -153,6 +153,10 @@ class Database:
         )
         return upsert(rows, latest_per_key(patches, stored.key, "patch"), stored.key)
 
+    def lookup(self, name: str, *columns: Column | str) -> DataFrame:
+        """Columns of a parent table, with its id named as its children name it, ready to be joined to them."""
+        return self.table(name).select(F.col("id").alias(ID_NAMES[name]), *columns)
+
     def table_if_stored(self, name: str) -> DataFrame | None:
         return self.table(name) if self.stored(name) else None
 

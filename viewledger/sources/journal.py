@@ -52,7 +52,8 @@ class Journal:
 
     def entries(self) -> DataFrame:
         """Every row that has been decided, with its verdict."""
-        return union_all(self.db.table(name) for name in (self.applied_table, self.quarantine_table) if self.db.stored(name))
+        tables = (self.applied_table, self.quarantine_table)
+        return union_all(self.db.table(name) for name in tables if self.db.stored(name))
 
     def pending(self, rows: DataFrame) -> DataFrame:
         """The rows that have no verdict yet."""

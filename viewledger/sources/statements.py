@@ -7,20 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.model import Table
+from viewledger.model import ID_NAMES, Table
 from viewledger.operators.rules import is_listed, reject, row_rules, with_stored_codes
 from viewledger.policy import INSERT, UPDATE
 
-# The feed column that names the target of an update or delete, and the one that renumbers it.
-TARGET_COLUMN = {
-    "subscribers": "subscriber_id",
-    "viewer_profiles": "profile_id",
-    "studios": "studio_id",
-    "titles": "title_id",
-    "movies": "title_id",
-    "series": "title_id",
-    "episodes": "episode_id",
-}
+# The feed names the target of an update or delete as in ``ID_NAMES``. These columns give it a new id.
 NEW_ID_COLUMN = {"viewer_profiles": "new_profile_id", "titles": "new_title_id"}
 
 # The columns of each table for which a statement can carry a value.
@@ -76,7 +67,7 @@ def screened_inserts(feed: DataFrame, role: str, table: Table) -> DataFrame:
 
 def updates(feed: DataFrame, role: str, table: Table, columns: Sequence[str]) -> DataFrame:
     """``seq``, ``changed_at``, the target ``id``, ``changed`` and the given columns of a role's updates, once each."""
-    target = F.col(TARGET_COLUMN[table.name]).alias("id")
+    target = F.col(ID_NAMES[table.name]).alias("id")
     values = [sent_value(column).alias(column) for column in columns]
     sent = statements(feed, role, UPDATE, table.name).select("seq", "changed_at", target, "changed", *values)
     return with_stored_codes(sent.distinct(), table)

@@ -60,7 +60,7 @@ def stream_balances(spark: SparkSession, source: str, target: str | None = None,
 def stream_access_logs(
     spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace(), now: datetime | None = RUN_TIME
 ) -> DataFrame:
-    """Validate, stamp and append presses of play continuously. Returns the log. Without ``now``, the clock stamps."""
+    """Validate, stamp and append presses of play continuously. Returns the log."""
     db = Database.for_job(spark, source, target)
     run_stream(db, "access_log", read_stream(db, "access_logs", pace), _stamping(append_plays, now), pace)
     return db.table("access_logs").select("seq", *CHECKED_COLUMNS, "occurred_at")
@@ -69,12 +69,14 @@ def stream_access_logs(
 def stream_profile_quota(
     spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace(), now: datetime | None = RUN_TIME
 ) -> DataFrame:
-    """Admit profiles under the quota as requests arrive. Returns the valid requests. Without ``now``, the clock stamps."""
+    """Admit profiles under the quota as requests arrive. Returns the valid requests."""
     db = Database.for_job(spark, source, target)
     run_stream(db, "profiles", read_stream(db, "change_feed", pace), _stamping(admit_profiles, now), pace)
     valid = admission_journal(db).entries().where(F.col("rows_before").isNotNull())
-    return valid.select("seq", "subscriber_id", F.col("rows_before").alias("profiles_before"), is_accepted().alias("admitted"))
+    outcome = [F.col("rows_before").alias("profiles_before"), is_accepted().alias("admitted")]
+    return valid.select("seq", "subscriber_id", *outcome)
 
 
 def _stamping(job: Callable[[Transaction, DataFrame, datetime], None], now: datetime | None) -> Callable:
+    """Give a job the fixed time ``now`` or, if that is None, the time at which each batch is run."""
     return lambda changes, batch: job(changes, batch, now or datetime.now(timezone.utc).replace(microsecond=0))

@@ -9,16 +9,17 @@ from viewledger.defaults import BILLABLE_HOURS
 from viewledger.functions.exact import hours
 from viewledger.functions.items import names_one_item
 from viewledger.functions.times import HOUR, micros, month_start
+from viewledger.functions.totals import total
 from viewledger.model import SESSION_KEY
 from viewledger.operators.changes import union_all
 from viewledger.operators.joins import null_safe_join
 from viewledger.operators.lineage import materialize
 from viewledger.operators.ordered import as_of_join, running_sum, scan
 from viewledger.operators.slicing import thin
-from viewledger.plans.access_log import valid_plays
+from viewledger.plans.access_log import sound_plays
 from viewledger.plans.billing import is_billable
 from viewledger.plans.catalog import with_title
-from viewledger.plans.traffic import profile_states
+from viewledger.plans.traffic import with_state
 from viewledger.sources.database import Database, Transaction
 from viewledger.streaming.runner import Pace, read_stream, run_stream
 
@@ -29,6 +30,8 @@ UNLOGGED_WRITES = "reports/unlogged_playback"
 ITEMS_SEEN = "state/items_seen"
 PLAYS_SEEN = "state/plays_seen"
 
+_STUDIO_MONTH = ["studio_id", "month_start"]
+
 
 def _with_earlier(db: Database, name: str, new: DataFrame, key: list[str]) -> DataFrame:
     """A batch's rows together with the stored rows of the same keys."""
@@ -37,19 +40,22 @@ def _with_earlier(db: Database, name: str, new: DataFrame, key: list[str]) -> Da
     return union_all([new, db.table(name).join(new.select(*key).distinct(), key, "left_semi")])
 
 
-def stream_hourly_traffic(spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_hourly_traffic(
+    spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep the count of valid plays per UTC hour, state and device."""
     db = Database.for_job(spark, source, target)
-    plays = valid_plays(db, read_stream(db, "access_logs", pace)).where(F.col("occurred_at").isNotNull())
     key = ["hour_start", "state", "device"]
-    counts = (
-        plays.join(profile_states(db), "profile_id")
-        .dropDuplicates(["seq"])
-        .groupBy(F.window("occurred_at", "1 hour"), "state", "device")
-        .agg(F.count("*").alias("accesses"))
-        .select(F.col("window.start").alias("hour_start"), "state", "device", "accesses")
-    )
-    run_stream(db, "hourly_traffic", counts, lambda changes, batch: changes.upsert(HOURLY_TRAFFIC, materialize(batch), key), pace, "update")
+
+    def apply(changes: Transaction, batch: DataFrame) -> None:
+        # Counting per profile first keeps a hot one out of the joins, which a stateful stream does not split.
+        per_profile = sound_plays(db, batch).groupBy(F.window("occurred_at", "1 hour"), "profile_id", "device").count()
+        located = with_state(db, per_profile).withColumn("hour_start", F.col("window.start"))
+        added = materialize(located.groupBy(*key).agg(total("count", "accesses")))
+        counts = _with_earlier(db, HOURLY_TRAFFIC, added, key).groupBy(*key).agg(total("accesses"))
+        changes.upsert(HOURLY_TRAFFIC, counts, key)
+
+    run_stream(db, "hourly_traffic", read_stream(db, "access_logs", pace).dropDuplicates(["seq"]), apply, pace)
     return db.table(HOURLY_TRAFFIC)
 
 
@@ -58,39 +64,60 @@ def stream_studio_billing(
 ) -> DataFrame:
     """Keep each studio's monthly hours, and mark the ledger entry that takes a month past the threshold."""
     db = Database.for_job(spark, source, target)
-    key = ["studio_id", "month_start"]
-
-    def credited(entries: DataFrame) -> DataFrame:
-        return with_title(db, entries, "studio_id").select("id", "seconds", "studio_id", month_start("recorded_at").alias("month_start"))
 
     def apply(changes: Transaction, batch: DataFrame) -> None:
-        added = credited(batch).groupBy(*key).agg(F.sum("seconds").alias("added"), F.sum(F.greatest("seconds", F.lit(0))).alias("rise"))
-        added = added.withColumns(dict.fromkeys(["seconds", "crossing_id"], F.lit(None).cast("bigint")))
-        months = materialize(
-            _with_earlier(db, STUDIO_TOTALS, added, key)
-            .groupBy(*key)
-            .agg(F.zeroifnull(F.max("seconds")).alias("before"), *(F.max(name).alias(name) for name in ("added", "rise", "crossing_id")))
+        months = materialize(_growing_months(db, batch))
+        totals = (
+            months.join(_crossings(db, batch, months, min_hours), _STUDIO_MONTH, "left")
+            .withColumns({"seconds": F.col("before") + F.col("added"), "crossing_id": F.coalesce("crossing_id", "id")})
+            .select(*_STUDIO_MONTH, "seconds", hours("seconds").alias("hours"), "crossing_id")
         )
-        # Only a month that can cross the threshold in this batch needs its entries put in order.
-        near = months.withColumn("reach", F.col("before") + F.col("rise")).where(F.col("crossing_id").isNull() & is_billable("reach", min_hours))
-        near = near.select(*key, "before")
-        running = scan(credited(batch).join(near, key), key, ["id"], {"so_far": running_sum("seconds")}, credited(thin(batch)).join(near, key))
-        beyond = running.withColumn("total", F.col("before") + F.col("so_far")).where(is_billable("total", min_hours))
-        totals = months.join(beyond.groupBy(*key).agg(F.min("id").alias("id")), key, "left").withColumn("seconds", F.col("before") + F.col("added"))
-        report = totals.select(*key, "seconds", hours("seconds").alias("hours"), F.coalesce("crossing_id", "id").alias("crossing_id"))
-        changes.upsert(STUDIO_TOTALS, report, key)
+        changes.upsert(STUDIO_TOTALS, totals, _STUDIO_MONTH)
 
     run_stream(db, "studio_billing", read_stream(db, "consumption", pace), apply, pace)
     return db.table(STUDIO_TOTALS)
 
 
-def stream_profile_engagement(spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def _credited(db: Database, entries: DataFrame) -> DataFrame:
+    dated = with_title(db, entries, "studio_id").withColumn("month_start", month_start("recorded_at"))
+    return dated.select(*_STUDIO_MONTH, "id", "seconds")
+
+
+def _growing_months(db: Database, batch: DataFrame) -> DataFrame:
+    """The months that a batch adds to: what they held ``before``, what is ``added``, and how far they can ``reach``."""
+    rise = F.sum(F.greatest("seconds", F.lit(0))).alias("rise")
+    added = _credited(db, batch).groupBy(*_STUDIO_MONTH).agg(total("seconds", "added"), rise)
+    if db.stored(STUDIO_TOTALS):
+        months = added.join(db.table(STUDIO_TOTALS), _STUDIO_MONTH, "left")
+    else:
+        months = added.selectExpr("*", "0L AS seconds", "bigint(NULL) AS crossing_id")
+    before = F.zeroifnull("seconds")
+    return months.withColumns({"before": before, "reach": before + F.col("rise")}).drop("seconds", "hours")
+
+
+def _crossings(db: Database, batch: DataFrame, months: DataFrame, min_hours: int) -> DataFrame:
+    """The ``id`` at which a month passes the threshold. Only months that can do so have their entries put in order."""
+    near = months.where(F.col("crossing_id").isNull() & is_billable("reach", min_hours))
+    entries, sample = (_credited(db, rows).join(near, _STUDIO_MONTH) for rows in (batch, thin(batch)))
+    return (
+        scan(entries, _STUDIO_MONTH, ["id"], {"so_far": running_sum("seconds")}, sample)
+        .withColumn("reached", F.col("before") + F.col("so_far"))
+        .where(is_billable("reached", min_hours))
+        .groupBy(*_STUDIO_MONTH)
+        .agg(F.min("id").alias("id"))
+    )
+
+
+def stream_profile_engagement(
+    spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep each profile's viewing totals without rereading the ledger; only the items seen so far are remembered."""
     db = Database.for_job(spark, source, target)
 
     def apply(changes: Transaction, batch: DataFrame) -> None:
-        watched = batch.groupBy(*SESSION_KEY).agg(F.sum("seconds").alias("total_seconds"), F.max("recorded_at").alias("last_watched_at"))
-        new_items = (watched := materialize(watched)).select(*SESSION_KEY)
+        measures = [total("seconds", "total_seconds"), F.max("recorded_at").alias("last_watched_at")]
+        watched = materialize(batch.groupBy(*SESSION_KEY).agg(*measures))
+        new_items = watched.select(*SESSION_KEY)
         if db.stored(ITEMS_SEEN):
             known = null_safe_join(db.table(ITEMS_SEEN), new_items, SESSION_KEY, "left_semi")
             new_items = materialize(null_safe_join(new_items, known, SESSION_KEY, "left_anti"))
@@ -99,8 +126,8 @@ def stream_profile_engagement(spark: SparkSession, source: str, target: str | No
             _with_earlier(db, PROFILE_TOTALS, additions, ["profile_id"])
             .groupBy("profile_id")
             .agg(
-                F.sum("distinct_items").alias("distinct_items"),
-                F.sum("total_seconds").alias("total_seconds"),
+                total("distinct_items"),
+                total("total_seconds"),
                 F.max("last_watched_at").alias("last_watched_at"),
             )
         )
@@ -115,7 +142,8 @@ def uncovered_writes(writes: DataFrame, plays: DataFrame, window: int) -> DataFr
     """The writes with no press of play on their session in the ``window`` microseconds up to their time."""
     timed = writes.withColumn("at", micros("event_time"))
     matched = as_of_join(timed, plays.withColumn("pressed_at", F.col("at")), SESSION_KEY, ["pressed_at"])
-    return matched.where(F.col("pressed_at").isNull() | (F.col("at") - F.col("pressed_at") > window)).select(*writes.columns)
+    uncovered = F.col("pressed_at").isNull() | (F.col("at") - F.col("pressed_at") > window)
+    return matched.where(uncovered).select(*writes.columns)
 
 
 def stream_unlogged_playback(

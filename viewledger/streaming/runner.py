@@ -35,12 +35,7 @@ def read_stream(db: Database, name: str, pace: Pace) -> DataFrame:
 
 
 def run_stream(
-    db: Database,
-    name: str,
-    rows: DataFrame,
-    apply: Callable[[Transaction, DataFrame], None],
-    pace: Pace,
-    output_mode: str = "append",
+    db: Database, name: str, rows: DataFrame, apply: Callable[[Transaction, DataFrame], None], pace: Pace
 ) -> None:
     """Call ``apply`` in one transaction per micro-batch, until the stream ends or is stopped.
 
@@ -60,7 +55,7 @@ def run_stream(
             batch.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", db.folder / f"_streams/{name}")
+    writer = rows.writeStream.option("checkpointLocation", db.folder / f"_streams/{name}")
     writer.foreachBatch(commit).trigger(**trigger).start().awaitTermination()
     if mark not in db.version.marks:
         # No file has arrived yet, but readers should find the tables.
