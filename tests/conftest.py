@@ -7,6 +7,7 @@ import pytest
 
 from tests.support.awkward import awkward_tables
 from tests.support.sessions import start_session, with_task_rows
+from tests.support.stops import planned_stops
 from tests.support.tables import write_source
 
 
@@ -46,6 +47,12 @@ def empty(spark, tmp_path_factory) -> str:
     return write_source(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def stops():
+    with planned_stops() as planned:
+        yield planned
+
+
 @pytest.fixture
 def target(tmp_path) -> str:
     return str(tmp_path / "target")

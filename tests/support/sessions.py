@@ -40,7 +40,8 @@ def with_task_rows(spark: SparkSession, rows: int) -> SparkSession:
 
 def selected(request: pytest.FixtureRequest, *parameters: str) -> list[tuple]:
     """The values that these parameters take in the tests that were selected and use the requesting fixture."""
-    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    in_module = [test for test in request.session.items if test.module is request.module]
+    tests = [test for test in in_module if request.fixturename in test.fixturenames]
     return list(dict.fromkeys(tuple(test.callspec.params[name] for name in parameters) for test in tests))
 
 

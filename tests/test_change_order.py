@@ -6,14 +6,14 @@ import pytest
 
 from tests.support.awkward import awkward_tables
 from tests.support.row_by_row import Service, in_order
-from tests.support.sessions import in_background, selected, with_task_rows
-from tests.support.tables import read_source, records, statement, tuples, write_source
+from tests.support.sessions import in_background, selected
+from tests.support.tables import read_source, records, write_source
 from viewledger.plans.accounts import register_subscribers, update_subscribers
 from viewledger.plans.integrity import current_table
-from viewledger.plans.replay import job, replay_change_feed
+from viewledger.plans.replay import replay_change_feed
 from viewledger.sources.database import Database
 
-SESSIONS_AND_SOURCES = [("spark", "medium"), ("spark", "awkward"), ("sliced", "awkward")]
+CASES = ["supplied", "awkward", "awkward_in_slices"]
 
 
 def _run_app_statements(source: str, op: str) -> tuple[Service, dict[int, str]]:
@@ -24,21 +24,43 @@ def _run_app_statements(source: str, op: str) -> tuple[Service, dict[int, str]]:
     return service, {row["seq"]: service.run(row, new_row_id=object()) for row in sent}
 
 
-@pytest.mark.parametrize(("session", "source"), SESSIONS_AND_SOURCES)
-def test_sign_ups(request, session, source):
-    session, source = map(request.getfixturevalue, (session, source))
+@pytest.fixture(scope="module")
+def runs(request, spark, sliced, stops, medium, awkward, tmp_path_factory):
+    other = write_source(tmp_path_factory.mktemp("other"), **awkward_tables(seed=2))
+    inputs = {"supplied": (spark, medium), "awkward": (spark, other), "awkward_in_slices": (sliced, awkward)}
+    targets = tmp_path_factory.mktemp("changes")
+
+    def run(change_job, case: str) -> tuple[str, Database, list[dict]]:
+        (session, source), target = inputs[case], str(targets / change_job.__name__ / case)
+        if (change_job, case) == (replay_change_feed, "awkward"):
+            # This one stops in its second stretch, so that the run below resumes it.
+            stops.before(target, 2)
+            with pytest.raises(InterruptedError):
+                replay_change_feed(session, source, target, stretches=2)
+        outcome = records(change_job(session, source, target))
+        return source, Database(session, target), outcome
+
+    with in_background(run, reversed(selected(request, "change_job", "case"))) as results:
+        yield lambda *case: results[case].result()
+
+
+@pytest.mark.parametrize("case", CASES)
+@pytest.mark.parametrize("change_job", [register_subscribers])
+def test_sign_ups(runs, change_job, case):
+    source, _, outcome = runs(change_job, case)
     _, verdicts = _run_app_statements(source, "insert")
-    assert dict(tuples(register_subscribers(session, source))) == verdicts
+    assert sorted((row["seq"], row["verdict"]) for row in outcome) == list(verdicts.items())
     assert {"accepted", "duplicate_email", "duplicate_tax_id"} <= set(verdicts.values())
 
 
-@pytest.mark.parametrize(("session", "source"), SESSIONS_AND_SOURCES)
-def test_account_updates(request, session, source, target):
-    session, source = map(request.getfixturevalue, (session, source))
+@pytest.mark.parametrize("case", CASES)
+@pytest.mark.parametrize("change_job", [update_subscribers])
+def test_account_updates(runs, change_job, case):
+    source, db, outcome = runs(change_job, case)
     service, verdicts = _run_app_statements(source, "update")
-    update_subscribers(session, source, target)
-    written = {row["id"]: row for row in records(Database(session, target).table("subscribers"))}
-    assert written == service.tables["subscribers"]
+    expected = service.tables["subscribers"]
+    assert {row["id"]: row for row in records(db.table("subscribers"))} == expected
+    assert len(outcome) == len(expected) and all(row.items() <= expected[row["id"]].items() for row in outcome)
     assert {"accepted", "duplicate_email"} <= set(verdicts.values())
 
 
@@ -53,53 +75,14 @@ def _assert_replayed(source: str, db: Database, outcome: list[dict]) -> None:
         assert written == [rows[key] for key in sorted(rows)], name
 
 
-@pytest.fixture(scope="module")
-def replays(request, spark, medium, awkward, tmp_path_factory):
-    other = write_source(tmp_path_factory.mktemp("other"), **awkward_tables(seed=2))
-    cases = {
-        "supplied": (spark, medium, 1),
-        "awkward_in_slices": (with_task_rows(spark, 64), awkward, 1),
-        "awkward_in_stretches": (spark, other, 2),
-    }
-    targets = tmp_path_factory.mktemp("replays")
-
-    def run(case: str):
-        session, source, stretches = cases[case]
-        outcome = records(replay_change_feed(session, source, str(targets / case), stretches))
-        return source, Database(session, str(targets / case)), outcome
-
-    with in_background(run, selected(request, "case")) as results:
-        yield results
-
-
-@pytest.mark.parametrize("case", ["supplied", "awkward_in_slices", "awkward_in_stretches"])
-def test_replay_gives_the_verdicts_and_tables_of_one_statement_at_a_time(replays, case):
-    _assert_replayed(*replays[case,].result())
-
-
-def test_replay_resumes_after_a_stop(spark, tmp_path, target, monkeypatch):
-    feed = [
-        statement(1, "admin", "delete", "subscribers", subscriber_id=1),
-        statement(2, "admin", "update", "viewer_profiles", profile_id=7, new_profile_id=8, changed=["id"]),
-        statement(3, "admin", "delete", "viewer_profiles", profile_id=7),
-        statement(4, "admin", "delete", "viewer_profiles", profile_id=8),
-        statement(5, "admin", "delete", "subscribers", subscriber_id=1),
-        statement(6, "app", "update", "subscribers", {"state": "RJ"}, subscriber_id=1),
-    ]
-    source = write_source(tmp_path, subscribers=[{"id": 1}], viewer_profiles=[{"id": 7}], change_feed=feed)
-    store = job.store_tables
-
-    def stop_in_second_stretch(changes, tables):
-        if changes.db.number:
-            raise InterruptedError
-        store(changes, tables)
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(job, "store_tables", stop_in_second_stretch)
-        replay_change_feed(spark, source, target, stretches=2)
-    assert tuples(Database(spark, target).table("viewer_profiles"), "id") == [(8,)]
-
-    verdicts = [verdict for _, verdict in tuples(replay_change_feed(spark, source, target), "seq", "verdict")]
-    assert verdicts == ["restricted", "accepted", "missing", "accepted", "accepted", "missing"]
-    replay_change_feed(spark, source, target)
-    assert Database(spark, target).number == 2
+@pytest.mark.parametrize("case", CASES)
+@pytest.mark.parametrize("change_job", [replay_change_feed])
+def test_replay_gives_the_verdicts_and_tables_of_one_statement_at_a_time(runs, change_job, case):
+    _assert_replayed(*runs(change_job, case))
+
+
+@pytest.mark.parametrize(("change_job", "case"), [(replay_change_feed, "awkward")])
+def test_a_finished_replay_has_nothing_left_to_do(spark, runs, change_job, case):
+    source, db, outcome = runs(change_job, case)
+    assert replay_change_feed(spark, source, db.location).count() == len(outcome)
+    assert Database(spark, db.location).number == 2

@@ -77,7 +77,11 @@ def test_upserts_read_the_same_before_and_after_they_are_merged(spark, db, monke
         expected |= {None: step, step % 3: step}
         assert dict(tuples(db.table("totals"))) == expected and db.table("totals").count() == len(expected)
         patches.append(len(db.stored("totals").patches))
-    assert patches == [0, 1, 2, 0, 1]
+    assert patches == [0, 1, 2, 2, 2]
+
+    assert tuples(compact_tables(spark, db.location)) == [("totals",)]
+    compacted = Database(spark, db.location)
+    assert not compacted.stored("totals").patches and tuples(compacted.table("totals")) == tuples(db.table("totals"))
 
 
 def test_a_strict_transaction_changes_nothing_if_a_row_is_rejected(spark, db):
@@ -89,14 +93,15 @@ def test_a_strict_transaction_changes_nothing_if_a_row_is_rejected(spark, db):
     assert (db.table("good").count(), db.table("bad").count()) == (2, 0)
 
 
-def test_compaction_keeps_the_rows(spark, db):
-    for number in (2, 3):
+def test_many_small_appends_are_merged_and_ids_keep_rising(db, monkeypatch):
+    monkeypatch.setattr(database, "MAX_APPENDS", 2)
+    entry, stored_folder = db.table("consumption"), db.stored("consumption").folders[0]
+    for _ in range(5):
         with db.transaction() as changes:
-            changes.append("consumption", db.table("consumption").limit(1).withColumn("id", F.lit(number)))
-    assert tuples(compact_tables(spark, db.location, max_folders=2)) == [("consumption", 3)]
-    compacted = Database(spark, db.location)
-    assert len(compacted.stored("consumption").folders) == 1
-    assert tuples(compacted.table("consumption")) == tuples(db.table("consumption"))
+            changes.append("consumption", entry.withColumn("id", F.lit(changes.highest_id("consumption") + 1)))
+    assert tuples(db.table("consumption"), "id") == [(number,) for number in range(1, 7)]
+    folders = db.stored("consumption").folders
+    assert (folders[0], len(folders)) == (stored_folder, 4)
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark, tmp_path):

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from tests.support.tables import deliver, statement, tuples, write_source
 from viewledger import cli
 from viewledger.jobs import JOBS
-from viewledger.plans import nightly
 from viewledger.plans.access_log import append_log_batches_strict
 from viewledger.plans.accounts import subscriber_state_history
 from viewledger.plans.catalog_changes import add_title_subtypes, add_titles
 from viewledger.plans.constraints import stored_constraint_audit
 from viewledger.plans.integrity import cascade_key_update
 from viewledger.plans.loading import load_database
+from viewledger.plans.nightly import nightly_run
 from viewledger.plans.playback import ingest_playback
 from viewledger.sources.database import Database, RejectedRows
 from viewledger.sources.journal import change_journal
@@ -37,21 +37,17 @@ def source(spark, tmp_path) -> str:
     )
 
 
-def _stop(*_):
-    raise InterruptedError
-
-
-def test_nightly_run_resumes_and_carries_on_the_next_night(spark, source, target, monkeypatch):
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(nightly, "post_requests", _stop)
-        nightly.nightly_run(spark, source, target)
-    with monkeypatch.context() as patch:
-        patch.setattr(nightly, "apply_writes", _stop)
-        nightly.nightly_run(spark, source, target)
+def test_nightly_run_resumes_and_carries_on_the_next_night(spark, stops, source, target):
+    stops.before(target, 4)
+    with pytest.raises(InterruptedError):
+        nightly_run(spark, source, target)
+    billed = Database(spark, target).stored("consumption")
+    nightly_run(spark, source, target)
+    assert Database(spark, target).stored("consumption") == billed
 
     deliver(source, progress=[{"seq": 2, "movie_id": 1, "position_seconds": 130}])
     deliver(source, access_logs=[{"seq": 9, "movie_id": 1}])
-    sizes = tuples(nightly.nightly_run(spark, source, target, now=datetime(2026, 8, 6)))
+    sizes = tuples(nightly_run(spark, source, target, now=datetime(2026, 8, 6)))
     assert {("tables", "money_ledger", 1), ("published/auditor", "consumption", 2)} <= set(sizes)
     db = Database(spark, target)
     assert tuples(db.table("consumption"), "id", "seconds") == [(1, 100), (2, 30)]

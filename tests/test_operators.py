@@ -17,7 +17,7 @@ from viewledger.operators.balance import bounded_balance
 from viewledger.operators.changes import renumber, update_rows, upsert
 from viewledger.operators.claims import blocked_claims
 from viewledger.operators.components import connected_components
-from viewledger.operators.ids import assign_ids, ids_from_seq
+from viewledger.operators.ids import assign_ids, highest_id, ids_from_seq
 from viewledger.operators.ordered import (
     as_of_join,
     first_per_key,
@@ -153,10 +153,10 @@ def test_overlaps_equal_set_intersections(sliced, tile):
 
 def test_ids_continue_after_the_stored_ones(sliced):
     rows = sliced.range(500, 0, -5).toDF("seq").repartition(3)
-    stored = sliced.range(8)
+    stored = highest_id(sliced.range(8))
     assert tuples(assign_ids(rows, stored)) == [(5 * number, 7 + number) for number in range(1, 101)]
     assert Counter(new - seq for seq, new in tuples(ids_from_seq(rows, stored))) == {3: 100}
-    assert Counter(new - seq for seq, new in tuples(ids_from_seq(rows, stored.limit(2)))) == {0: 100}
+    assert Counter(new - seq for seq, new in tuples(ids_from_seq(rows, 1))) == {0: 100}
 
 
 def test_snapshot_changes(spark):

@@ -14,7 +14,6 @@ from tests.support.sessions import in_background, selected
 from tests.support.tables import assert_same_rows, deliver, read_source, run_duckdb, tuples, write_source
 from viewledger.jobs import JOBS
 from viewledger.sources.database import Database
-from viewledger.sources.files import Folder
 from viewledger.streaming import ingestion_sql, reports_sql
 from viewledger.streaming.ingestion import stream_balances, stream_consumption
 from viewledger.streaming.reports import stream_profile_engagement
@@ -55,30 +54,21 @@ def _stage(folder: Path, tables: dict[str, list[dict]], inputs: dict[str, str |
 
 
 @pytest.fixture(scope="module")
-def interrupted(request, spark, awkward, tmp_path_factory):
+def interrupted(request, spark, stops, awkward, tmp_path_factory):
     """Run streams that stop once just before a commit, and once just after it but before Spark has noted it."""
-    root, stops, publish = tmp_path_factory.mktemp("streams"), set(), Folder.publish_text
-
-    def publish_or_stop(folder: Folder, name: str, text: str) -> None:
-        first_try = root.name in folder.location and folder / name not in stops
-        stops.add(folder / name)
-        if first_try and name.endswith("2.json"):
-            raise InterruptedError
-        publish(folder, name, text)
-        if first_try and name.endswith("3.json"):
-            raise InterruptedError
+    root = tmp_path_factory.mktemp("streams")
 
     def run(name: str):
         source, target = _stage(root / name, read_source(awkward), INPUTS[name]), str(root / name / "target")
+        stops.before(target, 2)
+        stops.after(target, 3)
         for _ in range(2):
             with pytest.raises(StreamingQueryException, match="InterruptedError"):
                 JOBS[name](spark, source, target, Pace(files_per_batch=1))
         return JOBS[name](spark, source, target, Pace(files_per_batch=1)).toArrow(), Database(spark, target)
 
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Folder, "publish_text", publish_or_stop)
-        with in_background(run, selected(request, "name")) as results:
-            yield results
+    with in_background(run, selected(request, "name")) as results:
+        yield results
 
 
 @pytest.mark.parametrize("name", INPUTS)

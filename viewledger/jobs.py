@@ -1,48 +1,23 @@
-"""Every report and job by name. Each takes a session and a source location, and returns a DataFrame."""
+"""Every report and job by name: the functions in ``plans`` and ``streaming`` that start with ``(spark, source)``."""
 
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from importlib import import_module
+from pkgutil import iter_modules
 
 from pyspark.sql import DataFrame
 
-from viewledger.plans import (
-    access_log,
-    accounts,
-    audience,
-    billing,
-    catalog,
-    catalog_changes,
-    constraints,
-    engagement,
-    feed_quality,
-    governance,
-    integrity,
-    layouts,
-    ledger_audits,
-    loading,
-    nightly,
-    payments,
-    playback,
-    predictions,
-    profiles,
-    replay,
-    sharing,
-    traffic,
-    viewing,
-)
-from viewledger.streaming import ingestion, reports
-
-_MODULES = (
-    *(billing, ledger_audits, playback, viewing, payments, accounts, profiles, catalog, catalog_changes),
-    *(access_log, traffic, sharing, engagement, audience, predictions, governance, feed_quality, constraints),
-    *(integrity, layouts, loading, replay, nightly, ingestion, reports),
-)
-
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in _MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
-}
+from viewledger import plans, streaming
+
+
+def _entry_points() -> Iterator[Callable[..., DataFrame]]:
+    for package in (plans, streaming):
+        for module in iter_modules(package.__path__, f"{package.__name__}."):
+            for _, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
+                if list(inspect.signature(function).parameters)[:2] == ["spark", "source"]:
+                    yield function
+
+
+JOBS = {job.__name__: job for job in _entry_points()}

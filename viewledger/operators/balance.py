@@ -4,15 +4,16 @@ Every refusal alters all later balances, so no window function computes this: fr
 at 20, where a sum gives -60 and clamping gives 0. Accounts are sorted by Spark and folded in Arrow batches.
 
 A hot account is cut into slices, which needs the balance that each slice opens with. A slice that cannot reach a bound
-just passes on its net change. The others are folded in parallel from the best guess at their opening, and again if
-the guess was wrong. Every pass settles at least one more slice; usually it settles most of them, because balances
-that keep hitting a bound soon forget where they started.
+just passes on its net change. The others are folded in parallel from a guess at their opening, in runs of slices that
+double in length with each pass, because a balance that keeps hitting a bound may forget where it started. If it does
+not, the account is sequential by nature, and its remaining runs are folded one after the other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain, repeat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -22,6 +23,10 @@ from pyspark.sql.types import StructType
 from viewledger.operators.lineage import materialize
 from viewledger.operators.slicing import SLICE, Slicing, thin
 
+# The number of slices per run in the passes that guess, and in those after them.
+GUESSED_RUNS = (1, 2, 4)
+LONGEST_RUN = 32
+
 
 def bounded_balance(rows: DataFrame, account: str, ceiling: int, sample: DataFrame | None = None) -> DataFrame:
     """Try each ``delta`` in ``seq`` order on the account's ``opening``, keeping the balance from 0 to ``ceiling``.
@@ -29,23 +34,25 @@ def bounded_balance(rows: DataFrame, account: str, ceiling: int, sample: DataFra
     The account and those three columns are non-null integers. Adds ``applied`` and the resulting ``balance``.
     """
     slicing = Slicing(thin(rows) if sample is None else sample, [account], ["seq"], min_slices=1)
-    sliced = slicing.label(rows)
+    sliced = slicing.label(rows).withColumn("run", F.col(SLICE))
     if slicing.cuts:
-        hot = materialize(sliced.where(slicing.is_hot).select(account, SLICE, "seq", "delta", "opening"))
-        sliced = _reopen(sliced, account, _slice_openings(hot, account, ceiling), "left")
-    return _fold(sliced, account, ceiling).drop(SLICE, "opening")
+        hot = sliced.where(slicing.is_hot).select(account, SLICE, "run", "seq", "delta", "opening")
+        hot = materialize(hot.repartition(account, SLICE).sortWithinPartitions(SLICE))
+        sliced = _in_runs(sliced, account, [[part] for part in _settle(hot, account, ceiling)], "left")
+    return _fold(sliced, account, ceiling).drop(SLICE, "run", "opening")
 
 
-def _fold(sliced: DataFrame, account: str, ceiling: int) -> DataFrame:
-    inputs = (account, SLICE, "opening", "delta")
+def _fold(rows: DataFrame, account: str, ceiling: int) -> DataFrame:
+    """Fold each ``run`` of each account from its ``opening``."""
+    inputs = (account, "run", "opening", "delta")
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_owner = current_slice = balance = None
+        current_owner = current_run = balance = None
         for batch in batches:
             applied, balances = [], []
-            for owner, number, opening, delta in zip(*(batch[name].to_numpy().tolist() for name in inputs)):
-                if owner != current_owner or number != current_slice:
-                    current_owner, current_slice, balance = owner, number, opening
+            for owner, run, opening, delta in zip(*(batch[name].to_numpy().tolist() for name in inputs)):
+                if owner != current_owner or run != current_run:
+                    current_owner, current_run, balance = owner, run, opening
                 fits = 0 <= balance + delta <= ceiling
                 if fits:
                     balance += delta
@@ -54,22 +61,13 @@ def _fold(sliced: DataFrame, account: str, ceiling: int) -> DataFrame:
             batch = batch.append_column("applied", pa.array(applied, pa.bool_()))
             yield batch.append_column("balance", pa.array(balances, pa.int64()))
 
-    schema = StructType(list(sliced.schema)).add("applied", "boolean").add("balance", "long")
-    return sliced.repartition(account, SLICE).sortWithinPartitions(account, SLICE, "seq").mapInArrow(fold, schema)
-
-
-def _reopen(sliced: DataFrame, account: str, openings: dict[tuple[int, int], int], how: str) -> DataFrame:
-    """Give slices their own opening. There are no more of them than ``Slicing`` allows, so they are broadcast."""
-    owners, numbers = zip(*openings) if openings else ((), ())
-    columns = [pa.array(values, pa.int64()) for values in (owners, numbers, list(openings.values()))]
-    known = sliced.sparkSession.createDataFrame(pa.table(columns, [account, SLICE, "_opening"]))
-    joined = sliced.join(F.broadcast(known), [account, SLICE], how)
-    return joined.withColumn("opening", F.coalesce("_opening", "opening")).drop("_opening")
+    schema = StructType(list(rows.schema)).add("applied", "boolean").add("balance", "long")
+    return rows.repartition(account, "run").sortWithinPartitions(account, "run", "seq").mapInArrow(fold, schema)
 
 
 @dataclass
 class _Slice:
-    """How a slice moves a balance if nothing is refused, and the closing balances of the folds done so far."""
+    """How a slice moves a balance if nothing is refused, and what the folds so far have made of each opening."""
 
     owner: int
     number: int
@@ -77,35 +75,67 @@ class _Slice:
     net: int
     trough: int
     peak: int
+    opening: int = 0
     closings: dict[int, int] = field(default_factory=dict)
 
-    def closing(self, opening: int, ceiling: int) -> int | None:
-        if opening + self.trough >= 0 and opening + self.peak <= ceiling:
-            return opening + self.net
-        return self.closings.get(opening)
+    def closing(self, ceiling: int) -> int | None:
+        if self.opening + self.trough >= 0 and self.opening + self.peak <= ceiling:
+            return self.opening + self.net
+        return self.closings.get(self.opening)
 
     def likely_closing(self, ceiling: int) -> int:
-        return next(reversed(self.closings.values()), min(self.net - self.trough, ceiling))
+        """The last fold's result, or else the rise since the trough, keeping the account's odd cents."""
+        return next(reversed(self.closings.values()), min(self.account_opening + self.net - self.trough, ceiling))
 
 
-def _slice_openings(hot: DataFrame, account: str, ceiling: int) -> dict[tuple[int, int], int]:
+def _settle(hot: DataFrame, account: str, ceiling: int) -> list[_Slice]:
+    """The hot accounts' slices with their true openings. ``Slicing`` bounds their number, so they can be collected."""
     so_far = Window.partitionBy(account, SLICE).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
     summaries = (
         hot.withColumn("moved", F.sum("delta").over(so_far))
         .groupBy(account, SLICE)
         .agg(F.first("opening"), F.sum("delta"), F.min("moved"), F.max("moved"))
     )
-    slices = {tuple(row[:2]): _Slice(*row) for row in sorted(summaries.collect())}
-    while True:
-        openings, unsettled, balances = {}, {}, {}
-        for name, part in slices.items():
-            opening = openings[name] = balances.get(part.owner, part.account_opening)
-            closing = part.closing(opening, ceiling)
-            if closing is None:
-                unsettled[name] = opening
-            balances[part.owner] = part.likely_closing(ceiling) if closing is None else closing
-        if not unsettled:
-            return openings
-        folded = _fold(_reopen(hot, account, unsettled, "inner"), account, ceiling)
-        for owner, number, closing in folded.groupBy(account, SLICE).agg(F.max_by("balance", "seq")).collect():
-            slices[owner, number].closings[unsettled[owner, number]] = closing
+    slices = [_Slice(*row) for row in sorted(summaries.collect())]
+    for length in chain(GUESSED_RUNS, repeat(LONGEST_RUN)):
+        runs = _open_in_turn(slices, ceiling, length)
+        if not runs:
+            break
+        if length == LONGEST_RUN:
+            # Only the first run of each account has a certain opening.
+            runs = list({run[0].owner: run for run in reversed(runs)}.values())
+        numbers = [part.number for run in runs for part in run]
+        wanted = hot.where(F.col(SLICE).between(min(numbers), max(numbers)))
+        folded = _fold(_in_runs(wanted, account, runs, "inner"), account, ceiling)
+        ends = folded.groupBy(account, SLICE).agg(F.max_by("balance", "seq")).collect()
+        closings = {(owner, number): closing for owner, number, closing in ends}
+        for run in runs:
+            opening = run[0].opening
+            for part in run:
+                part.closings[opening] = closings[part.owner, part.number]
+                opening = part.closings[opening]
+    return slices
+
+
+def _open_in_turn(slices: list[_Slice], ceiling: int, length: int) -> list[list[_Slice]]:
+    """Open each slice with the closing of the one before. Returns runs that start where that had to be guessed."""
+    balances: dict[int, int] = {}
+    runs: list[list[_Slice]] = []
+    for part in slices:
+        part.opening = balances.get(part.owner, part.account_opening)
+        closing = part.closing(ceiling)
+        balances[part.owner] = part.likely_closing(ceiling) if closing is None else closing
+        if runs and runs[-1][0].owner == part.owner and len(runs[-1]) < length:
+            runs[-1].append(part)
+        elif closing is None:
+            runs.append([part])
+    return runs
+
+
+def _in_runs(rows: DataFrame, account: str, runs: list[list[_Slice]], how: str) -> DataFrame:
+    """Give the rows of these slices the number and the opening of their run."""
+    entries = [(part.owner, part.number, run[0].number, run[0].opening) for run in runs for part in run]
+    plan = rows.sparkSession.createDataFrame(pa.table(list(zip(*entries)), [account, SLICE, "_run", "_opening"]))
+    planned = {"run": F.coalesce("_run", "run"), "opening": F.coalesce("_opening", "opening")}
+    # One row per slice, which is a bounded number.
+    return rows.join(F.broadcast(plan), [account, SLICE], how).withColumns(planned).drop("_run", "_opening")

@@ -8,22 +8,21 @@ from pyspark.sql import functions as F
 from viewledger.operators.ordered import running_count, scan
 
 
-def _highest_id(stored: DataFrame | None) -> Column:
-    if stored is None:
-        return F.lit(0)
-    return stored.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+def highest_id(stored: DataFrame) -> Column:
+    """The greatest ``id`` of a table, or 0, as a subquery."""
+    return stored.agg(F.zeroifnull(F.max("id"))).scalar()
 
 
 def assign_ids(
-    rows: DataFrame, stored: DataFrame | None, wanted: Column | None = None, sample: DataFrame | None = None
+    rows: DataFrame, after: Column | int, wanted: Column | None = None, sample: DataFrame | None = None
 ) -> DataFrame:
-    """Set ``id`` without gaps in ``seq`` order, continuing after the stored ids. Rows not ``wanted`` get null."""
+    """Set ``id`` without gaps in ``seq`` order, starting ``after`` an id. Rows not ``wanted`` get null."""
     numbered = scan(rows, [], ["seq"], {"_number": running_count(wanted)}, sample)
-    new_id = _highest_id(stored) + F.col("_number")
+    new_id = F.col("_number") + after
     return numbered.withColumn("id", new_id if wanted is None else F.when(wanted, new_id)).drop("_number")
 
 
-def ids_from_seq(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Set ``id`` to ``seq``, shifted only as far as needed to exceed the stored ids. Leaves gaps but needs no sort."""
-    shift = F.greatest(_highest_id(stored) + 1 - rows.agg(F.min("seq")).scalar(), F.lit(0))
+def ids_from_seq(rows: DataFrame, after: Column | int) -> DataFrame:
+    """Set ``id`` to ``seq``, shifted only as far as needed to come ``after`` an id. Leaves gaps but needs no sort."""
+    shift = F.greatest(after + 1 - rows.agg(F.min("seq")).scalar(), F.lit(0))
     return rows.withColumn("id", F.col("seq") + shift)

@@ -53,16 +53,16 @@ class Slicing:
 
         per_task = min(SAMPLES_PER_TASK, task_rows(sample.sparkSession))
         hot_keys = (
-            sample.select(self.place.alias("place"))
-            .orderBy(F.rand(seed=2))
+            sample.select(self.place.alias("place"), F.rand(seed=2).alias("draw"))
+            .orderBy("draw")
             .limit(SAMPLE_LIMIT)
             .groupBy(F.col("place")[0].alias("fingerprint"))
-            .agg(F.sort_array(F.collect_list("place")).alias("places"))
+            .agg(F.sort_array(F.collect_list("place")).alias("places"), F.max("draw").alias("share_kept"))
             .where(F.size("places") >= (per_task if self.key else 0))
             .collect()
         )
         for hot in sorted(hot_keys):
-            step = max(1, min(per_task, len(hot.places) // min_slices))
+            step = max(1, min(round(per_task * hot.share_kept), len(hot.places) // min_slices))
             self.cuts += hot.places[step::step]
         if self.key and hot_keys:
             self.is_hot = fingerprint.isin([hot.fingerprint for hot in hot_keys])

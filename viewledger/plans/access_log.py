@@ -55,7 +55,7 @@ def append_plays(changes: Transaction, plays: DataFrame, now: datetime, whole_ba
         decided = _reject_batches(decided, _screen(pending, parents).where(~is_accepted()), "batch_aborted")
     for name, stored_form in {"device": code("device"), "occurred_at": F.coalesce("occurred_at", instant(now))}.items():
         decided = decided.withColumn(name, F.when(is_accepted(), stored_form).otherwise(F.col(name)))
-    journal.record(changes, assign_ids(decided, db.table_if_stored("access_logs"), is_accepted(), thin(plays)))
+    journal.record(changes, assign_ids(decided, changes.highest_id("access_logs"), is_accepted(), thin(plays)))
 
 
 def _reject_batches(decided: DataFrame, culprits: DataFrame, verdict: str) -> DataFrame:

@@ -15,7 +15,7 @@ from viewledger.model import CANCELLED, SUBSCRIBERS
 from viewledger.operators.changes import union_all, update_rows, with_defaults
 from viewledger.operators.claims import blocked_claims
 from viewledger.operators.components import connected_components, link_through
-from viewledger.operators.ids import assign_ids, ids_from_seq
+from viewledger.operators.ids import assign_ids, highest_id, ids_from_seq
 from viewledger.operators.joins import join_summary
 from viewledger.operators.lineage import materialize
 from viewledger.operators.ordered import following, previous, running_sum, scan_slices
@@ -47,7 +47,7 @@ def reject_blocked(rows: DataFrame, blocked: DataFrame, columns: Sequence[str])
 def signup_defaults(spark: SparkSession, source: str, now: datetime = RUN_TIME) -> DataFrame:
     """Stage sign-ups as full rows, unchecked: omitted columns get defaults, and each row an arrival time and an id."""
     db = Database(spark, source)
-    numbered = assign_ids(inserts(db.feed("change_feed"), APP, SUBSCRIBERS), db.table("subscribers"))
+    numbered = assign_ids(inserts(db.feed("change_feed"), APP, SUBSCRIBERS), highest_id(db.table("subscribers")))
     staged = with_defaults(numbered, SUBSCRIBERS, now)
     return staged.select("seq", F.col("id").alias("new_id"), "payment_method", "status", "balance", "created_at")
 
@@ -60,11 +60,12 @@ def register_subscribers(
     journal = change_journal(db, "register_subscribers")
     subscribers = db.table("subscribers")
     requests = materialize(journal.pending(screened_inserts(db.feed("change_feed"), APP, SUBSCRIBERS)))
-    claims = identifier_values(ids_from_seq(requests.where(is_accepted()), subscribers), IDENTIFIERS, "seq")
+    last_id = highest_id(subscribers)
+    claims = identifier_values(ids_from_seq(requests.where(is_accepted()), last_id), IDENTIFIERS, "seq")
     blocked = blocked_claims(claims, identifier_values(subscribers, IDENTIFIERS))
     with db.transaction() as changes:
         accepted = journal.record(changes, reject_blocked(requests, blocked, IDENTIFIERS))
-        changes.append("subscribers", with_defaults(assign_ids(accepted, subscribers), SUBSCRIBERS, now))
+        changes.append("subscribers", with_defaults(assign_ids(accepted, last_id), SUBSCRIBERS, now))
     return journal.entries().select("seq", "verdict")
 
 
@@ -165,7 +166,8 @@ def duplicate_identity_clusters(spark: SparkSession, source: str) -> DataFrame:
     db = Database(spark, source)
     subscribers = db.table("subscribers")
     signups = inserts(db.feed("change_feed"), APP, SUBSCRIBERS).select("seq", *IDENTIFIERS)
-    records = materialize(union_all([ids_from_seq(signups, subscribers), subscribers.select("id", *IDENTIFIERS)]))
+    numbered = ids_from_seq(signups, highest_id(subscribers))
+    records = materialize(union_all([numbered, subscribers.select("id", *IDENTIFIERS)]))
     members = identifier_values(records, IDENTIFIERS).where(F.col("value").isNotNull())
     components = connected_components(link_through(members.withColumnRenamed("owner", "node"), ["slot", "value"]))
     labelled = records.join(components, F.col("id") == F.col("node"), "left")

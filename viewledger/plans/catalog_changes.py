@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from viewledger.functions.text import folded
 from viewledger.model import EPISODE_KEY, EPISODES, STUDIOS, SUBTYPES, TABLES, TITLES
 from viewledger.operators.changes import union_all, update_rows, with_defaults
-from viewledger.operators.ids import assign_ids
+from viewledger.operators.ids import assign_ids, highest_id
 from viewledger.operators.rules import (
     check_foreign_keys,
     check_target,
@@ -47,7 +47,7 @@ def register_studios(spark: SparkSession, source: str, target: str | None = None
     requests = screened_inserts(feed, ADMIN, STUDIOS).withColumn("name_key", folded("name"))
     decided = check_unique(requests, ["name_key"], studios.withColumn("name_key", folded("name"))).drop("name_key")
     with db.transaction() as changes:
-        accepted = journal.record(changes, assign_ids(decided, studios, is_accepted(), thin(feed)))
+        accepted = journal.record(changes, assign_ids(decided, highest_id(studios), is_accepted(), thin(feed)))
         changes.append("studios", with_defaults(accepted, STUDIOS))
     return journal.entries().select("seq", "name", "verdict", F.col("id").alias("new_id"))
 
@@ -59,7 +59,7 @@ def add_titles(spark: SparkSession, source: str, target: str | None = None) -> D
     requests = journal.pending(screened_inserts(db.feed("change_feed"), ADMIN, TITLES))
     with db.transaction() as changes:
         accepted = journal.record(changes, check_foreign_keys(requests, db.parents(TITLES)))
-        changes.append("titles", with_defaults(assign_ids(accepted, db.table("titles")), TITLES))
+        changes.append("titles", with_defaults(assign_ids(accepted, highest_id(db.table("titles"))), TITLES))
     return journal.entries().select("seq", "studio_id", "kind", "rating", "active", "verdict")
 
 
@@ -99,7 +99,7 @@ def add_episodes(spark: SparkSession, source: str, target: str | None = None) ->
     requests = journal.pending(screened_inserts(db.feed("change_feed"), ADMIN, EPISODES))
     decided = check_unique(check_foreign_keys(requests, db.parents(EPISODES)), EPISODE_KEY, episodes)
     with db.transaction() as changes:
-        changes.append("episodes", assign_ids(journal.record(changes, decided), episodes))
+        changes.append("episodes", assign_ids(journal.record(changes, decided), highest_id(episodes)))
     return journal.entries().select("seq", *EPISODE_KEY, "verdict")
 
 

@@ -17,7 +17,8 @@ from viewledger.operators.changes import row_counts
 from viewledger.operators.rules import first_broken
 from viewledger.plans.engagement import ENGAGEMENT_VIEW, engagement_view
 from viewledger.policy import LEDGERS, READ_GRANTS, append_only_rule, denied_columns, grant_rules
-from viewledger.sources.database import Database, in_parallel
+from viewledger.session import in_parallel
+from viewledger.sources.database import Database
 from viewledger.sources.files import fresh_location
 from viewledger.sources.journal import Journal
 

@@ -107,21 +107,19 @@ def bucketed_log(db: Database) -> DataFrame:
     return db.spark.table(name)
 
 
-def compact_tables(spark: SparkSession, source: str, max_folders: int = 16) -> DataFrame:
-    """Rewrite, in place, the tables that appends have spread over more than ``max_folders``. Returns their names.
-
-    A table that is laid out in partitions or buckets is left to its own layout job.
-    """
-    db = Database(spark, source)
-    scattered = {
-        name: len(stored.folders)
-        for name, stored in db.version.tables.items()
-        if len(stored.folders) > max_folders and not (stored.partition_by or stored.buckets)
-    }
-    with db.transaction() as changes:
-        for name in scattered:
-            changes.rewrite(name, db.table(name))
-    return spark.createDataFrame(list(scattered.items()), "table_name string, folders_before int")
+def merge_patches(changes: Transaction) -> list[str]:
+    """Rewrite the tables that upserts have patched, except those that a layout job maintains. Returns their names."""
+    names = [name for name, stored in changes.db.version.tables.items() if stored.patches and not stored.partition_by]
+    for name in names:
+        changes.rewrite(name, changes.db.table(name))
+    return names
+
+
+def compact_tables(spark: SparkSession, source: str) -> DataFrame:
+    """Merge, in place, the patches that streams and repeated jobs have left, so that reads need no join."""
+    with Database(spark, source).transaction() as changes:
+        names = merge_patches(changes)
+    return spark.createDataFrame([(name,) for name in names], "table_name string")
 
 
 def _catalog_name(folder: str) -> str:

@@ -14,7 +14,8 @@ from viewledger.operators.changes import union_all
 from viewledger.operators.rules import check_foreign_keys, is_accepted, reject, row_rules
 from viewledger.plans.engagement import ENGAGEMENT_VIEW, engagement_view
 from viewledger.plans.integrity import current_table
-from viewledger.sources.database import Database, Transaction, in_parallel
+from viewledger.session import in_parallel
+from viewledger.sources.database import Database, Transaction
 
 _LOADED = "loaded_from"
 
@@ -74,19 +75,19 @@ def load_database(spark: SparkSession, source: str, target: str | None = None) -
     """
     db = load(Database(spark, source), target)
     register_views(db)
-    sizes = []
-    for name in TABLES:
-        rejected = db.table_if_stored(f"quarantine/load_{name}")
-        rows = union_all([db.table(name).select("id"), *([] if rejected is None else [rejected.select()])])
-        sizes.append(
-            rows.agg(
-                F.lit(name).alias("table_name"),
-                F.count("id").alias("loaded_rows"),
-                F.count_if(F.col("id").isNull()).alias("rejected_rows"),
-                F.max("id").alias("max_id"),
-            )
-        )
-    return union_all(sizes)
+    return union_all(_load_report(db, name) for name in TABLES)
+
+
+def _load_report(db: Database, name: str) -> DataFrame:
+    ids = db.table(name).select("id")
+    if db.stored(f"quarantine/load_{name}"):
+        ids = ids.union(db.table(f"quarantine/load_{name}").select(F.lit(None)))
+    return ids.agg(
+        F.lit(name).alias("table_name"),
+        F.count("id").alias("loaded_rows"),
+        F.count_if(F.col("id").isNull()).alias("rejected_rows"),
+        F.max("id").alias("max_id"),
+    )
 
 
 def run_sql(spark: SparkSession, source: str, query: str, as_of: date = AS_OF) -> DataFrame:

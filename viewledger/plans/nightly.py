@@ -13,6 +13,7 @@ from viewledger.plans.access_log import append_plays
 from viewledger.plans.billing import studio_billing
 from viewledger.plans.engagement import profile_engagement, regional_engagement
 from viewledger.plans.governance import publish_for_roles
+from viewledger.plans.layouts import merge_patches
 from viewledger.plans.loading import load, register_views
 from viewledger.plans.payments import post_requests, reconcile_balances
 from viewledger.plans.playback import apply_writes
@@ -57,6 +58,7 @@ def nightly_run(
         "playback": lambda changes: apply_writes(changes, db.feed("progress")),
         "access_log": lambda changes: append_plays(changes, db.feed("access_logs"), now),
         "payments": lambda changes: post_requests(changes, db.feed("payment_requests")),
+        "compaction": merge_patches,
         "reports": refresh_reports,
         "publish": lambda changes: publish_for_roles(spark, db.location, published, as_of),
     }

@@ -48,7 +48,10 @@ def decide_requests(db: Database, requests: DataFrame) -> DataFrame:
     journal = payment_journal(db)
     pending = with_stored_codes(journal.pending(requests).distinct(), MONEY_LEDGER)
     rules = row_rules(MONEY_LEDGER, REQUESTED_COLUMNS) | {"foreign_key": F.col("opening").isNull()}
-    screened = reject(pending.join(_accounts(db, "opening"), "subscriber_id", "left"), rules)
+    # A follow-up batch touches few accounts, so the others need not be shuffled.
+    touched = requests.select(F.col("subscriber_id").alias("id")) if journal else None
+    accounts = db.table("subscribers", matching=touched).selectExpr("id AS subscriber_id", "balance AS opening")
+    screened = reject(pending.join(accounts, "subscriber_id", "left"), rules)
     screened = journal.reject_stale(screened, ["subscriber_id"], was_tried())
     in_cents = {"opening": to_cents(F.col("opening")), "delta": to_cents(_signed_amount())}
     valid = screened.where(is_accepted()).withColumns(in_cents)
@@ -82,7 +85,7 @@ def post_requests(changes: Transaction, requests: DataFrame) -> None:
 
 def _post(changes: Transaction, entries: DataFrame) -> None:
     db = changes.db
-    changes.append("money_ledger", ids_from_seq(entries, db.table_if_stored("money_ledger")))
+    changes.append("money_ledger", ids_from_seq(entries, changes.highest_id("money_ledger")))
     balances = entries.groupBy("subscriber_id").agg(F.max_by("balance_after", "seq")).toDF("id", "balance")
     changes.upsert("subscribers", db.table("subscribers").drop("balance").join(balances, "id"), ["id"])
 

@@ -12,7 +12,6 @@ from viewledger.functions.items import item_key, names_one_item
 from viewledger.model import SESSION_KEY, SESSIONS
 from viewledger.operators.changes import latest_per_key, union_all
 from viewledger.operators.ids import ids_from_seq
-from viewledger.operators.joins import null_safe_join
 from viewledger.operators.ordered import latest, previous, scan
 from viewledger.operators.rules import ACCEPTED, check_foreign_keys, is_accepted, reject, row_rules
 from viewledger.operators.slicing import thin
@@ -78,17 +77,15 @@ def apply_writes(changes: Transaction, writes: DataFrame) -> None:
     db = changes.db
     journal = playback_journal(db)
     pending = journal.pending(writes)
-    sessions = db.table("play_sessions")
-    if journal:
-        # A follow-up batch touches few sessions, so the others need not be shuffled.
-        sessions = null_safe_join(sessions, writes.select(*SESSION_KEY).distinct(), SESSION_KEY, "left_semi")
+    # A follow-up batch touches few sessions, so the others need not be shuffled.
+    sessions = db.table("play_sessions", matching=writes.select(*SESSION_KEY) if journal else None)
     tried = F.col("billed_seconds").isNotNull()
     screened = journal.reject_stale(screen_writes(db, pending), list(SESSION_KEY), tried)
     same = F.expr("position_seconds = previous_position AND completed = previous_completed")
     effects = {"inserted": F.col("previous_position").isNull(), "unchanged": same, "updated": ~same}
     moves = journal.record(changes, reject(follow_play_heads(screened, sessions, thin(writes)), effects), tried)
     changes.upsert("play_sessions", _moved_sessions(moves), SESSION_KEY)
-    changes.append("consumption", ids_from_seq(bills(moves), db.table_if_stored("consumption")))
+    changes.append("consumption", ids_from_seq(bills(moves), changes.highest_id("consumption")))
 
 
 def _moved_sessions(moves: DataFrame) -> DataFrame:

@@ -25,7 +25,8 @@ from viewledger.operators.overlap import set_overlaps
 from viewledger.plans.audience import title_audiences
 from viewledger.plans.catalog import items, with_title
 from viewledger.plans.engagement import MEASURES, with_measures
-from viewledger.sources.database import Database, in_parallel
+from viewledger.session import in_parallel
+from viewledger.sources.database import Database
 
 # The recommendation model keeps this many weights per title. They are whole millionths, so that sums are repeatable.
 MODEL_NEIGHBOURS = 30

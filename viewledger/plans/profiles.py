@@ -30,10 +30,10 @@ def admit_profiles(changes: Transaction, feed: DataFrame, now: datetime) -> None
     """Decide the application's profile requests that are new, and add the admitted profiles."""
     db = changes.db
     journal = admission_journal(db)
-    profiles = db.table("viewer_profiles")
     requests = check_foreign_keys(journal.pending(screened_inserts(feed, APP, PROFILES)), db.parents(PROFILES))
-    admitted = journal.record(changes, check_quota(requests, "subscriber_id", profiles, PROFILE_QUOTA))
-    changes.append("viewer_profiles", with_defaults(assign_ids(admitted, profiles), PROFILES, now))
+    decided = check_quota(requests, "subscriber_id", db.table("viewer_profiles"), PROFILE_QUOTA)
+    admitted = assign_ids(journal.record(changes, decided), changes.highest_id("viewer_profiles"))
+    changes.append("viewer_profiles", with_defaults(admitted, PROFILES, now))
 
 
 def create_profiles(spark: SparkSession, source: str, target: str | None = None, now: datetime = RUN_TIME) -> DataFrame:

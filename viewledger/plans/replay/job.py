@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from viewledger.model import ID_NAMES, SUBTYPES, TABLES
 from viewledger.operators.changes import renumber, union_all, update_rows, with_defaults
 from viewledger.operators.claims import blocked_claims
-from viewledger.operators.ids import ids_from_seq
+from viewledger.operators.ids import highest_id, ids_from_seq
 from viewledger.operators.lineage import materialize
 from viewledger.operators.rules import is_accepted, is_listed
 from viewledger.plans.accounts import IDENTIFIERS, identifier_values, reject_blocked
@@ -63,7 +63,7 @@ def _decide(db: Database, feed: DataFrame, ids_in_use: DataFrame) -> DataFrame:
         "id": F.coalesce("row", "id"),
         **{column: F.when(F.isnotnull(column), F.coalesce("parent", column)) for column in PARENT_COLUMN.values()},
     }
-    placed = ids_from_seq(screened, ids_in_use).join(weighed, "seq", "left").withColumns(resolved)
+    placed = ids_from_seq(screened, highest_id(ids_in_use)).join(weighed, "seq", "left").withColumns(resolved)
     return _check_unique_text(db, materialize(placed.drop("outcome", "row", "parent")))
 
 

@@ -27,8 +27,8 @@ from viewledger.operators.lineage import materialize
 from viewledger.operators.ordered import latest, running_sum
 from viewledger.operators.rules import first_broken
 from viewledger.plans.integrity import child_counts
-from viewledger.session import task_rows
-from viewledger.sources.database import Database, in_parallel
+from viewledger.session import in_parallel, task_rows
+from viewledger.sources.database import Database
 from viewledger.sources.statements import per_table
 
 # The foreign key of each table that statements can attach to a parent.
@@ -100,9 +100,10 @@ def weigh_structure(db: Database, statements: DataFrame) -> DataFrame:
 def _outline(statements: DataFrame) -> DataFrame:
     """The structural part of each statement. A ``space`` is the table whose ids are meant; subtypes use the title's."""
     parents = {name: TABLES[name].parents[column] for name, column in PARENT_COLUMN.items()}
+    as_sent = ("seq", "table_name", "op", "target_id", "kind", "season", "episode_number")
     on_subtype = F.col("table_name").isin(*SUBTYPES)
     return statements.select(
-        *("seq", "table_name", "op", "target_id", "kind", "season", "episode_number"),
+        *as_sent,
         F.nullif("new_id", "target_id").alias("new_id"),
         on_subtype.alias("on_subtype"),
         F.when(on_subtype, "titles").otherwise(F.col("table_name")).alias("space"),

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 TASK_ROWS = "spark.viewledger.taskRows"
 DEFAULT_TASK_ROWS = 100_000
+CONCURRENT_ACTIONS = 6
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -33,6 +37,13 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("viewledger").config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
 
 
+def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
+    """Run independent Spark actions at once, so that the tail of one does not leave the cluster idle."""
+    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]
+
+
 def task_rows(spark: SparkSession) -> int:
     """The size beyond which a group of rows is spread over several tasks."""
     return int(spark.conf.get(TASK_ROWS, str(DEFAULT_TASK_ROWS)))

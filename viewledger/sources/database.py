@@ -8,87 +8,38 @@ job leaves alone, and the old rows of a ledger, are listed where they already ar
 
 from __future__ import annotations
 
-import json
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import replace
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.model import FEEDS, ID_NAMES, SUBTYPES, TABLES, Table
 from viewledger.operators.changes import latest_per_key, union_all, upsert
+from viewledger.operators.joins import null_safe_join
+from viewledger.session import in_parallel
 from viewledger.sources.files import Folder, fresh_location
+from viewledger.sources.versions import Stored, latest_number, publish_version, read_version
 
-# Upserts are kept beside a table, and merged when it is read, until there are this many.
+# A stream adds a small folder per batch. Once a table has this many patches or appends, they are merged into one.
 MAX_PATCHES = 8
-CONCURRENT_WRITES = 6
+MAX_APPENDS = 64
 
 
 class RejectedRows(ValueError):
     """A strict transaction met rows that break a rule."""
 
 
-@dataclass(frozen=True)
-class Stored:
-    """Where a table's rows lie. Partitions and buckets describe the first folder; later ones are plain appends."""
-
-    schema: str
-    folders: Sequence[str] = ()
-    partition_by: str | None = None
-    buckets: int | None = None
-    key: Sequence[str] = ()
-    patches: Sequence[str] = ()
-
-
-@dataclass
-class Version:
-    """One published state: the written tables, the plain folders for the rest, and how far each job has come."""
-
-    base: str | None
-    feeds: str
-    tables: dict[str, Stored] = field(default_factory=dict)
-    marks: dict[str, int | str] = field(default_factory=dict)
-
-
-def _version_file(number: int) -> str:
-    return f"_versions/{number:010d}.json"
-
-
-def _latest_number(folder: Folder) -> int:
-    """Versions count from 1 without gaps, so bisection finds the last one without listing them all."""
-    present, absent = 0, 1
-    while folder.has(_version_file(absent)):
-        present, absent = absent, absent * 2
-    while absent - present > 1:
-        middle = (present + absent) // 2
-        present, absent = (middle, absent) if folder.has(_version_file(middle)) else (present, middle)
-    return present
-
-
-def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
-    """Run independent Spark actions at once, so that the tail of one does not leave the cluster idle."""
-    with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]
-
-
 class Database:
     """The tables and feeds at a location: a plain input folder, or the latest version that jobs have published."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.folder = Folder(spark, location)
-        self.number = _latest_number(self.folder)
-        if self.number:
-            saved = json.loads(self.folder.read_text(_version_file(self.number)))
-            saved["tables"] = {name: Stored(**table) for name, table in saved["tables"].items()}
-            self.version = Version(**saved)
-        else:
-            self.version = Version(base=self.location, feeds=self.location)
+        self.number = latest_number(self.folder)
+        self.version = read_version(self.folder, self.number)
 
     @classmethod
     def for_job(cls, spark: SparkSession, source: str, target: str | None) -> Database:
@@ -127,10 +78,11 @@ class Database:
             return Stored(TABLES[name].schema, [f"{base}/{name}.parquet"])
         return None
 
-    def table(self, name: str, partition: object = None) -> DataFrame:
-        """A table. If it is laid out in partitions, naming one skips the files of the others.
+    def table(self, name: str, partition: object = None, matching: DataFrame | None = None) -> DataFrame:
+        """A table, or only its rows that agree with a row of ``matching`` in that one's (key) columns.
 
-        Rows added since the table was laid out are not partitioned, so the caller still filters.
+        If the table is laid out in partitions, naming one skips the files of the others. Rows added since then are
+        not partitioned, so the caller still filters.
         """
         stored = self.stored(name)
         if stored is None:
@@ -138,28 +90,17 @@ class Database:
                 column = SUBTYPES[name].column
                 return self.table("titles").select("id", column).where(F.col(column).isNotNull())
             raise FileNotFoundError(f"no table {name} at {self.location}")
-        if stored.partition_by:
-            laid_out = self.read_folders(f"{stored.schema}, {stored.partition_by} string", stored.folders[:1])
-            if partition is not None:
-                laid_out = laid_out.where(F.coalesce(stored.partition_by, F.lit("")) == str(partition))
-            rows = laid_out.drop(stored.partition_by).union(self.read_folders(stored.schema, stored.folders[1:]))
-        else:
-            rows = self.read_folders(stored.schema, stored.folders)
-        if not stored.patches:
-            return rows
-        patches = union_all(
-            self.read_folders(stored.schema, [folder]).withColumn("patch", F.lit(age))
-            for age, folder in enumerate(stored.patches)
-        )
-        return upsert(rows, latest_per_key(patches, stored.key, "patch"), stored.key)
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            return rows if matching is None else null_safe_join(rows, matching.distinct(), matching.columns, "semi")
+
+        rows = narrowed(self._read_unpatched(stored, partition))
+        return upsert(rows, narrowed(self.read_patches(stored)), stored.key) if stored.patches else rows
 
     def lookup(self, name: str, *columns: Column | str) -> DataFrame:
         """Columns of a parent table, with its id named as its children name it, ready to be joined to them."""
         return self.table(name).select(F.col("id").alias(ID_NAMES[name]), *columns)
 
-    def table_if_stored(self, name: str) -> DataFrame | None:
-        return self.table(name) if self.stored(name) else None
-
     def parents(self, table: Table) -> dict[str, DataFrame]:
         """The parent table of each foreign-key column."""
         return {column: self.table(parent) for column, parent in table.parents.items()}
@@ -183,6 +124,22 @@ class Database:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*folders)
 
+    def read_patches(self, stored: Stored) -> DataFrame:
+        """The newest patch row of each key."""
+        patches = union_all(
+            self.read_folders(stored.schema, [folder]).withColumn("patch", F.lit(age))
+            for age, folder in enumerate(stored.patches)
+        )
+        return latest_per_key(patches, stored.key, "patch").drop("patch")
+
+    def _read_unpatched(self, stored: Stored, partition: object) -> DataFrame:
+        if not stored.partition_by:
+            return self.read_folders(stored.schema, stored.folders)
+        laid_out = self.read_folders(f"{stored.schema}, {stored.partition_by} string", stored.folders[:1])
+        if partition is not None:
+            laid_out = laid_out.where(F.coalesce(stored.partition_by, F.lit("")) == str(partition))
+        return laid_out.drop(stored.partition_by).union(self.read_folders(stored.schema, stored.folders[1:]))
+
     @contextmanager
     def transaction(self, strict: bool = False) -> Iterator[Transaction]:
         """Collect changes and publish them as one version. The database reads as before until the block ends.
@@ -194,12 +151,12 @@ class Database:
         yield changes
         in_parallel(self.spark, changes.writes)
         if changes.version != self.version:
-            self.folder.publish_text(_version_file(self.number + 1), json.dumps(asdict(changes.version), indent=1))
+            publish_version(self.folder, self.number + 1, changes.version)
             self.number, self.version = self.number + 1, changes.version
 
 
 class Transaction:
-    """Changes to several tables. Unless a method says otherwise, its write runs when the transaction ends."""
+    """One change each to several tables. Unless a method says otherwise, it writes when the transaction ends."""
 
     def __init__(self, db: Database, strict: bool):
         self.db = db
@@ -214,7 +171,7 @@ class Transaction:
     def append_split(self, rows: DataFrame, keep: Column, kept: str, rest: str) -> DataFrame:
         """Divide rows between two tables in a single pass. Writes at once, and returns the kept rows as written."""
         folder = Folder(self.db.spark, self.new_folder(kept))
-        rows.withColumn("kept", keep).write.partitionBy("kept").parquet(folder.location)
+        rows.withColumn("kept", keep.eqNullSafe(True)).write.partitionBy("kept").parquet(folder.location)
         written = {flag: [folder / f"kept={flag}"] if folder.has(f"kept={flag}") else [] for flag in ("true", "false")}
         if self.strict and written["false"]:
             raise RejectedRows(f"nothing was changed, because the rows in {written['false'][0]} were rejected")
@@ -234,14 +191,30 @@ class Transaction:
         self.version.tables[name] = Stored(schema, [self._write(name, rows, partition_by)], partition_by)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Insert rows, or replace those with their key. Most calls write only ``rows``, which keeps streams cheap."""
+        """Insert rows, or replace those with their key.
+
+        The first call writes the whole table. Later ones only add a patch, so their cost follows the change.
+        """
         _require_editable(name)
         rows = _conform(name, rows)
         written = self.version.tables.get(name)
-        if written and len(written.patches) < MAX_PATCHES:
-            self.version.tables[name] = replace(written, key=key, patches=[*written.patches, self._write(name, rows)])
-        else:
+        if not written:
             self.rewrite(name, upsert(self.db.table(name), rows, key) if self.db.stored(name) else rows)
+            return
+        patches = written.patches
+        if len(patches) >= MAX_PATCHES:
+            patches = [self._write(name, self.db.read_patches(written))]
+        self.version.tables[name] = replace(written, key=key, patches=[*patches, self._write(name, rows)])
+
+    def highest_id(self, name: str) -> int:
+        """The greatest id of a table, or 0. It is remembered, so the next call reads only what has been appended."""
+        stored = self.db.stored(name)
+        if stored is None:
+            return 0
+        unread = self.db.read_folders(stored.schema, [*stored.folders[stored.searched :], *stored.patches])
+        highest = unread.agg(F.greatest(F.max("id"), F.lit(stored.highest_id))).first()[0]
+        self.version.tables[name] = replace(stored, highest_id=highest, searched=len(stored.folders))
+        return highest or 0
 
     def adopt(self, name: str, stored: Stored) -> None:
         """Make files that the caller has written to a ``new_folder`` the new version of a table."""
@@ -262,6 +235,10 @@ class Transaction:
 
     def _extend(self, name: str, schema: str, folders: Sequence[str]) -> None:
         stored = self.version.tables.get(name) or self.db.stored(name) or Stored(schema)
+        if len(stored.folders) - stored.settled >= MAX_APPENDS:
+            settled, loose = stored.folders[: stored.settled], stored.folders[stored.settled :]
+            merged = [*settled, self._write(name, self.db.read_folders(stored.schema, loose))]
+            stored = replace(stored, folders=merged, settled=len(merged), searched=min(stored.searched, len(settled)))
         self.version.tables[name] = replace(stored, folders=[*stored.folders, *folders])
 
 

@@ -35,9 +35,7 @@ _STUDIO_MONTH = ["studio_id", "month_start"]
 
 def _with_earlier(db: Database, name: str, new: DataFrame, key: list[str]) -> DataFrame:
     """A batch's rows together with the stored rows of the same keys."""
-    if not db.stored(name):
-        return new
-    return union_all([new, db.table(name).join(new.select(*key).distinct(), key, "left_semi")])
+    return union_all([new, db.table(name, matching=new.select(*key))]) if db.stored(name) else new
 
 
 def stream_hourly_traffic(
@@ -119,7 +117,7 @@ def stream_profile_engagement(
         watched = materialize(batch.groupBy(*SESSION_KEY).agg(*measures))
         new_items = watched.select(*SESSION_KEY)
         if db.stored(ITEMS_SEEN):
-            known = null_safe_join(db.table(ITEMS_SEEN), new_items, SESSION_KEY, "left_semi")
+            known = db.table(ITEMS_SEEN, matching=new_items)
             new_items = materialize(null_safe_join(new_items, known, SESSION_KEY, "left_anti"))
         additions = union_all([watched, new_items.withColumn("distinct_items", F.lit(1))])
         totals = (
