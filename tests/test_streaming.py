@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support.sessions import in_background, selected
 from tests.support.tables import assert_same_rows, deliver, read_source, run_duckdb, tuples, write_source
@@ -105,6 +106,17 @@ def test_a_payment_that_its_account_has_passed_is_stale(spark, tmp_path, target)
     assert tuples(quarantine, "seq", "verdict") == [(4, "stale"), (5, "overdraft")]
 
 
+def test_a_report_follows_the_ledger_that_another_job_appends_to(spark, tmp_path, target):
+    source = write_source(tmp_path / "source", consumption=[{"id": 1, "movie_id": 1, "seconds": 60}])
+    service = Database.for_job(spark, source, str(tmp_path / "service"))
+    entry = service.table("consumption")
+    for number in (2, 3):
+        with service.transaction() as changes:
+            changes.append("consumption", entry.withColumn("id", F.lit(number)))
+        totals = stream_profile_engagement(spark, service.location, target)
+        assert tuples(totals, "distinct_items", "total_seconds") == [(1, 60 * number)]
+
+
 def test_a_stream_without_files_leaves_empty_tables(spark, tmp_path, target):
     (tmp_path / "consumption.parquet").mkdir()
     assert stream_profile_engagement(spark, str(tmp_path), target).isEmpty()

@@ -50,10 +50,10 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable[..., DataFra
 
 
 def _value_parser(parse: Callable[[str], object], optional: bool) -> Callable[[str], object]:
-    def value(text: str) -> object:
+    def option(text: str) -> object:
         return None if optional and text == "none" else parse(text)
 
-    return value
+    return option
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:

@@ -21,10 +21,11 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 def row_counts(tables: Mapping[tuple[str, ...], DataFrame], labels: Sequence[str]) -> DataFrame:
     """One row per table: the parts of its key under ``labels``, and its ``row_count``."""
-    return union_all(
-        rows.agg(*(F.lit(part).alias(label) for part, label in zip(key, labels)), F.count("*").alias("row_count"))
-        for key, rows in tables.items()
-    )
+    # One aggregation serves all tables. Each gets an extra row in it, so that the empty ones show up too.
+    extras = next(iter(tables.values())).sparkSession.range(len(tables), numPartitions=1)
+    counts = union_all([extras, *(rows.selectExpr(f"{number}L AS id") for number, rows in enumerate(tables.values()))])
+    names = [F.lit(list(parts))[F.col("id").cast("int")].alias(label) for label, parts in zip(labels, zip(*tables))]
+    return counts.groupBy("id").count().select(*names, (F.col("count") - 1).alias("row_count"))
 
 
 def top_per_key(

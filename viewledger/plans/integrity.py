@@ -11,7 +11,7 @@ from viewledger.functions.totals import tally, total
 from viewledger.model import ID_NAMES, SUBTYPES, TABLES
 from viewledger.operators.changes import renumber, union_all, update_rows
 from viewledger.operators.joins import join_summary
-from viewledger.operators.rules import check_target, check_unique, first_broken, flag_found, keep_last, reject
+from viewledger.operators.rules import ACCEPTED, check_target, check_unique, first_broken, flag_found, keep_last, reject
 from viewledger.plans.catalog_changes import store_titles
 from viewledger.policy import ADMIN, DELETE, UPDATE
 from viewledger.sources.database import Database, Transaction
@@ -107,7 +107,8 @@ def _cascade(db: Database, parent: str, summarise: Callable[[Database, DataFrame
     sent = statements(db.feed("change_feed"), ADMIN, UPDATE, parent).where(F.col(NEW_ID_COLUMN[parent]).isNotNull())
     requests = sent.select("seq", ID_NAMES[parent], NEW_ID_COLUMN[parent]).toDF("seq", "old_id", "new_id")
     stored = db.table(parent)
-    current = check_target(keep_last(reject(journal.pending(requests).distinct(), {}), "old_id"), "old_id", stored)
+    pending = journal.pending(requests).distinct().withColumn("verdict", F.lit(ACCEPTED))
+    current = check_target(keep_last(pending, "old_id"), "old_id", stored)
     possible = reject(flag_found(current, "new_id", stored, "taken"), {"id_taken": F.col("taken")}).drop("taken")
     report = f"reports/renumber_{parent}"
     with db.transaction() as changes:

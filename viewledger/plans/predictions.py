@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -25,7 +24,6 @@ from viewledger.operators.overlap import set_overlaps
 from viewledger.plans.audience import title_audiences
 from viewledger.plans.catalog import items, with_title
 from viewledger.plans.engagement import MEASURES, with_measures
-from viewledger.session import in_parallel
 from viewledger.sources.database import Database
 
 # The recommendation model keeps this many weights per title. They are whole millionths, so that sums are repeatable.
@@ -35,7 +33,7 @@ WEIGHT_UNIT = 1_000_000
 AUDIENCE_SHRINKAGE = 20
 RATE_SHRINKAGE = 8
 LAPSE_TRAINING_MONTHS = 3
-SEGMENT_RESTARTS = 4
+SEGMENT_RESTARTS = 10
 
 
 def recommend_titles(spark: SparkSession, source: str, cutoff: date = TRAINING_CUTOFF, length: int = 10) -> DataFrame:
@@ -163,23 +161,18 @@ def engagement_segments(spark: SparkSession, source: str, segments: int = 5) ->
     wanted = min(segments, points.count())
     if wanted < 2:
         return profiles.withColumn("segment", F.lit(1))
-    clustered = _best_clustering(points, wanted).transform(located)
+    clustered = _fill_clusters(points, wanted).transform(located)
     means = clustered.groupBy("prediction").agg(F.avg("total_seconds").alias("mean")).collect()
     by_watching = sorted(means, key=lambda cluster: (cluster.mean, cluster.prediction))
     segment = F.array_position(F.lit([row.prediction for row in by_watching]), F.col("prediction"))
     return clustered.select(*profiles.columns, segment.cast("int").alias("segment"))
 
 
-def _best_clustering(points: DataFrame, clusters: int) -> KMeansModel:
-    """Of several starts, the one that fills the most clusters at the lowest cost."""
-
-    def fit(seed: int) -> KMeansModel:
-        # The random start always has enough different centres, however few points there are.
-        start = "k-means||" if seed else "random"
-        return KMeans(k=clusters, weightCol="count", seed=seed, initMode=start, maxIter=60, tol=0.005).fit(points)
-
-    def shortcoming(model: KMeansModel) -> tuple[int, float]:
-        return -sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost
-
-    models = in_parallel(points.sparkSession, [partial(fit, seed) for seed in range(SEGMENT_RESTARTS)])
-    return min(models, key=shortcoming)
+def _fill_clusters(points: DataFrame, clusters: int) -> KMeansModel:
+    """A model with no empty cluster. The usual start can miss some of very few points; a random one cannot."""
+    for seed in range(1 + SEGMENT_RESTARTS):
+        start = "random" if seed else "k-means||"
+        model = KMeans(k=clusters, weightCol="count", seed=seed, initMode=start, maxIter=60, tol=0.005).fit(points)
+        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
+            break
+    return model

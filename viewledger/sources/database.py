@@ -61,6 +61,12 @@ class Database:
             database.version.base = None
         return database
 
+    def refresh(self) -> None:
+        """Move on to a version that another job has published since."""
+        number = latest_number(self.folder)
+        if number != self.number:
+            self.number, self.version = number, replace(read_version(self.folder, number), feeds=self.version.feeds)
+
     @property
     def location(self) -> str:
         return self.folder.location

@@ -8,6 +8,8 @@ from dataclasses import asdict, dataclass, field
 
 from viewledger.sources.files import Folder
 
+VERSION_FILES = "_versions/*.json"
+
 
 @dataclass(frozen=True)
 class Stored:
@@ -39,7 +41,7 @@ class Version:
 
 
 def _file_name(number: int) -> str:
-    return f"_versions/{number:010d}.json"
+    return VERSION_FILES.replace("*", f"{number:010d}")
 
 
 def latest_number(folder: Folder) -> int:

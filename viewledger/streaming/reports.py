@@ -21,7 +21,7 @@ from viewledger.plans.billing import is_billable
 from viewledger.plans.catalog import with_title
 from viewledger.plans.traffic import with_state
 from viewledger.sources.database import Database, Transaction
-from viewledger.streaming.runner import Pace, read_stream, run_stream
+from viewledger.streaming.runner import Pace, follow_ledger, read_stream, run_stream
 
 HOURLY_TRAFFIC = "reports/hourly_traffic"
 STUDIO_TOTALS = "reports/studio_totals"
@@ -47,13 +47,14 @@ def stream_hourly_traffic(
 
     def apply(changes: Transaction, batch: DataFrame) -> None:
         # Counting per profile first keeps a hot one out of the joins, which a stateful stream does not split.
-        per_profile = sound_plays(db, batch).groupBy(F.window("occurred_at", "1 hour"), "profile_id", "device").count()
+        per_profile = batch.groupBy(F.window("occurred_at", "1 hour"), "profile_id", "device").count()
         located = with_state(db, per_profile).withColumn("hour_start", F.col("window.start"))
         added = materialize(located.groupBy(*key).agg(total("count", "accesses")))
         counts = _with_earlier(db, HOURLY_TRAFFIC, added, key).groupBy(*key).agg(total("accesses"))
         changes.upsert(HOURLY_TRAFFIC, counts, key)
 
-    run_stream(db, "hourly_traffic", read_stream(db, "access_logs", pace).dropDuplicates(["seq"]), apply, pace)
+    plays = sound_plays(db, read_stream(db, "access_logs", pace)).where(F.col("occurred_at").isNotNull())
+    run_stream(db, "hourly_traffic", plays.dropDuplicates(["seq"]), apply, pace)
     return db.table(HOURLY_TRAFFIC)
 
 
@@ -72,7 +73,7 @@ def stream_studio_billing(
         )
         changes.upsert(STUDIO_TOTALS, totals, _STUDIO_MONTH)
 
-    run_stream(db, "studio_billing", read_stream(db, "consumption", pace), apply, pace)
+    follow_ledger(db, source, "studio_billing", apply, pace)
     return db.table(STUDIO_TOTALS)
 
 
@@ -123,16 +124,12 @@ def stream_profile_engagement(
         totals = (
             _with_earlier(db, PROFILE_TOTALS, additions, ["profile_id"])
             .groupBy("profile_id")
-            .agg(
-                total("distinct_items"),
-                total("total_seconds"),
-                F.max("last_watched_at").alias("last_watched_at"),
-            )
+            .agg(total("distinct_items"), total("total_seconds"), F.max("last_watched_at").alias("last_watched_at"))
         )
         changes.append(ITEMS_SEEN, new_items)
         changes.upsert(PROFILE_TOTALS, totals, ["profile_id"])
 
-    run_stream(db, "profile_engagement", read_stream(db, "consumption", pace), apply, pace)
+    follow_ledger(db, source, "profile_engagement", apply, pace)
     return db.table(PROFILE_TOTALS)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from viewledger.model import FEEDS, TABLES
 from viewledger.sources.database import Database, Transaction
 from viewledger.sources.journal import Journal
+from viewledger.sources.versions import VERSION_FILES
 
 
 @dataclass(frozen=True)
@@ -46,6 +47,7 @@ def run_stream(
     def commit(batch: DataFrame, number: int) -> None:
         # The query id lives in the checkpoint: should that be lost, new batch numbers are not mistaken for old ones.
         this_batch = f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}:{number}"
+        db.refresh()
         if db.version.marks.get(mark) != this_batch:
             with db.transaction() as changes:
                 apply(changes, batch)
@@ -62,6 +64,29 @@ def run_stream(
         commit(db.spark.createDataFrame([], rows.schema), -1)
 
 
+def follow_ledger(
+    db: Database, source: str, name: str, apply: Callable[[Transaction, DataFrame], None], pace: Pace
+) -> None:
+    """``run_stream`` over the consumption ledger at ``source``, be that a plain folder or one that jobs write to."""
+    origin = Database(db.spark, source)
+    if not origin.number:
+        run_stream(db, name, read_stream(db, "consumption", pace), apply, pace)
+        return
+    mark = f"streams/{name}/last_id"
+
+    # Its folders may hold uncommitted files, so the stream follows its versions, and takes the rows by their rising id.
+    def catch_up(changes: Transaction, _: DataFrame) -> None:
+        origin.refresh()
+        entries = origin.table("consumption")
+        if mark in db.version.marks:
+            entries = entries.where(F.col("id") > db.version.marks[mark])
+        apply(changes, entries)
+        if (last_id := entries.agg(F.max("id")).first()[0]) is not None:
+            changes.mark(mark, last_id)
+
+    run_stream(db, name, db.spark.readStream.text(origin.folder / VERSION_FILES), catch_up, Pace(pace.every))
+
+
 def set_aside_repeats(changes: Transaction, journal: Journal, batch: DataFrame) -> None:
     """Keep, as ``stale``, the rows that an earlier batch has already decided. They stay out of the journal itself."""
     if journal:
