@@ -15,6 +15,7 @@ from viewledger.plans.layouts import compact_tables
 from viewledger.session import SHARED_FOLDER, shared_folder
 from viewledger.sources import database
 from viewledger.sources.database import Database, RejectedRows
+from viewledger.sources.files import ScratchFolder
 
 
 @pytest.fixture
@@ -112,6 +113,14 @@ def test_intermediate_tables_go_to_the_shared_folder(spark, tmp_path):
     assert files and all(tmp_path in Path(file.removeprefix("file:")).parents for file in files)
 
 
+def test_a_block_removes_its_own_scratch_folders_and_no_others(spark):
+    earlier = ScratchFolder(spark)
+    with ScratchFolder.short_lived():
+        own = ScratchFolder(spark)
+        assert own.has("")
+    assert earlier.has("") and not own.has("")
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER):

@@ -1,4 +1,4 @@
-"""Running the library the way an operator does: night after night, job after job, and from the command line."""
+"""Running the library night after night, job after job, and from the command line. All accounts are made up."""
 
 from __future__ import annotations
 
@@ -138,7 +138,7 @@ def test_the_command_line_runs_a_job_with_its_parameters(spark, source, target,
 
 
 def test_the_command_line_runs_a_stream(spark, source, target, capsys):
-    options = ["--source", source, "--target", target, "--files-per-batch", "1", "--now", "none"]
+    options = ["--source", source, "--target", target, "--files-per-batch", "1"]
     cli.main(["stream_access_logs", *options], spark)
     assert "192.0.2.1" in capsys.readouterr().out
 

@@ -1,6 +1,7 @@
 """The command line: ``python -m viewledger <job> --source <folder> [options]``.
 
-A job's options are the parameters of its function, so the two cannot drift apart.
+A job's options are the parameters of its function, so the two cannot drift apart. Only ``--now`` and ``--as-of``
+have other defaults here: the clock.
 """
 
 from __future__ import annotations
@@ -8,7 +9,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,15 +46,10 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable[..., DataFra
         elif parameter.default is parameter.empty or name == "target":
             command.add_argument(option, type=kind, required=True)
         else:
-            parse = _value_parser(_PARSERS.get(kind, kind), bool(optional))
-            command.add_argument(option, type=parse, default=parameter.default, help="default: %(default)s")
-
-
-def _value_parser(parse: Callable[[str], object], optional: bool) -> Callable[[str], object]:
-    def option(text: str) -> object:
-        return None if optional and text == "none" else parse(text)
-
-    return option
+            now = datetime.now(timezone.utc).replace(microsecond=0)
+            # A stream takes None to mean the time of each batch.
+            default = {"now": None if optional else now, "as_of": now.date()}.get(name, parameter.default)
+            command.add_argument(option, type=_PARSERS.get(kind, kind), default=default, help="default: %(default)s")
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:

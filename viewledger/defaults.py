@@ -1,4 +1,4 @@
-"""Default job parameters. No job reads the clock, so the same call always gives the same result."""
+"""Default job parameters. They are fixed values and not the clock, so the same call gives the same result."""
 
 from datetime import date, datetime
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from viewledger.sources.files import Folder
+from viewledger.sources.files import ScratchFolder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -12,6 +12,6 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, a table gives later steps column pruning, a cheap count and its true size.
     """
-    location = Folder.scratch(rows.sparkSession) / "rows"
+    location = ScratchFolder(rows.sparkSession) / "rows"
     rows.write.parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)

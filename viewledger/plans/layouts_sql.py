@@ -3,7 +3,7 @@
 from viewledger.plans.shared_sql import half_up
 from viewledger.plans.viewing_sql import OPEN_SESSIONS
 
-OPEN_SESSIONS_LOOKUP = OPEN_SESSIONS
+OPEN_SESSIONS_LOOKUP = f"SELECT * FROM ({OPEN_SESSIONS}) WHERE profile_id = 1"
 
 LEDGER_BY_MONTH = """
     SELECT date_trunc('month', recorded_at)::DATE AS month_start, count(*) AS ledger_rows,

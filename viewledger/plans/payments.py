@@ -113,8 +113,8 @@ def closing_balances(spark: SparkSession, source: str, subscriber_id: int | None
     )
 
 
-def balance_lookup(spark: SparkSession, source: str, subscriber_id: int = 1) -> DataFrame:
-    """Look up one account's name and current balance, pending requests included."""
+def balance_lookup(spark: SparkSession, source: str, subscriber_id: int | None = None) -> DataFrame:
+    """Give just the name and current balance of every account, or of one, pending requests included."""
     return closing_balances(spark, source, subscriber_id).select("subscriber_id", "full_name", "balance")
 
 

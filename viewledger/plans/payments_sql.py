@@ -42,7 +42,7 @@ CLOSING_BALANCES = f"""
     FROM subscribers s JOIN totals t ON t.subscriber_id = s.id
 """
 
-BALANCE_LOOKUP = f"SELECT subscriber_id, full_name, balance FROM ({CLOSING_BALANCES}) WHERE subscriber_id = 1"
+BALANCE_LOOKUP = f"SELECT subscriber_id, full_name, balance FROM ({CLOSING_BALANCES})"
 
 RECONCILE_BALANCES = """
     SELECT s.id AS subscriber_id, s.balance AS cached_balance,

@@ -20,8 +20,9 @@ from viewledger.sources.database import Database
 QUANTILE_ACCURACY = 1000
 
 
-def _unfinished(db: Database) -> DataFrame:
-    return db.table("play_sessions").where(~F.col("completed"))
+def _unfinished(db: Database, profile_id: int | None = None) -> DataFrame:
+    sessions = db.table("play_sessions").where(~F.col("completed"))
+    return sessions if profile_id is None else sessions.where(F.col("profile_id") == profile_id)
 
 
 def _newest_first(sessions: DataFrame) -> DataFrame:
@@ -34,9 +35,7 @@ def continue_watching(spark: SparkSession, source: str, profile_id: int | None =
     ``list_rank`` gives the order of each list. The list of a single profile is also returned in that order.
     """
     db = Database(spark, source)
-    sessions = _unfinished(db)
-    if profile_id is not None:
-        sessions = sessions.where(F.col("profile_id") == profile_id)
+    sessions = _unfinished(db, profile_id)
     names = db.lookup("titles", F.col("name").alias("title"))
     lists = (
         _newest_first(sessions.select("id", "profile_id", *ITEM, "position_seconds", "updated_at"))
@@ -65,10 +64,10 @@ def profile_sessions(spark: SparkSession, source: str, profile_id: int = 1) -> D
     return sessions.select(F.col("id").alias("session_id"), *SESSION_KEY, "position_seconds", "completed", "updated_at")
 
 
-def open_sessions(spark: SparkSession, source: str, profile_id: int = 1) -> DataFrame:
-    """List the unfinished sessions of one profile as they are stored, newest first."""
-    sessions = _unfinished(Database(spark, source)).where(F.col("profile_id") == profile_id)
-    return _newest_first(sessions).orderBy("list_rank")
+def open_sessions(spark: SparkSession, source: str, profile_id: int | None = None) -> DataFrame:
+    """List the unfinished sessions as they are stored, ranked newest first. A single profile's come in that order."""
+    ranked = _newest_first(_unfinished(Database(spark, source), profile_id))
+    return ranked if profile_id is None else ranked.orderBy("list_rank")
 
 
 def next_episode(spark: SparkSession, source: str) -> DataFrame:

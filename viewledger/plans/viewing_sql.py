@@ -31,8 +31,8 @@ PROFILE_SESSIONS = """
 """
 
 OPEN_SESSIONS = """
-    SELECT *, row_number() OVER (ORDER BY updated_at DESC, id) AS list_rank
-    FROM play_sessions WHERE profile_id = 1 AND NOT completed
+    SELECT *, row_number() OVER (PARTITION BY profile_id ORDER BY updated_at DESC, id) AS list_rank
+    FROM play_sessions WHERE NOT completed
 """
 
 NEXT_EPISODE = f"""

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -43,14 +46,32 @@ class Folder:
         if self.has(name) or not self._fs.rename(draft, self._path(self / name)):
             raise FileExistsError(self / name)
 
+
+class ScratchFolder(Folder):
+    """A folder for intermediate data. It is made here under a new name, and removed when the application ends."""
+
+    _of_block: ContextVar[list[ScratchFolder]] = ContextVar("scratch_folders")
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, fresh_location(spark, "scratch"))
+        self._made = self._path(self.location)
+        self._fs.mkdirs(self._made)
+        self._fs.deleteOnExit(self._made)
+        self._of_block.get([]).append(self)
+
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Folder:
-        """Make a new folder for intermediate data, which is removed again when the application ends."""
-        folder = cls(spark, fresh_location(spark, "scratch"))
-        made = folder._path(folder.location)
-        folder._fs.mkdirs(made)
-        folder._fs.deleteOnExit(made)
-        return folder
+    @contextmanager
+    def short_lived(cls) -> Iterator[None]:
+        """Remove the scratch folders that a block makes as soon as it ends, as an endless stream has to."""
+        made: list[ScratchFolder] = []
+        outer = cls._of_block.set(made)
+        try:
+            yield
+        finally:
+            cls._of_block.reset(outer)
+            for folder in made:
+                folder._fs.delete(folder._made, True)
+                folder._fs.cancelDeleteOnExit(folder._made)
 
 
 def fresh_location(spark: SparkSession, purpose: str) -> str:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from viewledger.model import FEEDS, TABLES
 from viewledger.sources.database import Database, Transaction
+from viewledger.sources.files import ScratchFolder
 from viewledger.sources.journal import Journal
 from viewledger.sources.versions import VERSION_FILES
 
@@ -49,7 +50,7 @@ def run_stream(
         this_batch = f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}:{number}"
         db.refresh()
         if db.version.marks.get(mark) != this_batch:
-            with db.transaction() as changes:
+            with ScratchFolder.short_lived(), db.transaction() as changes:
                 apply(changes, batch)
                 changes.mark(mark, this_batch)
         else:
