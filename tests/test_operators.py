@@ -30,7 +30,7 @@ from viewledger.operators.ordered import (
     scan,
 )
 from viewledger.operators.overlap import set_overlaps
-from viewledger.operators.slicing import SLICE, Slicing, thin
+from viewledger.operators.slicing import MAX_CUTS, SLICE, Slicing, thin
 
 
 def frame(session, rows, columns: str):
@@ -80,6 +80,12 @@ def test_slices_of_a_hot_key_are_even_when_its_order_is_not(spark):
     assert sizes.where(f"key != 0 AND {SLICE} != 0").isEmpty()
 
 
+def test_the_number_of_cuts_is_bounded(spark):
+    rows = with_task_rows(spark, 2).range(50_000).selectExpr("id % 5000 AS key", "id")
+    assert 0 < len(Slicing(thin(rows), [], ["id"]).cuts) <= MAX_CUTS
+    assert len(Slicing(thin(rows), ["key"], ["id"]).cuts) <= MAX_CUTS
+
+
 def test_first_per_key_takes_limits_that_spark_cannot_push_down(sliced):
     rows = sliced.range(5000).withColumn("key", F.col("id") % 2)
     kept = first_per_key(rows, ["key"], ["id"], 2000).groupBy("key").agg(F.count("*"), F.max("id"))

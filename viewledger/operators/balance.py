@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from viewledger.operators.joins import null_safe_join
 from viewledger.operators.lineage import materialize
 from viewledger.operators.slicing import SLICE, Slicing, thin
 
@@ -137,5 +138,6 @@ def _in_runs(rows: DataFrame, account: str, runs: list[list[_Slice]], how: str)
     entries = [(part.owner, part.number, run[0].number, run[0].opening) for run in runs for part in run]
     plan = rows.sparkSession.createDataFrame(pa.table(list(zip(*entries)), [account, SLICE, "_run", "_opening"]))
     planned = {"run": F.coalesce("_run", "run"), "opening": F.coalesce("_opening", "opening")}
-    # One row per slice, which is a bounded number.
-    return rows.join(F.broadcast(plan), [account, SLICE], how).withColumns(planned).drop("_run", "_opening")
+    # There is one row per slice, so at most twice MAX_CUTS.
+    joined = null_safe_join(rows, F.broadcast(plan), [account, SLICE], how)
+    return joined.withColumns(planned).drop("_run", "_opening")

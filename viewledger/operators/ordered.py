@@ -146,7 +146,7 @@ def _in_slices(rows: DataFrame, slicing: Slicing, steps: Mapping[str, Step], dro
     )
     labelled = slicing.label(rows)
     grouped = labelled.repartitionByRange(*part) if slicing.in_order else labelled.repartition(*part)
-    # There is one row per slice of a hot key, and the size of the sample bounds their number.
+    # There is one row per slice of a hot key, so at most twice MAX_CUTS.
     return null_safe_join(grouped, F.broadcast(inheritance), part, "left")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,8 @@ from viewledger.session import task_rows
 SLICE = "_slice"
 SAMPLE_LIMIT = 100_000
 SAMPLES_PER_TASK = 16
+# Enough to busy thousands of cores with one key, and few enough to travel in the plan.
+MAX_CUTS = 4096
 
 
 def thin(rows: DataFrame) -> DataFrame:
@@ -27,8 +30,8 @@ class Slicing:
     where the work is done: results are the same for any cuts. The ``sample`` (see ``thin``) may therefore come from a
     cheaper stage of the input, or be None for an input that is known to be small.
 
-    There are at most ``SAMPLE_LIMIT`` cuts. A hot key gets slices of about one task's size, or smaller ones to reach
-    ``min_slices``. Any other key forms a single slice. Without a key, the whole table counts as one hot key.
+    A hot key gets slices of about one task's size: smaller ones to reach ``min_slices``, larger ones to stay within
+    ``MAX_CUTS``. Any other key forms a single slice. Without a key, the whole table counts as one hot key.
     ``in_order`` asks for consecutive slices to lie in consecutive partitions.
     """
 
@@ -46,11 +49,10 @@ class Slicing:
         # Hashing skips nulls, so their positions are hashed too.
         fingerprint = F.xxhash64(F.lit(0), *self.key, *map(F.isnull, self.key))
         self.place = F.array(fingerprint, *self.order)
-        self.cuts: list[list[int]] = []
-        self.is_hot = F.lit(not self.key)
-        if sample is None:
-            return
+        self.cuts = [] if sample is None else self._choose_cuts(sample, min_slices)
+        self.is_hot = fingerprint.isin(sorted({cut[0] for cut in self.cuts})) if self.key else F.lit(True)
 
+    def _choose_cuts(self, sample: DataFrame, min_slices: int) -> list[list[int]]:
         per_task = min(SAMPLES_PER_TASK, task_rows(sample.sparkSession))
         hot_keys = (
             sample.select(self.place.alias("place"), F.rand(seed=2).alias("draw"))
@@ -61,23 +63,21 @@ class Slicing:
             .where(F.size("places") >= (per_task if self.key else 0))
             .collect()
         )
+        shortest = math.ceil(sum(len(hot.places) for hot in hot_keys) / MAX_CUTS)
+        cuts = []
         for hot in sorted(hot_keys):
-            step = max(1, min(round(per_task * hot.share_kept), len(hot.places) // min_slices))
-            self.cuts += hot.places[step::step]
-        if self.key and hot_keys:
-            self.is_hot = fingerprint.isin([hot.fingerprint for hot in hot_keys])
+            step = max(shortest, min(math.ceil(per_task * hot.share_kept), len(hot.places) // min_slices))
+            cuts += hot.places[step::step]
+        return cuts
 
     def label(self, rows: DataFrame) -> DataFrame:
         """Add the slice number, which never decreases along the order of a key."""
         if SLICE in rows.columns:
             return rows
-        if not self.cuts:
-            return rows.withColumn(SLICE, F.lit(0))
-        cuts = F.from_json(F.lit(json.dumps(self.cuts)), "array<array<bigint>>")
-        strides = F.lit([2**power for power in reversed(range(len(self.cuts).bit_length()))])
-
-        def bisect(passed: Column, stride: Column) -> Column:
-            return F.when(self.place >= F.get(cuts, passed + stride - 1), passed + stride).otherwise(passed)
-
-        cuts_passed = F.aggregate(strides, F.lit(0), bisect)
-        return rows.withColumn(SLICE, F.when(self.is_hot, cuts_passed).otherwise(0))
+        labelled = rows.withColumns({"_place": F.when(self.is_hot, self.place), SLICE: F.lit(0)})
+        # A binary search, one bit per projection: unlike a loop in an array function, Spark compiles that.
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            middles = F.from_json(F.lit(json.dumps(self.cuts[2**bit - 1 :: 2 ** (bit + 1)])), "array<array<bigint>>")
+            beyond_middle = F.col("_place") >= F.get(middles, F.col(SLICE))
+            labelled = labelled.withColumn(SLICE, F.col(SLICE) * 2 + F.when(beyond_middle, 1).otherwise(0))
+        return labelled.drop("_place")
