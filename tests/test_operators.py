@@ -107,7 +107,8 @@ def test_as_of_join_takes_the_last_event_up_to_the_row(sliced):
 
 
 @pytest.mark.parametrize("task_rows", [50, 100_000])
-def test_bounded_balance_equals_a_loop(spark, task_rows):
+def test_bounded_balance_equals_a_loop(spark, task_rows, monkeypatch):
+    monkeypatch.setattr("viewledger.operators.balance.AMOUNTS_PER_PACK", 3)
     pick = random.Random(3)
     ceiling = 1000
     openings = {1: 0, 2: 500, 3: 990, 4: -20}

@@ -3,30 +3,29 @@
 Every refusal alters all later balances, so no window function computes this: from 0, the changes +50, -80, -30 end
 at 20, where a sum gives -60 and clamping gives 0. Accounts are sorted by Spark and folded in Arrow batches.
 
-A hot account is cut into slices, which needs the balance that each slice opens with. A slice that cannot reach a bound
-just passes on its net change. The others are folded in parallel from a guess at their opening, in runs of slices that
-double in length with each pass, because a balance that keeps hitting a bound may forget where it started. If it does
-not, the account is sequential by nature, and its remaining runs are folded one after the other.
+A hot account is cut into slices that are folded in parallel, which needs the balance that each slice opens with. A
+slice that cannot reach a bound just passes on its net change. The others are sequential by nature. They are walked a
+bounded run at a time, over amounts that were sorted and packed in parallel beforehand.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict, deque
 from collections.abc import Iterator
-from dataclasses import dataclass, field
-from itertools import chain, repeat
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from viewledger.functions.exact import quotient
 from viewledger.operators.joins import null_safe_join
 from viewledger.operators.lineage import materialize
 from viewledger.operators.slicing import SLICE, Slicing, thin
 
-# The number of slices per run in the passes that guess, and in those after them.
-GUESSED_RUNS = (1, 2, 4)
-LONGEST_RUN = 32
+AMOUNTS_PER_PACK = 512
+SLICES_PER_RUN = 16
 
 
 def bounded_balance(rows: DataFrame, account: str, ceiling: int, sample: DataFrame | None = None) -> DataFrame:
@@ -34,26 +33,25 @@ def bounded_balance(rows: DataFrame, account: str, ceiling: int, sample: DataFra
 
     The account and those three columns are non-null integers. Adds ``applied`` and the resulting ``balance``.
     """
-    slicing = Slicing(thin(rows) if sample is None else sample, [account], ["seq"], min_slices=1)
-    sliced = slicing.label(rows).withColumn("run", F.col(SLICE))
+    slicing = Slicing(thin(rows) if sample is None else sample, [account], ["seq"])
+    sliced = slicing.label(rows)
     if slicing.cuts:
-        hot = sliced.where(slicing.is_hot).select(account, SLICE, "run", "seq", "delta", "opening")
-        hot = materialize(hot.repartition(account, SLICE).sortWithinPartitions(SLICE))
-        sliced = _in_runs(sliced, account, [[part] for part in _settle(hot, account, ceiling)], "left")
-    return _fold(sliced, account, ceiling).drop(SLICE, "run", "opening")
+        packs = materialize(_pack(sliced.where(slicing.is_hot), account))
+        sliced = _reopen(sliced, account, _slice_openings(packs, account, ceiling), "left")
+    return _fold(sliced, account, ceiling).drop(SLICE, "opening")
 
 
-def _fold(rows: DataFrame, account: str, ceiling: int) -> DataFrame:
-    """Fold each ``run`` of each account from its ``opening``."""
-    inputs = (account, "run", "opening", "delta")
+def _fold(sliced: DataFrame, account: str, ceiling: int) -> DataFrame:
+    """Fold each slice of each account from its ``opening``."""
+    inputs = (account, SLICE, "opening", "delta")
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_owner = current_run = balance = None
+        current_owner = current_slice = balance = None
         for batch in batches:
             applied, balances = [], []
-            for owner, run, opening, delta in zip(*(batch[name].to_numpy().tolist() for name in inputs)):
-                if owner != current_owner or run != current_run:
-                    current_owner, current_run, balance = owner, run, opening
+            for owner, number, opening, delta in zip(*(batch[name].to_numpy().tolist() for name in inputs)):
+                if owner != current_owner or number != current_slice:
+                    current_owner, current_slice, balance = owner, number, opening
                 fits = 0 <= balance + delta <= ceiling
                 if fits:
                     balance += delta
@@ -62,82 +60,82 @@ def _fold(rows: DataFrame, account: str, ceiling: int) -> DataFrame:
             batch = batch.append_column("applied", pa.array(applied, pa.bool_()))
             yield batch.append_column("balance", pa.array(balances, pa.int64()))
 
-    schema = StructType(list(rows.schema)).add("applied", "boolean").add("balance", "long")
-    return rows.repartition(account, "run").sortWithinPartitions(account, "run", "seq").mapInArrow(fold, schema)
+    schema = StructType(list(sliced.schema)).add("applied", "boolean").add("balance", "long")
+    return sliced.repartition(account, SLICE).sortWithinPartitions(account, SLICE, "seq").mapInArrow(fold, schema)
 
 
-@dataclass
-class _Slice:
-    """How a slice moves a balance if nothing is refused, and what the folds so far have made of each opening."""
+def _pack(hot: DataFrame, account: str) -> DataFrame:
+    """Each slice's amounts in ordered packs, with how they would move its opening balance if none were refused."""
+    so_far = Window.partitionBy(account, SLICE).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    running = {"pack": quotient(F.row_number().over(so_far), AMOUNTS_PER_PACK), "moved": F.sum("delta").over(so_far)}
+    return (
+        hot.repartition(account, SLICE)
+        .withColumns(running)
+        .groupBy(account, SLICE, "pack", "opening")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("seq", "delta")))["delta"].alias("deltas"),
+            F.sum("delta").alias("net"),
+            F.min("moved").alias("trough"),
+            F.max("moved").alias("peak"),
+        )
+    )
 
-    owner: int
-    number: int
-    account_opening: int
-    net: int
-    trough: int
-    peak: int
-    opening: int = 0
-    closings: dict[int, int] = field(default_factory=dict)
 
-    def closing(self, ceiling: int) -> int | None:
-        if self.opening + self.trough >= 0 and self.opening + self.peak <= ceiling:
-            return self.opening + self.net
-        return self.closings.get(self.opening)
+def _slice_openings(packs: DataFrame, account: str, ceiling: int) -> list[tuple[int, int, int]]:
+    """The account, number and true opening balance of each slice. There are at most twice ``MAX_CUTS`` of them."""
+    summaries = packs.groupBy(account, SLICE, "opening").agg(F.sum("net"), F.min("trough"), F.max("peak"))
+    ahead, balances = defaultdict(deque), {}
+    for owner, number, opening, *movement in sorted(summaries.collect()):
+        ahead[owner].append((number, *movement))
+        balances[owner] = opening
+
+    openings, walked = [], {}
+    while True:
+        for owner, slices in ahead.items():
+            while slices:
+                number, net, trough, peak = slices[0]
+                opening = balances[owner]
+                stays_inside = opening + trough >= 0 and opening + peak <= ceiling
+                if not stays_inside and (owner, number) not in walked:
+                    break
+                openings.append((owner, number, opening))
+                balances[owner] = opening + net if stays_inside else walked[owner, number]
+                slices.popleft()
+        runs = [(owner, part[0], balances[owner]) for owner in ahead for part in islice(ahead[owner], SLICES_PER_RUN)]
+        if not runs:
+            return openings
+        walked = _walk(packs, account, runs, ceiling)
 
-    def likely_closing(self, ceiling: int) -> int:
-        """The last fold's result, or else the rise since the trough, keeping the account's odd cents."""
-        return next(reversed(self.closings.values()), min(self.account_opening + self.net - self.trough, ceiling))
 
+def _walk(packs: DataFrame, account: str, runs: list[tuple[int, int, int]], ceiling: int) -> dict[tuple[int, int], int]:
+    """The closing balance of each slice in ``runs``, which gives every slice the opening of its account's run."""
+    inputs = (account, SLICE, "opening", "deltas")
 
-def _settle(hot: DataFrame, account: str, ceiling: int) -> list[_Slice]:
-    """The hot accounts' slices with their true openings. ``Slicing`` bounds their number, so they can be collected."""
-    so_far = Window.partitionBy(account, SLICE).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    summaries = (
-        hot.withColumn("moved", F.sum("delta").over(so_far))
-        .groupBy(account, SLICE)
-        .agg(F.first("opening"), F.sum("delta"), F.min("moved"), F.max("moved"))
-    )
-    slices = [_Slice(*row) for row in sorted(summaries.collect())]
-    for length in chain(GUESSED_RUNS, repeat(LONGEST_RUN)):
-        runs = _open_in_turn(slices, ceiling, length)
-        if not runs:
-            break
-        if length == LONGEST_RUN:
-            # Only the first run of each account has a certain opening.
-            runs = list({run[0].owner: run for run in reversed(runs)}.values())
-        numbers = [part.number for run in runs for part in run]
-        wanted = hot.where(F.col(SLICE).between(min(numbers), max(numbers)))
-        folded = _fold(_in_runs(wanted, account, runs, "inner"), account, ceiling)
-        ends = folded.groupBy(account, SLICE).agg(F.max_by("balance", "seq")).collect()
-        closings = {(owner, number): closing for owner, number, closing in ends}
-        for run in runs:
-            opening = run[0].opening
-            for part in run:
-                part.closings[opening] = closings[part.owner, part.number]
-                opening = part.closings[opening]
-    return slices
-
-
-def _open_in_turn(slices: list[_Slice], ceiling: int, length: int) -> list[list[_Slice]]:
-    """Open each slice with the closing of the one before. Returns runs that start where that had to be guessed."""
-    balances: dict[int, int] = {}
-    runs: list[list[_Slice]] = []
-    for part in slices:
-        part.opening = balances.get(part.owner, part.account_opening)
-        closing = part.closing(ceiling)
-        balances[part.owner] = part.likely_closing(ceiling) if closing is None else closing
-        if runs and runs[-1][0].owner == part.owner and len(runs[-1]) < length:
-            runs[-1].append(part)
-        elif closing is None:
-            runs.append([part])
-    return runs
-
-
-def _in_runs(rows: DataFrame, account: str, runs: list[list[_Slice]], how: str) -> DataFrame:
-    """Give the rows of these slices the number and the opening of their run."""
-    entries = [(part.owner, part.number, run[0].number, run[0].opening) for run in runs for part in run]
-    plan = rows.sparkSession.createDataFrame(pa.table(list(zip(*entries)), [account, SLICE, "_run", "_opening"]))
-    planned = {"run": F.coalesce("_run", "run"), "opening": F.coalesce("_opening", "opening")}
-    # There is one row per slice, so at most twice MAX_CUTS.
-    joined = null_safe_join(rows, F.broadcast(plan), [account, SLICE], how)
-    return joined.withColumns(planned).drop("_run", "_opening")
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        balances, closings = {}, {}
+        for batch in batches:
+            for owner, number, opening, deltas in zip(*(batch[name].to_numpy(False) for name in inputs)):
+                balance = balances.get(owner, int(opening))
+                path = balance + deltas.cumsum()
+                if path.min() >= 0 and path.max() <= ceiling:
+                    balance = int(path[-1])
+                else:
+                    for delta in deltas.tolist():
+                        if 0 <= balance + delta <= ceiling:
+                            balance += delta
+                balances[owner] = closings[owner, number] = balance
+        if closings:
+            yield pa.record_batch([*zip(*closings), list(closings.values())], ["owner", "number", "closing"])
+
+    wanted = packs.where(F.col(SLICE).isin(sorted({number for _, number, _ in runs})))
+    in_order = _reopen(wanted, account, runs, "inner").repartition(account).sortWithinPartitions(SLICE, "pack")
+    ends = in_order.mapInArrow(walk, "owner bigint, number int, closing bigint").collect()
+    return {(owner, number): closing for owner, number, closing in ends}
+
+
+def _reopen(rows: DataFrame, account: str, openings: list[tuple[int, int, int]], how: str) -> DataFrame:
+    """Give these slices another ``opening``. Their number is bounded, so they are broadcast."""
+    columns = [pa.array([entry[field] for entry in openings], pa.int64()) for field in range(3)]
+    known = rows.sparkSession.createDataFrame(pa.table(columns, [account, SLICE, "_opening"]))
+    joined = null_safe_join(rows, F.broadcast(known), [account, SLICE], how)
+    return joined.withColumn("opening", F.coalesce("_opening", "opening")).drop("_opening")
