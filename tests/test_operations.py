@@ -16,6 +16,7 @@ from viewledger.plans.accounts import subscriber_state_history
 from viewledger.plans.catalog_changes import add_title_subtypes, add_titles
 from viewledger.plans.constraints import stored_constraint_audit
 from viewledger.plans.integrity import cascade_key_update
+from viewledger.plans.layouts import logs_by_profile
 from viewledger.plans.loading import load_database
 from viewledger.plans.nightly import nightly_run
 from viewledger.plans.playback import ingest_playback
@@ -83,6 +84,12 @@ def test_a_settled_upload_takes_no_more_rows(spark, source, target):
     assert tuples(append_log_batches_strict(spark, source, target)) == [(1, 2, 0, None, 1), (2, 1, 0, None, 1)]
 
 
+def test_a_raw_copy_of_the_feed_is_not_taken_for_a_validated_log(spark, source, target):
+    logs_by_profile(spark, source, target)
+    with pytest.raises(ValueError, match="copy of the raw feed"):
+        append_log_batches_strict(spark, source, target)
+
+
 def test_state_history_grows_with_the_feed(spark, source, target):
     for seq, state in enumerate(["RJ", "rj", "SP"]):
         deliver(source, change_feed=[statement(seq, "app", "update", "subscribers", {"state": state}, subscriber_id=1)])

@@ -14,6 +14,7 @@ from viewledger.session import task_rows
 SLICE = "_slice"
 SAMPLE_LIMIT = 100_000
 SAMPLES_PER_TASK = 16
+MIN_SLICES = 32
 # Enough to busy thousands of cores with one key, and few enough to travel in the plan.
 MAX_CUTS = 4096
 
@@ -30,18 +31,13 @@ class Slicing:
     where the work is done: results are the same for any cuts. The ``sample`` (see ``thin``) may therefore come from a
     cheaper stage of the input, or be None for an input that is known to be small.
 
-    A hot key gets slices of about one task's size: smaller ones to reach ``min_slices``, larger ones to stay within
+    A hot key gets slices of about one task's size: smaller ones to reach ``MIN_SLICES``, larger ones to stay within
     ``MAX_CUTS``. Any other key forms a single slice. Without a key, the whole table counts as one hot key.
     ``in_order`` asks for consecutive slices to lie in consecutive partitions.
     """
 
     def __init__(
-        self,
-        sample: DataFrame | None,
-        key: Sequence[str],
-        order: Sequence[Column | str],
-        min_slices: int = 32,
-        in_order: bool = False,
+        self, sample: DataFrame | None, key: Sequence[str], order: Sequence[Column | str], in_order: bool = False
     ):
         self.in_order = in_order
         self.key = list(key)
@@ -49,10 +45,10 @@ class Slicing:
         # Hashing skips nulls, so their positions are hashed too.
         fingerprint = F.xxhash64(F.lit(0), *self.key, *map(F.isnull, self.key))
         self.place = F.array(fingerprint, *self.order)
-        self.cuts = [] if sample is None else self._choose_cuts(sample, min_slices)
+        self.cuts = [] if sample is None else self._choose_cuts(sample)
         self.is_hot = fingerprint.isin(sorted({cut[0] for cut in self.cuts})) if self.key else F.lit(True)
 
-    def _choose_cuts(self, sample: DataFrame, min_slices: int) -> list[list[int]]:
+    def _choose_cuts(self, sample: DataFrame) -> list[list[int]]:
         per_task = min(SAMPLES_PER_TASK, task_rows(sample.sparkSession))
         hot_keys = (
             sample.select(self.place.alias("place"), F.rand(seed=2).alias("draw"))
@@ -66,12 +62,12 @@ class Slicing:
         shortest = math.ceil(sum(len(hot.places) for hot in hot_keys) / MAX_CUTS)
         cuts = []
         for hot in sorted(hot_keys):
-            step = max(shortest, min(math.ceil(per_task * hot.share_kept), len(hot.places) // min_slices))
+            step = max(shortest, min(math.ceil(per_task * hot.share_kept), len(hot.places) // MIN_SLICES))
             cuts += hot.places[step::step]
         return cuts
 
     def label(self, rows: DataFrame) -> DataFrame:
-        """Add the slice number, which never decreases along the order of a key."""
+        """Add the slice number, unless the rows have it already. It never decreases along the order of a key."""
         if SLICE in rows.columns:
             return rows
         labelled = rows.withColumns({"_place": F.when(self.is_hot, self.place), SLICE: F.lit(0)})

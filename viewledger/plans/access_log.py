@@ -46,6 +46,8 @@ def append_plays(changes: Transaction, plays: DataFrame, now: datetime, whole_ba
     """Decide the presses that are new; number, stamp and append the accepted ones. The others are kept as sent."""
     db = changes.db
     journal = log_journal(db)
+    if journal and not db.stored(journal.quarantine_table) and not journal.applied().isEmpty():
+        raise ValueError(f"the log at {db.location} is a copy of the raw feed; ingest before a layout or a cascade")
     pending, parents = journal.pending(plays), db.parents(ACCESS_LOG)
     decided = _screen(pending.distinct(), parents)
     if whole_batches:

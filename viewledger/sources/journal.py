@@ -69,7 +69,7 @@ class Journal:
         if not self:
             return rows
         reached = _since(self.entries(), rows).where(tried).groupBy(*key).agg(F.max("seq").alias("_reached"))
-        compared = null_safe_join(rows, reached, key, "left")
+        compared = null_safe_join(rows, reached.hint("rebalance"), key, "left")
         return reject(compared, {"stale": F.col("seq") <= F.col("_reached")}).drop("_reached")
 
     def record(self, changes: Transaction, decided: DataFrame, applied: Column | None = None) -> DataFrame:
