@@ -6,7 +6,15 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tests.llm.corpora import ODD_TEXTS, assert_columns_unchanged, documents, edited, prose, split, with_clashing_columns
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    assert_columns_unchanged,
+    documents,
+    edited,
+    prose,
+    split,
+    with_clashing_columns,
+)
 from tests.support.tables import tuples
 from viewledger.llm import near_dedup
 from viewledger.llm.near_dedup import Similarity, drop_near_duplicates, find_near_duplicates

@@ -19,6 +19,7 @@ from viewledger.llm.bm25 import CorpusStatistics, ShardIndex
 from viewledger.llm.encoding import CodedWords, Encoder, read_definition
 from viewledger.llm.packing import Packing, list_pieces, pack_documents
 
+TRICKY = "aAsté'. \n\u0301\u0338\u00a0=1İΣ"
 SMALL = Packing(window=256, pad_id=7, shard_bytes=40_000)
 
 
@@ -42,7 +43,7 @@ def on_topics(count: int, topics: int) -> list[tuple[int, str]]:
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.text(st.sampled_from("aAsté'. \n\u0301\u0338\u00a0=1İΣ") | st.characters(codec="utf-8")), min_size=1))
+@given(st.lists(st.text(st.sampled_from(TRICKY) | st.characters(codec="utf-8")), min_size=1))
 def test_encoding_by_word_gives_the_ids_of_whole_texts(tokenizer, encoder, texts):
     assert encoder.by_word
     assert encode(encoder, texts) == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
