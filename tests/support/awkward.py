@@ -219,9 +219,15 @@ def _feeds(pick: _Generator) -> dict[str, list[dict]]:
         }
         return holed(sent) | {"requested_at": pick.moment()}
 
+    def renumbering() -> dict:
+        columns = [f"{prefix}{parent}_id" for parent in ("subscriber", "studio", "episode") for prefix in ("", "new_")]
+        sent = {"table_name": pick.one("subscribers", "studios", "episodes"), "actor_role": pick.mostly("admin", "app")}
+        return sent | {column: pick.mostly(pick.key(40), None) for column in columns}
+
     return {
         "progress": pick.feed(700, write),
         "access_logs": pick.feed(500, play),
         "payment_requests": pick.feed(300, request),
         "change_feed": pick.feed(1200, pick.statement),
+        "key_changes": pick.feed(240, renumbering),
     }

@@ -62,7 +62,7 @@ class Service:
             _refuse_if(set(sent["changed"]) - _APP_COLUMNS, "denied_column")
         _refuse_if(name in _LEDGERS and op != "insert", "append_only")
         _refuse_if(name not in TABLES or op not in ("insert", "update", "delete"), "unknown_statement")
-        _refuse_if(name not in CARRIED and op != "delete", "not_null")
+        _refuse_if(name not in CARRIED and op != "delete", "no_values")
 
     def _find(self, name: str, key: int | None) -> dict | None:
         if name not in SUBTYPES:

@@ -7,9 +7,10 @@ import pytest
 from tests.support.awkward import awkward_tables
 from tests.support.row_by_row import Service, in_order
 from tests.support.sessions import in_background, selected
-from tests.support.tables import read_source, records, write_source
+from tests.support.tables import read_source, records, statement, tuples, write_source
+from viewledger.operators.history import History
 from viewledger.plans.accounts import register_subscribers, update_subscribers
-from viewledger.plans.integrity import current_table
+from viewledger.plans.integrity import KEYED_PARENTS, cascade_parent_ids, current_table, id_columns
 from viewledger.plans.replay import replay_change_feed
 from viewledger.sources.database import Database
 
@@ -86,3 +87,47 @@ def test_a_finished_replay_has_nothing_left_to_do(spark, runs, change_job, case)
     source, db, outcome = runs(change_job, case)
     assert replay_change_feed(spark, source, db.location).count() == len(outcome)
     assert Database(spark, db.location).number == 2
+
+
+@pytest.mark.parametrize("case", CASES)
+@pytest.mark.parametrize("change_job", [cascade_parent_ids])
+def test_parent_ids_move_request_by_request(runs, change_job, case):
+    source, db, outcome = runs(change_job, case)
+    tables, refused, expected = read_source(source), [], set()
+    tables["access_logs"] = [row | {"id": row["seq"]} for row in in_order(tables["access_logs"])]
+    for parent in KEYED_PARENTS:
+        holders = {row["id"]: row["id"] for row in tables[parent]}
+        for sent in in_order(tables["key_changes"]):
+            old, new = sent[f"{parent[:-1]}_id"], sent[f"new_{parent[:-1]}_id"]
+            if (sent["actor_role"], sent["table_name"]) == ("admin", parent):
+                if old not in holders or new is None or (new != old and new in holders):
+                    refused.append((sent["seq"],))
+                else:
+                    holders[new] = holders.pop(old)
+        final = {first: last for last, first in holders.items() if first != last}
+        for name, column in id_columns(parent).items():
+            moved = [row for row in tables[name] if row[column] in final]
+            expected |= {(name, row["id"], row[column], final[row[column]]) for row in moved}
+            after = [row | {column: final.get(row[column], row[column])} for row in tables[name]]
+            assert {row["id"]: row for row in records(current_table(db, name))} == {row["id"]: row for row in after}
+    assert sorted(tuple(row.values()) for row in outcome) == sorted(expected) != []
+    assert tuples(db.table("quarantine/key_changes"), "seq") == sorted(refused)
+
+
+def test_a_swap_is_not_undone_by_running_again(spark, tmp_path, target):
+    moves = [(1, 9), (2, 1), (9, 2)]
+    swap = [{"seq": n, "table_name": "studios", "studio_id": a, "new_studio_id": b} for n, (a, b) in enumerate(moves)]
+    source = write_source(tmp_path, studios=[{"id": 1, "name": "A"}, {"id": 2, "name": "B"}], key_changes=swap)
+    for _ in range(2):
+        assert tuples(cascade_parent_ids(spark, source, target)) == [("studios", 1, 1, 2), ("studios", 2, 2, 1)]
+    assert tuples(Database(spark, target).table("studios"), "id", "name") == [(1, "B"), (2, "A")]
+
+
+def test_the_replay_weighs_a_long_chain_of_new_ids_in_three_passes(spark, tmp_path, target, monkeypatch):
+    consulted, consult = [], History.consult
+    monkeypatch.setattr(History, "consult", lambda self, rows: consulted.append(self) or consult(self, rows))
+    chain = [statement(n, "admin", "update", "viewer_profiles", profile_id=n, new_profile_id=n + 1) for n in range(200)]
+    source = write_source(tmp_path, subscribers=[{"id": 1}], viewer_profiles=[{"id": 0}], change_feed=chain)
+    assert tuples(replay_change_feed(spark, source, target), "verdict") == [("accepted",)] * 200
+    assert tuples(Database(spark, target).table("viewer_profiles"), "id") == [(200,)]
+    assert consulted.count(consulted[-1]) == 3

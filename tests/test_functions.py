@@ -44,8 +44,11 @@ def test_cents_round_trip(spark):
 
 def test_folding_ignores_case_accents_and_trailing_spaces_only(spark):
     texts = ["Ação  ", "ACAO", "ação", " acao", "a cao", "acao\t", "ΟΔΌΣ", "οδος", "東京", None]
-    expected = ["acao", "acao", "acao", " acao", "a cao", "acao\t", "οδοσ", "οδοσ", "東京", None]
-    assert _evaluate(spark, texts, folded("x")) == expected
+    texts += ["Straße", "STRASSE", "Søren", "Soren", "Łódź", "Lodz"]
+    numbered = spark.createDataFrame(list(enumerate(texts)), "number int, x string")
+    groups = numbered.groupBy(folded("x")).agg(F.sort_array(F.collect_list("number")).alias("members")).collect()
+    expected = [[0, 1, 2], [3], [4], [5], [6, 7], [8], [9], [10, 11], [12, 13], [14, 15]]
+    assert sorted(row.members for row in groups) == expected
 
 
 def test_codes_and_addresses(spark):

@@ -17,8 +17,8 @@ from viewledger.model import SUBTYPES, TABLES
 from viewledger.plans.integrity import id_columns
 from viewledger.sources.database import Database
 
-# These have tests of their own, which also stop them midway.
-_TESTED_ELSEWHERE = ("stream_", "nightly_run", "replay_change_feed", "publish_for_roles")
+# These have tests of their own, which stop them midway or follow the copy or seal that each run adds.
+_TESTED_ELSEWHERE = ("stream_", "nightly_run", "replay_", "publish_", "query_as_role", "export_", "seal_", "verify_")
 WRITERS = [
     name
     for name, job in JOBS.items()
@@ -106,7 +106,10 @@ def test_accepted_rows_are_added_in_order_and_the_others_quarantined(runs, name,
 @pytest.mark.parametrize("name", ["ingest_playback"])
 def test_each_bill_becomes_a_ledger_row(runs, name):
     billed = [row for row in in_order(runs(name).result) if row["billed_seconds"]]
-    assert _only(runs(name).added("consumption"), "seconds") == _only(billed, "billed_seconds")
+    stored, added = runs(name).before["consumption"], runs(name).added("consumption")
+    free, taken = ([row for row in billed if (row["seq"] in stored) == collides] for collides in (False, True))
+    assert _only(added[: len(free)], "id", "seconds") == _only(free, "seq", "billed_seconds")
+    assert _only(added[len(free) :], "seconds") == _only(taken, "billed_seconds") != []
 
 
 @pytest.mark.parametrize("name", ["apply_transactions", "reverse_double_charges"])

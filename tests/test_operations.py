@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from tests.support.tables import deliver, statement, tuples, write_source
 from viewledger import cli
 from viewledger.jobs import JOBS
-from viewledger.plans.access_log import append_log_batches_strict
+from viewledger.plans.access_log import append_log_batches_strict, ingest_access_logs
 from viewledger.plans.accounts import subscriber_state_history
+from viewledger.plans.billing import month_close_billing
 from viewledger.plans.catalog_changes import add_title_subtypes, add_titles
 from viewledger.plans.constraints import stored_constraint_audit
-from viewledger.plans.integrity import cascade_key_update
+from viewledger.plans.integrity import cascade_key_update, cascade_title_ids
 from viewledger.plans.layouts import logs_by_profile
 from viewledger.plans.loading import load_database
 from viewledger.plans.nightly import nightly_run
@@ -85,9 +86,30 @@ def test_a_settled_upload_takes_no_more_rows(spark, source, target):
 
 
 def test_a_raw_copy_of_the_feed_is_not_taken_for_a_validated_log(spark, source, target):
-    logs_by_profile(spark, source, target)
-    with pytest.raises(ValueError, match="copy of the raw feed"):
-        append_log_batches_strict(spark, source, target)
+    logs_by_profile(spark, deliver(source, access_logs=[{"seq": 2, "batch_id": 2}]), target)
+    assert tuples(append_log_batches_strict(spark, source, target)) == [(1, 1, 0, None, 1), (2, 1, 1, 2, 0)]
+    assert tuples(Database(spark, target).table("access_logs"), "id", "seq") == [(1, 1)]
+
+
+def test_cascades_ingestion_and_month_closes_compose_on_one_target(spark, source, target):
+    def renumber_title(seq: int, old: int, new: int) -> None:
+        deliver(source, change_feed=[statement(seq, "admin", "update", "titles", title_id=old, new_title_id=new)])
+        cascade_title_ids(spark, source, target)
+
+    def close() -> list[tuple]:
+        return tuples(month_close_billing(spark, source, target, month=6), "stored_seconds", "new_seconds")
+
+    writes = [{"seq": 5, "movie_id": 10, "position_seconds": 70}, {"seq": 50, "movie_id": 10, "position_seconds": 100}]
+    deliver(source, consumption=[{"id": 50, "movie_id": 1, "seconds": 8}], progress=writes)
+    renumber_title(1, 1, 10)
+    assert tuples(ingest_access_logs(spark, source, target), "seq", "verdict") == [(1, "accepted")]
+    assert close() == [(8, 100)]
+    renumber_title(2, 10, 20)
+    assert close() == [(8, 100)]
+    db = Database(spark, target)
+    assert tuples(db.table("consumption"), "id", "movie_id", "seconds") == [(5, 20, 70), (50, 20, 8), (100, 20, 30)]
+    assert tuples(db.table("applied/progress"), "seq", "entry_id") == [(5, 5), (50, 100)]
+    assert tuples(db.table("access_logs"), "id", "movie_id") == [(1, 20)]
 
 
 def test_state_history_grows_with_the_feed(spark, source, target):

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tests.support.sessions import with_task_rows
 from tests.support.tables import tuples
+from viewledger.operators import balance
+from viewledger.operators import claims as claiming
 from viewledger.operators.balance import bounded_balance
 from viewledger.operators.changes import renumber, update_rows, upsert
 from viewledger.operators.claims import blocked_claims
@@ -30,7 +32,7 @@ from viewledger.operators.ordered import (
     scan,
 )
 from viewledger.operators.overlap import set_overlaps
-from viewledger.operators.slicing import MAX_CUTS, SLICE, Slicing, thin
+from viewledger.operators.slicing import PLAN_CUTS, SLICE, Slicing, thin
 
 
 def frame(session, rows, columns: str):
@@ -38,8 +40,9 @@ def frame(session, rows, columns: str):
 
 
 @pytest.mark.parametrize("key", [["a", "b"], []])
-@pytest.mark.parametrize("task_rows", [2, 40, 100_000])
-def test_scan_equals_a_plain_window(spark, key, task_rows):
+@pytest.mark.parametrize(("task_rows", "plan_cuts"), [(2, PLAN_CUTS), (40, PLAN_CUTS), (40, 3), (100_000, PLAN_CUTS)])
+def test_scan_equals_a_plain_window(spark, key, task_rows, plan_cuts, monkeypatch):
+    monkeypatch.setattr("viewledger.operators.slicing.PLAN_CUTS", plan_cuts)
     pick = random.Random(1)
     keys = [(1, None)] * 3 + [(None, 1), (None, None)]
     values = [None] * 20 + list(range(-5, 6))
@@ -75,15 +78,20 @@ def test_slices_of_a_hot_key_are_even_when_its_order_is_not(spark):
     session = with_task_rows(spark, 2000)
     bunched = "if(id % 1000 = 0, id * 1000000000000, id) AS seq"
     rows = session.range(300_000).selectExpr("if(id % 3 = 0, 0, id) AS key", bunched)
-    sizes = Slicing(thin(rows), ["key"], ["seq"]).label(rows).groupBy("key", SLICE).count()
+    slicing = Slicing(thin(rows), ["key"], ["seq"])
+    sizes = slicing.label(slicing.split(rows)[1]).groupBy("key", SLICE).count()
     assert sizes.agg(F.max("count")).first()[0] < 3 * 2000
-    assert sizes.where(f"key != 0 AND {SLICE} != 0").isEmpty()
+    assert tuples(sizes.groupBy("key").sum("count")) == [(0, 100_000)]
 
 
-def test_the_number_of_cuts_is_bounded(spark):
-    rows = with_task_rows(spark, 2).range(50_000).selectExpr("id % 5000 AS key", "id")
-    assert 0 < len(Slicing(thin(rows), [], ["id"]).cuts) <= MAX_CUTS
-    assert len(Slicing(thin(rows), ["key"], ["id"]).cuts) <= MAX_CUTS
+def test_thousands_of_hot_keys_are_all_split_and_found_by_many_tasks(spark):
+    rows = with_task_rows(spark, 32).range(1_000_000).selectExpr("id % 5000 AS key", "id")
+    slicing = Slicing(thin(rows), ["key"], ["id"])
+    sizes = slicing.label(slicing.split(rows)[1]).groupBy("key", SLICE).count()
+    keys, rows_in_slices, longest = sizes.agg(F.count_distinct("key"), F.sum("count"), F.max("count")).first()
+    assert (keys, rows_in_slices) == (5000, 1_000_000) and longest < 3 * 32
+    sampling = slicing.cuts_per_key(thin(rows))._jdf.queryExecution().executedPlan().toString()
+    assert "SinglePartition" not in sampling and "TakeOrdered" not in sampling
 
 
 def test_first_per_key_takes_limits_that_spark_cannot_push_down(sliced):
@@ -109,6 +117,7 @@ def test_as_of_join_takes_the_last_event_up_to_the_row(sliced):
 @pytest.mark.parametrize("task_rows", [50, 100_000])
 def test_bounded_balance_equals_a_loop(spark, task_rows, monkeypatch):
     monkeypatch.setattr("viewledger.operators.balance.AMOUNTS_PER_PACK", 3)
+    monkeypatch.setattr("viewledger.operators.balance.SLICES_PER_RUN", 16)
     pick = random.Random(3)
     ceiling = 1000
     openings = {1: 0, 2: 500, 3: 990, 4: -20}
@@ -124,6 +133,15 @@ def test_bounded_balance_equals_a_loop(spark, task_rows, monkeypatch):
     assert tuples(bounded_balance(requests, "owner", ceiling), "seq", "applied", "balance") == expected
 
 
+def test_only_what_follows_a_refusal_reaches_python(spark, monkeypatch):
+    folded, fold = [], balance._fold
+    monkeypatch.setattr(balance, "_fold", lambda rows, *bounds: folded.append(rows) or fold(rows, *bounds))
+    rows = [(1, 1, 0, 50), (1, 2, 0, -80), (1, 3, 0, -30), (2, 4, 10, -10), (2, 5, 10, 5)]
+    settled = bounded_balance(frame(spark, rows, "owner seq opening delta"), "owner", 100)
+    assert tuples(settled, "seq", "balance") == [(1, 50), (2, 50), (3, 20), (4, 0), (5, 5)]
+    assert tuples(folded[0], "seq") == [(2,), (3,)]
+
+
 @pytest.mark.parametrize("task_rows", [10, 100_000])
 def test_components_of_a_long_chain_a_star_and_pairs(spark, task_rows):
     chain, star = list(range(300)), list(range(1000, 1100))
@@ -149,6 +167,16 @@ def test_claims_in_chains_crowds_and_handovers(spark, task_rows):
     assert tuples(blocked) == [(11, "tax"), (13, "tax"), *late_in_crowd, (300, "email"), (305, "email")]
 
 
+def test_a_chain_of_ten_tasks_takes_ten_passes(spark, monkeypatch):
+    passes, play = [], claiming._play_through
+    monkeypatch.setattr(claiming, "_play_through", lambda claims: passes.append(claims) or play(claims))
+    chain = [(step, step, "email", f"e{(step + 1) // 2}") for step in range(500)]
+    chain += [(step, step, "tax", f"t{step // 2}") for step in range(500)]
+    claims = frame(with_task_rows(spark, 100), chain, "seq owner slot value")
+    assert tuples(blocked_claims(claims, claims.drop("seq").limit(0))) == [(seq, "tax") for seq in range(1, 500, 2)]
+    assert len(passes) == 10
+
+
 @pytest.mark.parametrize("tile", [4, 2048])
 def test_overlaps_equal_set_intersections(sliced, tile):
     pick = random.Random(4)

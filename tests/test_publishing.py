@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import date
+import json
+from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.tables import deliver, tuples, write_source
 from viewledger.plans.engagement import deidentify_profiles, profile_engagement
+from viewledger.plans.exports import account_records, export_account_data
 from viewledger.plans.governance import publish_for_role
+from viewledger.plans.role_queries import run_as_role
 from viewledger.sources.database import Database
 
 
@@ -56,3 +60,70 @@ def test_a_new_input_column_stays_out(spark, source, tmp_path):
         widened = Database(spark, source).table(name).withColumn("phone", F.lit("made up"))
         widened.write.parquet(str(tmp_path / "wide" / f"{name}.parquet"))
     assert deidentify_profiles(spark, str(tmp_path / "wide")).columns == ["profile_id", "age", "region", "is_child"]
+
+
+def test_a_plain_read_of_a_role_folder_shows_only_the_current_copy(spark, source, tmp_path, target):
+    earlier = write_source(tmp_path / "earlier", subscribers=[{"id": 1}, {"id": 2}], studios=[{"id": 3}])
+    publish_for_role(Database(spark, earlier), target, "app", ["subscribers", "studios"])
+    publish_for_role(Database(spark, source), target, "app", ["subscribers"])
+    files = Path(target, "app").rglob("*.parquet")
+    assert [key for file in files for key in pq.read_table(file)["id"].to_pylist()] == [1]
+
+
+@pytest.fixture(scope="module")
+def analysts(spark, tmp_path_factory):
+    """The analysts' folder, and an input folder that they must not reach, not even through a global view."""
+    root = tmp_path_factory.mktemp("roles")
+    source = write_source(root / "source", subscribers=[{"id": 1}], viewer_profiles=[{"id": 1}, {"id": 2}])
+    Database(spark, source).table("subscribers").createOrReplaceGlobalTempView("engagement")
+    return publish_for_role(Database(spark, source), str(root), "analyst").location, source
+
+
+@pytest.mark.parametrize(
+    ("query", "expected"),
+    [
+        ("SELECT region, avg(age), avg(total_seconds) / 3600 FROM engagement GROUP BY region;", [("SP", 36, 0)]),
+        ("WITH e AS (SELECT * FROM engagement) SELECT (SELECT count(*) FROM e) -- all", [(2,)]),
+        ("SELECT x FROM VALUES (2), (3) AS wanted(x) WHERE x IN (SELECT profile_id FROM ENGAGEMENT)", [(2,)]),
+    ],
+)
+def test_a_role_queries_its_own_folder(spark, analysts, query, expected):
+    assert tuples(run_as_role(spark, analysts[0], "analyst", query)) == expected
+
+
+@pytest.mark.parametrize(
+    ("role", "query"),
+    [
+        ("intern", "SELECT 1"),
+        ("auditor", "SELECT * FROM engagement"),
+        ("analyst", "SELECT * FROM subscribers"),
+        ("analyst", "SELECT * FROM engagement WHERE EXISTS (SELECT 1 FROM IDENTIFIER('sub' || 'scribers'))"),
+        ("analyst", "SELECT * FROM parquet.`{source}/subscribers.parquet`"),
+        ("analyst", "SELECT (SELECT max(email) FROM global_temp.engagement)"),
+        ("analyst", "WITH e AS (SELECT * FROM global_temp.engagement) SELECT email FROM e"),
+        ("analyst", "SELECT REFLECT('java.lang.System', 'getProperty', 'user.dir')"),
+        ("analyst", "DROP VIEW engagement"),
+        ("analyst", "SET spark.sql.runSQLOnFiles = true"),
+        ("analyst", "WITH e AS (SELECT 1) INSERT INTO engagement SELECT * FROM engagement"),
+        ("analyst", "SELECT 1); CREATE TABLE copied AS (SELECT * FROM engagement"),
+    ],
+)
+def test_a_role_is_refused_all_else(spark, analysts, role, query):
+    with pytest.raises(PermissionError):
+        run_as_role(spark, analysts[0], role, query.format(source=analysts[1]))
+
+
+def test_one_account_is_fetched_from_an_export_and_a_new_export_replaces_it(spark, source, target):
+    entry = {"id": 7, "movie_id": 1, "recorded_at": datetime(2026, 6, 1, 1, 2, 3, 456789)}
+    deliver(source, subscribers=[{"id": key} for key in range(2, 40)], titles=[{"id": 1}], consumption=[entry])
+    export_account_data(spark, source, target)
+    own = account_records(spark, target, 1)
+    assert len({Path(file).parent for file in own.inputFiles()}) == 1 < len(list(Path(target).rglob("folder=*")))
+    titles = {"consumption": "Title", "subscribers": None, "viewer_profiles": None}
+    assert dict(tuples(own, "section", "title_name")) == titles
+    written = entry | {"profile_id": 1, "episode_id": None, "seconds": 60, "recorded_at": "2026-06-01T01:02:03.456789"}
+    assert json.loads(tuples(own, "section", "record")[0][1]) == written
+
+    assert tuples(export_account_data(spark, source, target, subscriber_id=2), "subscriber_id", "records") == [(2, 1)]
+    assert sum(len(file.read_text().splitlines()) for file in Path(target, "accounts").rglob("part-*")) == 1
+    assert all(account_records(spark, target, gone).isEmpty() for gone in (1, 3, 4))

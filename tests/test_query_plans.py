@@ -10,6 +10,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from tests.support.sessions import with_task_rows
 from tests.support.tables import records, tuples
 from viewledger.plans.audience import top_titles_by_region
 from viewledger.plans.billing import studio_billing
@@ -22,7 +23,7 @@ from viewledger.plans.layouts import (
     subscribers_by_state,
     subscribers_in_state,
 )
-from viewledger.plans.ledger_audits import ledger_audit_sample, ledger_listing
+from viewledger.plans.ledger_audits import ledger_audit_sample, ledger_listing, rewatch_billing
 from viewledger.plans.playback import consumption_from_progress
 from viewledger.plans.traffic import traffic_by_region_device
 from viewledger.plans.viewing import continue_watching, viewing_sittings
@@ -70,6 +71,14 @@ def test_ordered_work_takes_one_shuffle(session, small, report):
     assert len(re.findall(r"\bExchange ", plan(report(session, small)))) == 1
 
 
+@pytest.mark.parametrize("report", [consumption_from_progress, viewing_sittings, rewatch_billing])
+def test_sliced_work_does_not_rescan_the_feed(spark, awkward, report):
+    session = with_task_rows(spark, 24)
+    session.conf.set("spark.sql.maxMetadataStringLength", "5000")
+    text = plan(report(session, awkward))
+    assert "_slice" in text and 1 <= len(re.findall("FileScan .*progress.parquet", text)) <= 2
+
+
 @pytest.mark.parametrize("report", [top_titles_by_region, ledger_audit_sample])
 def test_top_rows_are_chosen_before_the_shuffle(session, small, report):
     assert re.search("WindowGroupLimit .* Partial", plan(report(session, small)))

@@ -12,12 +12,16 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support.sessions import in_background, selected
-from tests.support.tables import assert_same_rows, deliver, read_source, run_duckdb, tuples, write_source
+from tests.support.tables import assert_same_rows, deliver, read_source, run_duckdb, statement, tuples, write_source
 from viewledger.jobs import JOBS
+from viewledger.plans.billing import studio_billing
+from viewledger.plans.catalog_changes import add_episodes
+from viewledger.plans.integrity import cascade_title_ids
+from viewledger.plans.playback import ingest_playback
 from viewledger.sources.database import Database
 from viewledger.streaming import ingestion_sql, reports_sql
-from viewledger.streaming.ingestion import stream_balances, stream_consumption
-from viewledger.streaming.reports import stream_profile_engagement
+from viewledger.streaming.ingestion import stream_balances, stream_consumption, stream_event_feeds
+from viewledger.streaming.reports import stream_profile_engagement, stream_studio_billing
 from viewledger.streaming.runner import Pace
 
 # What each stream reads, with the column that first deliveries must ascend in, if any.
@@ -26,6 +30,7 @@ INPUTS = {
     "stream_session_state": {"progress": "seq"},
     "stream_balances": {"payment_requests": "seq"},
     "stream_access_logs": {"access_logs": None},
+    "stream_event_feeds": {"progress": "seq", "access_logs": "seq", "payment_requests": "seq"},
     "stream_profile_quota": {"change_feed": "seq"},
     "stream_hourly_traffic": {"access_logs": None},
     "stream_studio_billing": {"consumption": "id"},
@@ -44,28 +49,32 @@ def _cut(rows: list[dict], order: str | None) -> list[list[dict]]:
     return [rows[start:end] + pick.sample(rows[:end], repeats) for start, end in zip(ends, ends[1:])]
 
 
-def _stage(folder: Path, tables: dict[str, list[dict]], inputs: dict[str, str | None]) -> str:
-    deliver(folder, **{name: rows for name, rows in tables.items() if name not in inputs})
+def _stage(folder: Path, tables: dict[str, list[dict]], inputs: dict[str, str | None], number: int, date: int) -> None:
+    """Deliver one batch of each input, in files with this modification time."""
     for name, order in inputs.items():
-        for batch in _cut(tables[name], order):
-            deliver(folder, **{name: batch})
-        for number, file in enumerate(sorted((folder / f"{name}.parquet").iterdir())):
-            os.utime(file, (1_800_000_000 + number,) * 2)
-    return str(folder)
+        deliver(folder, **{name: _cut(tables[name], order)[number]})
+        os.utime(max((folder / f"{name}.parquet").iterdir()), (date, date))
 
 
 @pytest.fixture(scope="module")
 def interrupted(request, spark, stops, awkward, tmp_path_factory):
-    """Run streams that stop once just before a commit, and once just after it but before Spark has noted it."""
+    """Run streams that stop once just before a commit, and once just after it but before Spark has noted it.
+
+    The last batch arrives after that, in files that are dated thirty days before the others.
+    """
     root = tmp_path_factory.mktemp("streams")
 
     def run(name: str):
-        source, target = _stage(root / name, read_source(awkward), INPUTS[name]), str(root / name / "target")
+        tables, target, today = read_source(awkward), str(root / name / "target"), 1_800_000_000
+        source = deliver(root / name, **{table: rows for table, rows in tables.items() if table not in INPUTS[name]})
+        for number in range(BATCHES - 1):
+            _stage(root / name, tables, INPUTS[name], number, today + number)
         stops.before(target, 2)
         stops.after(target, 3)
         for _ in range(2):
             with pytest.raises(StreamingQueryException, match="InterruptedError"):
                 JOBS[name](spark, source, target, Pace(files_per_batch=1))
+        _stage(root / name, tables, INPUTS[name], BATCHES - 1, today - 30 * 86_400)
         return JOBS[name](spark, source, target, Pace(files_per_batch=1)).toArrow(), Database(spark, target)
 
     with in_background(run, selected(request, "name")) as results:
@@ -122,3 +131,33 @@ def test_a_stream_without_files_leaves_empty_tables(spark, tmp_path, target):
     assert stream_profile_engagement(spark, str(tmp_path), target).isEmpty()
     deliver(tmp_path, consumption=[{"id": 1, "movie_id": 1}])
     assert tuples(stream_profile_engagement(spark, str(tmp_path), target), "total_seconds") == [(60,)]
+
+
+def test_live_billing_equals_the_batch_as_the_catalog_changes(spark, tmp_path, target):
+    episode = {"season": 1, "episode_number": 1, "episode_name": "Pilot", "duration_seconds": 1800}
+    changes = [
+        statement(1, "admin", "insert", "episodes", episode, title_id=2),
+        statement(2, "admin", "update", "titles", title_id=1, new_title_id=10),
+    ]
+    titles = [{"id": 1, "duration_seconds": 900}, {"id": 2, "kind": "SERIE", "season_count": 1}]
+    stored = {"studios": [{"id": 1}], "titles": titles, "viewer_profiles": [{"id": 1}], "change_feed": changes}
+    source, service = write_source(tmp_path / "source", **stored), str(tmp_path / "service")
+    ingest_playback(spark, deliver(source, progress=[{"seq": 5, "movie_id": 1, "position_seconds": 100}]), service)
+    assert tuples(stream_studio_billing(spark, service, target), "seconds") == [(100,)]
+
+    add_episodes(spark, source, service)
+    cascade_title_ids(spark, source, service)
+    ((new_episode,),) = tuples(Database(spark, service).table("episodes"), "id")
+    late = {"seq": 3, "episode_id": new_episode, "position_seconds": 500}
+    deliver(source, progress=[late, {"seq": 6, "movie_id": 10, "position_seconds": 400}])
+    ingest_playback(spark, source, service)
+    ((batch_hours,),) = tuples(studio_billing(spark, service, min_hours=0), "hours")
+    assert tuples(stream_studio_billing(spark, service, target), "seconds", "hours") == [(900, batch_hours)]
+
+
+def test_an_idle_feed_holds_up_no_other(spark, tmp_path, target):
+    stored = dict.fromkeys("titles episodes viewer_profiles play_sessions consumption money_ledger".split(), [])
+    source = deliver(tmp_path / "source", subscribers=[{"id": 1}], **stored)
+    for seq in (1, 2):
+        deliver(source, payment_requests=[{"seq": seq, "kind": "CREDITO", "amount": Decimal(10)}])
+        assert tuples(stream_event_feeds(spark, source, target)) == [(1, Decimal(10 * seq), seq, 0, 0, 0)]

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,23 +17,5 @@ def address(text: Column | str) -> Column:
 
 
 def folded(text: Column | str) -> Column:
-    """A key that is equal for texts differing only in case, accents or trailing spaces.
-
-    Unlike a collated string, the key keeps its meaning when it is hashed, written or passed to Python.
-    """
-    lower = F.lower(F.rtrim(text))
-    plain = F.translate(F.regexp_replace(lower, r"\p{M}", ""), *_base_letters())
-    return F.when(F.octet_length(text) == F.char_length(text), lower).otherwise(plain)
-
-
-@cache
-def _base_letters() -> tuple[str, str]:
-    """Lower-case letters that are a variant of another letter, and that letter for each."""
-    variants = {}
-    for letter in map(chr, range(0x80, 0xD800)):
-        if letter.isalpha() and letter == letter.lower():
-            parts = unicodedata.normalize("NFD", letter.casefold())
-            base = "".join(part for part in parts if not unicodedata.category(part).startswith("M"))
-            if len(base) == 1 and base != letter:
-                variants[letter] = base
-    return "".join(variants), "".join(variants.values())
+    """The text under a collation that ignores case, accents and trailing spaces, for grouping and joining."""
+    return F.collate(text, "UNICODE_CI_AI_RTRIM")

@@ -1,48 +1,61 @@
 """A running balance that refuses whole any change that would take it out of bounds.
 
 Every refusal alters all later balances, so no window function computes this: from 0, the changes +50, -80, -30 end
-at 20, where a sum gives -60 and clamping gives 0. Accounts are sorted by Spark and folded in Arrow batches.
+at 20, where a sum gives -60 and clamping gives 0. Up to the first refusal a sum is right, though. So a window settles
+those rows in the JVM, and only what follows a refusal is folded in Arrow batches.
 
-A hot account is cut into slices that are folded in parallel, which needs the balance that each slice opens with. A
+A hot account is cut into slices that are settled in parallel, which needs the balance that each slice opens with. A
 slice that cannot reach a bound just passes on its net change. The others are sequential by nature. They are walked a
 bounded run at a time, over amounts that were sorted and packed in parallel beforehand.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict, deque
 from collections.abc import Iterator
-from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewledger.functions.exact import quotient
-from viewledger.operators.joins import null_safe_join
+from viewledger.operators.changes import union_all
 from viewledger.operators.lineage import materialize
 from viewledger.operators.slicing import SLICE, Slicing, thin
 
 AMOUNTS_PER_PACK = 512
-SLICES_PER_RUN = 16
+SLICES_PER_RUN = 256
 
 
-def bounded_balance(rows: DataFrame, account: str, ceiling: int, sample: DataFrame | None = None) -> DataFrame:
-    """Try each ``delta`` in ``seq`` order on the account's ``opening``, keeping the balance from 0 to ``ceiling``.
+def bounded_balance(
+    rows: DataFrame, account: str, ceiling: int, sample: DataFrame | None = None, floor: int = 0
+) -> DataFrame:
+    """Try each ``delta`` in ``seq`` order on the account's ``opening``, keeping the balance within the bounds.
 
-    The account and those three columns are non-null integers. Adds ``applied`` and the resulting ``balance``.
+    The account and those three columns are non-null integers. Adds ``applied`` and the resulting ``balance``. The
+    rows are read more than once, so they should come from a table.
     """
     slicing = Slicing(thin(rows) if sample is None else sample, [account], ["seq"])
-    sliced = slicing.label(rows)
-    if slicing.cuts:
-        packs = materialize(_pack(sliced.where(slicing.is_hot), account))
-        sliced = _reopen(sliced, account, _slice_openings(packs, account, ceiling), "left")
-    return _fold(sliced, account, ceiling).drop(SLICE, "opening")
-
-
-def _fold(sliced: DataFrame, account: str, ceiling: int) -> DataFrame:
-    """Fold each slice of each account from its ``opening``."""
+    sliced = rows.withColumn(SLICE, F.lit(0))
+    if slicing:
+        ordinary, hot = slicing.split(rows)
+        hot = slicing.label(hot)
+        openings = _slice_openings(materialize(_pack(hot, account)), account, floor, ceiling)
+        reopened = hot.drop("opening").join(slicing.lookup(openings), [account, SLICE])
+        sliced = ordinary.withColumn(SLICE, F.lit(0)).unionByName(reopened)
+    summed = sliced.withColumn("balance", F.col("opening") + F.sum("delta").over(_in_slice(account)))
+    marked = summed.withColumn("applied", F.every(F.col("balance").between(floor, ceiling)).over(_in_slice(account)))
+    doubtful = marked.where(~F.col("applied")).withColumn("opening", F.col("balance") - F.col("delta"))
+    folded = _fold(doubtful.drop("applied", "balance"), account, floor, ceiling)
+    return marked.where("applied").unionByName(folded).drop(SLICE, "opening")
+
+
+def _in_slice(account: str) -> WindowSpec:
+    return Window.partitionBy(account, SLICE).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+
+
+def _fold(rows: DataFrame, account: str, floor: int, ceiling: int) -> DataFrame:
+    """Fold each slice of each account from the ``opening`` of its first row. A slice must lie in one partition."""
     inputs = (account, SLICE, "opening", "delta")
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,7 +65,7 @@ def _fold(sliced: DataFrame, account: str, ceiling: int) -> DataFrame:
             for owner, number, opening, delta in zip(*(batch[name].to_numpy().tolist() for name in inputs)):
                 if owner != current_owner or number != current_slice:
                     current_owner, current_slice, balance = owner, number, opening
-                fits = 0 <= balance + delta <= ceiling
+                fits = floor <= balance + delta <= ceiling
                 if fits:
                     balance += delta
                 applied.append(fits)
@@ -60,13 +73,13 @@ def _fold(sliced: DataFrame, account: str, ceiling: int) -> DataFrame:
             batch = batch.append_column("applied", pa.array(applied, pa.bool_()))
             yield batch.append_column("balance", pa.array(balances, pa.int64()))
 
-    schema = StructType(list(sliced.schema)).add("applied", "boolean").add("balance", "long")
-    return sliced.repartition(account, SLICE).sortWithinPartitions(account, SLICE, "seq").mapInArrow(fold, schema)
+    schema = StructType(list(rows.schema)).add("applied", "boolean").add("balance", "long")
+    return rows.sortWithinPartitions(account, SLICE, "seq").mapInArrow(fold, schema)
 
 
 def _pack(hot: DataFrame, account: str) -> DataFrame:
     """Each slice's amounts in ordered packs, with how they would move its opening balance if none were refused."""
-    so_far = Window.partitionBy(account, SLICE).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = _in_slice(account)
     running = {"pack": quotient(F.row_number().over(so_far), AMOUNTS_PER_PACK), "moved": F.sum("delta").over(so_far)}
     return (
         hot.repartition(account, SLICE)
@@ -81,61 +94,50 @@ def _pack(hot: DataFrame, account: str) -> DataFrame:
     )
 
 
-def _slice_openings(packs: DataFrame, account: str, ceiling: int) -> list[tuple[int, int, int]]:
-    """The account, number and true opening balance of each slice. There are at most twice ``MAX_CUTS`` of them."""
-    summaries = packs.groupBy(account, SLICE, "opening").agg(F.sum("net"), F.min("trough"), F.max("peak"))
-    ahead, balances = defaultdict(deque), {}
-    for owner, number, opening, *movement in sorted(summaries.collect()):
-        ahead[owner].append((number, *movement))
-        balances[owner] = opening
-
-    openings, walked = [], {}
+def _slice_openings(packs: DataFrame, account: str, floor: int, ceiling: int) -> DataFrame:
+    """The true ``opening`` of each slice. A pass skips to the next refusal by sums, and walks a run from there."""
+    movement = [F.sum("net").alias("net"), F.min("trough").alias("trough"), F.max("peak").alias("peak")]
+    pending = packs.groupBy(account, SLICE, "opening").agg(*movement)
+    so_far = Window.partitionBy(account).orderBy(SLICE)
+    leaves = (F.col("opening") + F.col("trough") < floor) | (F.col("opening") + F.col("peak") > ceiling)
+    known = []
     while True:
-        for owner, slices in ahead.items():
-            while slices:
-                number, net, trough, peak = slices[0]
-                opening = balances[owner]
-                stays_inside = opening + trough >= 0 and opening + peak <= ceiling
-                if not stays_inside and (owner, number) not in walked:
-                    break
-                openings.append((owner, number, opening))
-                balances[owner] = opening + net if stays_inside else walked[owner, number]
-                slices.popleft()
-        runs = [(owner, part[0], balances[owner]) for owner in ahead for part in islice(ahead[owner], SLICES_PER_RUN)]
-        if not runs:
-            return openings
-        walked = _walk(packs, account, runs, ceiling)
-
-
-def _walk(packs: DataFrame, account: str, runs: list[tuple[int, int, int]], ceiling: int) -> dict[tuple[int, int], int]:
-    """The closing balance of each slice in ``runs``, which gives every slice the opening of its account's run."""
-    inputs = (account, SLICE, "opening", "deltas")
+        summed = materialize(
+            pending.withColumn("opening", F.col("opening") + F.sum("net").over(so_far) - F.col("net"))
+            .withColumn("doubtful", F.bool_or(leaves).over(so_far))
+            .withColumn("in_doubt", F.count_if("doubtful").over(so_far))
+        )
+        known.append(summed.where("in_doubt = 0"))
+        longest = summed.agg(F.max("in_doubt")).first()[0] or 0
+        if longest:
+            run = summed.where(F.col("in_doubt").between(1, SLICES_PER_RUN)).select(account, SLICE, "opening")
+            known.append(materialize(_walk(packs.drop("opening").join(run, [account, SLICE]), account, floor, ceiling)))
+        if longest <= SLICES_PER_RUN:
+            return union_all(part.select(account, SLICE, "opening") for part in known)
+        reached = known[-1].groupBy(account).agg(F.max_by("closing", SLICE).alias("opening"))
+        pending = summed.where(F.col("in_doubt") > SLICES_PER_RUN).drop("opening").join(reached, account)
+
+
+def _walk(packs: DataFrame, account: str, floor: int, ceiling: int) -> DataFrame:
+    """The ``opening`` and ``closing`` of consecutive slices, from the opening of each account's first one."""
+    inputs, outputs = (account, SLICE, "opening", "deltas"), [account, SLICE, "opening", "closing"]
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        balances, closings = {}, {}
+        balances, openings, closings = {}, {}, {}
         for batch in batches:
             for owner, number, opening, deltas in zip(*(batch[name].to_numpy(False) for name in inputs)):
                 balance = balances.get(owner, int(opening))
+                openings.setdefault((owner, number), balance)
                 path = balance + deltas.cumsum()
-                if path.min() >= 0 and path.max() <= ceiling:
+                if path.min() >= floor and path.max() <= ceiling:
                     balance = int(path[-1])
                 else:
                     for delta in deltas.tolist():
-                        if 0 <= balance + delta <= ceiling:
+                        if floor <= balance + delta <= ceiling:
                             balance += delta
                 balances[owner] = closings[owner, number] = balance
         if closings:
-            yield pa.record_batch([*zip(*closings), list(closings.values())], ["owner", "number", "closing"])
-
-    wanted = packs.where(F.col(SLICE).isin(sorted({number for _, number, _ in runs})))
-    in_order = _reopen(wanted, account, runs, "inner").repartition(account).sortWithinPartitions(SLICE, "pack")
-    ends = in_order.mapInArrow(walk, "owner bigint, number int, closing bigint").collect()
-    return {(owner, number): closing for owner, number, closing in ends}
-
+            yield pa.record_batch([*zip(*closings), list(openings.values()), list(closings.values())], outputs)
 
-def _reopen(rows: DataFrame, account: str, openings: list[tuple[int, int, int]], how: str) -> DataFrame:
-    """Give these slices another ``opening``. Their number is bounded, so they are broadcast."""
-    columns = [pa.array([entry[field] for entry in openings], pa.int64()) for field in range(3)]
-    known = rows.sparkSession.createDataFrame(pa.table(columns, [account, SLICE, "_opening"]))
-    joined = null_safe_join(rows, F.broadcast(known), [account, SLICE], how)
-    return joined.withColumn("opening", F.coalesce("_opening", "opening")).drop("_opening")
+    in_order = packs.repartition(account).sortWithinPartitions(SLICE, "pack")
+    return in_order.mapInArrow(walk, f"{account} bigint, {SLICE} int, opening bigint, closing bigint")

@@ -7,8 +7,7 @@ accepted one frees the values that its owner held in those slots. A null value o
 Decisions therefore depend on each other: of (e1, t1), (e2, t1), (e2, t2), refusing the second admits the third.
 Owners who share no value with anybody are cleared first. If too many claims are left for one task, ordered scans
 decide every claim whose fate no open decision can change, which clears values wanted by any number of owners. The
-rest falls into independent groups, and each group that is known to fit in a task is played through in order there.
-A larger group takes another pass, which decides at least its earliest claim.
+rest falls into independent groups, each of which is played through in order, one task's worth of claims per pass.
 """
 
 from __future__ import annotations
@@ -20,7 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewledger.operators.changes import union_all
+from viewledger.operators.blocks import in_blocks
+from viewledger.operators.changes import latest_per_key, union_all, upsert
 from viewledger.operators.components import connected_components, link_through
 from viewledger.operators.joins import join_summary
 from viewledger.operators.lineage import materialize
@@ -31,27 +31,41 @@ from viewledger.session import task_rows
 _START, _END = -(2**63), 2**63 - 1
 _CLAIM = ["seq", "owner", "slot", "value"]
 _VALUE = ["slot", "value"]
+_HOLDING = ["group", "owner", *_VALUE]
+# One scan finds the first in a crowd, and the next turns away the others.
+_SCANS = 2
 
 
 def blocked_claims(claims: DataFrame, held: DataFrame) -> DataFrame:
-    """``(seq, slot)`` of the blocked claims. ``held`` has the ``(owner, slot, value)`` in force at the start."""
+    """``(seq, slot)`` of the blocked claims. ``held`` has the ``(owner, slot, value)`` in force at the start.
+
+    Values are compared under their collation.
+    """
     relevant = held.join(claims.select(*_VALUE).distinct(), _VALUE, "left_semi")
-    granted = {"seq": F.lit(_START), "blocked": F.lit(False), "accepted": F.lit(True)}
-    everything = materialize(union_all([claims.select(*_CLAIM), relevant.withColumns(granted)]))
-    working = materialize(_of_rivals(everything))
-    limit = task_rows(claims.sparkSession)
+    everything = materialize(union_all([claims.select(*_CLAIM), _in_force(relevant)]))
+    working = materialize(_in_one_spelling(_of_rivals(everything)))
     decided = []
-    while working.count() > limit:
+    while (too_many := working.count() > task_rows(claims.sparkSession)) and len(decided) < _SCANS:
         decided.append(materialize(_decide_certain(working)))
         working = materialize(_still_relevant(decided[-1]))
-        if working.count() > limit:
-            grouped = materialize(_independent_groups(working))
-            decided.append(_play_through(grouped.where(F.col("size") <= limit)))
-            working = grouped.where(F.col("size") > limit).drop("group", "size")
-    decided.append(_play_through(working.withColumn("group", F.lit(0))))
+    if too_many:
+        decided += _play_in_blocks(materialize(_independent_groups(working)))
+    else:
+        decided.append(_play_through(working.withColumn("group", F.lit(0))))
     return union_all(part.where("blocked").select("seq", "slot") for part in decided).distinct()
 
 
+def _in_force(holdings: DataFrame) -> DataFrame:
+    return holdings.withColumns({"seq": F.lit(_START), "blocked": F.lit(False), "accepted": F.lit(True)})
+
+
+def _in_one_spelling(claims: DataFrame) -> DataFrame:
+    """Give equal values the same bytes, since neither hashing nor Python knows about collations."""
+    spellings = claims.groupBy(*_VALUE).agg(F.min(F.col("value").cast("binary")).alias("spelling"))
+    spelled = join_summary(claims, spellings, _VALUE, "left")
+    return spelled.withColumn("value", F.hex("spelling")).drop("spelling")
+
+
 def _of_rivals(claims: DataFrame) -> DataFrame:
     """All claims of the owners who hold or want a value that another owner holds or wants too."""
     shared = claims.groupBy(*_VALUE).agg((F.min("owner") != F.max("owner")).alias("shared")).where("shared")
@@ -105,12 +119,26 @@ def _still_relevant(claims: DataFrame) -> DataFrame:
 
 
 def _independent_groups(claims: DataFrame) -> DataFrame:
-    """Add ``group`` and its ``size``. Claims of different groups share neither an owner nor a value."""
+    """Add ``group``. Claims of different groups share neither an owner nor a value."""
     links = link_through(claims.select(F.col("owner").alias("node"), *_VALUE), _VALUE)
     components = connected_components(links).withColumnRenamed("node", "owner")
     grouped = claims.join(components, "owner", "left").withColumn("group", F.coalesce("component", "owner"))
-    sizes = grouped.groupBy("group").agg(F.count("*").alias("size"))
-    return join_summary(grouped.drop("component"), sizes, "group")
+    return grouped.drop("component")
+
+
+def _play_in_blocks(claims: DataFrame) -> list[DataFrame]:
+    """A block is played with what its owners hold, and with one other holder of each value that it wants."""
+    at_start = F.col("seq") == _START
+    held, played = claims.where(at_start).select(*_HOLDING), []
+    for block in in_blocks(claims.where(~at_start)):
+        if played:
+            gained = latest_per_key(played[-1].where("accepted"), ["owner", "slot"], "seq")
+            held = materialize(upsert(held, gained, ["owner", "slot"]))
+        owners, wanted = block.select("owner"), block.select(*_VALUE)
+        others = latest_per_key(held.join(owners, "owner", "anti").join(wanted, _VALUE, "semi"), _VALUE, "owner")
+        holdings = _in_force(held.join(owners, "owner", "semi").unionByName(others))
+        played.append(materialize(_play_through(union_all([block, holdings]))))
+    return played
 
 
 def _play_through(claims: DataFrame) -> DataFrame:
@@ -122,16 +150,18 @@ def _play_through(claims: DataFrame) -> DataFrame:
                 return bool(claim.blocked)
             return holders[claim.slot, claim.value] > (held.get((claim.owner, claim.slot)) == claim.value)
 
-        in_order = group.sort_values(["seq", "owner"]).itertuples()
-        for _, statement in groupby(in_order, lambda claim: (claim.seq, claim.owner)):
+        in_order = group.sort_values(["seq", "owner"])
+        for _, statement in groupby(in_order.itertuples(), lambda claim: (claim.seq, claim.owner)):
             tried = [(claim, is_blocked(claim)) for claim in statement]
-            outcome += [(claim.seq, claim.slot, blocked) for claim, blocked in tried]
-            if not any(blocked for _, blocked in tried):
+            accepted = not any(blocked for _, blocked in tried)
+            outcome += [(blocked, accepted) for _, blocked in tried]
+            if accepted:
                 for claim, _ in tried:
                     holders[claim.slot, held.get((claim.owner, claim.slot))] -= 1
                     holders[claim.slot, claim.value] += 1
                     held[claim.owner, claim.slot] = claim.value
-        return pd.DataFrame(outcome, columns=["seq", "slot", "blocked"])
+        return in_order.assign(**dict(zip(("blocked", "accepted"), zip(*outcome))))
 
     groups = claims.select("group", *_CLAIM, "blocked").groupBy("group")
-    return groups.applyInPandas(play, "seq bigint, slot string, blocked boolean")
+    claim = "group bigint, seq bigint, owner bigint, slot string, value string"
+    return groups.applyInPandas(play, f"{claim}, blocked boolean, accepted boolean")

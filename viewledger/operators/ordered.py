@@ -2,7 +2,8 @@
 
 A plain window sends all rows of a key to one task. Here a hot key is cut into slices. Each slice is windowed on its
 own and also reduced to one summary row; a second window over those few rows tells every slice what it inherits from
-its neighbours. Ordinary keys are never cut, so the data is shuffled once either way.
+its neighbours. The rows of hot keys serve both, so they are written once instead of being computed twice. Ordinary
+keys are never cut, so the data is shuffled once either way.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from viewledger.operators.changes import top_per_key, union_all
 from viewledger.operators.joins import null_safe_join
+from viewledger.operators.lineage import materialize
 from viewledger.operators.slicing import SLICE, Slicing, thin
 
 
@@ -105,15 +107,18 @@ def scan(
 def scan_slices(rows: DataFrame, slicing: Slicing, steps: Mapping[str, Step], drop_copies: bool = False) -> DataFrame:
     """``scan`` with slices that are already planned.
 
-    If there are any, the result keeps their ``SLICE`` column, so that a further pass over it needs no shuffle.
+    If there are any, the result keeps their ``SLICE`` column, so that a further pass need not search for it.
     """
-    part = [*slicing.key, SLICE] if slicing.cuts else slicing.key
+    part = [*slicing.key, SLICE] if slicing else slicing.key
     window = Window.partitionBy(*part).orderBy(*slicing.order)
     results = {name: step.within(window) for name, step in steps.items()}
-    if slicing.cuts:
-        rows = _in_slices(rows, slicing, steps, drop_copies)
+    if slicing:
+        ordinary, hot = slicing.split(rows)
+        # No cut can separate the copies of one row, so a flood of them has to shrink before the shuffle.
+        hot = _with_inheritance(materialize(slicing.label(hot.distinct() if drop_copies else hot)), slicing, steps)
+        rows = union_all([ordinary.withColumn(SLICE, F.lit(0)), hot]) if slicing.key else hot
         results = {name: step.combine(results[name], F.col(f"_{name}")) for name, step in steps.items()}
-    elif part:
+    if part:
         # Left to itself, Spark would keep an earlier partitioning on part of the key, where the skew may be.
         rows = rows.repartition(*part)
     if not drop_copies:
@@ -129,32 +134,24 @@ def _first_of_equals(window: WindowSpec) -> dict[str, Column]:
     return {"_first": F.rank().over(window) == F.row_number().over(window)}
 
 
-def _in_slices(rows: DataFrame, slicing: Slicing, steps: Mapping[str, Step], drop_copies: bool) -> DataFrame:
-    """The rows partitioned by slice, with what their slice inherits for each step in a column ``_<step>``."""
-    hot = rows.where(slicing.is_hot)
-    if drop_copies:
-        # No cut can separate the copies of one row, so a flood of them has to shrink before the shuffle.
-        hot = hot.distinct()
-        rows = rows.where(~slicing.is_hot).union(hot)
+def _with_inheritance(hot: DataFrame, slicing: Slicing, steps: Mapping[str, Step]) -> DataFrame:
+    """Labelled rows with what their slice inherits for each step, in a column ``_<step>``."""
     part = [*slicing.key, SLICE]
     across = Window.partitionBy(*slicing.key).orderBy(SLICE)
     inheritance = (
-        slicing.label(hot)
-        .groupBy(*part)
+        hot.groupBy(*part)
         .agg(*(step.summary(slicing.place).alias(name) for name, step in steps.items()))
         .select(*part, *(step.inherited(F.col(name), across).alias(f"_{name}") for name, step in steps.items()))
     )
-    labelled = slicing.label(rows)
-    grouped = labelled.repartitionByRange(*part) if slicing.in_order else labelled.repartition(*part)
-    # There is one row per slice of a hot key, so at most twice MAX_CUTS.
-    return null_safe_join(grouped, F.broadcast(inheritance), part, "left")
+    return null_safe_join(hot, slicing.lookup(inheritance), part, "left")
 
 
 def sort_and_number(rows: DataFrame, column: str, number: str) -> DataFrame:
-    """Sort a whole table by a unique integer column and number its rows from 1, with a single shuffle."""
-    slicing = Slicing(thin(rows), [], [column], in_order=True)
-    numbered = slicing.label(scan_slices(rows, slicing, {number: running_count()}))
-    return numbered.orderBy(SLICE, column).drop(SLICE)
+    """Sort a stored table by a unique integer column and number its rows from 1, with a single shuffle."""
+    slicing = Slicing(thin(rows), [], [column])
+    counted = _with_inheritance(slicing.label(rows), slicing, {number: running_count()}).repartitionByRange(SLICE)
+    position = F.row_number().over(Window.partitionBy(SLICE).orderBy(column)) + F.zeroifnull(f"_{number}")
+    return counted.withColumn(number, position).orderBy(SLICE, column).drop(SLICE, f"_{number}")
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Joining the membership table to itself would shuffle a row for every member and every two of its sets. Here a member
 contributes one short list of sets per tile instead. Each task adds its lists into one matrix of fixed size at a time
-and hands on only the totals.
+and hands on only the totals. The product is symmetric, so one triangle is computed and mirrored at the end.
 """
 
 from __future__ import annotations
@@ -36,10 +36,11 @@ def set_overlaps(membership: DataFrame, min_shared: int = 1, tile: int = TILE) -
         .groupBy("member", F.floor(F.col("number") / tile).alias("band"))
         .agg(F.collect_list((F.col("number") % tile).cast("short")).alias("places"))
     )
-    crossed = lists.join(lists.toDF("member", "other_band", "other_places"), "member").drop("member")
-    totals = _multiply(crossed, tile).groupBy("number", "other_number").agg(F.sum("shared").alias("shared"))
+    crossed = lists.join(lists.toDF("member", "other_band", "other_places"), "member").where("band <= other_band")
+    totals = _multiply(crossed.drop("member"), tile).groupBy("low", "high").agg(F.sum("shared").alias("shared"))
     return (
-        totals.where((F.col("shared") >= min_shared) & (F.col("number") != F.col("other_number")))
+        totals.where(F.col("shared") >= min_shared)
+        .selectExpr("stack(2, low, high, high, low) AS (number, other_number)", "shared")
         .join(sets, "number")
         .join(sets.toDF("other_id", "other_size", "other_number"), "other_number")
         .select("set_id", "size", "other_id", "other_size", "shared")
@@ -53,9 +54,9 @@ def _multiply(crossed: DataFrame, tile: int) -> DataFrame:
             counts = np.zeros((tile, tile), np.int64)
             for _, places, _, other_places in lists:
                 counts[places[:, None], other_places] += 1
-            down, across = counts.nonzero()
+            down, across = (np.triu(counts, 1) if band == other_band else counts).nonzero()
             totals = [band * tile + down, other_band * tile + across, counts[down, across]]
-            yield pa.record_batch(totals, ["number", "other_number", "shared"])
+            yield pa.record_batch(totals, ["low", "high", "shared"])
 
     by_tile = crossed.sortWithinPartitions("band", "other_band")
-    return by_tile.mapInArrow(accumulate, "number bigint, other_number bigint, shared bigint")
+    return by_tile.mapInArrow(accumulate, "low bigint, high bigint, shared bigint")

@@ -129,7 +129,7 @@ def check_quota(rows: DataFrame, key: str, stored: DataFrame, limit: int) -> Dat
 
     Adds ``rows_before``, the key's stored rows plus its accepted rows with lower ``seq``, to the rows that were tried.
     """
-    counts = stored.groupBy(key).agg(F.count("*").alias("_stored"))
+    counts = stored.join(rows.select(key).distinct(), key, "semi").groupBy(key).agg(F.count("*").alias("_stored"))
     stored_rows = F.coalesce("_stored", F.lit(0))
     firsts = top_per_key(rows.where(is_accepted()).select("seq", key), [key], ["seq"], limit, "_place")
     placed = join_summary(rows, counts, key, "left").join(firsts.drop(key), "seq", "left")

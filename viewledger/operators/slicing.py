@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 import json
-import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewledger.operators.lineage import materialize
 from viewledger.session import task_rows
 
 SLICE = "_slice"
-SAMPLE_LIMIT = 100_000
 SAMPLES_PER_TASK = 16
-MIN_SLICES = 32
-# Enough to busy thousands of cores with one key, and few enough to travel in the plan.
-MAX_CUTS = 4096
+# Cuts fall at random, so slices average a fraction of a task in order that the longest still fits in one or two.
+CUTS_PER_TASK = 6
+# Up to this many cuts travel in the plan. More are kept in a table and joined.
+PLAN_CUTS = 4096
 
 
 def thin(rows: DataFrame) -> DataFrame:
@@ -27,53 +27,76 @@ def thin(rows: DataFrame) -> DataFrame:
 class Slicing:
     """Slices for rows grouped by ``key`` and sorted by ``order``, a list of non-null integer columns.
 
-    The cuts are sampled rows of the hot keys, so slices are even however the order is distributed. They only steer
+    The cuts are sampled rows of the hot keys, so slices are small however the order is distributed. They only steer
     where the work is done: results are the same for any cuts. The ``sample`` (see ``thin``) may therefore come from a
     cheaper stage of the input, or be None for an input that is known to be small.
 
-    A hot key gets slices of about one task's size: smaller ones to reach ``MIN_SLICES``, larger ones to stay within
-    ``MAX_CUTS``. Any other key forms a single slice. Without a key, the whole table counts as one hot key.
-    ``in_order`` asks for consecutive slices to lie in consecutive partitions.
+    Every key of more than about one task's rows is cut, however many there are. Any other key forms a single slice.
+    Without a key, the whole table counts as one hot key. A slicing is true if it cuts anything.
     """
 
-    def __init__(
-        self, sample: DataFrame | None, key: Sequence[str], order: Sequence[Column | str], in_order: bool = False
-    ):
-        self.in_order = in_order
+    def __init__(self, sample: DataFrame | None, key: Sequence[str], order: Sequence[Column | str]):
         self.key = list(key)
         self.order = [F.col(column) if isinstance(column, str) else column for column in order]
         # Hashing skips nulls, so their positions are hashed too.
-        fingerprint = F.xxhash64(F.lit(0), *self.key, *map(F.isnull, self.key))
-        self.place = F.array(fingerprint, *self.order)
-        self.cuts = [] if sample is None else self._choose_cuts(sample)
-        self.is_hot = fingerprint.isin(sorted({cut[0] for cut in self.cuts})) if self.key else F.lit(True)
+        self._fingerprint = F.xxhash64(F.lit(0), *self.key, *map(F.isnull, self.key))
+        self.place = F.array(self._fingerprint, *self.order)
+        self._cuts: list[list[int]] = []
+        self._table: DataFrame | None = None
+        if sample is not None:
+            hot_keys = self.cuts_per_key(sample)
+            self._cuts = sorted(cut for (cut,) in hot_keys.select(F.explode("_cuts")).limit(PLAN_CUTS + 1).collect())
+            if len(self._cuts) > PLAN_CUTS:
+                self._table = materialize(hot_keys)
 
-    def _choose_cuts(self, sample: DataFrame) -> list[list[int]]:
+    def __bool__(self) -> bool:
+        return bool(self._cuts)
+
+    def cuts_per_key(self, sample: DataFrame) -> DataFrame:
+        """The fingerprint of each hot key, and its sorted cuts."""
         per_task = min(SAMPLES_PER_TASK, task_rows(sample.sparkSession))
-        hot_keys = (
-            sample.select(self.place.alias("place"), F.rand(seed=2).alias("draw"))
-            .orderBy("draw")
-            .limit(SAMPLE_LIMIT)
-            .groupBy(F.col("place")[0].alias("fingerprint"))
-            .agg(F.sort_array(F.collect_list("place")).alias("places"), F.max("draw").alias("share_kept"))
-            .where(F.size("places") >= (per_task if self.key else 0))
-            .collect()
+        cut = F.when(F.rand(seed=1 << 40) * per_task < CUTS_PER_TASK, self.place)
+        return (
+            sample.select(self._fingerprint.alias("_hot_key"), cut.alias("cut"))
+            .groupBy("_hot_key")
+            .agg(F.sort_array(F.collect_list("cut")).alias("_cuts"), F.count("*").alias("seen"))
+            .where(F.col("seen") >= (per_task if self.key else 0))
+            .drop("seen")
         )
-        shortest = math.ceil(sum(len(hot.places) for hot in hot_keys) / MAX_CUTS)
-        cuts = []
-        for hot in sorted(hot_keys):
-            step = max(shortest, min(math.ceil(per_task * hot.share_kept), len(hot.places) // MIN_SLICES))
-            cuts += hot.places[step::step]
-        return cuts
-
-    def label(self, rows: DataFrame) -> DataFrame:
-        """Add the slice number, unless the rows have it already. It never decreases along the order of a key."""
-        if SLICE in rows.columns:
-            return rows
-        labelled = rows.withColumns({"_place": F.when(self.is_hot, self.place), SLICE: F.lit(0)})
-        # A binary search, one bit per projection: unlike a loop in an array function, Spark compiles that.
-        for bit in reversed(range(len(self.cuts).bit_length())):
-            middles = F.from_json(F.lit(json.dumps(self.cuts[2**bit - 1 :: 2 ** (bit + 1)])), "array<array<bigint>>")
-            beyond_middle = F.col("_place") >= F.get(middles, F.col(SLICE))
-            labelled = labelled.withColumn(SLICE, F.col(SLICE) * 2 + F.when(beyond_middle, 1).otherwise(0))
-        return labelled.drop("_place")
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the ordinary keys, and those of the hot keys."""
+        if self._table is not None and self.key:
+            listed = self._fingerprint == F.col("_hot_key")
+            return rows.join(self._table, listed, "anti"), rows.join(self._table, listed, "semi")
+        is_hot = self._fingerprint.isin(sorted({cut[0] for cut in self._cuts})) if self.key else F.lit(True)
+        return rows.where(~is_hot), rows.where(is_hot)
+
+    def label(self, hot: DataFrame) -> DataFrame:
+        """Add the slice number to rows of hot keys, unless they have it. It never decreases along a key's order."""
+        if SLICE in hot.columns:
+            return hot
+        if self._table is None:
+            return self._search(hot, len(self._cuts), self._middle_in_plan)
+        if self.key:
+            hot, cuts = hot.join(self._table, self._fingerprint == F.col("_hot_key")), F.col("_cuts")
+        else:
+            cuts = self._table.select("_cuts").scalar()
+        longest = self._table.agg(F.max(F.size("_cuts"))).first()[0] or 0
+        found = self._search(hot, longest, lambda bit: F.get(cuts, (F.col(SLICE) * 2 + 1) * 2**bit - 1))
+        return found.drop("_hot_key", "_cuts")
+
+    def lookup(self, per_slice: DataFrame) -> DataFrame:
+        """A table with one row per slice, marked for broadcast if the slices were counted to be few."""
+        return F.broadcast(per_slice) if self._table is None else per_slice
+
+    def _middle_in_plan(self, bit: int) -> Column:
+        middles = json.dumps(self._cuts[2**bit - 1 :: 2 ** (bit + 1)])
+        return F.get(F.from_json(F.lit(middles), "array<array<bigint>>"), F.col(SLICE))
+
+    def _search(self, rows: DataFrame, cuts: int, middle: Callable[[int], Column]) -> DataFrame:
+        """A binary search, one bit per projection: unlike a loop in an array function, Spark compiles that."""
+        rows = rows.withColumns({"_place": self.place, SLICE: F.lit(0)})
+        for bit in reversed(range(cuts.bit_length())):
+            rows = rows.withColumn(SLICE, F.col(SLICE) * 2 + F.when(F.col("_place") >= middle(bit), 1).otherwise(0))
+        return rows.drop("_place")

@@ -18,6 +18,7 @@ from viewledger.operators.rules import ACCEPTED, check_foreign_keys, flag_found,
 from viewledger.operators.slicing import thin
 from viewledger.sources.database import Database, Transaction
 from viewledger.sources.journal import Journal
+from viewledger.sources.versions import Stored
 
 CHECKED_COLUMNS = (*SESSION_KEY, "ip_address", "device")
 BATCH_VERDICTS = ("batch_closed", "batch_aborted")
@@ -43,21 +44,28 @@ def sound_plays(db: Database, plays: DataFrame) -> DataFrame:
 
 
 def append_plays(changes: Transaction, plays: DataFrame, now: datetime, whole_batches: bool = False) -> None:
-    """Decide the presses that are new; number, stamp and append the accepted ones. The others are kept as sent."""
+    """Decide the presses that are new; number, stamp and append the accepted ones. The others are kept as sent.
+
+    A layout or a cascade that ran before the first ingestion has stored the raw feed in place of the log, without a
+    quarantine. Those rows are decided now, as they are stored, and the accepted ones begin the real log.
+    """
     db = changes.db
     journal = log_journal(db)
-    if journal and not db.stored(journal.quarantine_table) and not journal.applied().isEmpty():
-        raise ValueError(f"the log at {db.location} is a copy of the raw feed; ingest before a layout or a cascade")
     pending, parents = journal.pending(plays), db.parents(ACCESS_LOG)
+    validated = db.stored(journal.quarantine_table) is not None
+    last_id = changes.highest_id(ACCESS_LOG.name) if validated else 0
+    if journal and not validated:
+        plays = pending = pending.unionByName(journal.applied().drop("id"))
+        changes.adopt(ACCESS_LOG.name, Stored(ACCESS_LOG.schema))
     decided = _screen(pending.distinct(), parents)
     if whole_batches:
-        if journal:
+        if validated:
             settled = journal.entries().join(pending.select("batch_id").distinct(), "batch_id", "left_semi")
             decided = _reject_batches(decided, settled, "batch_closed")
         decided = _reject_batches(decided, _screen(pending, parents).where(~is_accepted()), "batch_aborted")
     for name, stored_form in {"device": code("device"), "occurred_at": F.coalesce("occurred_at", instant(now))}.items():
         decided = decided.withColumn(name, F.when(is_accepted(), stored_form).otherwise(F.col(name)))
-    journal.record(changes, assign_ids(decided, changes.highest_id("access_logs"), is_accepted(), thin(plays)))
+    journal.record(changes, assign_ids(decided, last_id, is_accepted(), thin(plays)))
 
 
 def _reject_batches(decided: DataFrame, culprits: DataFrame, verdict: str) -> DataFrame:

@@ -16,7 +16,7 @@ from viewledger.operators.joins import join_summary
 from viewledger.operators.lineage import materialize
 from viewledger.operators.ordered import running_count, scan
 from viewledger.plans.catalog import item_totals, title_seconds, with_title, with_title_id
-from viewledger.plans.playback import apply_progress_feed, bills, playback_journal
+from viewledger.plans.playback import apply_progress_feed, playback_journal
 from viewledger.policy import ADMIN
 from viewledger.sources.database import Database
 from viewledger.sources.statements import column_updates
@@ -72,7 +72,8 @@ def month_close_billing(
     The report sets the seconds that came from the feed apart from those that were in the ledger before.
     """
     db = apply_progress_feed(Database.for_job(spark, source, target))
-    from_feed = bills(playback_journal(db).applied()).where(in_month("recorded_at", year, month))
+    billed = playback_journal(db).applied().where(in_month("event_time", year, month)).selectExpr("entry_id AS id")
+    from_feed = ledger_month(db, year, month).join(billed, "id", "semi")
     new_seconds = F.zeroifnull("new_seconds")
     report = (
         studio_seconds(db, ledger_month(db, year, month))

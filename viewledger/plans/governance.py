@@ -19,7 +19,7 @@ from viewledger.plans.engagement import ENGAGEMENT_VIEW, engagement_view
 from viewledger.policy import LEDGERS, READ_GRANTS, append_only_rule, denied_columns, grant_rules
 from viewledger.session import in_parallel
 from viewledger.sources.database import Database
-from viewledger.sources.files import fresh_location
+from viewledger.sources.files import Folder, fresh_location, withdraw_copies
 from viewledger.sources.journal import Journal
 
 
@@ -65,12 +65,18 @@ def _dataset(db: Database, name: str, as_of: date) -> DataFrame:
 def publish_for_role(
     db: Database, location: str, role: str, datasets: Sequence[str] | None = None, as_of: date = AS_OF
 ) -> Database:
-    """Publish copies of a role's datasets under ``<location>/<role>``, which refers to no file outside itself."""
+    """Publish copies of a role's datasets under ``<location>/<role>``, which refers to no file outside itself.
+
+    Whatever was published there before is moved out to ``<location>/_withdrawn``.
+    """
     names = granted_datasets(role, datasets)
     published = Database.standalone(db.spark, f"{location}/{role}")
     with published.transaction() as changes:
+        changes.version.tables.clear()
         for name in names:
             changes.rewrite(name, _dataset(db, name, as_of))
+    current = [folder for stored in published.version.tables.values() for folder in stored.folders]
+    withdraw_copies(Folder(db.spark, location), role, READ_GRANTS[role], current)
     return published
 
 

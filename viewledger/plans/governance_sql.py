@@ -39,6 +39,8 @@ _APP_TABLES = ("subscribers", "viewer_profiles", "play_sessions", "money_ledger"
 PUBLISH_FOR_ROLES = " UNION ALL ".join(
     [
         *(_described("app", name, f"SELECT * FROM {name}") for name in _APP_TABLES),
+        _described("app", "movies", "SELECT id, duration_seconds FROM titles WHERE duration_seconds IS NOT NULL"),
+        _described("app", "series", "SELECT id, season_count FROM titles WHERE season_count IS NOT NULL"),
         _described("auditor", "consumption", "SELECT * FROM consumption"),
         _described("auditor", "access_logs", "SELECT DISTINCT * FROM access_logs"),
         _described("analyst", "engagement", PROFILE_ENGAGEMENT),

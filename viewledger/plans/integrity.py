@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Container, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +12,18 @@ from viewledger.functions.totals import tally, total
 from viewledger.model import ID_NAMES, SUBTYPES, TABLES
 from viewledger.operators.changes import renumber, union_all, update_rows
 from viewledger.operators.joins import join_summary
+from viewledger.operators.lineage import materialize
+from viewledger.operators.moves import follow_moves
 from viewledger.operators.rules import ACCEPTED, check_target, check_unique, first_broken, flag_found, keep_last, reject
 from viewledger.plans.catalog_changes import store_titles
 from viewledger.policy import ADMIN, DELETE, UPDATE
 from viewledger.sources.database import Database, Transaction
-from viewledger.sources.journal import change_journal
+from viewledger.sources.journal import Journal, change_journal
 from viewledger.sources.statements import NEW_ID_COLUMN, per_table, statements
 
+# The tables whose rows the ``key_changes`` feed renumbers.
+KEYED_PARENTS = ("subscribers", "studios", "episodes")
+
 
 def current_table(db: Database, name: str) -> DataFrame:
     """A table by name. Presses of play count as the log even before they have been ingested."""
@@ -121,12 +127,12 @@ def _cascade(db: Database, parent: str, summarise: Callable[[Database, DataFrame
 
 def cascade_title_ids(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Renumber titles, also in episodes, sessions, the ledger and the log. Returns each changed row."""
-    return _cascade(Database.for_job(spark, source, target), "titles", _rows_of_titles)
+    return _cascade(Database.for_job(spark, source, target), "titles", partial(_renumbered_rows, "titles"))
 
 
-def _rows_of_titles(db: Database, id_map: DataFrame) -> DataFrame:
+def _renumbered_rows(parent: str, db: Database, id_map: DataFrame) -> DataFrame:
     changed = []
-    for name, column in id_columns("titles").items():
+    for name, column in id_columns(parent).items():
         rows = db.plays().withColumn("id", F.col("seq")) if name == "access_logs" else db.table(name)
         named = rows.select(F.lit(name).alias("table_name"), F.col("id").alias("row_id"), F.col(column).alias("old_id"))
         mapped = named.join(id_map, "old_id").select(*named.columns, "new_id")
@@ -147,3 +153,31 @@ def _totals_of_profiles(db: Database, id_map: DataFrame) -> DataFrame:
     plays = moved_plays.groupBy("old_id").agg(tally("log_rows"))
     totals = id_map.join(sessions, "old_id", "left").join(entries, "old_id", "left").join(plays, "old_id", "left")
     return totals.fillna(0).select("old_id", "new_id", "session_rows", "consumption_rows", "log_rows", "seconds")
+
+
+def cascade_parent_ids(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Renumber subscribers, studios and episodes request by request, also in all that refers to them.
+
+    A request moves the row that holds its target id at that moment, and frees that id, so chains and swaps work.
+    Returns each row whose id or reference ends up different.
+    """
+    db = Database.for_job(spark, source, target)
+    journal = Journal(db, "key_changes")
+    sent = db.feed("key_changes").where((F.col("actor_role") == ADMIN) & F.col("table_name").isin(*KEYED_PARENTS))
+    old_id, new_id = (per_table({name: prefix + ID_NAMES[name] for name in KEYED_PARENTS}) for prefix in ("", "new_"))
+    requests = sent.select("seq", "table_name", old_id.alias("old_id"), new_id.alias("new_id"))
+    pending = materialize(journal.pending(requests).distinct())
+    outcomes = follow_moves(pending.dropna(), stored_ids(db, KEYED_PARENTS))
+    verdict = F.coalesce("outcome", first_broken({"missing": F.col("old_id").isNull()}, "not_null"))
+    decided = pending.join(outcomes, "seq", "left").withColumn("verdict", verdict).drop("outcome")
+    report, changed = "reports/renumber_parents", []
+    with db.transaction() as changes:
+        accepted = journal.record(changes, decided).groupBy("table_name", F.col("row").alias("old_id"))
+        moved = materialize(accepted.agg(F.max_by("new_id", "seq").alias("new_id")).where("old_id != new_id"))
+        for parent in KEYED_PARENTS:
+            id_map = moved.where(F.col("table_name") == parent).drop("table_name")
+            if not id_map.isEmpty():
+                cascade_key_update(changes, parent, id_map)
+            changed.append(_renumbered_rows(parent, db, id_map))
+        changes.append(report, union_all(changed))
+    return db.table(report)

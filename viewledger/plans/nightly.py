@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewledger.defaults import AS_OF, BILLABLE_HOURS, BILLING_YEAR, OPEN_MONTH, RUN_TIME
+from viewledger.defaults import AS_OF, BILLABLE_HOURS, RUN_TIME
 from viewledger.operators.changes import row_counts
 from viewledger.plans.access_log import append_plays
 from viewledger.plans.billing import studio_billing
@@ -28,8 +28,8 @@ def nightly_run(
     source: str,
     target: str | None = None,
     now: datetime = RUN_TIME,
-    year: int = BILLING_YEAR,
-    month: int = OPEN_MONTH,
+    year: int | None = None,
+    month: int | None = None,
     min_hours: int = BILLABLE_HOURS,
     as_of: date = AS_OF,
 ) -> DataFrame:
@@ -37,8 +37,10 @@ def nightly_run(
 
     Each stage commits a mark with its results. A run with the same ``now`` resumes at the first unfinished stage; a
     later night goes through all stages again and applies only the feed rows that are new. Returns the size of every
-    table, journal, quarantine, report and published dataset.
+    table, journal, quarantine, report and published dataset. The month billed is by default the one before ``now``.
     """
+    last_month = now.replace(day=1) - timedelta(days=1)
+    year, month = year or last_month.year, month or last_month.month
     db = load(Database(spark, source), target)
     published = db.folder / "published"
 

@@ -16,14 +16,14 @@ from viewledger.operators.balance import bounded_balance
 from viewledger.operators.changes import union_all
 from viewledger.operators.ids import ids_from_seq
 from viewledger.operators.lineage import materialize
-from viewledger.operators.ordered import previous, running_sum, scan
+from viewledger.operators.ordered import previous, scan
 from viewledger.operators.rules import is_accepted, reject, row_rules, with_stored_codes
-from viewledger.operators.slicing import thin
 from viewledger.sources.database import Database, Transaction
 from viewledger.sources.journal import Journal
 
 REQUESTED_COLUMNS = ("subscriber_id", "kind", "amount", "description")
 MONEY_TOTAL = "decimal(20,2)"
+MAX_CENTS = int(MAX_MONEY * 100)
 
 
 def payment_journal(db: Database) -> Journal:
@@ -52,10 +52,10 @@ def decide_requests(db: Database, requests: DataFrame) -> DataFrame:
     touched = requests.select(F.col("subscriber_id").alias("id")) if journal else None
     accounts = db.table("subscribers", matching=touched).selectExpr("id AS subscriber_id", "balance AS opening")
     screened = reject(pending.join(accounts, "subscriber_id", "left"), rules)
-    screened = journal.reject_stale(screened, ["subscriber_id"], was_tried())
+    screened = materialize(journal.reject_stale(screened, ["subscriber_id"], was_tried()))
     in_cents = {"opening": to_cents(F.col("opening")), "delta": to_cents(_signed_amount())}
     valid = screened.where(is_accepted()).withColumns(in_cents)
-    folded = bounded_balance(valid, "subscriber_id", int(MAX_MONEY * 100), thin(requests))
+    folded = bounded_balance(valid, "subscriber_id", MAX_CENTS)
     refused = ~F.col("applied")
     tried = reject(folded, {"overdraft": refused & (F.col("balance") + F.col("delta") < 0), "overflow": refused})
     tried = tried.withColumn("balance_after", from_cents(F.col("balance")))
@@ -181,17 +181,20 @@ def reverse_double_charges(
 ) -> DataFrame:
     """Correct debits that were posted twice by appending a credit for each; the ledger itself is never edited.
 
-    A credit that the balance cannot hold is still listed, but goes to the quarantine instead of the ledger.
+    Credits are tried in the order of their debits. One that the balance cannot hold is quarantined, not ``posted``.
     """
     db = Database.for_job(spark, source, target)
     journal = Journal(db, "double_charges")
     found = materialize(double_charges(db.table("money_ledger"), window_seconds).withColumnRenamed("id", "seq"))
-    refunds = scan(journal.pending(found), ["subscriber_id"], ["seq"], {"refunded": running_sum("amount")}, thin(found))
-    due = refunds.join(_accounts(db, "opening"), "subscriber_id").select(
-        *found.columns, (F.col("opening") + F.col("refunded")).cast(MONEY_TOTAL).alias("balance_after")
+    in_cents = {"opening": to_cents(F.col("opening")), "delta": to_cents(F.col("amount"))}
+    due = journal.pending(found).join(_accounts(db, "opening"), "subscriber_id").withColumns(in_cents)
+    tried = bounded_balance(materialize(due), "subscriber_id", MAX_CENTS, floor=-MAX_CENTS).select(
+        *found.columns,
+        F.col("applied").alias("posted"),
+        from_cents(F.col("balance")).cast(MONEY_TOTAL).alias("balance_after"),
     )
     with db.transaction() as changes:
-        accepted = journal.record(changes, reject(due, {"overflow": F.abs("balance_after") > MAX_MONEY}))
+        accepted = journal.record(changes, reject(tried, {"overflow": ~F.col("posted")}))
         note = F.concat(F.lit("Reversal of repeated debit "), F.col("seq").cast("string"))
         as_credit = {"kind": F.lit(CREDIT), "description": note, "recorded_at": wall_clock(now)}
         _post(changes, accepted.withColumns(as_credit))

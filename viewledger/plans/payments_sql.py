@@ -73,12 +73,22 @@ ACCOUNT_STATEMENTS = """
 """
 
 REVERSE_DOUBLE_CHARGES = """
-    WITH doubled AS (
+    WITH RECURSIVE doubled AS (
         SELECT id AS debit_id, lag(id) OVER charge AS previous_id, subscriber_id, amount
         FROM money_ledger WHERE kind = 'DEBITO'
         WINDOW charge AS (PARTITION BY subscriber_id, amount, description ORDER BY recorded_at, id)
         QUALIFY recorded_at <= lag(recorded_at) OVER charge + INTERVAL 120 SECOND
+    ),
+    queued AS MATERIALIZED (
+        SELECT *, row_number() OVER (PARTITION BY subscriber_id ORDER BY debit_id) AS turn FROM doubled
+    ),
+    steps AS (
+        SELECT id AS subscriber_id, 0::BIGINT AS turn, false AS posted, balance::DECIMAL(20, 2) AS held FROM subscribers
+        UNION ALL
+        SELECT q.subscriber_id, q.turn, held + amount <= 99999999.99,
+               if(held + amount <= 99999999.99, held + amount, held)::DECIMAL(20, 2)
+        FROM steps s JOIN queued q ON q.subscriber_id = s.subscriber_id AND q.turn = s.turn + 1
     )
-    SELECT d.*, (balance + sum(amount) OVER (PARTITION BY s.id ORDER BY debit_id))::DECIMAL(20, 2) AS balance_after
-    FROM doubled d JOIN subscribers s ON s.id = d.subscriber_id
+    SELECT debit_id, previous_id, subscriber_id, amount, posted, held AS balance_after
+    FROM queued JOIN steps USING (subscriber_id, turn)
 """

@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 from viewledger.functions.items import item_key, names_one_item
 from viewledger.model import SESSION_KEY, SESSIONS
 from viewledger.operators.changes import latest_per_key, union_all
-from viewledger.operators.ids import ids_from_seq
 from viewledger.operators.ordered import latest, previous, scan
-from viewledger.operators.rules import ACCEPTED, check_foreign_keys, is_accepted, reject, row_rules
+from viewledger.operators.rules import ACCEPTED, check_foreign_keys, flag_found, is_accepted, reject, row_rules
 from viewledger.operators.slicing import thin
 from viewledger.sources.database import Database, Transaction
 from viewledger.sources.journal import Journal
 
 WRITTEN_COLUMNS = (*SESSION_KEY, "position_seconds", "completed")
+# The ids that entered the ledger below its greatest id, and the version in which they did.
+LATE_ENTRIES = "state/late_entries"
 
 
 def playback_journal(db: Database) -> Journal:
@@ -65,11 +66,10 @@ def pending_moves(db: Database) -> DataFrame:
     return follow_play_heads(screen_writes(db, writes).where(is_accepted()), db.table("play_sessions"), thin(writes))
 
 
-def bills(moves: DataFrame) -> DataFrame:
-    """The ledger row of each forward move, under the ``seq`` of its write."""
-    return moves.where(F.col("billed_seconds") > 0).select(
-        "seq", *SESSION_KEY, F.col("billed_seconds").alias("seconds"), F.col("event_time").alias("recorded_at")
-    )
+def bills(moves: DataFrame, entry_id: str = "seq") -> DataFrame:
+    """The ledger row of each forward move."""
+    columns = [f"{entry_id} AS id", *SESSION_KEY, "billed_seconds AS seconds", "event_time AS recorded_at"]
+    return moves.where(F.col("billed_seconds") > 0).selectExpr(*columns)
 
 
 def apply_writes(changes: Transaction, writes: DataFrame) -> None:
@@ -83,9 +83,25 @@ def apply_writes(changes: Transaction, writes: DataFrame) -> None:
     screened = journal.reject_stale(screen_writes(db, pending), list(SESSION_KEY), tried)
     same = F.expr("position_seconds = previous_position AND completed = previous_completed")
     effects = {"inserted": F.col("previous_position").isNull(), "unchanged": same, "updated": ~same}
-    moves = journal.record(changes, reject(follow_play_heads(screened, sessions, thin(writes)), effects), tried)
+    decided = reject(follow_play_heads(screened, sessions, thin(writes)), effects)
+
+    # A bill is entered under its write's seq. Only if that id is taken does it get one above all the others.
+    last_id = changes.highest_id("consumption")
+    lowest, highest = writes.agg(F.min("seq"), F.max("seq")).first()
+    overlaps = lowest is not None and lowest <= last_id
+    entry_id = F.col("seq")
+    if overlaps:
+        decided = flag_found(decided, "seq", db.table("consumption").where(F.col("id") >= lowest), "_taken")
+        entry_id += F.when(F.col("_taken"), max(last_id, highest) + 1 - lowest).otherwise(0)
+    numbered = decided.withColumn("entry_id", F.when(F.col("billed_seconds") > 0, entry_id)).drop("_taken")
+
+    moves = journal.record(changes, numbered, tried)
+    entries = bills(moves, "entry_id")
     changes.upsert("play_sessions", _moved_sessions(moves), SESSION_KEY)
-    changes.append("consumption", ids_from_seq(bills(moves), changes.highest_id("consumption")))
+    changes.append("consumption", entries)
+    if overlaps:
+        late = entries.where(F.col("id") <= last_id)
+        changes.append(LATE_ENTRIES, late.select("id", F.lit(db.number + 1).alias("version")))
 
 
 def _moved_sessions(moves: DataFrame) -> DataFrame:
@@ -132,7 +148,7 @@ def session_state(spark: SparkSession, source: str, target: str | None = None) -
 
 def consumption_from_progress(spark: SparkSession, source: str) -> DataFrame:
     """Derive the ledger rows that the pending play-head writes would add, without changing anything."""
-    return bills(pending_moves(Database(spark, source))).withColumnRenamed("seq", "id")
+    return bills(pending_moves(Database(spark, source)))
 
 
 def reconcile_sessions_ledger(spark: SparkSession, source: str) -> DataFrame:

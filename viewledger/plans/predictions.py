@@ -2,76 +2,90 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.defaults import TRAINING_CUTOFF
 from viewledger.functions.items import item_key
-from viewledger.functions.times import wall_clock
+from viewledger.functions.times import months_apart, wall_clock
 from viewledger.functions.totals import tally
 from viewledger.model import MOVIE
 from viewledger.operators.changes import top_per_key, union_all
 from viewledger.operators.joins import join_summary
 from viewledger.operators.lineage import materialize
 from viewledger.operators.ordered import running_count, scan
-from viewledger.operators.overlap import set_overlaps
 from viewledger.plans.audience import title_audiences
 from viewledger.plans.catalog import items, with_title
 from viewledger.plans.engagement import MEASURES, with_measures
+from viewledger.session import task_rows
 from viewledger.sources.database import Database
 
-# The recommendation model keeps this many weights per title. They are whole millionths, so that sums are repeatable.
-MODEL_NEIGHBOURS = 30
-WEIGHT_UNIT = 1_000_000
+# Implicit-feedback factorisation (Hu, Koren and Volinsky, 2008), in which a watched title weighs five unwatched ones.
+TASTE_MODEL = {"rank": 8, "alpha": 4.0, "regParam": 0.5, "maxIter": 8, "implicitPrefs": True, "seed": 1}
+# The factors of this many titles travel to the tasks at a time. A larger catalog is scored in several such blocks.
+TITLES_PER_BLOCK = 100_000
 # Rates are shrunk as if this many more neutral cases had been seen, so that small groups count for little.
-AUDIENCE_SHRINKAGE = 20
 RATE_SHRINKAGE = 8
-LAPSE_TRAINING_MONTHS = 3
 SEGMENT_RESTARTS = 10
 
 
 def recommend_titles(spark: SparkSession, source: str, cutoff: date = TRAINING_CUTOFF, length: int = 10) -> DataFrame:
-    """Recommend active titles that a profile has not watched, from what the viewers of its own titles also watched.
+    """Recommend active titles that a profile has not watched, from tastes learned over all viewing before the cutoff.
 
-    A title scores the sum, over the profile's titles, of the share of their viewers who watched it too. The most
-    watched titles fill lists that would otherwise be short.
+    A title scores the product of its factors and the profile's. Every candidate is scored for every profile.
     """
     db = Database(spark, source)
-    watched = title_audiences(with_title(db, db.table("consumption").where(F.col("recorded_at") < wall_clock(cutoff))))
-    active = db.table("titles").where("active").select(F.col("id").alias("title_id"))
-    seen = watched.select("member", F.col("set_id").alias("title_id"), F.lit(True).alias("seen"))
-    score = F.zeroifnull(F.sum("weight")) / WEIGHT_UNIT
-    candidates = (
-        union_all([_votes(watched, active), _chart_fillers(watched, active, length), seen])
-        .groupBy(F.col("member").alias("profile_id"), "title_id")
-        .agg(score.alias("score"), F.min("place").alias("place"), F.max("seen").alias("seen"))
-        .where(F.col("seen").isNull())
-    )
-    order = [F.desc("score"), F.asc_nulls_last("place"), "title_id"]
-    lists = top_per_key(candidates, ["profile_id"], order, length, "list_rank")
+    past = db.table("consumption").where(F.col("recorded_at") < wall_clock(cutoff))
+    watched = materialize(title_audiences(with_title(db, past)))
+    viewers, titles = _numbered(watched, "member", "user"), _numbered(watched, "set_id", "item")
+    ratings = materialize(watched.join(viewers, "member").join(titles, "set_id").withColumn("rating", F.lit(1.0)))
+    scored = [db.read_folders("profile_id bigint, title_id bigint, score double", [])]
+    if rated := ratings.count():
+        blocks = min(rated // task_rows(spark) + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        model = ALS(**TASTE_MODEL).setNumBlocks(blocks).fit(ratings)
+        seen = ratings.groupBy("member", F.col("user").alias("id")).agg(F.collect_list("set_id").alias("seen"))
+        tastes = seen.join(model.userFactors, "id").select("member", "features", "seen")
+        active = titles.join(db.table("titles").where("active").selectExpr("id AS set_id"), "set_id")
+        offered = materialize(active.join(model.itemFactors.toDF("item", "features"), "item"))
+        for first in range(1, titles.count() + 1, TITLES_PER_BLOCK):
+            block = offered.where(F.col("item").between(first, first + TITLES_PER_BLOCK - 1))
+            scored.append(_best_unseen(tastes, block.toArrow().sort_by("set_id"), length))
+    lists = top_per_key(union_all(scored), ["profile_id"], [F.desc("score"), "title_id"], length, "list_rank")
     return lists.select("profile_id", "list_rank", "title_id", "score")
 
 
-def _votes(watched: DataFrame, active: DataFrame) -> DataFrame:
-    """The ``weight`` that each title a profile has watched gives to its nearest neighbours."""
-    weight = (F.col("shared") * WEIGHT_UNIT / (F.col("size") + AUDIENCE_SHRINKAGE)).cast("bigint")
-    related = set_overlaps(watched).select("set_id", F.col("other_id").alias("title_id"), weight.alias("weight"))
-    model = top_per_key(related.join(active, "title_id"), ["set_id"], [F.desc("weight"), "title_id"], MODEL_NEIGHBOURS)
-    return watched.join(materialize(model), "set_id").select("member", "title_id", "weight")
+def _numbered(rows: DataFrame, column: str, number: str) -> DataFrame:
+    """The distinct ids of a column with the small numbers that the factorisation needs in their place."""
+    return materialize(scan(rows.select(column).distinct(), [], [column], {number: running_count()}))
+
+
+def _best_unseen(tastes: DataFrame, titles: pa.Table, length: int) -> DataFrame:
+    """Each profile's ``length`` best among these titles, leaving out those it has seen."""
+    ids = titles["set_id"].to_numpy()
+    factors = np.array(titles["features"].to_pylist()).reshape(len(ids), TASTE_MODEL["rank"])
 
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = []
+            for profile, taste, seen in zip(*(column.to_numpy(False) for column in batch.columns)):
+                scores = factors @ taste
+                wanted = min(length + len(seen), len(ids))
+                best = np.argpartition(-scores, wanted - 1)[:wanted]
+                best = best[np.argsort(-scores[best])]
+                best = best[~np.isin(ids[best], seen)][:length]
+                lists.append((np.full(len(best), profile), ids[best], scores[best]))
+            yield pa.record_batch([np.concatenate(part) for part in zip(*lists)], ["profile_id", "title_id", "score"])
 
-def _chart_fillers(watched: DataFrame, active: DataFrame, length: int) -> DataFrame:
-    """For each profile, so much of the top of the chart that ``length`` titles in it must be new to the profile."""
-    audiences = materialize(watched.groupBy(F.col("set_id").alias("title_id")).count().join(active, "title_id"))
-    chart = scan(audiences, [], [-F.col("count"), "title_id"], {"place": running_count()}).drop("count")
-    places = F.explode(F.sequence(F.lit(1), F.col("count") + length)).alias("place")
-    return join_summary(watched.groupBy("member").count().select("member", places), chart, "place")
+    return tastes.mapInArrow(choose, "profile_id bigint, title_id bigint, score double")
 
 
 def _vector(features: Sequence[Column]) -> Column:
@@ -113,10 +127,13 @@ def predict_completion(spark: SparkSession, source: str, cutoff: date = TRAINING
     return scored.select(F.col("id").alias("session_id"), "completed", "probability")
 
 
-def predict_lapse(spark: SparkSession, source: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def predict_lapse(
+    spark: SparkSession, source: str, cutoff: date = TRAINING_CUTOFF, training_months: int | None = None
+) -> DataFrame:
     """Predict which accounts will watch nothing in the month that starts at ``cutoff``, and say which really did not.
 
-    The model learns from the same question asked at the start of each of the months before.
+    The model learns from the same question asked at the start of every earlier month of the ledger, or only of the
+    last ``training_months`` if that is given.
     """
     db = Database(spark, source)
     households = db.lookup("viewer_profiles", "subscriber_id")
@@ -126,12 +143,15 @@ def predict_lapse(spark: SparkSession, source: str, cutoff: date = TRAINING_CUTO
         .distinct()
         .join(households, "profile_id")
     )
+    if training_months is None:
+        history = months_apart(F.min("recorded_at").cast("date"), F.lit(cutoff))
+        training_months = max(db.table("consumption").agg(history).first()[0] or 0, 0)
     asked_on = F.add_months(F.lit(cutoff), -F.col("months_back"))
     days_ago = F.datediff(asked_on, "day")
     known = F.when(days_ago > 0, days_ago)
     spans = (30, 90, 180)
     accounts = materialize(
-        active_days.withColumn("months_back", F.explode(F.lit(list(range(LAPSE_TRAINING_MONTHS + 1)))))
+        active_days.withColumn("months_back", F.explode(F.lit(list(range(training_months + 1)))))
         .groupBy("subscriber_id", "months_back")
         .agg(
             F.min(known).alias("idle_days"),

@@ -37,7 +37,8 @@ def screen_statements(feed: DataFrame) -> DataFrame:
         "unknown_statement": ~table_name.isin(*TABLES) | ~F.col("op").isin(INSERT, UPDATE, DELETE),
         "unknown_column": does(UPDATE) & (F.size(F.array_except("changed", settable)) > 0),
         # Statements on sessions and ledgers carry no values, so all that they can do is to delete a session.
-        "not_null": (carried.isNull() & ~does(DELETE)) | (does(UPDATE) & is_listed("id") & new_id.isNull()),
+        "no_values": carried.isNull() & ~does(DELETE),
+        "not_null": does(UPDATE) & is_listed("id") & new_id.isNull(),
     }
     target_id = per_table(ID_NAMES).otherwise(F.col("entry_id"))
     setting = F.when(does(INSERT), carried).when(does(UPDATE), F.array_intersect("changed", carried))

@@ -3,7 +3,8 @@
 A verdict depends only on which earlier statements were accepted. So all statements are weighed at once against the
 state that a guess at the accepted ones implies, and the outcome becomes the next guess. When a pass changes nothing,
 the verdicts are those of running the statements in order. The number of passes is the length of the longest chain of
-statements that overturn each other, not the length of the feed.
+statements that overturn each other, not the length of the feed. Chains of renumberings do not count: once one shows
+up, all of them are followed to their ends for the next guess.
 
 Ids can change, so a stored row is known here by its *identity*, the id that it had at the start. Inserted rows get
 ids that the feed never mentions, so no statement can refer to one. A pass consults three kinds of state in turn:
@@ -16,6 +17,7 @@ ids that the feed never mentions, so no statement can refer to one. A pass consu
 from __future__ import annotations
 
 from functools import partial
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,12 +26,13 @@ from viewledger.model import PROFILE_QUOTA, SESSIONS, SUBTYPES, TABLES
 from viewledger.operators.changes import union_all
 from viewledger.operators.history import History, cell
 from viewledger.operators.lineage import materialize
+from viewledger.operators.moves import follow_moves
 from viewledger.operators.ordered import latest, running_sum
 from viewledger.operators.rules import first_broken
-from viewledger.plans.integrity import child_counts
+from viewledger.plans.integrity import child_counts, stored_ids
 from viewledger.session import in_parallel, task_rows
 from viewledger.sources.database import Database
-from viewledger.sources.statements import per_table
+from viewledger.sources.statements import NEW_ID_COLUMN, per_table
 
 # The foreign key of each table that statements can attach to a parent.
 PARENT_COLUMN = {"viewer_profiles": "subscriber_id", "titles": "studio_id", "episodes": "series_id"}
@@ -86,17 +89,32 @@ def weigh_structure(db: Database, statements: DataFrame) -> DataFrame:
     ]
     # A guess says which statements suit their relatives, and which rows give up their id. Most deletes fail.
     guess = statements.selectExpr("*", "op != 'delete' AS assumed", "bigint(NULL) AS assumed_leaving")
-    while True:
+    for passes_before in count():
         consulted = guess
         for stage in stages:
             consulted = stage.consult(consulted)
         decided = consulted.withColumn("verdict", verdict)
-        weighed = materialize(decided.selectExpr(*guess.columns, "row", "parent", "verdict", *outcome))
-        if weighed.where("fits != assumed OR leaving IS DISTINCT FROM assumed_leaving").isEmpty():
+        weighed = materialize(decided.selectExpr(*guess.columns, "row", "occupant", "parent", "verdict", *outcome))
+        moves_otherwise = ~F.col("leaving").eqNullSafe(F.col("assumed_leaving"))
+        wrong = weighed.where((F.col("fits") != F.col("assumed")) | moves_otherwise)
+        wrong_guesses, wrong_ids = wrong.agg(F.count("*"), F.count(F.when(moves_otherwise, F.col("new_id")))).first()
+        if not wrong_guesses:
             return weighed.selectExpr("seq", "verdict AS outcome", "row", "parent")
+        if passes_before and wrong_ids:
+            weighed = materialize(_follow_id_chains(db, weighed))
         guess = weighed.selectExpr(*statements.columns, "fits AS assumed", "leaving AS assumed_leaving")
 
 
+def _follow_id_chains(db: Database, weighed: DataFrame) -> DataFrame:
+    """Work out ``leaving`` in order for the accepted deletes, and the renumberings that only their ids could stop."""
+    hopeful = "leaving IS NOT NULL OR new_id IS NOT NULL AND (row IS NULL OR occupant IS NOT NULL)"
+    moves = weighed.where(F.col("table_name").isin(*NEW_ID_COLUMN) & F.isnotnull("target_id")).where(hopeful)
+    requests = moves.selectExpr("seq", "table_name", "target_id AS old_id", "new_id")
+    followed = follow_moves(requests, stored_ids(db, NEW_ID_COLUMN)).withColumnRenamed("row", "mover")
+    leaving = F.expr("CASE WHEN outcome IS NULL THEN leaving WHEN outcome = 'accepted' THEN mover END")
+    return weighed.join(followed, "seq", "left").withColumn("leaving", leaving)
+
+
 def _outline(statements: DataFrame) -> DataFrame:
     """The structural part of each statement. A ``space`` is the table whose ids are meant; subtypes use the title's."""
     parents = {name: TABLES[name].parents[column] for name, column in PARENT_COLUMN.items()}

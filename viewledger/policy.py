@@ -11,8 +11,9 @@ from viewledger.operators.rules import any_of
 ADMIN, APP, AUDITOR, ANALYST = "admin", "app", "auditor", "analyst"
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
 
+_CATALOG = ("studios", "titles", "movies", "series", "episodes")
 READ_GRANTS = {
-    APP: ("subscribers", "viewer_profiles", "play_sessions", "money_ledger", "studios", "titles", "episodes"),
+    APP: ("subscribers", "viewer_profiles", "play_sessions", "money_ledger", *_CATALOG),
     AUDITOR: ("consumption", "access_logs"),
     ANALYST: ("engagement",),
 }

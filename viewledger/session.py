@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -40,7 +41,7 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
     """Run independent Spark actions at once, so that the tail of one does not leave the cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 
 

@@ -8,7 +8,6 @@ job leaves alone, and the old rows of a ledger, are listed where they already ar
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
@@ -20,7 +19,7 @@ from viewledger.model import FEEDS, ID_NAMES, SUBTYPES, TABLES, Table
 from viewledger.operators.changes import latest_per_key, union_all, upsert
 from viewledger.operators.joins import null_safe_join
 from viewledger.session import in_parallel
-from viewledger.sources.files import Folder, fresh_location
+from viewledger.sources.files import Folder, copy_name, fresh_location
 from viewledger.sources.versions import Stored, latest_number, publish_version, read_version
 
 # A stream adds a small folder per batch. Once a table has this many patches or appends, they are merged into one.
@@ -232,7 +231,7 @@ class Transaction:
 
     def new_folder(self, name: str) -> str:
         """A folder that no attempt has used, so nothing is ever overwritten."""
-        return self.db.folder / f"{name}/v{self.db.number + 1}-{uuid.uuid4().hex[:12]}"
+        return self.db.folder / f"{name}/{copy_name(self.db.number + 1)}"
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
         folder = self.new_folder(name)

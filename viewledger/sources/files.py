@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Container, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -28,6 +29,16 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._path(self / name))
 
+    def names_in(self, name: str) -> list[str]:
+        listed = self._fs.listStatus(self._path(self / name)) if self.has(name) else []
+        return [entry.getPath().getName() for entry in listed]
+
+    def move(self, name: str, new_name: str) -> None:
+        destination = self._path(self / new_name)
+        self._fs.mkdirs(destination.getParent())
+        if self.has(new_name) or not self._fs.rename(self._path(self / name), destination):
+            raise OSError(f"could not move {self / name} to {self / new_name}")
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(self / name))
         try:
@@ -74,6 +85,22 @@ class ScratchFolder(Folder):
                 folder._fs.cancelDeleteOnExit(folder._made)
 
 
+def copy_name(version: int) -> str:
+    """A name for one attempt at one version of a dataset."""
+    return f"v{version}-{uuid.uuid4().hex[:12]}"
+
+
+def withdraw_copies(root: Folder, audience: str, datasets: Iterable[str], current: Container[str]) -> None:
+    """Move all but the ``current`` copies of these datasets out of an audience's folder, to ``_withdrawn`` beside it.
+
+    The audience can then no longer read them. Nothing is deleted: what becomes of them there is the owner's decision.
+    """
+    for home in (f"{audience}/{dataset}" for dataset in datasets):
+        for name in root.names_in(home):
+            if re.fullmatch(r"v\d+-[0-9a-f]{12}", name) and root / f"{home}/{name}" not in current:
+                root.move(f"{home}/{name}", f"_withdrawn/{home}/{name}")
+
+
 def fresh_location(spark: SparkSession, purpose: str) -> str:
     """An unused location inside the shared folder."""
     application = f"{shared_folder(spark).rstrip('/')}/viewledger/{spark.sparkContext.applicationId}"

@@ -8,33 +8,44 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.defaults import RUN_TIME
+from viewledger.functions.totals import tally, total
+from viewledger.operators.changes import union_all
+from viewledger.operators.lineage import materialize
 from viewledger.operators.rules import is_accepted
-from viewledger.plans.access_log import CHECKED_COLUMNS, append_plays
+from viewledger.plans.access_log import CHECKED_COLUMNS, append_plays, log_journal
 from viewledger.plans.payments import payment_journal, post_requests, request_totals
 from viewledger.plans.playback import apply_writes, bills, playback_journal, resume_pointers
 from viewledger.plans.profiles import admission_journal, admit_profiles
+from viewledger.session import in_parallel
 from viewledger.sources.database import Database, Transaction
 from viewledger.streaming.runner import Pace, read_stream, run_stream, set_aside_repeats
 
 
-def _stream_playback(db: Database, pace: Pace) -> Database:
-    def apply(changes: Transaction, batch: DataFrame) -> None:
-        set_aside_repeats(changes, playback_journal(db), batch)
-        apply_writes(changes, batch)
+def _take_writes(changes: Transaction, batch: DataFrame) -> None:
+    set_aside_repeats(changes, playback_journal(changes.db), batch)
+    apply_writes(changes, batch)
+
 
-    run_stream(db, "playback", read_stream(db, "progress", pace), apply, pace)
+def _take_payments(changes: Transaction, batch: DataFrame) -> None:
+    set_aside_repeats(changes, payment_journal(changes.db), batch)
+    post_requests(changes, batch)
+
+
+def _stream_playback(db: Database, pace: Pace) -> Database:
+    run_stream(db, "playback", read_stream(db, "progress", pace), _take_writes, pace)
     return db
 
 
 def stream_consumption(spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Keep the consumption ledger current as play-head writes arrive. Returns the rows billed so far."""
     db = _stream_playback(Database.for_job(spark, source, target), pace)
-    return bills(playback_journal(db).applied()).withColumnRenamed("seq", "id")
+    return bills(playback_journal(db).applied())
 
 
 def stream_session_state(spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace()) -> DataFrame:
@@ -48,12 +59,7 @@ def stream_session_state(spark: SparkSession, source: str, target: str | None =
 def stream_balances(spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Keep prepaid balances current as credits and debits arrive. Returns the accounts that had valid requests."""
     db = Database.for_job(spark, source, target)
-
-    def apply(changes: Transaction, batch: DataFrame) -> None:
-        set_aside_repeats(changes, payment_journal(db), batch)
-        post_requests(changes, batch)
-
-    run_stream(db, "payments", read_stream(db, "payment_requests", pace), apply, pace)
+    run_stream(db, "payments", read_stream(db, "payment_requests", pace), _take_payments, pace)
     return request_totals(payment_journal(db).entries())
 
 
@@ -66,6 +72,44 @@ def stream_access_logs(
     return db.table("access_logs").select("seq", *CHECKED_COLUMNS, "occurred_at")
 
 
+def stream_event_feeds(
+    spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace(), now: datetime | None = RUN_TIME
+) -> DataFrame:
+    """Keep one database current from playback, presses of play and payments at once. Returns each account's totals.
+
+    A batch holds whatever has arrived on any of the three feeds, and commits all their effects as one version.
+    """
+    db = Database.for_job(spark, source, target)
+    jobs = {"progress": _take_writes, "access_logs": _stamping(append_plays, now), "payment_requests": _take_payments}
+    journals = dict(zip(jobs, (playback_journal(db), log_journal(db), payment_journal(db))))
+
+    def tagged(feed: str) -> DataFrame:
+        return read_stream(db, feed, pace).select(F.lit(feed).alias("feed"), F.struct("*").alias(feed))
+
+    def apply(changes: Transaction, batch: DataFrame) -> None:
+        arrived = materialize(batch)
+
+        def take(feed: str) -> None:
+            rows = arrived.where(F.col("feed") == feed).select(f"{feed}.*")
+            if not db.stored(journals[feed].quarantine_table) or not rows.isEmpty():
+                jobs[feed](changes, rows)
+
+        in_parallel(spark, [partial(take, feed) for feed in jobs])
+
+    run_stream(db, "event_feeds", union_all(map(tagged, jobs)), apply, pace)
+    return _account_activity(db)
+
+
+def _account_activity(db: Database) -> DataFrame:
+    writes = playback_journal(db).applied().groupBy("profile_id").agg(tally("writes"), total("billed_seconds"))
+    plays = log_journal(db).applied().groupBy("profile_id").agg(tally("plays"))
+    viewing = union_all([writes, plays]).join(db.lookup("viewer_profiles", "subscriber_id"), "profile_id")
+    payments = payment_journal(db).applied().select("subscriber_id", F.lit(1).alias("payments"))
+    measures = ["payments", "writes", "plays", "billed_seconds"]
+    totals = union_all([viewing, payments]).groupBy("subscriber_id").agg(*map(total, measures))
+    return db.lookup("subscribers", "balance").join(totals, "subscriber_id", "left").fillna(0, measures)
+
+
 def stream_profile_quota(
     spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace(), now: datetime | None = RUN_TIME
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from viewledger.defaults import BILLABLE_HOURS
 from viewledger.functions.exact import hours
 from viewledger.functions.items import names_one_item
-from viewledger.functions.times import HOUR, micros, month_start
+from viewledger.functions.times import HOUR, from_micros, micros, month_start
 from viewledger.functions.totals import total
 from viewledger.model import SESSION_KEY
 from viewledger.operators.changes import union_all
@@ -27,6 +27,7 @@ HOURLY_TRAFFIC = "reports/hourly_traffic"
 STUDIO_TOTALS = "reports/studio_totals"
 PROFILE_TOTALS = "reports/profile_totals"
 UNLOGGED_WRITES = "reports/unlogged_playback"
+COVERED_LATER = "reports/unlogged_playback_withdrawn"
 ITEMS_SEEN = "state/items_seen"
 PLAYS_SEEN = "state/plays_seen"
 
@@ -64,10 +65,10 @@ def stream_studio_billing(
     """Keep each studio's monthly hours, and mark the ledger entry that takes a month past the threshold."""
     db = Database.for_job(spark, source, target)
 
-    def apply(changes: Transaction, batch: DataFrame) -> None:
-        months = materialize(_growing_months(db, batch))
+    def apply(changes: Transaction, batch: DataFrame, catalog: Database) -> None:
+        months = materialize(_growing_months(db, _credited(catalog, batch)))
         totals = (
-            months.join(_crossings(db, batch, months, min_hours), _STUDIO_MONTH, "left")
+            months.join(_crossings(catalog, batch, months, min_hours), _STUDIO_MONTH, "left")
             .withColumns({"seconds": F.col("before") + F.col("added"), "crossing_id": F.coalesce("crossing_id", "id")})
             .select(*_STUDIO_MONTH, "seconds", hours("seconds").alias("hours"), "crossing_id")
         )
@@ -82,10 +83,10 @@ def _credited(db: Database, entries: DataFrame) -> DataFrame:
     return dated.select(*_STUDIO_MONTH, "id", "seconds")
 
 
-def _growing_months(db: Database, batch: DataFrame) -> DataFrame:
+def _growing_months(db: Database, credited: DataFrame) -> DataFrame:
     """The months that a batch adds to: what they held ``before``, what is ``added``, and how far they can ``reach``."""
     rise = F.sum(F.greatest("seconds", F.lit(0))).alias("rise")
-    added = _credited(db, batch).groupBy(*_STUDIO_MONTH).agg(total("seconds", "added"), rise)
+    added = credited.groupBy(*_STUDIO_MONTH).agg(total("seconds", "added"), rise)
     if db.stored(STUDIO_TOTALS):
         months = added.join(db.table(STUDIO_TOTALS), _STUDIO_MONTH, "left")
     else:
@@ -113,7 +114,7 @@ def stream_profile_engagement(
     """Keep each profile's viewing totals without rereading the ledger; only the items seen so far are remembered."""
     db = Database.for_job(spark, source, target)
 
-    def apply(changes: Transaction, batch: DataFrame) -> None:
+    def apply(changes: Transaction, batch: DataFrame, _: Database) -> None:
         measures = [total("seconds", "total_seconds"), F.max("recorded_at").alias("last_watched_at")]
         watched = materialize(batch.groupBy(*SESSION_KEY).agg(*measures))
         new_items = watched.select(*SESSION_KEY)
@@ -146,7 +147,8 @@ def stream_unlogged_playback(
 ) -> DataFrame:
     """Keep the play-head writes that have no logged press of play in the hours before them.
 
-    A press that arrives late withdraws the findings it covers, which a stream-to-stream join could not do.
+    A press that arrives late withdraws the findings it covers, which a stream-to-stream join could not do. Findings
+    and withdrawals are only ever appended; ``unlogged_writes`` reads those that stand.
     """
     db = Database.for_job(spark, source, target)
     window = window_hours * HOUR
@@ -160,14 +162,24 @@ def stream_unlogged_playback(
     def apply(changes: Transaction, batch: DataFrame) -> None:
         writes = batch.where(F.col("event_time").isNotNull()).drop("at")
         plays = known_plays = batch.where(F.col("at").isNotNull()).drop("event_time")
-        findings = []
         if db.stored(PLAYS_SEEN):
-            earliest = writes.agg(F.min(micros("event_time")) - window).first()[0]
+            first_seq, earliest = writes.agg(F.min("seq"), F.min(micros("event_time")) - window).first()
             known_plays = plays.unionByName(db.table(PLAYS_SEEN).where(F.col("at") >= F.lit(earliest)))
-            findings.append(uncovered_writes(db.table(UNLOGGED_WRITES), plays, window))
-        findings.append(uncovered_writes(writes, known_plays, window))
-        changes.replace(UNLOGGED_WRITES, union_all(findings).distinct())
+            writes = writes.join(db.table(UNLOGGED_WRITES).where(F.col("seq") >= F.lit(first_seq)), "seq", "anti")
+            # Literal bounds let the scan skip the findings that no press of this batch can cover.
+            ends = plays.agg(F.min("at"), F.max("at") + window).first()
+            reach = [from_micros(F.lit(end).cast("long")) for end in ends]
+            standing = unlogged_writes(db).where(F.col("event_time").between(*reach))
+            covered = standing.join(uncovered_writes(standing, plays, window), "seq", "anti")
+            changes.append(COVERED_LATER, covered.select("seq"))
+        changes.append(UNLOGGED_WRITES, uncovered_writes(writes, known_plays, window))
         changes.append(PLAYS_SEEN, plays)
 
     run_stream(db, "unlogged_playback", both.where(F.col("profile_id").isNotNull() & names_one_item()), apply, pace)
-    return db.table(UNLOGGED_WRITES)
+    return unlogged_writes(db)
+
+
+def unlogged_writes(db: Database) -> DataFrame:
+    """The findings of ``stream_unlogged_playback`` that no later press has withdrawn."""
+    found = db.table(UNLOGGED_WRITES)
+    return found.join(db.table(COVERED_LATER), "seq", "anti") if db.stored(COVERED_LATER) else found

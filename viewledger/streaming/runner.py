@@ -7,8 +7,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from viewledger.model import FEEDS, TABLES
+from viewledger.plans.playback import LATE_ENTRIES
 from viewledger.sources.database import Database, Transaction
 from viewledger.sources.files import ScratchFolder
 from viewledger.sources.journal import Journal
@@ -27,9 +29,14 @@ class Pace:
     files_per_batch: int | None = None
 
 
+def _file_reader(db: Database) -> DataStreamReader:
+    """Spark would skip files dated a week before the newest, such as a moved or restored backfill."""
+    return db.spark.readStream.option("maxFileAge", f"{2**62}ms")
+
+
 def read_stream(db: Database, name: str, pace: Pace) -> DataFrame:
     """The feed or ledger ``<name>.parquet``, a single file or a growing folder, with its declared schema."""
-    reader = db.spark.readStream.schema(FEEDS[name] if name in FEEDS else TABLES[name].schema)
+    reader = _file_reader(db).schema(FEEDS[name] if name in FEEDS else TABLES[name].schema)
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     # The file source takes a lone file only through a pattern.
@@ -66,26 +73,34 @@ def run_stream(
 
 
 def follow_ledger(
-    db: Database, source: str, name: str, apply: Callable[[Transaction, DataFrame], None], pace: Pace
+    db: Database, source: str, name: str, apply: Callable[[Transaction, DataFrame, Database], None], pace: Pace
 ) -> None:
-    """``run_stream`` over the consumption ledger at ``source``, be that a plain folder or one that jobs write to."""
+    """``run_stream`` over the consumption ledger at ``source``, be that a plain folder or one that jobs write to.
+
+    ``apply`` also gets the database in which to look up what the entries refer to: the version that they come from.
+    """
     origin = Database(db.spark, source)
     if not origin.number:
-        run_stream(db, name, read_stream(db, "consumption", pace), apply, pace)
+        run_stream(db, name, read_stream(db, "consumption", pace), lambda *batch: apply(*batch, db), pace)
         return
-    mark = f"streams/{name}/last_id"
+    mark, version_mark = f"streams/{name}/last_id", f"streams/{name}/version"
 
     # Its folders may hold uncommitted files, so the stream follows its versions, and takes the rows by their rising id.
     def catch_up(changes: Transaction, _: DataFrame) -> None:
         origin.refresh()
-        entries = origin.table("consumption")
+        entries = new = ledger = origin.table("consumption")
         if mark in db.version.marks:
-            entries = entries.where(F.col("id") > db.version.marks[mark])
-        apply(changes, entries)
+            is_beyond = F.col("id") > db.version.marks[mark]
+            entries = new = ledger.where(is_beyond)
+            if origin.stored(LATE_ENTRIES):
+                late = origin.table(LATE_ENTRIES).where(F.col("version") > db.version.marks.get(version_mark, 0))
+                new = entries.unionByName(ledger.where(~is_beyond).join(late, "id", "semi"))
+        apply(changes, new, origin)
+        changes.mark(version_mark, origin.number)
         if (last_id := entries.agg(F.max("id")).first()[0]) is not None:
             changes.mark(mark, last_id)
 
-    run_stream(db, name, db.spark.readStream.text(origin.folder / VERSION_FILES), catch_up, Pace(pace.every))
+    run_stream(db, name, _file_reader(db).text(origin.folder / VERSION_FILES), catch_up, Pace(pace.every))
 
 
 def set_aside_repeats(changes: Transaction, journal: Journal, batch: DataFrame) -> None:
