@@ -22,7 +22,7 @@ from viewledger.llm.batches import list_array, offsets_of
 from viewledger.llm.tokens import split_words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-REMEMBERED_WORDS = 750_000
+REMEMBERED_WORDS = 500_000
 _WORDS_PER_CALL = 256
 _TEXTS_PER_CALL = 32
 _PROBE = " It's  A\ttest,\r\nof 12 Wörds... (don't)!? e\u0301 \u0301x end."
@@ -88,8 +88,10 @@ class Encoder:
         rests = [word[size:] for word, size in zip(_strings(vocabulary.filter(tailed)), stem_sizes)]
         tails = pa.array(rests, pa.string()).dictionary_encode()
         tail_ids = self._encode_each(_strings(tails.dictionary)).take(tails.indices)
-        parts = pa.concat_arrays([self._encode_stems(stems.filter(plain)), tail_ids])
-        owner = np.concatenate([np.flatnonzero(plain), np.flatnonzero(tailed)])
+        is_ascii = _mask(pc.string_is_ascii(stems))
+        stemmed = np.concatenate([np.flatnonzero(plain & is_ascii), np.flatnonzero(plain & ~is_ascii)])
+        parts = pa.concat_arrays([self._encode_stems(stems.take(stemmed)), tail_ids])
+        owner = np.concatenate([stemmed, np.flatnonzero(tailed)])
         lengths = np.bincount(owner, np.diff(parts.offsets.to_numpy()), len(vocabulary)).astype(np.int64)
         return list_array(parts.take(np.argsort(owner, kind="stable")).values, lengths)
 
@@ -104,8 +106,16 @@ class Encoder:
         return ids.take(coded.indices[known:])
 
     def _encode_together(self, stems: list[str]) -> pa.ListArray:
-        """Encode words as one text and part the ids at the word ends, unless the tokenizer saw other words."""
-        ids = self._encode_each([" ".join(stems)]).values.to_numpy()
+        """Encode words as one text and part the ids at the word ends, unless the tokenizer saw other words.
+
+        Words of a to z need neither normalising nor splitting, so they go straight to the tokenizer's model.
+        """
+        text = " ".join(stems)
+        if text.isascii():
+            tokens = chain.from_iterable(map(self._tokenizer.model.tokenize, stems))
+            ids = np.array([token.id for token in tokens], np.uint32)
+        else:
+            ids = self._encode_each([text]).values.to_numpy()
         ends = np.flatnonzero(self._ends_word[ids]) + 1
         return list_array(ids, np.diff(ends, prepend=0)) if len(ends) == len(stems) else self._encode_each(stems)
 

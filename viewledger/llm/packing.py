@@ -76,6 +76,8 @@ def pack_documents(documents: DataFrame, tokenizer: str | None = None, packing:
             for windows in _pack_shard(rows, kept["encoder"], statistics, packing, next_id):
                 next_id += len(windows)
                 yield windows
+            # The worker outlives the task, and would otherwise sit on a shard's worth of freed buffers.
+            pa.default_memory_pool().release_unused()
 
     shard_of = F.arrow_udf(choose_shards, "int")
     routed = texts.withColumn("shard", shard_of("text", uniform(0, "doc_id", "text")))
