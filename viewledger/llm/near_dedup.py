@@ -94,7 +94,7 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     least = groups.groupBy("component").agg(F.min("node").alias("least"))
     named = distinct.join(join_summary(groups, least, "component"), "node", "left")
     component = F.coalesce("least", "node", "doc_id")
-    return sketches.join(named, "set_id", "left").select(
+    return join_summary(sketches, named, "set_id", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
     )
 
