@@ -87,7 +87,8 @@ def _post(changes: Transaction, entries: DataFrame) -> None:
     db = changes.db
     changes.append("money_ledger", ids_from_seq(entries, changes.highest_id("money_ledger")))
     balances = entries.groupBy("subscriber_id").agg(F.max_by("balance_after", "seq")).toDF("id", "balance")
-    changes.upsert("subscribers", db.table("subscribers").drop("balance").join(balances, "id"), ["id"])
+    accounts = db.table("subscribers", matching=balances.select("id") if db.number else None)
+    changes.upsert("subscribers", accounts.drop("balance").join(balances, "id"), ["id"])
 
 
 def apply_transactions(spark: SparkSession, source: str, target: str | None = None, strict: bool = False) -> DataFrame:

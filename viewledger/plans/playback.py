@@ -14,6 +14,7 @@ from viewledger.operators.changes import latest_per_key, union_all
 from viewledger.operators.ordered import latest, previous, scan
 from viewledger.operators.rules import ACCEPTED, check_foreign_keys, flag_found, is_accepted, reject, row_rules
 from viewledger.operators.slicing import thin
+from viewledger.session import in_parallel
 from viewledger.sources.database import Database, Transaction
 from viewledger.sources.journal import Journal
 
@@ -83,11 +84,17 @@ def apply_writes(changes: Transaction, writes: DataFrame) -> None:
     screened = journal.reject_stale(screen_writes(db, pending), list(SESSION_KEY), tried)
     same = F.expr("position_seconds = previous_position AND completed = previous_completed")
     effects = {"inserted": F.col("previous_position").isNull(), "unchanged": same, "updated": ~same}
-    decided = reject(follow_play_heads(screened, sessions, thin(writes)), effects)
+    followed, last_id, (lowest, highest) = in_parallel(
+        db.spark,
+        [
+            lambda: follow_play_heads(screened, sessions, thin(writes)),
+            lambda: changes.highest_id("consumption"),
+            writes.agg(F.min("seq"), F.max("seq")).first,
+        ],
+    )
+    decided = reject(followed, effects)
 
     # A bill is entered under its write's seq. Only if that id is taken does it get one above all the others.
-    last_id = changes.highest_id("consumption")
-    lowest, highest = writes.agg(F.min("seq"), F.max("seq")).first()
     overlaps = lowest is not None and lowest <= last_id
     entry_id = F.col("seq")
     if overlaps:
