@@ -8,23 +8,23 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime, timezone
 from typing import get_args, get_type_hints
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from viewledger.jobs import JOBS
+from viewledger.jobs import JOBS, Job
 from viewledger.session import build_session
 from viewledger.streaming.runner import Pace
 
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("viewledger", description="Viewing, billing and account jobs on Apache Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         _add_parameters(command, job)
@@ -33,7 +33,7 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_parameters(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
+def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
     hints = get_type_hints(job)
     for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
         option = f"--{name.replace('_', '-')}"
@@ -52,9 +52,11 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable[..., DataFra
             command.add_argument(option, type=_PARSERS.get(kind, kind), default=default, help="default: %(default)s")
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
-    job, output, output_format = JOBS[options.pop("job")], options.pop("output"), options.pop("format")
+def main(
+    arguments: Sequence[str] | None = None, spark: SparkSession | None = None, jobs: Mapping[str, Job] = JOBS
+) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job, output, output_format = jobs[options.pop("job")], options.pop("output"), options.pop("format")
     if "every" in options:
         options["pace"] = Pace(options.pop("every"), options.pop("files_per_batch"))
     result = job(spark or build_session(), **options)

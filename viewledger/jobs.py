@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable
 from importlib import import_module
 from pkgutil import iter_modules
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from viewledger import plans, streaming
 
+Job = Callable[..., DataFrame]
 
-def _entry_points() -> Iterator[Callable[..., DataFrame]]:
-    for package in (plans, streaming):
-        for module in iter_modules(package.__path__, f"{package.__name__}."):
-            for _, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
-                if list(inspect.signature(function).parameters)[:2] == ["spark", "source"]:
-                    yield function
 
+def jobs_in(modules: Iterable[ModuleType]) -> dict[str, Job]:
+    functions = (function for module in modules for _, function in inspect.getmembers(module, inspect.isfunction))
+    return {job.__name__: job for job in functions if [*inspect.signature(job).parameters][:2] == ["spark", "source"]}
 
-JOBS = {job.__name__: job for job in _entry_points()}
+
+JOBS = jobs_in(
+    import_module(module.name)
+    for package in (plans, streaming)
+    for module in iter_modules(package.__path__, f"{package.__name__}.")
+)
