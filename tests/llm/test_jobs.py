@@ -18,6 +18,8 @@ import corpus_pipeline
 from tests.llm.corpora import documents, edited, odd_rows, prose, read_rows, split, with_clashing_columns
 from tests.support.sessions import in_background
 from tests.support.tables import assert_same_rows, records, tuples
+from viewledger import cli
+from viewledger.jobs import jobs_in
 from viewledger.llm import queries, queries_sql
 from viewledger.llm.encoding import read_definition
 from viewledger.llm.tables import read_table
@@ -127,3 +129,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark):
 def test_the_pipeline_takes_an_empty_table(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_the_command_line_runs_a_corpus_job(spark, small, target):
+    cli.main(["chat_examples", "--source", small, "--output", target], spark, jobs_in([queries]))
+    assert spark.read.parquet(target).first().text.startswith("<|im_start|>")

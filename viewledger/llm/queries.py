@@ -130,8 +130,8 @@ def piece_digests(windows: DataFrame) -> DataFrame:
     return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "copy")
 
 
-def _training_labels(spark: SparkSession, source: str) -> DataFrame:
-    return read_table(spark, source, "labels").where(~held_out())
+def _training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "labels").where(~held_out())
 
 
 def _verdict(threshold: float) -> list[Column | str]:

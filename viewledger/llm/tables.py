@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """``documents`` (doc_id, text, source), ``labels`` (doc_id, quality, toxic) or ``conversations``.
 
     The last has conv_id, turn, role and text. Any further columns are read too.
     """
-    return spark.read.parquet(f"{str(source).rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
