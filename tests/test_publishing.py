@@ -102,6 +102,7 @@ def test_a_role_queries_its_own_folder(spark, analysts, query, expected):
         ("analyst", "SELECT (SELECT max(email) FROM global_temp.engagement)"),
         ("analyst", "WITH e AS (SELECT * FROM global_temp.engagement) SELECT email FROM e"),
         ("analyst", "SELECT REFLECT('java.lang.System', 'getProperty', 'user.dir')"),
+        ("analyst", "SELECT TRANSFORM(region) USING 'cat' AS (line) FROM engagement"),
         ("analyst", "DROP VIEW engagement"),
         ("analyst", "SET spark.sql.runSQLOnFiles = true"),
         ("analyst", "WITH e AS (SELECT 1) INSERT INTO engagement SELECT * FROM engagement"),

@@ -88,7 +88,8 @@ def _reads_only(plan, datasets) -> bool:
     """Whether a resolved plan, subqueries included, gets all its data from these views of the session."""
     if plan.nodeName() == "View":
         return plan.isTempView() and plan.desc().identifier().unquotedString() in datasets
-    if _JAVA_CALL.search(plan.expressions().toString()):
+    # Shell commands and Java calls could read any file.
+    if plan.nodeName() == "ScriptTransformation" or _JAVA_CALL.search(plan.expressions().toString()):
         return False
     inputs = [nodes.apply(place) for nodes in (plan.children(), plan.subqueries()) for place in range(nodes.size())]
     return all(_reads_only(node, datasets) for node in inputs) if inputs else plan.nodeName() in _DATALESS
