@@ -107,16 +107,13 @@ def scan(
 def scan_slices(rows: DataFrame, slicing: Slicing, steps: Mapping[str, Step], drop_copies: bool = False) -> DataFrame:
     """``scan`` with slices that are already planned.
 
-    If there are any, the result keeps their ``SLICE`` column, so that a further pass need not search for it.
+    If there are any, the result keeps their ``SLICE`` column, so that a further pass over it needs no shuffle.
     """
     part = [*slicing.key, SLICE] if slicing else slicing.key
     window = Window.partitionBy(*part).orderBy(*slicing.order)
     results = {name: step.within(window) for name, step in steps.items()}
     if slicing:
-        ordinary, hot = slicing.split(rows)
-        # No cut can separate the copies of one row, so a flood of them has to shrink before the shuffle.
-        hot = _with_inheritance(materialize(slicing.label(hot.distinct() if drop_copies else hot)), slicing, steps)
-        rows = union_all([ordinary.withColumn(SLICE, F.lit(0)), hot]) if slicing.key else hot
+        rows = _in_slices(rows, slicing, steps, drop_copies)
         results = {name: step.combine(results[name], F.col(f"_{name}")) for name, step in steps.items()}
     if part:
         # Left to itself, Spark would keep an earlier partitioning on part of the key, where the skew may be.
@@ -134,8 +131,19 @@ def _first_of_equals(window: WindowSpec) -> dict[str, Column]:
     return {"_first": F.rank().over(window) == F.row_number().over(window)}
 
 
-def _with_inheritance(hot: DataFrame, slicing: Slicing, steps: Mapping[str, Step]) -> DataFrame:
-    """Labelled rows with what their slice inherits for each step, in a column ``_<step>``."""
+def _in_slices(rows: DataFrame, slicing: Slicing, steps: Mapping[str, Step], drop_copies: bool) -> DataFrame:
+    """All rows with their slice and its inheritance. Rows that are in slices already keep their partitioning."""
+    ordinary, hot = slicing.split(rows)
+    if SLICE in rows.columns and not drop_copies:
+        return _with_inheritance(rows, hot, slicing, steps)
+    # No cut can separate the copies of one row, so a flood of them has to shrink before the shuffle.
+    hot = materialize(slicing.label(hot.distinct() if drop_copies else hot))
+    hot = _with_inheritance(hot, hot, slicing, steps)
+    return union_all([ordinary.withColumn(SLICE, F.lit(0)), hot]) if slicing.key else hot
+
+
+def _with_inheritance(rows: DataFrame, hot: DataFrame, slicing: Slicing, steps: Mapping[str, Step]) -> DataFrame:
+    """Labelled rows with what their slice inherits from the ``hot`` ones for each step, in a column ``_<step>``."""
     part = [*slicing.key, SLICE]
     across = Window.partitionBy(*slicing.key).orderBy(SLICE)
     inheritance = (
@@ -143,13 +151,14 @@ def _with_inheritance(hot: DataFrame, slicing: Slicing, steps: Mapping[str, Step
         .agg(*(step.summary(slicing.place).alias(name) for name, step in steps.items()))
         .select(*part, *(step.inherited(F.col(name), across).alias(f"_{name}") for name, step in steps.items()))
     )
-    return null_safe_join(hot, slicing.lookup(inheritance), part, "left")
+    return null_safe_join(rows, slicing.lookup(inheritance), part, "left")
 
 
 def sort_and_number(rows: DataFrame, column: str, number: str) -> DataFrame:
     """Sort a stored table by a unique integer column and number its rows from 1, with a single shuffle."""
     slicing = Slicing(thin(rows), [], [column])
-    counted = _with_inheritance(slicing.label(rows), slicing, {number: running_count()}).repartitionByRange(SLICE)
+    labelled = slicing.label(rows)
+    counted = _with_inheritance(labelled, labelled, slicing, {number: running_count()}).repartitionByRange(SLICE)
     position = F.row_number().over(Window.partitionBy(SLICE).orderBy(column)) + F.zeroifnull(f"_{number}")
     return counted.withColumn(number, position).orderBy(SLICE, column).drop(SLICE, f"_{number}")
 
