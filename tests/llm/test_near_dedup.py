@@ -82,6 +82,13 @@ def test_dropping_keeps_whole_rows_with_null_and_repeated_ids(spark):
     assert Counter(row["doc_id"] for row in kept) == {1: 2, None: 1, 3: 1, 4: 1}
 
 
+def test_different_texts_under_one_id_are_one_document(spark):
+    first, second = prose(20, 200), prose(21, 200)
+    rows = [(1, first), (2, first), (2, second), (3, edited(second, 1, 1)), (4, prose(22, 200)), (4, prose(23, 200))]
+    found = tuples(find_near_duplicates(documents(spark, rows)), "doc_id", "component_id", "kept")
+    assert found == [(1, 1, True), (2, 1, False), (2, 1, False), (3, 1, False), (4, 4, True), (4, 4, True)]
+
+
 def test_no_rows(spark):
     assert find_near_duplicates(documents(spark, [])).isEmpty()
 

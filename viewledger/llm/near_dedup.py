@@ -81,8 +81,8 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
     Words are the runs between ASCII white space of the whole text, with A to Z in lower case. A text shorter than a
     shingle is one shingle. A text that is null or has no word is linked with nothing, and so is a row with a null id,
-    whose component is null; both are kept. Repeated rows get the same verdict. Other columns are ignored, and no rows
-    give no rows.
+    whose component is null; both are kept. Rows that share an id are one document, which is linked wherever one of
+    its texts is, so they get the same verdict. Other columns are ignored, and no rows give no rows.
     """
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     sketches = materialize(_sketch(texts, similarity))
@@ -90,6 +90,7 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     distinct = sketches.where(F.isnotnull("set_id")).groupBy("set_id").agg(F.min("doc_id").alias("node"))
     nodes = sketches.withColumnRenamed("doc_id", "node").join(distinct, ["node", "set_id"], "semi")
     groups = _group(nodes, texts.withColumnRenamed("doc_id", "node"), similarity)
+    groups = _merge_shared_ids(groups, sketches.select("doc_id", "set_id").dropna(), distinct)
 
     least = groups.groupBy("component").agg(F.min("node").alias("least"))
     named = distinct.join(join_summary(groups, least, "component"), "node", "left")
@@ -100,7 +101,7 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows that ``find_near_duplicates`` keeps, with all their columns unchanged, whatever these are called."""
+    """The rows without the ids that ``find_near_duplicates`` drops. All columns stay, whatever they are called."""
     dropped = find_near_duplicates(documents, similarity).where(~F.col("kept")).select("doc_id")
     return documents.join(dropped, documents["doc_id"] == dropped["doc_id"], "anti")
 
@@ -153,6 +154,16 @@ def _group(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
     return groups
 
 
+def _merge_shared_ids(groups: DataFrame, sets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Join the groups of different texts under one id, or dropping that id could leave a group with no row at all."""
+    digest = F.xxhash64("set_id")
+    shared = sets.groupBy("doc_id").agg((F.min(digest) != F.max(digest)).alias("differ")).where("differ")
+    if shared.isEmpty():
+        return groups
+    ties = join_summary(sets.join(shared, "doc_id", "semi").distinct(), nodes, "set_id").select("doc_id", "node")
+    return materialize(connected_components(ties.toDF("a", "b").union(groups)))
+
+
 def _verify(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs ``(node, pivot)`` whose sets of actual words are similar enough, as edges ``(a, b)``."""
     part, whole = similarity.ratio
