@@ -65,6 +65,13 @@ def test_each_source_comes_near_its_target(results, texts):
     assert all(words == pytest.approx(target, rel=0.1) for (_, target), words in taken.items())
 
 
+def test_the_mix_reports_repeated_rows_one_by_one(spark, tmp_path):
+    rows = [(1, "two words", "a")] * 2 + [(None, "two words", "b")] * 2
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    taken = tuples(queries.source_mix(spark, str(tmp_path)), "doc_id", "size", "taken")
+    assert taken == [(None, 2, 2)] * 2 + [(1, 2, 4)] * 2
+
+
 @pytest.mark.parametrize(("job", "label"), [("toxicity_scores", "toxic"), ("quality_scores", "quality")])
 def test_classifiers_are_right_on_held_out_rows(results, medium, texts, job, label):
     truth, rows = {row["doc_id"]: row[label] for row in read_rows(medium, "labels")}, results(job).to_pylist()

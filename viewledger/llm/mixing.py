@@ -21,8 +21,12 @@ _PLAN_ROW_BYTES = 96
 
 
 def document_sizes(documents: DataFrame) -> DataFrame:
-    """A stored table of ``doc_id``, ``source`` and ``size``, the number of words. A null text has none."""
-    return materialize(documents.select("doc_id", "source", count_matches(text_or_empty(), WORD).alias("size")))
+    """A stored table of ``doc_id``, ``source``, ``size`` and a ``row`` number that tells repeated rows apart.
+
+    The size is the number of words. A null text has none.
+    """
+    size, row = count_matches(text_or_empty(), WORD), F.monotonically_increasing_id()
+    return materialize(documents.select("doc_id", "source", size.alias("size"), row.alias("row")))
 
 
 def plan_mix(

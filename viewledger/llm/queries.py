@@ -35,7 +35,7 @@ def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, source: str) -> DataFrame:
-    """Mix the sources, and give each document's size, its source's size and target, and the words taken of it."""
+    """Mix the sources, and give each input row's size, its source's size and target, and the words taken of it."""
     sizes = mixing.document_sizes(read_table(spark, source, "documents"))
     plan = mixing.plan_mix(sizes, **MIX)
     emitted = mixing.mix_sources(sizes, plan).withColumn("taken", F.col("size"))
