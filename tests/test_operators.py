@@ -186,6 +186,12 @@ def test_overlaps_equal_set_intersections(sliced, tile):
     assert tuples(set_overlaps(membership, 3, tile)) == sorted(row for row in expected if row[-1] >= 3)
 
 
+def test_overlaps_of_more_cells_than_are_added_at_once(spark):
+    sets, members = 120, 700
+    membership = spark.range(sets * members).selectExpr(f"id % {sets} AS set_id", f"id div {sets} AS member")
+    assert tuples(set_overlaps(membership).groupBy("shared").count()) == [(members, sets * (sets - 1))]
+
+
 def test_ids_continue_after_the_stored_ones(sliced):
     rows = sliced.range(500, 0, -5).toDF("seq").repartition(3)
     stored = highest_id(sliced.range(8))

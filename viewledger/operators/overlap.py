@@ -8,7 +8,7 @@ and hands on only the totals. The product is symmetric, so one triangle is compu
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ from viewledger.operators.ordered import running_count, scan
 
 # A tile of this many sets by as many takes 32 MB.
 TILE = 2048
+CELLS_AT_ONCE = 1 << 20
 
 
 def set_overlaps(membership: DataFrame, min_shared: int = 1, tile: int = TILE) -> DataFrame:
@@ -49,14 +50,36 @@ def set_overlaps(membership: DataFrame, min_shared: int = 1, tile: int = TILE) -
 
 def _multiply(crossed: DataFrame, tile: int) -> DataFrame:
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        members = (row for batch in batches for row in zip(*(column.to_numpy(False) for column in batch.columns)))
-        for (band, other_band), lists in groupby(members, lambda row: (row[0], row[2])):
+        for (band, other_band), pieces in groupby(chain.from_iterable(map(_pieces, batches)), _tile_of):
             counts = np.zeros((tile, tile), np.int64)
-            for _, places, _, other_places in lists:
-                counts[places[:, None], other_places] += 1
+            for piece in pieces:
+                np.add.at(counts.reshape(-1), _cells(piece["places"], piece["other_places"], tile), 1)
             down, across = (np.triu(counts, 1) if band == other_band else counts).nonzero()
             totals = [band * tile + down, other_band * tile + across, counts[down, across]]
             yield pa.record_batch(totals, ["low", "high", "shared"])
 
     by_tile = crossed.sortWithinPartitions("band", "other_band")
     return by_tile.mapInArrow(accumulate, "low bigint, high bigint, shared bigint")
+
+
+def _pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in runs that lie in one tile and exceed ``CELLS_AT_ONCE`` by at most one member's cells."""
+    filled = np.cumsum(_lengths(batch["places"]) * _lengths(batch["other_places"])) // CELLS_AT_ONCE
+    labels = np.stack([batch["band"].to_numpy(), batch["other_band"].to_numpy(), filled])
+    cuts = [0, *(np.flatnonzero(np.diff(labels).any(axis=0)) + 1).tolist(), len(batch)]
+    return (batch[start:end] for start, end in pairwise(cuts) if end > start)
+
+
+def _tile_of(piece: pa.RecordBatch) -> tuple[int, int]:
+    return piece["band"][0].as_py(), piece["other_band"][0].as_py()
+
+
+def _cells(places: pa.ListArray, other_places: pa.ListArray, tile: int) -> np.ndarray:
+    """The flat index of every cell of a tile to which one of these members adds."""
+    across = other_places.take(np.repeat(np.arange(len(places)), _lengths(places)))
+    down = places.flatten().to_numpy().astype(np.int64) * tile
+    return np.repeat(down, _lengths(across)) + across.flatten().to_numpy()
+
+
+def _lengths(lists: pa.ListArray) -> np.ndarray:
+    return np.diff(lists.offsets.to_numpy()).astype(np.int64)
