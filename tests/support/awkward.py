@@ -112,7 +112,8 @@ class _Generator(random.Random):
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     pick = _Generator(seed)
-    return _catalog(pick) | _accounts(pick) | _history(pick) | _feeds(pick)
+    tables = _catalog(pick) | _accounts(pick) | _history(pick) | _feeds(pick)
+    return tables | {"entry_values": _entry_values(pick, tables["change_feed"])}
 
 
 def _catalog(pick: _Generator) -> dict[str, list[dict]]:
@@ -231,3 +232,17 @@ def _feeds(pick: _Generator) -> dict[str, list[dict]]:
         "change_feed": pick.feed(1200, pick.statement),
         "key_changes": pick.feed(240, renumbering),
     }
+
+
+def _entry_values(pick: _Generator, statements: list[dict]) -> list[dict]:
+    def values() -> dict:
+        return pick.viewing() | {
+            "position_seconds": pick.mostly(pick.one(0, 40, 100, 5000), None, -1, 2**32),
+            "completed": pick.mostly(False, True, None),
+            "seconds": pick.mostly(pick.one(0, 60), None, -1),
+            "subscriber_id": pick.mostly(pick.key(5), None, -1),
+            "kind": pick.mostly(pick.one("CREDITO", "DEBITO"), "debito ", "OTHER", None),
+            "amount": pick.amount(),
+        }
+
+    return [{"seq": seq} | values() for seq in sorted({row["seq"] for row in statements}) if pick.mostly(True, False)]

@@ -62,6 +62,7 @@ _FILLERS = {
     },
     "payment_requests": {"subscriber_id": 1, "requested_at": NOON},
     "change_feed": {"changed_at": NOON, "changed": []},
+    "entry_values": {},
     "key_changes": {"changed_at": NOON, "actor_role": "admin"},
 }
 

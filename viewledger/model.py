@@ -210,6 +210,9 @@ FEEDS = {
             display_name: string, birth_date: date, is_child: boolean, max_rating: int,
             name: string, country: string, kind: string, rating: int, release_year: int, active: boolean,
             duration_seconds: bigint, season_count: int, season: int, episode_number: int, episode_name: string>""",
+    "entry_values": """
+        seq bigint, profile_id bigint, movie_id bigint, episode_id bigint, position_seconds bigint, completed boolean,
+        seconds bigint, subscriber_id bigint, kind string, amount decimal(12,2), description string""",
     "key_changes": """
         seq bigint, changed_at timestamp_ntz, actor_role string, table_name string,
         subscriber_id bigint, studio_id bigint, episode_id bigint,

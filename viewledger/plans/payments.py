@@ -44,8 +44,13 @@ def _accounts(db: Database, balance: str) -> DataFrame:
 
 
 def decide_requests(db: Database, requests: DataFrame) -> DataFrame:
+    """``try_requests`` for rows of the payment feed."""
+    return try_requests(payment_journal(db), requests)
+
+
+def try_requests(journal: Journal, requests: DataFrame) -> DataFrame:
     """Give each request that is new its verdict and, if it is tried, the account's ``balance_after`` it."""
-    journal = payment_journal(db)
+    db = journal.db
     pending = with_stored_codes(journal.pending(requests).distinct(), MONEY_LEDGER)
     rules = row_rules(MONEY_LEDGER, REQUESTED_COLUMNS) | {"foreign_key": F.col("opening").isNull()}
     # A follow-up batch touches few accounts, so the others need not be shuffled.
@@ -80,10 +85,11 @@ def request_totals(decided: DataFrame) -> DataFrame:
 def post_requests(changes: Transaction, requests: DataFrame) -> None:
     """Decide the requests that are new, and change the ledger and the balances together."""
     accepted = payment_journal(changes.db).record(changes, decide_requests(changes.db, requests))
-    _post(changes, accepted.withColumnRenamed("requested_at", "recorded_at"))
+    post_entries(changes, accepted.withColumnRenamed("requested_at", "recorded_at"))
 
 
-def _post(changes: Transaction, entries: DataFrame) -> None:
+def post_entries(changes: Transaction, entries: DataFrame) -> None:
+    """Append accepted payments to the ledger, and give each account the ``balance_after`` its last one."""
     db = changes.db
     changes.append("money_ledger", ids_from_seq(entries, changes.highest_id("money_ledger")))
     balances = entries.groupBy("subscriber_id").agg(F.max_by("balance_after", "seq")).toDF("id", "balance")
@@ -198,5 +204,5 @@ def reverse_double_charges(
         accepted = journal.record(changes, reject(tried, {"overflow": ~F.col("posted")}))
         note = F.concat(F.lit("Reversal of repeated debit "), F.col("seq").cast("string"))
         as_credit = {"kind": F.lit(CREDIT), "description": note, "recorded_at": wall_clock(now)}
-        _post(changes, accepted.withColumns(as_credit))
+        post_entries(changes, accepted.withColumns(as_credit))
     return journal.entries().drop("verdict").withColumnRenamed("seq", "debit_id")
