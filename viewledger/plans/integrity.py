@@ -46,16 +46,22 @@ def stored_ids(db: Database, names: Iterable[str]) -> DataFrame:
     return union_all(db.table(name).select(F.lit(name).alias("table_name"), "id") for name in names)
 
 
-def child_counts(db: Database, among: Container[str] = TABLES) -> DataFrame:
-    """``(table_name, id, child_rows)`` for everything with direct children ``among`` these tables, each read once."""
-    links = []
+def child_counts(db: Database, wanted: DataFrame, among: Container[str] = TABLES) -> DataFrame:
+    """The ``child_rows`` of each ``wanted`` (table_name, id) that has direct children ``among`` these tables.
+
+    Each table is read once, and narrowed to the wanted parents before anything is counted. These should come from a
+    table, so that Spark knows whether they are few enough to broadcast.
+    """
+    row, links = ["table_name", "id"], []
     for name, table in TABLES.items():
         parents = {"id": "titles"} if name in SUBTYPES else table.parents
         if parents and name in among:
-            rows = db.distinct_plays(*parents) if name == "access_logs" else db.table(name)
-            named = rows.select(*(F.col(column).alias(parent) for column, parent in parents.items()))
-            links.append(named.unpivot([], named.columns, "table_name", "id"))
-    return union_all(links).dropna().groupBy("table_name", "id").agg(tally("child_rows"))
+            is_raw_feed = name == "access_logs" and not db.stored(name)
+            rows, identity = (db.plays(), ["seq"]) if is_raw_feed else (db.table(name), [])
+            named = rows.select(*identity, *(F.col(column).alias(parent) for column, parent in parents.items()))
+            children = named.unpivot(identity, list(parents.values()), *row).dropna().join(wanted, row, "semi")
+            links.append(children.distinct() if is_raw_feed else children)
+    return union_all(links).groupBy(*row).agg(tally("child_rows"))
 
 
 def restrict_delete(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -65,7 +71,8 @@ def restrict_delete(spark: SparkSession, source: str, target: str | None = None)
     sent = statements(db.feed("change_feed"), ADMIN, DELETE, *ID_NAMES)
     requests = journal.pending(sent.select("seq", "table_name", per_table(ID_NAMES).alias("id"))).distinct()
     row = ["table_name", "id"]
-    stored = stored_ids(db, ID_NAMES).join(child_counts(db), row, "left").fillna(0, ["child_rows"])
+    targets = materialize(stored_ids(db, ID_NAMES).join(requests, row, "semi"))
+    stored = targets.join(child_counts(db, targets), row, "left").fillna(0, ["child_rows"])
     obstacles = {"missing": F.col("child_rows").isNull(), "restricted": F.col("child_rows") > 0}
     decided = join_summary(requests, stored, row, "left").withColumn("verdict", first_broken(obstacles, "deleted"))
     with db.transaction() as changes:

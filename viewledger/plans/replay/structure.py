@@ -156,23 +156,21 @@ def _named_ids() -> dict[str, Column]:
 
 def _initial_state(db: Database, statements: DataFrame) -> list[DataFrame]:
     """The stored registers and counters, as far as the statements can reach them."""
-    named = materialize(statements.select(F.explode(F.array(*_named_ids().values())).alias("named")).distinct())
-
-    def reachable(rows: DataFrame, name: Column) -> DataFrame:
-        return rows.join(named, name == F.col("named"), "left_semi")
+    ids = statements.selectExpr("stack(3, space, target_id, space, new_id, parent_space, parent_id) AS (space, id)")
+    family = F.when(F.col("space") == "titles", F.lit(["titles", *SUBTYPES])).otherwise(F.array("space"))
+    named = materialize(ids.dropna().select(F.explode(family).alias("table_name"), "id").distinct())
 
     states = []
     for table, attributes in _ATTRIBUTES.items():
         contents = {f"{table}/{{id}}": "id"} | {f"{table}/{{id}}/{name}": sql for name, sql in attributes.items()}
         state = F.create_map(*(part for name, sql in contents.items() for part in (cell(name), _holding(sql))))
-        states.append(reachable(db.table(table), cell(f"{table}/{{id}}")).select(state.alias("state")))
+        reachable = db.table(table).join(named.where(F.col("table_name") == table), "id", "semi")
+        states.append(reachable.select(state.alias("state")))
     registers = union_all(states).select(F.explode("state").alias("cell", "value"))
 
     # Payments are counted apart from a subscriber's other children, which are what the quota is about.
-    children = child_counts(db, set(TABLES) - {"money_ledger"}).withColumn("kind", F.lit("children"))
-    payments = child_counts(db, {"money_ledger"}).withColumn("kind", F.lit("payments"))
-    space = F.when(F.col("table_name").isin(*SUBTYPES), "titles").otherwise(F.col("table_name"))
-    families = reachable(children.union(payments).withColumn("space", space), cell("{space}/{id}"))
+    children = child_counts(db, named, set(TABLES) - {"money_ledger"}).withColumn("kind", F.lit("children"))
+    families = children.union(child_counts(db, named, {"money_ledger"}).withColumn("kind", F.lit("payments")))
     places = db.table("episodes").select(cell("place/{series_id}/{season}/{episode_number}"), F.lit(1))
     counters = families.select(cell("{table_name}/{id}/{kind}"), "child_rows").union(places).toDF("cell", "value")
     return in_parallel(db.spark, [partial(materialize, registers), partial(materialize, counters)])
