@@ -60,6 +60,15 @@ def test_misspelling_is_caught_and_quotation_is_not_abuse(text, toxic):
     assert all(text[start:end].lower() == spelling for start, end, spelling, *_ in examined["hits"][0])
 
 
+@pytest.mark.parametrize(
+    ("ending", "toxic"),
+    [("A crash came closer to the crown.", False), ("What an idiot.", True), ("So st*pid.", True), ("An id1ot.", True)],
+)
+def test_a_long_text_excuses_look_alikes_but_not_insults(ending, toxic):
+    examined = ToxicityModel().examine(pa.array([f"{prose(1, 20_000)} {ending}"]))
+    assert examined["hits"][0] and (examined["score"][0] >= 0.5) == toxic
+
+
 def test_labels_teach_new_terms_and_innocent_neighbours(spark):
     generator, insults = random.Random(1), ["grobnak", "zühlwurm", "plerxy", "trash"]
 

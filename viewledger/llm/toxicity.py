@@ -1,9 +1,10 @@
 """Toxicity from a lexicon that tolerates misspelling, with each hit judged by the words around it.
 
 ``FuzzyLexicon`` finds the hits. A hit counts by how reliably its spelling marks toxic documents, times its context
-score, which is low for a term that is quoted, reported or denied and high for one aimed at the reader. A logistic
-curve turns a document's sum into a score. Labels add terms in any language, weigh the spellings and set the curve;
-without labels the seed terms and the priors below apply.
+score, which is low for a term that is quoted, reported or denied and high for one aimed at the reader. A doubtful hit
+counts for less in a long text, where it is likelier to be chance. A logistic curve turns a document's sum into a
+score. Labels add terms in any language, weigh the spellings and set the curve; without labels the seed terms and the
+priors below apply.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewledger.llm.batches import map_texts
-from viewledger.llm.fuzzy_lexicon import FuzzyLexicon, fold
+from viewledger.llm.fuzzy_lexicon import MASKS, FuzzyLexicon, fold
 from viewledger.llm.tokens import CodePoints, fold_character
 from viewledger.llm.training import clean_labels, sample_texts, sigmoid
 from viewledger.operators.lineage import materialize
@@ -38,15 +39,16 @@ CUE_WORDS = 4
 CONTEXT_CHARACTERS = 160
 
 # Before any label is seen: the chance that a document is toxic given a seed term, a learned term or a misspelling,
-# the number of documents that these beliefs are worth, and the intercept and slope of the curve.
+# the number and length of the documents that these beliefs are worth, and the intercept and slope of the curve.
 SEED_PRIOR, LEARNED_PRIOR, MISSPELLED_PRIOR = 1.0, 0.5, 0.9
-PRIOR_DOCUMENTS = 2
+PRIOR_DOCUMENTS, PRIOR_CHARACTERS = 2, 2_000
 PRIOR_CURVE = (-3.0, 6.0)
 
 MAX_TERM_LENGTH = 40
 MAX_SPELLINGS = 50_000
 _HITS = "hits array<struct<start:int,end:int,spelling:string,term:string,edits:int,context:double>>"
 _WORD = re.compile(r"\w+(?:'\w+)?")
+_DISGUISE = re.compile(rf"[\d{re.escape(MASKS)}]")
 _SENTENCE_END = re.compile(r"[.!?]\s")
 _QUOTE_OPEN = re.compile(r"""(?:(?<![\w.,!?])["'“](?=\S)|[„«‘])(?:[^"'“”„«»‘’]|\b['’]\b)*$""")
 _QUOTE_CLOSE = re.compile(r"""["'“”»’](?!\w)""")
@@ -54,16 +56,27 @@ _QUOTE_CLOSE = re.compile(r"""["'“”»’](?!\w)""")
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon, weights from 0 to 1 for known ``spellings`` and for new ``misspellings`` of each term, and a curve."""
+    """A lexicon, weights from 0 to 1 for known ``spellings`` and for new ``misspellings`` of each term, and a curve.
+
+    The weights hold for texts of up to ``usual_characters``.
+    """
 
     lexicon: FuzzyLexicon = field(default_factory=lambda: FuzzyLexicon(SEED_TERMS))
     spellings: Mapping[str, float] = field(default_factory=dict)
     misspellings: Mapping[str, float] = field(default_factory=dict)
     curve: tuple[float, float] = PRIOR_CURVE
+    usual_characters: float = PRIOR_CHARACTERS
+
+    def weight(self, spelling: str, term: str, edits: int, characters: int) -> float:
+        """What a hit is worth in a text of this length.
 
-    def weight(self, spelling: str, term: str, edits: int) -> float:
+        The odds of an innocent look-alike grow in step with the text. A certain hit loses nothing by that, and neither
+        does a spelling with digits or masks, which no innocent word has.
+        """
         unseen = self.misspellings.get(term, 2 * MISSPELLED_PRIOR - 1) if edits else 1.0
-        return self.spellings.get(spelling, unseen * self.spellings.get(term, 1.0))
+        usual = self.spellings.get(spelling, unseen * self.spellings.get(term, 1.0))
+        chances = 1.0 if _DISGUISE.search(spelling) else max(1.0, characters / self.usual_characters)
+        return usual / (usual + (1 - usual) * chances)
 
     def examine(self, texts: pa.Array) -> dict:
         """The ``hits`` that carry any weight, their summed ``evidence`` and the ``score`` of each text."""
@@ -72,7 +85,7 @@ class ToxicityModel:
         for number, start, end, term, edits in self.lexicon.find(points):
             text = points.texts[number]
             spelling = fold(text[start:end])
-            if weight := self.weight(spelling, term, edits):
+            if weight := self.weight(spelling, term, edits, len(text)):
                 context = context_score(text, start, end)
                 hits[number].append((start, end, spelling, term, edits, context))
                 evidence[number] += weight * context
@@ -99,8 +112,9 @@ def fit_toxicity(
     """Learn from ``labels`` (doc_id, toxic), of which at most ``max_examples`` are drawn, up to ``max_terms`` terms."""
     examples = materialize(sample_texts(documents, clean_labels(labels, "toxic"), max_examples))
     seeds = [fold(term) for term in seed_terms]
-    model = ToxicityModel(FuzzyLexicon([*seeds, *_learn_terms(examples, seeds, max_terms)]))
-    model = _weigh_spellings(examples, model, seeds)
+    lexicon = FuzzyLexicon([*seeds, *_learn_terms(examples, seeds, max_terms)])
+    usual_characters = examples.agg(F.avg(F.length("text"))).first()[0] or PRIOR_CHARACTERS
+    model = _weigh_spellings(examples, ToxicityModel(lexicon, usual_characters=usual_characters), seeds)
     outcomes = _examine(examples, model, "label").select("evidence", "label").toArrow()
     outcomes = outcomes.sort_by([("evidence", "ascending"), ("label", "ascending")])
     return replace(model, curve=_fit_curve(np.log1p(outcomes["evidence"].to_numpy()), outcomes["label"].to_numpy()))
