@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.support.sessions import with_task_rows
 from tests.support.tables import tuples
-from viewledger.operators import balance
+from viewledger.operators import balance, overlap
 from viewledger.operators import claims as claiming
 from viewledger.operators.balance import bounded_balance
 from viewledger.operators.changes import renumber, update_rows, upsert
@@ -192,6 +192,14 @@ def test_overlaps_of_more_cells_than_are_added_at_once(spark):
     assert tuples(set_overlaps(membership).groupBy("shared").count()) == [(members, sets * (sets - 1))]
 
 
+def test_a_tile_is_totalled_by_few_tasks(spark):
+    bands, members, tasks = 6, 200, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    place, tile = "array(cast(0 AS short))", [f"id % {bands} AS band", f"{bands}L AS other_band"]
+    lists = [f"id div {bands} AS member", *tile, f"{place} AS places", f"{place} AS other_places"]
+    partial = tuples(overlap._multiply(spark.range(bands * members, numPartitions=tasks).selectExpr(*lists), 1))
+    assert len(partial) <= bands + tasks and sum(shared for *_, shared in partial) == bands * members
+
+
 def test_ids_continue_after_the_stored_ones(sliced):
     rows = sliced.range(500, 0, -5).toDF("seq").repartition(3)
     stored = highest_id(sliced.range(8))

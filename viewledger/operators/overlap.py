@@ -1,8 +1,9 @@
 """Exact sizes of the intersections between many sets, as a tiled matrix product.
 
 Joining the membership table to itself would shuffle a row for every member and every two of its sets. Here a member
-contributes one short list of sets per tile instead. Each task adds its lists into one matrix of fixed size at a time
-and hands on only the totals. The product is symmetric, so one triangle is computed and mirrored at the end.
+contributes one short list of sets per tile instead. Tasks take consecutive tiles, or a share of a busy one, add their
+lists into one matrix of fixed size at a time and hand on only the totals. So the matrices handed on number at most the
+tiles plus the tasks. The product is symmetric, so one triangle is computed and mirrored at the end.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ def set_overlaps(membership: DataFrame, min_shared: int = 1, tile: int = TILE) -
         .agg(F.collect_list((F.col("number") % tile).cast("short")).alias("places"))
     )
     crossed = lists.join(lists.toDF("member", "other_band", "other_places"), "member").where("band <= other_band")
-    totals = _multiply(crossed.drop("member"), tile).groupBy("low", "high").agg(F.sum("shared").alias("shared"))
+    totals = _multiply(crossed, tile).groupBy("low", "high").agg(F.sum("shared").alias("shared"))
     return (
         totals.where(F.col("shared") >= min_shared)
         .selectExpr("stack(2, low, high, high, low) AS (number, other_number)", "shared")
@@ -58,7 +59,8 @@ def _multiply(crossed: DataFrame, tile: int) -> DataFrame:
             totals = [band * tile + down, other_band * tile + across, counts[down, across]]
             yield pa.record_batch(totals, ["low", "high", "shared"])
 
-    by_tile = crossed.sortWithinPartitions("band", "other_band")
+    routed = crossed.repartitionByRange("band", "other_band", "member").drop("member")
+    by_tile = routed.sortWithinPartitions("band", "other_band")
     return by_tile.mapInArrow(accumulate, "low bigint, high bigint, shared bigint")
 
 
