@@ -18,6 +18,7 @@ from tests.support.tables import records
 from viewledger.llm.bm25 import CorpusStatistics, ShardIndex
 from viewledger.llm.encoding import CodedWords, Encoder, read_definition
 from viewledger.llm.packing import Packing, list_pieces, pack_documents
+from viewledger.llm.tokens import hash_words
 
 TRICKY = "aAsté'. \n\u0301\u0338\u00a0=1İΣ"
 SMALL = Packing(window=256, pad_id=7, shard_bytes=40_000)
@@ -106,6 +107,38 @@ def test_a_shard_ranks_by_bm25_with_the_statistics_of_the_whole_corpus(spark):
     assert index.neighbours(0, np.arange(40) > 0, 100).tolist() == sorted(matching, key=lambda n: -score(bags[n]))
 
 
+def assert_best_unused_neighbours(rows: list[tuple[int, str]], windows: list[dict], idf: np.ndarray) -> None:
+    """Replay the windows, and hold each neighbour against the score of every document that is still untouched."""
+    bags = {number: Counter(text.lower().split()) for number, text in rows}
+    mean, words = np.mean([bag.total() for bag in bags.values()]), sorted(set().union(*bags.values()))
+    weight = dict(zip(words, idf[hash_words(pa.array(words)) % len(idf)].tolist()))
+
+    def score(seed: int, number: int) -> float:
+        bag = bags[number]
+        damping = 1.2 * (0.25 + 0.75 * bag.total() / mean)
+        return sum(weight[word] * bag[word] * 2.2 / (bag[word] + damping) for word in bags[seed].keys() & bag.keys())
+
+    untouched = set(bags)
+    for window in sorted(windows, key=lambda window: window["sequence_id"]):
+        seed, *neighbours = (piece["doc_id"] for piece in window["pieces"])
+        untouched.discard(seed)
+        scores = {number: score(seed, number) for number in {*untouched, *neighbours}}
+        for number in neighbours:
+            untouched.discard(number)
+            assert scores[number] >= max((scores[other] for other in untouched), default=0) * (1 - 1e-5)
+    assert not untouched
+
+
+@pytest.mark.parametrize("first_depth", [2, 512])
+def test_a_seed_gets_its_best_unused_neighbours_from_all_shards(spark, monkeypatch, first_depth):
+    monkeypatch.setattr("viewledger.llm.packing._FIRST_DEPTH", first_depth, raising=False)
+    rows = [(number, f"the {prose(number, 10 + number % 20)}") for number in range(200)]
+    table = documents(spark, rows)
+    windows = records(pack_documents(table, packing=Packing(window=256, shard_bytes=20_000)))
+    assert_best_unused_neighbours(rows, windows, CorpusStatistics.gather(table).idf)
+    assert sum(window["n_tokens"] < 256 for window in windows) <= 1
+
+
 def test_equal_texts_are_spread_over_shards(spark):
     windows = records(pack_documents(documents(spark, [(number, "all alike") for number in range(3000)]), None, SMALL))
     sizes = Counter(window["sequence_id"] >> 32 for window in windows for _ in window["pieces"])

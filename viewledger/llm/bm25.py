@@ -1,21 +1,23 @@
 """A BM25 inverted index in shards, with statistics from the whole corpus.
 
-Documents are dealt to shards by topic, the least hash of their words, which two texts share as often as they share
-words. One pass counts document frequencies and the bytes of each topic. Both are kept per hash bucket, so they have a
-fixed size however large the corpus is, and the bytes let topics be merged and split into shards of equal size.
+One pass counts document frequencies per hash bucket, so they have a fixed size however large the corpus is. A query
+is all the words of a document. Queries go to every shard in blocks and the shards' lists are merged, so the ranking is
+that of a single index, and the work grows with the number of queries times the number of documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import io
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.llm.batches import offsets_of, row_bytes, slices, spans
+from viewledger.llm.batches import offsets_of, owners, row_bytes, slices, spans
 from viewledger.llm.encoding import CodedWords
 from viewledger.llm.tokens import distinct_per_text, hash_words, split_words
 
@@ -23,15 +25,21 @@ BUCKETS = 1 << 18
 # The usual BM25 constants for term saturation and length normalisation.
 K1, B = 1.2, 0.75
 _COUNTS = ["frequency", "documents", "words", "bytes"]
+# A word that links more than this share of all pairs of query and document is cheaper to score by a matrix product.
+_DENSE_SHARE = 0.002
+_SCORES_PER_STEP = 1 << 19
+_LISTS_PER_MERGE = 8
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_LAST_NUMBER = np.uint64(2**32 - 1)
 
 
 @dataclass(frozen=True)
 class CorpusStatistics:
-    """The inverse document frequency per word bucket, the mean length in words, and where each topic's bytes begin."""
+    """The inverse document frequency per word bucket, the mean length in words, and the size of all rows."""
 
     idf: np.ndarray
     mean_words: float
-    topic_bounds: np.ndarray
+    total_bytes: int
 
     @classmethod
     def gather(cls, texts: DataFrame) -> CorpusStatistics:
@@ -40,73 +48,221 @@ class CorpusStatistics:
         sums = partial.groupBy("bucket").agg(*(F.sum(name).alias(name) for name in _COUNTS)).toArrow()
         totals = np.zeros((len(_COUNTS), BUCKETS), np.int64)
         totals[:, sums["bucket"].to_numpy()] = [sums[name].to_numpy() for name in _COUNTS]
-        frequency, documents, words, topic_bytes = totals
-        idf = np.log1p((documents.sum() - frequency + 0.5) / (frequency + 0.5)).astype(np.float32)
-        return cls(idf, max(words.sum(), 1) / max(documents.sum(), 1), offsets_of(topic_bytes))
+        frequency, (documents, words, total_bytes) = totals[0], totals[1:].sum(axis=1).tolist()
+        idf = np.log1p((documents - frequency + 0.5) / (frequency + 0.5)).astype(np.float32)
+        return cls(idf, max(words, 1) / max(documents, 1), total_bytes)
 
     def shard_count(self, shard_bytes: int) -> int:
-        return max(1, -(-int(self.topic_bounds[-1]) // shard_bytes))
+        return max(1, -(-self.total_bytes // shard_bytes))
 
-    def shards(self, texts: pa.Array, draws: np.ndarray, shard_bytes: int) -> np.ndarray:
-        """The shard of each text. Its draw from [0, 1) places it within its topic, so a hot topic is spread evenly."""
-        topics = _topics(*_hashed_words(texts))
-        begin, end = self.topic_bounds[topics], self.topic_bounds[topics + 1]
-        share = (begin + draws * (end - begin)) / max(self.topic_bounds[-1], 1)
-        return (share * self.shard_count(shard_bytes)).astype(np.int32)
 
+class Postings:
+    """For each of the sorted word hashes in ``terms``, the ``sizes`` documents that hold it and its score in each."""
 
-class ShardIndex:
-    """The postings of one shard: for each word, the documents that hold it and its BM25 score in each."""
+    def __init__(self, terms: np.ndarray, sizes: np.ndarray, documents: np.ndarray, scores: np.ndarray):
+        self._terms, self._bounds, self._documents, self._scores = terms, offsets_of(sizes), documents, scores
+
+    def entries(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The word hash, the document and the score of each posting of the chosen documents."""
+        found = np.flatnonzero(chosen[self._documents])
+        return self._terms[self._terms_at(found)], self._documents[found].astype(np.int64), self._scores[found]
+
+    def neighbours(self, seed: int, eligible: np.ndarray, depth: int) -> np.ndarray:
+        """The first ``depth`` eligible documents that share any word with the seed, by falling BM25 score."""
+        terms = self._terms_at(np.flatnonzero(self._documents == seed))
+        postings = spans(self._bounds[terms], self._bounds[terms + 1] - self._bounds[terms])
+        scores = np.bincount(self._documents[postings], self._scores[postings], len(eligible))
+        found = np.flatnonzero((scores > 0) & eligible)
+        return found[np.argsort(-scores[found], kind="stable")[:depth]]
+
+    def score(
+        self, vocabulary: np.ndarray, askers: np.ndarray, codes: np.ndarray, bounds: np.ndarray, eligible: np.ndarray
+    ) -> Iterator[tuple[slice, np.ndarray]]:
+        """The scores of all eligible documents, as one row per query, a few queries at a time.
+
+        Query i has the words ``vocabulary[codes[bounds[i]:bounds[i + 1]]]``. ``askers`` counts each word's queries.
+        """
+        kept, queries, width = eligible[self._documents], len(bounds) - 1, int(eligible.sum())
+        if not (kept.any() and len(vocabulary)):
+            return
+        columns, scores = (np.cumsum(eligible) - 1)[self._documents[kept]], self._scores[kept]
+        kept_bounds = offsets_of(kept)[self._bounds]
+        at = np.searchsorted(vocabulary[:-1], self._terms)
+        shared = np.flatnonzero(vocabulary[at] == self._terms)
+        at, (starts, sizes) = at[shared], np.zeros((2, len(vocabulary)), np.int32)
+        starts[at], sizes[at] = kept_bounds[shared], np.diff(kept_bounds)[shared]
+
+        common = at[sizes[at] > _DENSE_SHARE * max(queries, 100) * width / askers[at]]
+        dense, postings = np.zeros((len(common), width), np.float32), spans(starts[common], sizes[common])
+        dense[owners(sizes[common]), columns[postings]] = scores[postings]
+        # Below zero, a size tells the word's row in the matrix.
+        sizes[common] = ~np.arange(len(common))
+        step = max(1, _SCORES_PER_STEP // max(dense.shape))
+        for first in range(0, queries, step):
+            edges = bounds[first : first + step + 1]
+            words, rows = codes[edges[0] : edges[-1]], owners(np.diff(edges))
+            held = sizes[words]
+            frequent, rare = np.flatnonzero(held < 0), np.flatnonzero(held > 0)
+            asked = np.zeros((len(edges) - 1, len(common)), np.float32)
+            asked[rows[frequent], ~held[frequent]] = 1
+            totals, postings = asked @ dense, spans(starts[words[rare]], held[rare])
+            np.add.at(totals.ravel(), np.repeat(rows[rare] * width, held[rare]) + columns[postings], scores[postings])
+            yield slice(first, first + step), totals
+
+    def _terms_at(self, postings: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self._bounds, postings, "right") - 1
+
+
+class ShardIndex(Postings):
+    """The postings of one shard's texts, scored by BM25."""
 
     def __init__(self, words: CodedWords, statistics: CorpusStatistics):
-        self._words, lengths = words, np.diff(words.bounds)
-        self._idf = statistics.idf[_buckets(hash_words(words.vocabulary))]
-        uses = words.codes.astype(np.int64) << 32
+        lengths = np.diff(words.bounds)
+        terms, codes = np.unique(hash_words(words.vocabulary), return_inverse=True)
+        uses = (codes.astype(np.int64) << 32)[words.codes]
         uses |= np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
         uses.sort()
         firsts = np.flatnonzero(np.append(True, uses[1:] != uses[:-1])[: len(uses)]).astype(np.int32)
-        counts = np.diff(firsts, append=np.int32(len(uses))).astype(np.float32)
+        counts = np.diff(firsts, append=np.int32(len(uses)))
         uses = uses[firsts]
-        self._bounds = np.searchsorted(uses, np.arange(len(words.vocabulary) + 1) << 32)
-        self._documents = uses.astype(np.int32)
+        sizes, documents = np.bincount(uses >> 32, minlength=len(terms)), uses.astype(np.int32)
         damping = (K1 * (1 - B + B * lengths / statistics.mean_words)).astype(np.float32)
-        saturated = counts * (K1 + 1) / (counts + damping[self._documents])
-        self._scores = saturated * np.repeat(self._idf, np.diff(self._bounds))
-
-    def neighbours(self, seed: int, eligible: np.ndarray, query_words: int) -> np.ndarray:
-        """The eligible documents that match the seed's most telling shared words, by falling BM25 score."""
-        bounds = self._words.bounds
-        terms, counts = np.unique(self._words.codes[bounds[seed] : bounds[seed + 1]], return_counts=True)
-        sizes = self._bounds[terms + 1] - self._bounds[terms]
-        query = np.argsort(-np.sqrt(counts) * self._idf[terms] * (sizes > 1), kind="stable")[:query_words]
-        postings = spans(self._bounds[terms[query]], sizes[query])
-        scores = np.bincount(self._documents[postings], self._scores[postings], len(eligible))
-        found = np.flatnonzero((scores > 0) & eligible)
-        return found[np.argsort(-scores[found], kind="stable")]
+        self._stored = terms, *map(narrowed, (sizes, documents, counts)), damping, statistics.idf[_buckets(terms)]
+        super().__init__(*_scored(*self._stored))
+
+    def to_bytes(self) -> bytes:
+        return dump_arrays(*self._stored)
+
+
+class CorpusIndex:
+    """A table of ``shard`` and ``postings``, searched as one. ``places`` has the document numbers of each shard."""
+
+    def __init__(self, shards: DataFrame, places: dict[int, slice]):
+        if any(place.stop > int(_LAST_NUMBER) for place in places.values()):
+            raise ValueError("document numbers must fit 32 bits")
+        self._context, self._places = shards.sparkSession.sparkContext, places
+        self._tasks = max(1, min(len(places), self._context.defaultParallelism))
+        self._shards = shards.select("shard", "postings").coalesce(self._tasks)
+
+    def gather(self, numbers: np.ndarray) -> Postings:
+        """One index of just these documents, in which they are numbered by their place in ``numbers``."""
+        terms, documents, scores = self._entries(numbers)
+        by_term = np.argsort(terms)
+        return Postings(*np.unique(terms, return_counts=True), documents[by_term], scores[by_term])
+
+    def neighbours(self, seeds: np.ndarray, eligible: np.ndarray, depth: int) -> list[np.ndarray]:
+        """Per seed, the first ``depth`` eligible documents of all shards that share a word, by falling BM25 score."""
+        terms, asking, _ = self._entries(seeds)
+        vocabulary, codes, askers = np.unique(terms, return_inverse=True, return_counts=True)
+        codes = np.sort(asking.astype(np.int64) << 32 | codes).astype(np.int32)
+        queries = vocabulary, narrowed(askers), codes, offsets_of(np.bincount(asking, minlength=len(seeds)))
+        block, places, count = self._context.broadcast((queries, np.packbits(eligible))), self._places, len(seeds)
+
+        def search(rows: Iterable[tuple]) -> Iterator[tuple]:
+            asked, bits = block.value
+            wanted, best = np.unpackbits(bits).view(bool), np.zeros((count, depth), np.uint64)
+            for shard, postings in rows:
+                own = wanted[places[shard]]
+                # A key is the bits of the score and then of the number, reversed so that the least wins a tie.
+                ties = _LAST_NUMBER - (np.flatnonzero(own) + places[shard].start).astype(np.uint64)
+                for some, scores in Postings(*_scored(*load_arrays(postings))).score(*asked, own):
+                    best[some] = _greatest(best[some], scores.view(np.uint32).astype(np.uint64) << 32 | ties)
+            yield (best,)
+
+        def merge(rows: Iterable[tuple]) -> Iterator[tuple]:
+            lists = (next(load_arrays(data)) for (data,) in rows)
+            yield (reduce(_greatest, lists, np.zeros((count, depth), np.uint64)),)
+
+        found, tasks = _map_to_arrays(self._shards, search), self._tasks
+        while tasks > _LISTS_PER_MERGE:
+            tasks = -(-tasks // _LISTS_PER_MERGE)
+            found = _map_to_arrays(found.repartition(tasks), merge)
+        keys = np.sort(next(merge(_collect(found)))[0])[:, ::-1]
+        block.destroy()
+        return [(~row[row > _LAST_NUMBER] & _LAST_NUMBER).astype(np.int64) for row in keys]
+
+    def _entries(self, numbers: np.ndarray) -> tuple[np.ndarray, ...]:
+        places = self._places
+
+        def pick(rows: Iterable[tuple]) -> Iterator[tuple]:
+            for shard, postings in rows:
+                place = places[shard]
+                if len(own := np.flatnonzero((numbers >= place.start) & (numbers < place.stop))):
+                    renumbered = np.full(place.stop - place.start, -1, np.int32)
+                    renumbered[numbers[own] - place.start] = own
+                    terms, documents, scores = Postings(*_scored(*load_arrays(postings))).entries(renumbered >= 0)
+                    yield terms, renumbered[documents], scores
+
+        picked = _collect(_map_to_arrays(self._shards, pick))
+        return tuple(map(np.concatenate, zip(*(load_arrays(data) for (data,) in picked))))
+
+
+def narrowed(values: np.ndarray) -> np.ndarray:
+    """Numbers from 0 up in the smallest type that holds them all."""
+    return values.astype(np.min_scalar_type(values.max(initial=0)))
+
+
+def dump_arrays(*arrays: np.ndarray) -> bytes:
+    stream = io.BytesIO()
+    for array in arrays:
+        np.save(stream, array)
+    return stream.tell().to_bytes(8, "little") + pa.compress(stream.getvalue(), "zstd", asbytes=True)
+
+
+def load_arrays(data: bytes) -> Iterator[np.ndarray]:
+    size = int.from_bytes(data[:8], "little")
+    stream = io.BytesIO(pa.decompress(memoryview(data)[8:], size, "zstd", asbytes=True))
+    while stream.tell() < size:
+        yield np.load(stream)
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    return (tuple(value.as_py() for value in row) for batch in batches for row in zip(*batch.columns))
+
+
+def _collect(table: DataFrame) -> Iterator[tuple]:
+    """Compute a table's rows, handing its tasks their shards about one at a time."""
+    settings = table.sparkSession.conf
+    usual = settings.get(_BATCH_BYTES)
+    settings.set(_BATCH_BYTES, "1m")
+    try:
+        return _rows(table.toArrow().to_batches())
+    finally:
+        settings.set(_BATCH_BYTES, usual)
+
+
+def _map_to_arrays(table: DataFrame, work: Callable[[Iterable[tuple]], Iterator[tuple]]) -> DataFrame:
+    """A row for each tuple of arrays that ``work`` makes of a task's rows."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for arrays in work(_rows(batches)):
+            yield pa.record_batch({"arrays": [dump_arrays(*arrays)]})
+        pa.default_memory_pool().release_unused()
+
+    return table.mapInArrow(run, "arrays binary")
+
+
+def _scored(terms, sizes, documents, counts, damping, idf) -> tuple[np.ndarray, ...]:
+    """The arguments of ``Postings`` from their stored form, which has counts because they compress far better."""
+    counts = counts.astype(np.float32)
+    return terms, sizes, documents, counts * (K1 + 1) / (counts + damping[documents]) * np.repeat(idf, sizes)
+
+
+def _greatest(best: np.ndarray, more: np.ndarray) -> np.ndarray:
+    keys = np.hstack([best, more])
+    keys.partition(more.shape[1])
+    return keys[:, more.shape[1] :]
 
 
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals = np.zeros((len(_COUNTS), BUCKETS), np.int64)
     for part in (part for batch in batches for part in slices(batch)):
-        hashes, counts = _hashed_words(part["text"])
-        topics, present = _topics(hashes, counts), distinct_per_text(_buckets(hashes), counts)[0]
-        additions = [(present, 1), (topics, 1), (topics, counts), (topics, row_bytes(part["text"]))]
-        for total, (buckets, amounts) in zip(totals, additions):
-            np.add.at(total, buckets, amounts)
+        words, counts = split_words(part["text"])
+        np.add.at(totals[0], distinct_per_text(_buckets(hash_words(words)), counts)[0], 1)
+        totals[1:, 0] += len(counts), counts.sum(), row_bytes(part["text"]).sum()
     used = np.flatnonzero(totals.any(axis=0))
     yield pa.record_batch([used, *totals[:, used]], ["bucket", *_COUNTS])
 
 
-def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words, counts = split_words(texts)
-    return hash_words(words), counts
-
-
 def _buckets(hashes: np.ndarray) -> np.ndarray:
     return (hashes & (BUCKETS - 1)).astype(np.int32)
-
-
-def _topics(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    least = np.zeros(len(counts), np.uint64)
-    least[counts > 0] = np.minimum.reduceat(hashes, offsets_of(counts)[:-1][counts > 0])
-    return _buckets(least)

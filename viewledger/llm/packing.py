@@ -1,48 +1,53 @@
 """Packing documents into training windows so that related texts share a window.
 
-Documents are dealt to the shards of a BM25 index. In each shard a seed document retrieves its unused neighbours,
-which fill its window in order of relevance. The one that overflows is cut, and its rest seeds the next window, so
-every window but a shard's last is full. The texts are shuffled once, and tokenised where they are packed.
+A seed document retrieves its unused neighbours from all shards of a BM25 index, and they fill its window in order of
+relevance. The one that overflows is cut, and its rest seeds a later window, so every window but the last is full.
+
+Seeds search in blocks and then take their neighbours one after the other. A seed whose list the others have used up
+takes nothing and asks again, so each gets the best of all documents that are unused at its turn. Texts are tokenised
+where they are indexed. The order is worked out in one place, from a few numbers per document.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.llm.batches import groups, list_array, offsets_of, slices
-from viewledger.llm.bm25 import CorpusStatistics, ShardIndex
-from viewledger.llm.columns import text_or_empty, uniform
+from viewledger.llm.batches import ROW_BYTES, groups, list_array, offsets_of, owners, spans
+from viewledger.llm.bm25 import CorpusIndex, CorpusStatistics, ShardIndex, dump_arrays, load_arrays, narrowed
+from viewledger.llm.columns import let, text_or_empty, uniform
 from viewledger.llm.encoding import CodedWords, Encoder, read_definition
-from viewledger.llm.tables import shuffle_partitions
+from viewledger.operators.lineage import materialize
 
 ID_BYTES = 4
 PIECE_FIELDS = ["doc_id", "copy", "start", "length", "doc_tokens", "offset"]
-_PIECES = ", ".join(f"{name}: long" for name in PIECE_FIELDS)
-_SCHEMA = f"sequence_id long, n_tokens long, ids binary, pieces array<struct<{_PIECES}>>"
-_TOKENS_PER_BATCH = 1 << 20
+_PIECES = ", ".join(f"{name} long" for name in [*PIECE_FIELDS, "sequence_id"]) + ", ids binary"
+_SHARDS = "shard long, doc_ids array<long>, lengths array<long>, ids binary, postings binary"
+# The length of all neighbour lists of a block together, and of each at first. Lists that run out are made longer.
+_BLOCK_NEIGHBOURS, _FIRST_DEPTH = 1 << 21, 512
 
 
 @dataclass(frozen=True)
 class Packing:
-    """Windows of ``window`` ids. ``end_id`` follows each document, and ``pad_id`` fills a shard's last window.
+    """Windows of ``window`` ids. ``end_id`` follows each document, and ``pad_id`` fills the last window.
 
-    A seed searches with its ``query_words`` most telling words. A task holds about a dozen times ``shard_bytes``.
+    A task holds about a dozen times ``shard_bytes``, which has no bearing on what a seed can find.
     """
 
     window: int = 4096
     end_id: int = 2
     pad_id: int = 0
-    query_words: int = 32
     shard_bytes: int = 12 << 20
 
     def __post_init__(self):
-        if min(self.window, self.query_words, self.shard_bytes) < 1:
+        if min(self.window, self.shard_bytes) < 1:
             raise ValueError(f"{self} is out of range")
 
 
@@ -51,102 +56,191 @@ def pack_documents(documents: DataFrame, tokenizer: str | None = None, packing:
 
     ``ids`` are little-endian unsigned 32-bit numbers. A piece is ``length`` ids of a document from ``start`` on, at
     ``offset`` in the window; every id of every row lies in exactly one. ``tokenizer`` is a ``tokenizers`` file.
+    ``sequence_id`` rises in the order of packing, and its upper 32 bits part the windows into shards of equal size.
+
+    A null text is empty and packs as the end id alone. Rows that share an id, null included, are numbered by ``copy``,
+    and later copies wait until all earlier ones are packed, so that a text does not retrieve itself. Other columns
+    are ignored, and no rows give no rows. The result does not depend on the partitioning.
+    """
+    shards = _index_shards(documents, tokenizer, packing)
+    places, lengths, copies = _number_documents(shards)
+    stretches = retrieval_order(CorpusIndex(shards, places), lengths, copies, packing)
+    pieces = _cut_pieces(shards, places, stretches, copies, packing)
+
+    in_order = F.sort_array(F.collect_list(F.struct("offset", F.struct(*PIECE_FIELDS).alias("piece"), "ids")))
+    windows = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), in_order.alias("parts"))
+    pad = F.lit(packing.pad_id.to_bytes(ID_BYTES, "little").hex())
+    padding = F.unhex(F.repeat(pad, (packing.window - F.col("n_tokens")).cast("int")))
+    ids = F.concat(F.aggregate("parts.ids", F.lit(b""), lambda joined, more: F.concat(joined, more)), padding)
+    return windows.select("sequence_id", "n_tokens", ids.alias("ids"), F.col("parts.piece").alias("pieces"))
+
+
+def list_pieces(windows: DataFrame) -> DataFrame:
+    """One row per piece of ``pack_documents``, with its ``sequence_id`` and its own ``ids`` cut from the window."""
+
+    def with_ids(piece, ids):
+        return piece.withField("ids", F.substring(ids, piece["offset"] * ID_BYTES + 1, piece["length"] * ID_BYTES))
 
-    A null text is empty and packs as the end id alone. Rows that share an id, null included, are numbered by ``copy``
-    within their shard, and later copies wait until all earlier ones are packed, so that a text does not retrieve
-    itself. Other columns are ignored, and no rows give no rows. The result does not depend on the partitioning.
+    pieces = let(F.col("ids"), lambda ids: F.transform("pieces", lambda piece: with_ids(piece, ids)))
+    return windows.select("sequence_id", F.inline(pieces))
+
+
+def retrieval_order(index: CorpusIndex, lengths: np.ndarray, copies: np.ndarray, packing: Packing) -> np.ndarray:
+    """The documents, starts and lengths of the stretches of ids that fill the windows, as three rows.
+
+    A seed without neighbours yields to the next. Once all that is left fits one shard, it is searched without tasks.
     """
+    stream, by_copy = _Stream(lengths, packing.window), np.argsort(copies, kind="stable")
+
+    def weigh(numbers: np.ndarray) -> np.ndarray:
+        return lengths[numbers] * ID_BYTES + ROW_BYTES
+
+    bytes_before, gathered_until = offsets_of(weigh(by_copy)), 0
+    for begin, end in pairwise(offsets_of(np.bincount(copies)).tolist()):
+        pool, depth = by_copy[begin:end], _FIRST_DEPTH
+        while len(pool := pool[stream.left[pool] > 0]):
+            if gathered_until < end and weigh(pool).sum() <= packing.shard_bytes:
+                gathered_until = np.searchsorted(bytes_before, bytes_before[end] + packing.shard_bytes, "right") - 1
+                members = np.sort(np.concatenate([pool, by_copy[end:gathered_until]]))
+                gathered = index.gather(members)
+            if gathered_until >= end:
+                seeds = stream.waiting(pool)[:1]
+                stream.offer(pool, seeds)
+                found = gathered.neighbours(int(members.searchsorted(seeds[0])), stream.unused[members], len(members))
+                stream.settle(seeds, [members[found]], len(members) + 1)
+                continue
+            count = min(_BLOCK_NEIGHBOURS // depth, stream.left[pool].sum() // (2 * packing.window))
+            seeds = stream.waiting(pool)[: max(count, 1)]
+            seeds = seeds[offsets_of(weigh(seeds))[:-1] < 4 * packing.shard_bytes]
+            stream.offer(pool, seeds)
+            put_off = stream.settle(seeds, index.neighbours(seeds, stream.unused, depth), depth)
+            if 2 * put_off > len(seeds):
+                depth *= 2
+            elif 10 * put_off < len(seeds):
+                depth = max(depth // 2, _FIRST_DEPTH)
+    return np.hstack(stream.stretches)
+
+
+class _Stream:
+    """The ids that are packed so far, as ``stretches`` of documents, and how many of each document are ``left``."""
+
+    def __init__(self, lengths: np.ndarray, window: int):
+        self._lengths, self._window, self._filled, self._cut_at = lengths, window, 0, np.zeros_like(lengths)
+        self.left, self.unused, self.stretches = lengths.copy(), np.zeros(len(lengths), bool), [np.zeros((3, 0), int)]
+
+    def waiting(self, pool: np.ndarray) -> np.ndarray:
+        """The pool in the order in which it seeds: the rests of cut documents, latest first, and then whole ones."""
+        return pool[np.argsort(-self._cut_at[pool], kind="stable")]
+
+    def offer(self, pool: np.ndarray, seeds: np.ndarray) -> None:
+        """Mark the pool as ``unused``, but for the rests that are about to seed a window of their own."""
+        self.unused[pool] = True
+        self.unused[seeds] = self._cut_at[seeds] == 0
+
+    def settle(self, seeds: np.ndarray, neighbours: list[np.ndarray], depth: int) -> int:
+        """Let each seed in turn fill its window. Return how many have to ask again, as ``depth`` were too few."""
+        put_off = 0
+        for seed, is_rest, listed in zip(seeds.tolist(), ~self.unused[seeds], neighbours):
+            if not (is_rest or self.unused[seed]):
+                continue
+            room = -(self._filled + self.left[seed]) % self._window
+            found = listed[self.unused[listed] & (listed != seed)]
+            before = offsets_of(self.left[found])
+            if before[-1] < room and len(listed) == depth:
+                put_off += 1
+                continue
+            taken = np.append(seed, found[before[:-1] < room])
+            sizes = self.left[taken]
+            sizes[-1] -= max(before[len(taken) - 1] - room, 0)
+            self.stretches.append(np.stack([taken, self._lengths[taken] - self.left[taken], sizes]))
+            self._filled += sizes.sum()
+            self.left[taken] -= sizes
+            self.unused[taken], self._cut_at[taken] = False, self._filled
+        return put_off
+
+
+def _index_shards(documents: DataFrame, tokenizer: str | None, packing: Packing) -> DataFrame:
+    """A stored row per shard, with its documents' ids, their lengths, their token ids and its postings."""
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     statistics = CorpusStatistics.gather(texts)
     # A worker keeps the value of a broadcast between tasks, and with it the words that its encoder has seen.
     per_worker = texts.sparkSession.sparkContext.broadcast({"definition": read_definition(tokenizer)})
 
-    def choose_shards(text: pa.Array, draw: pa.Array) -> pa.Array:
-        parts = slices(pa.record_batch([text, draw], ["text", "draw"]))
-        shards = [statistics.shards(part["text"], part["draw"].to_numpy(), packing.shard_bytes) for part in parts]
-        return pa.array(np.concatenate([np.zeros(0, np.int32), *shards]))
-
-    def pack_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = per_worker.value
         for shard, part, rows in groups(batches, "shard", 2 * packing.shard_bytes):
             if "encoder" not in kept:
                 kept["encoder"] = Encoder(kept["definition"])
-            if not part:
-                next_id = shard << 32
-            for windows in _pack_shard(rows, kept["encoder"], statistics, packing, next_id):
-                next_id += len(windows)
-                yield windows
+            yield _index_shard(shard << 32 | part, rows, kept["encoder"], statistics)
             # The worker outlives the task, and would otherwise sit on a shard's worth of freed buffers.
             pa.default_memory_pool().release_unused()
 
-    shard_of = F.arrow_udf(choose_shards, "int")
-    routed = texts.withColumn("shard", shard_of("text", uniform(0, "doc_id", "text")))
-    tasks = min(statistics.shard_count(packing.shard_bytes), 4 * shuffle_partitions(texts))
-    dealt = routed.repartitionById(tasks, "shard").sortWithinPartitions("shard", "doc_id", "text")
-    return dealt.mapInArrow(pack_shards, _SCHEMA)
+    count = statistics.shard_count(packing.shard_bytes)
+    routed = texts.withColumn("shard", (uniform(0, "doc_id", "text") * count).cast("int"))
+    dealt = routed.repartitionById(count, "shard").sortWithinPartitions("shard", "doc_id", "text")
+    return materialize(dealt.mapInArrow(index, _SHARDS))
 
 
-def list_pieces(windows: DataFrame) -> DataFrame:
-    """One row per piece of ``pack_documents``, with its ``sequence_id`` and its own ``ids`` cut from the window."""
-
-    def with_ids(piece):
-        return piece.withField("ids", F.substring("ids", piece["offset"] * ID_BYTES + 1, piece["length"] * ID_BYTES))
-
-    return windows.select("sequence_id", F.inline(F.transform("pieces", with_ids)))
-
-
-def retrieval_order(index: ShardIndex, lengths: list[int], copies: np.ndarray, packing: Packing) -> list[int]:
-    """The order in which a shard's documents fill its windows. A seed without neighbours yields to the next unused."""
-    order, filled = [], 0
-    by_copy = np.argsort(copies, kind="stable")
-    unused = np.zeros(len(lengths), bool)
-    for members in np.split(by_copy, np.flatnonzero(np.diff(copies[by_copy])) + 1):
-        unused[members] = True
-        for first in members.tolist():
-            found = [first] if unused[first] else []
-            while len(found):
-                window_end = filled - filled % packing.window + packing.window
-                for document in found:
-                    order.append(int(document))
-                    unused[document] = False
-                    filled += lengths[document]
-                    if filled >= window_end:
-                        break
-                found = index.neighbours(order[-1], unused, packing.query_words)
-    return order
-
-
-def _pack_shard(
-    rows: pa.Table, encoder: Encoder, statistics: CorpusStatistics, packing: Packing, first_id: int
-) -> Iterator[pa.RecordBatch]:
-    words, doc_ids = CodedWords(rows["text"]), rows["doc_id"].combine_chunks()
+def _index_shard(shard: int, rows: pa.Table, encoder: Encoder, statistics: CorpusStatistics) -> pa.RecordBatch:
+    words = CodedWords(rows["text"])
     encoded = encoder.encode(words)
-    lengths = np.array([len(ids) + 1 for ids in encoded])
-    same_id = doc_ids.dictionary_encode("encode").indices.to_numpy()
-    copies = np.arange(len(rows)) - np.searchsorted(same_id, same_id)
-    order = np.array(retrieval_order(ShardIndex(words, statistics), lengths.tolist(), copies, packing))
-
-    bounds = offsets_of(lengths[order])
-    window_starts = np.arange(0, bounds[-1], packing.window)
-    stream = np.full(len(window_starts) * packing.window, packing.pad_id, "<u4")
-    stream[bounds[1:] - 1] = packing.end_id
-    for document, start in zip(order.tolist(), bounds.tolist()):
-        stream[start : start + len(encoded[document])] = encoded[document]
-
-    cuts = np.union1d(bounds, window_starts)
-    place = np.searchsorted(bounds, cuts[:-1], "right") - 1
-    owner = order[place]
-    values = [copies[owner], cuts[:-1] - bounds[place], np.diff(cuts), lengths[owner], cuts[:-1] % packing.window]
-    pieces = pa.StructArray.from_arrays([doc_ids.take(owner), *values], PIECE_FIELDS)
-    pieces = list_array(pieces, np.bincount(cuts[:-1] // packing.window))
-    step = max(1, _TOKENS_PER_BATCH // packing.window)
-    for first in range(0, len(window_starts), step):
-        starts = window_starts[first : first + step]
-        yield pa.record_batch(
+    return pa.record_batch(
+        {
+            "shard": [shard],
+            "doc_ids": list_array(rows["doc_id"].combine_chunks(), [len(rows)]),
+            "lengths": [[len(ids) + 1 for ids in encoded]],
+            "ids": [dump_arrays(narrowed(np.concatenate(encoded)))],
+            "postings": [ShardIndex(words, statistics).to_bytes()],
+        }
+    )
+
+
+def _number_documents(shards: DataFrame) -> tuple[dict[int, slice], np.ndarray, np.ndarray]:
+    """The numbers of each shard's documents, and each document's length and copy."""
+    listed = shards.select("shard", "doc_ids", "lengths").toArrow().sort_by("shard")
+    bounds = offsets_of(pc.list_value_length(listed["lengths"]).to_numpy()).tolist()
+    places = {shard: slice(*ends) for shard, ends in zip(listed["shard"].to_pylist(), pairwise(bounds))}
+    doc_ids, lengths = (listed[name].combine_chunks().flatten() for name in ("doc_ids", "lengths"))
+    copies = pc.subtract(pc.rank(doc_ids, tiebreaker="first"), pc.rank(doc_ids, tiebreaker="min"))
+    return places, lengths.to_numpy(), narrowed(copies.to_numpy())
+
+
+def _cut_pieces(
+    shards: DataFrame, places: dict[int, slice], stretches: np.ndarray, copies: np.ndarray, packing: Packing
+) -> DataFrame:
+    """The stretches cut at the windows' edges, each piece with its ``sequence_id`` and its ``ids``."""
+    positions, window = offsets_of(stretches[2]), packing.window
+    by_document = np.argsort(stretches[0], kind="stable")
+    columns = [narrowed(column[by_document]) for column in (*stretches, positions[:-1], copies[stretches[0]])]
+    plan, windows = shards.sparkSession.sparkContext.broadcast(columns), -(-int(positions[-1]) // window)
+
+    def cut(row: pa.RecordBatch) -> pa.RecordBatch:
+        place, lengths = places[row["shard"][0].as_py()], row["lengths"].flatten().to_numpy()
+        own = slice(*np.searchsorted(plan.value[0], [place.start, place.stop]))
+        number, start, size, position, copy = (column[own].astype(np.int64) for column in plan.value)
+        counts = (position + size - 1) // window - position // window + 1
+        stretch, sequence = owners(counts), spans(position // window, counts)
+        begins = np.maximum(position[stretch], sequence * window)
+        sizes = np.minimum((position + size)[stretch], (sequence + 1) * window) - begins
+        owner = number[stretch] - place.start
+
+        (ids,) = load_arrays(row["ids"][0].as_py())
+        ids = np.insert(ids.astype("<u4"), np.cumsum(lengths - 1), packing.end_id)
+        shard = sequence * len(places) // windows
+        return pa.record_batch(
             {
-                "sequence_id": first_id + starts // packing.window,
-                "n_tokens": np.minimum(bounds[-1] - starts, packing.window),
-                "ids": [stream[start : start + packing.window].tobytes() for start in starts],
-                "pieces": pieces[first : first + step],
+                "doc_id": row["doc_ids"].flatten().take(owner),
+                "copy": copy[stretch],
+                "start": (start - position)[stretch] + begins,
+                "length": sizes,
+                "doc_tokens": lengths[owner],
+                "offset": begins % window,
+                "sequence_id": (shard << 32) + sequence + -shard * windows // len(places),
+                "ids": [ids[first:last].tobytes() for first, last in pairwise(offsets_of(sizes).tolist())],
             }
         )
+
+    def cut_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (cut(batch[row : row + 1]) for batch in batches for row in range(len(batch)))
+
+    return shards.drop("postings").mapInArrow(cut_all, _PIECES).repartition("sequence_id")
