@@ -139,6 +139,13 @@ def test_a_seed_gets_its_best_unused_neighbours_from_all_shards(spark, monkeypat
     assert sum(window["n_tokens"] < 256 for window in windows) <= 1
 
 
+def test_a_seed_searches_with_all_of_its_words(spark):
+    telling = " ".join(f"word{number}" for number in range(40))
+    rows = [(0, f"{telling} {telling} link"), (1, telling), (2, "unrelated"), (3, "link")]
+    (window,) = records(pack_documents(documents(spark, rows)))
+    assert [piece["doc_id"] for piece in window["pieces"]] == [0, 1, 3, 2]
+
+
 def test_equal_texts_are_spread_over_shards(spark):
     windows = records(pack_documents(documents(spark, [(number, "all alike") for number in range(3000)]), None, SMALL))
     sizes = Counter(window["sequence_id"] >> 32 for window in windows for _ in window["pieces"])
