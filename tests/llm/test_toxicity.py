@@ -69,6 +69,15 @@ def test_a_long_text_excuses_look_alikes_but_not_insults(ending, toxic):
     assert examined["hits"][0] and (examined["score"][0] >= 0.5) == toxic
 
 
+def test_a_passage_of_learned_insults_counts_in_full_within_a_long_text():
+    weights = {"grobnak": 0.8, "zühlwurm": 0.7, "plerxy": 0.2}
+    model, passage = ToxicityModel(FuzzyLexicon(weights), weights), "Grobnak, so ein zühlwurm, ein grobnakk."
+    scattered = " plerxy ".join(prose(number, 2_000) for number in range(10))
+    texts = [passage, f"{prose(1, 10_000)} {passage} {prose(2, 10_000)}", scattered]
+    alone, buried, by_chance = model.examine(pa.array(texts))["score"]
+    assert buried == pytest.approx(alone) and by_chance < 0.5 < buried
+
+
 def test_labels_teach_new_terms_and_innocent_neighbours(spark):
     generator, insults = random.Random(1), ["grobnak", "zühlwurm", "plerxy", "trash"]
 

@@ -1,10 +1,10 @@
 """Toxicity from a lexicon that tolerates misspelling, with each hit judged by the words around it.
 
 ``FuzzyLexicon`` finds the hits. A hit counts by how reliably its spelling marks toxic documents, times its context
-score, which is low for a term that is quoted, reported or denied and high for one aimed at the reader. A doubtful hit
-counts for less in a long text, where it is likelier to be chance. A logistic curve turns a document's sum into a
-score. Labels add terms in any language, weigh the spellings and set the curve; without labels the seed terms and the
-priors below apply.
+score, which is low for a term that is quoted, reported or denied and high for one aimed at the reader. Doubtful hits
+that are scattered over a long text count for less, as they are likelier to be chance, but a text never scores below
+its strongest passage. A logistic curve turns that evidence into a score. Labels add terms in any language, weigh the
+spellings and set the curve; without labels the seed terms and the priors below apply.
 """
 
 from __future__ import annotations
@@ -79,7 +79,10 @@ class ToxicityModel:
         return usual / (usual + (1 - usual) * chances)
 
     def examine(self, texts: pa.Array) -> dict:
-        """The ``hits`` that carry any weight, their summed ``evidence`` and the ``score`` of each text."""
+        """The ``hits`` that carry any weight, the ``evidence`` and the ``score`` of each text.
+
+        The evidence is the sum over the whole text or, if that is more, over its strongest passage of the usual length.
+        """
         points = CodePoints(texts)
         hits, evidence = [[] for _ in points.texts], np.zeros(len(texts))
         for number, start, end, term, edits in self.lexicon.find(points):
@@ -89,9 +92,24 @@ class ToxicityModel:
                 context = context_score(text, start, end)
                 hits[number].append((start, end, spelling, term, edits, context))
                 evidence[number] += weight * context
+        for number in np.flatnonzero(evidence):
+            if len(points.texts[number]) > self.usual_characters:
+                evidence[number] = max(evidence[number], self._strongest_passage(hits[number]))
         intercept, slope = self.curve
         return {"score": sigmoid(intercept + slope * np.log1p(evidence)), "evidence": evidence, "hits": hits}
 
+    def _strongest_passage(self, hits: list[tuple]) -> float:
+        """The most that the hits within ``usual_characters`` are worth as a text of their own.
+
+        A passage needs a term itself or a disguised one. Every long text has some with nothing but look-alikes.
+        """
+        starts = np.array([hit[0] for hit in hits])
+        worth = [self.weight(spelling, term, edits, 0) * context for _, _, spelling, term, edits, context in hits]
+        is_meant = [not edits or bool(_DISGUISE.search(spelling)) for _, _, spelling, _, edits, _ in hits]
+        totals, meant = np.cumsum([0, *worth]), np.cumsum([0, *is_meant])
+        ends = np.searchsorted(starts, starts + self.usual_characters)
+        return float(np.max((totals[ends] - totals[:-1]) * (meant[ends] > meant[:-1])))
+
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """One row per input row: ``doc_id``, ``score`` from 0 to 1, ``evidence`` and the ``hits`` in its whole text.
