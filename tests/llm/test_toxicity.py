@@ -69,6 +69,28 @@ def test_a_long_text_excuses_look_alikes_but_not_insults(ending, toxic):
     assert examined["hits"][0] and (examined["score"][0] >= 0.5) == toxic
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("f*ck sc*m sl*t f**k", [("f*ck", "fuck", 0), ("sc*m", "scum", 0), ("sl*t", "slut", 0), ("f**k", "fuck", 0)]),
+        ("a$$hole, $lut, dumba$$!", [("a$$hole", "asshole", 0), ("$lut", "slut", 0), ("dumba$$", "dumbass", 0)]),
+        ("1d1ot idoit 1doit", [("1d1ot", "idiot", 0), ("idoit", "idiot", 1), ("1doit", "idiot", 1)]),
+        ("dizgustin", [("dizgustin", "disgusting", 2)]),
+        ("st*pid!!moron **scum**", [("st*pid", "stupid", 0), ("moron", "moron", 0), ("scum", "scum", 0)]),
+        ("**** 10532 $10532 **s** slot duck scam", []),
+    ],
+)
+def test_disguises_are_free_and_swaps_and_long_terms_are_within_reach(text, expected):
+    examined = ToxicityModel().examine(pa.array(["", text]))
+    assert [hit[2:5] for hit in examined["hits"][1]] == expected
+    assert (examined["score"][1] >= 0.5) == bool(expected)
+
+
+def test_the_fit_takes_the_edit_allowance(spark):
+    model = fit_toxicity(documents(spark, []), spark.createDataFrame([], "doc_id long, toxic int"), letters_per_edit=4)
+    assert model.examine(pa.array(["skum"]))["score"][0] >= 0.5
+
+
 def test_a_passage_of_learned_insults_counts_in_full_within_a_long_text():
     weights = {"grobnak": 0.8, "zühlwurm": 0.7, "plerxy": 0.2}
     model, passage = ToxicityModel(FuzzyLexicon(weights), weights), "Grobnak, so ein zühlwurm, ein grobnakk."

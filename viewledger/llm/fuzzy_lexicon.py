@@ -3,10 +3,14 @@
 A state of the intersection is the set of trie nodes that the letters so far can have reached, each with the fewest
 edits that takes. All states are built once into a table, so a word costs one lookup per letter, whatever the size of
 the lexicon, and is given up as soon as no term is within reach.
+
+Masks and look-alike digits match letters at no cost. A table for all their patterns would be huge, so the few words
+that have any walk the trie itself.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -16,7 +20,14 @@ from viewledger.llm.tokens import CodePoints, fold_character, nonzero_runs
 
 # Signs that stand in for a letter when they lie inside a word.
 MASKS = "*@$!#"
-_MASK, _OTHER, _FIRST_LETTER = 1, 2, 3
+# The letters that a digit can stand for, and the signs that are read as a letter at either end of a word too.
+LOOK_ALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "bg", "7": "t", "8": "b", "9": "g"}
+EDGE_SIGNS, EDGE_LETTERS = "@$", "as"
+_AS_LETTERS = str.maketrans(EDGE_SIGNS, EDGE_LETTERS)
+_UNMASKED = re.compile(f"[^{re.escape(MASKS)}]+")
+_REMEMBERED_STEPS = 20_000
+_MASK, _EDGE_SIGN, _DIGIT, _LETTER = 1, 2, 3, 4
+_OTHER, _FIRST_LETTER = 1, 2
 _DEAD, _START = 0, 1
 
 
@@ -35,9 +46,12 @@ def fold(word: str) -> str:
 
 
 class FuzzyLexicon:
-    """Single words to find in any case. A term allows one edit per ``letters_per_edit``, up to ``max_edits``."""
+    """Single words to find in any case. A term allows one edit per ``letters_per_edit``, up to ``max_edits``.
+
+    With ``swaps``, two neighbouring letters that changed places are one edit instead of two.
+    """
 
-    def __init__(self, terms: Iterable[str], max_edits: int = 1, letters_per_edit: int = 5):
+    def __init__(self, terms: Iterable[str], max_edits: int = 2, letters_per_edit: int = 5, swaps: bool = False):
         self.terms = sorted({fold(term) for term in terms})
         if not all(term and all(map(fold_character, term)) for term in self.terms):
             raise ValueError("a term must be one word of letters and digits")
@@ -46,26 +60,62 @@ class FuzzyLexicon:
         trie = _Trie()
         for number, term in enumerate(self.terms):
             trie.add([self._symbols[letter] for letter in term], number, min(max_edits, len(term) // letters_per_edit))
+        if swaps:
+            trie.allow_swaps()
         self._next, self._accepts = _intersect(trie, len(letters) + _FIRST_LETTER)
+        self._trie, self._start, self._steps = trie, frozenset(trie.start().items()), {}
 
     def find(self, points: CodePoints) -> Iterator[Match]:
         """Every word that is within reach of a term, with the nearest term, in text order."""
-        symbols = points.mapped(self._symbol)
-        masks = np.flatnonzero(symbols == _MASK)
-        symbols[masks] = np.where((symbols[masks - 1] > _MASK) & (symbols[masks + 1] > _MASK), _OTHER, 0)
+        symbols, matches = points.mapped(self._symbol), []
+        for start, end in _disguised_words(points):
+            symbols[start:end] = 0
+            for begin, stop, term, edits in self._unmask(fold(points.codes[start:end].tobytes().decode("utf-32-le"))):
+                matches.append((start + begin, start + stop, term, edits))
         starts, lengths = nonzero_runs(symbols)
         edits, terms = self._accepts[self._final_states(symbols, starts)].T
-        found = np.flatnonzero(terms >= 0)
-        texts = np.searchsorted(points.starts, starts[found], "right") - 1
-        begins = starts[found] - points.starts[texts]
-        columns = (texts, begins, begins + lengths[found], terms[found], edits[found])
-        for text, start, end, term, distance in zip(*(column.tolist() for column in columns)):
-            yield Match(text, start, end, self.terms[term], distance)
+        matches += zip(*(column[terms >= 0].tolist() for column in (starts, starts + lengths, terms, edits)))
+        matches.sort()
+        texts = np.searchsorted(points.starts, [match[0] for match in matches], "right") - 1
+        for text, base, (start, end, term, distance) in zip(texts.tolist(), points.starts[texts].tolist(), matches):
+            yield Match(text, start - base, end - base, self.terms[term], distance)
 
     def _symbol(self, character: str) -> int:
-        if folded := fold_character(character):
-            return self._symbols.get(chr(folded), _OTHER)
-        return _MASK if character in MASKS else 0
+        folded = fold_character(character)
+        return self._symbols.get(chr(folded), _OTHER) if folded else 0
+
+    def _unmask(self, word: str) -> Iterator[tuple[int, int, int, int]]:
+        """The start, end, term and edits of the best readings. A sign may hide a letter or part two words."""
+        starts, ends = map(set, zip(*(run.span() for run in _UNMASKED.finditer(word))))
+        first, last = min(starts), max(ends)
+        starts.add(len(word[:first].rstrip(EDGE_SIGNS)))
+        ends.add(len(word) - len(word[last:].lstrip(EDGE_SIGNS)))
+        read = word[:first].translate(_AS_LETTERS) + word[first:last] + word[last:].translate(_AS_LETTERS)
+        readings, taken = [], set()
+        for start in starts:
+            state, end = self._start, start
+            while state and end < len(word):
+                (state, edits, term), end = self._step(state, read[end]), end + 1
+                if term >= 0 and end in ends:
+                    if any(map(str.isalpha, word[start:end])) or word[start:end] == self.terms[term]:
+                        readings.append((edits, start - end, start, end, term))
+        for edits, _, start, end, term in sorted(readings):
+            if taken.isdisjoint(range(start, end)):
+                taken.update(range(start, end))
+                yield start, end, term, edits
+
+    def _step(self, state: frozenset, character: str) -> tuple[frozenset, int, int]:
+        """The state after a character that may stand for several letters, and the edits and term that it accepts."""
+        if (state, character) not in self._steps:
+            if len(self._steps) >= _REMEMBERED_STEPS:
+                self._steps.clear()
+            reached, by_match = self._trie.moves(dict(state))
+            meant = [self._symbols.get(letter) for letter in character + LOOK_ALIKES.get(character, "")]
+            for symbol in by_match if character in MASKS else meant:
+                for child, edits in by_match.get(symbol, ()):
+                    self._trie.reach(reached, child, edits)
+            self._steps[state, character] = (frozenset(reached.items()), *self._trie.accepted(reached))
+        return self._steps[state, character]
 
     def _final_states(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Run all words through the automaton side by side. A separator ends a word, and leads to the dead state."""
@@ -81,6 +131,25 @@ class FuzzyLexicon:
         return final
 
 
+def _disguised_words(points: CodePoints) -> Iterable[tuple[int, int]]:
+    """The start and end of each run of letters, digits and masks in which a digit or mask may stand for a letter."""
+    kinds = points.mapped(_kind)
+    at = np.flatnonzero((kinds > 0) & (kinds < _LETTER))
+    before, own, after = kinds[at - 1], kinds[at], kinds[at + 1]
+    at = at[(after == _LETTER) | ((own > _MASK) & (before == _LETTER)) | ((own < _DIGIT) & (after == _DIGIT))]
+    if not len(at):
+        return ()
+    starts, lengths = nonzero_runs(kinds)
+    words = np.unique(np.searchsorted(starts, at, "right") - 1)
+    return zip(starts[words].tolist(), (starts + lengths)[words].tolist())
+
+
+def _kind(character: str) -> int:
+    if character in MASKS:
+        return _EDGE_SIGN if character in EDGE_SIGNS else _MASK
+    return _DIGIT if character in LOOK_ALIKES else _LETTER if fold_character(character) else 0
+
+
 class _Trie:
     """Nodes are numbers. Each has children, the most edits that a term below it allows, and perhaps a term."""
 
@@ -88,6 +157,8 @@ class _Trie:
         self.children: list[dict[int, int]] = [{}]
         self.allowance = [0]
         self.ends: dict[int, tuple[int, int]] = {}
+        self.swaps: dict[int, list[tuple[int, int]]] = {}
+        self.halfway: set[int] = set()
 
     def add(self, symbols: list[int], term: int, edits: int) -> None:
         node = 0
@@ -100,11 +171,46 @@ class _Trie:
             self.allowance[node] = max(self.allowance[node], edits)
         self.ends[node] = (term, edits)
 
+    def allow_swaps(self) -> None:
+        """Add a detour that reads each two letters in reverse, over a ``halfway`` node. All terms must be in."""
+        for node in range(len(self.children)):
+            for first, child in self.children[node].items():
+                for second, grandchild in self.children[child].items():
+                    self.swaps.setdefault(node, []).append((second, len(self.children)))
+                    self.halfway.add(len(self.children))
+                    self.children.append({first: grandchild})
+                    self.allowance.append(self.allowance[grandchild])
+
+    def start(self) -> dict[int, int]:
+        reached: dict[int, int] = {}
+        self.reach(reached, 0, 0)
+        return reached
+
+    def moves(self, state: dict[int, int]) -> tuple[dict[int, int], dict[int, list[tuple[int, int]]]]:
+        """What any symbol reaches as an edit, and per symbol the further (node, edits) that it reaches by matching."""
+        by_edit: dict[int, int] = {}
+        by_match: dict[int, list[tuple[int, int]]] = {}
+        for node, edits in state.items():
+            if node not in self.halfway and edits < self.allowance[node]:
+                for target in (node, *self.children[node].values()):
+                    self.reach(by_edit, target, edits + 1)
+            for symbol, child in self.children[node].items():
+                by_match.setdefault(symbol, []).append((child, edits))
+            for symbol, detour in self.swaps.get(node, ()):
+                if edits < self.allowance[detour]:
+                    by_match.setdefault(symbol, []).append((detour, edits + 1))
+        return by_edit, by_match
+
+    def accepted(self, state: dict[int, int]) -> tuple[int, int]:
+        """The (edits, term) of the nearest term that ends in this state, or term -1."""
+        ending = [(edits, *self.ends[node]) for node, edits in state.items() if node in self.ends]
+        return min([(edits, term) for edits, term, allowed in ending if edits <= allowed], default=(0, -1))
+
     def reach(self, reached: dict[int, int], node: int, edits: int) -> None:
         """Note a node as reached, and with it those that leaving out further letters leads to."""
         if edits <= self.allowance[node] and edits < reached.get(node, edits + 1):
             reached[node] = edits
-            if edits < self.allowance[node]:
+            if edits < self.allowance[node] and node not in self.halfway:
                 for child in self.children[node].values():
                     self.reach(reached, child, edits + 1)
 
@@ -120,18 +226,10 @@ def _intersect(trie: _Trie, symbols: int) -> tuple[np.ndarray, np.ndarray]:
             states.append(reached)
         return found
 
-    start: dict[int, int] = {}
-    trie.reach(start, 0, 0)
-    number(start)
+    number(trie.start())
     table, accepts = [], []
     for state in states:
-        by_edit: dict[int, int] = {}
-        by_match: dict[int, list[tuple[int, int]]] = {}
-        for node, edits in state.items():
-            trie.reach(by_edit, node, edits + 1)
-            for symbol, child in trie.children[node].items():
-                trie.reach(by_edit, child, edits + 1)
-                by_match.setdefault(symbol, []).append((child, edits))
+        by_edit, by_match = trie.moves(state)
         row = np.full(symbols, number(by_edit), np.int32)
         row[0] = _DEAD
         for symbol, matched in by_match.items():
@@ -140,6 +238,5 @@ def _intersect(trie: _Trie, symbols: int) -> tuple[np.ndarray, np.ndarray]:
                 trie.reach(reached, child, edits)
             row[symbol] = number(reached)
         table.append(row)
-        ending = [(edits, *trie.ends[node]) for node, edits in state.items() if node in trie.ends]
-        accepts.append(min([(edits, term) for edits, term, allowed in ending if edits <= allowed], default=(0, -1)))
+        accepts.append(trie.accepted(state))
     return np.stack(table), np.array(accepts, np.int32)

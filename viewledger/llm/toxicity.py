@@ -61,7 +61,7 @@ class ToxicityModel:
     The weights hold for texts of up to ``usual_characters``.
     """
 
-    lexicon: FuzzyLexicon = field(default_factory=lambda: FuzzyLexicon(SEED_TERMS))
+    lexicon: FuzzyLexicon = field(default_factory=lambda: FuzzyLexicon(SEED_TERMS, swaps=True))
     spellings: Mapping[str, float] = field(default_factory=dict)
     misspellings: Mapping[str, float] = field(default_factory=dict)
     curve: tuple[float, float] = PRIOR_CURVE
@@ -126,11 +126,16 @@ def fit_toxicity(
     seed_terms: Iterable[str] = SEED_TERMS,
     max_examples: int = 50_000,
     max_terms: int = 1_000,
+    max_edits: int = 2,
+    letters_per_edit: int = 5,
 ) -> ToxicityModel:
-    """Learn from ``labels`` (doc_id, toxic), of which at most ``max_examples`` are drawn, up to ``max_terms`` terms."""
+    """Learn from ``labels`` (doc_id, toxic), of which at most ``max_examples`` are drawn, up to ``max_terms`` terms.
+
+    A term allows one edit per ``letters_per_edit``, up to ``max_edits``. Masks and look-alike digits cost none.
+    """
     examples = materialize(sample_texts(documents, clean_labels(labels, "toxic"), max_examples))
     seeds = [fold(term) for term in seed_terms]
-    lexicon = FuzzyLexicon([*seeds, *_learn_terms(examples, seeds, max_terms)])
+    lexicon = FuzzyLexicon([*seeds, *_learn_terms(examples, seeds, max_terms)], max_edits, letters_per_edit, swaps=True)
     usual_characters = examples.agg(F.avg(F.length("text"))).first()[0] or PRIOR_CHARACTERS
     model = _weigh_spellings(examples, ToxicityModel(lexicon, usual_characters=usual_characters), seeds)
     outcomes = _examine(examples, model, "label").select("evidence", "label").toArrow()
@@ -203,7 +208,7 @@ def _weigh_spellings(examples: DataFrame, model: ToxicityModel, seeds: list[str]
     )
     once = counts.where("edits > 0 AND seen = 1")
     rare = once.groupBy("term").agg(chance(F.sum("toxic"), F.count("*"), MISSPELLED_PRIOR).alias("rare"))
-    is_learned = (F.col("edits") == 0) & ~F.col("term").isin(seeds)
+    is_learned = (F.col("spelling") == F.col("term")) & ~F.col("term").isin(seeds)
     misspelled = F.coalesce("rare", F.lit(MISSPELLED_PRIOR))
     prior = F.when(F.col("edits") > 0, misspelled).when(is_learned, LEARNED_PRIOR).otherwise(SEED_PRIOR)
     # A learned term was chosen for its toxic examples, so one of them is no evidence.
