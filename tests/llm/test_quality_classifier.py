@@ -54,6 +54,16 @@ def test_the_risk_on_negatives_does_not_go_negative_where_it_could():
     assert np.logaddexp(0, unlabelled @ weights).mean() - 0.5 * np.logaddexp(0, positive @ weights).mean() > -0.05
 
 
+def test_rows_outside_the_sample_shape_the_prior_and_the_weights(spark):
+    # Rows without an id are never drawn, so here only the whole corpus shows that half of it is bad.
+    good = [(number, text_of(number)) for number in range(800) if number % 4]
+    table = documents(spark, [*good, *((None, text_of(4 * number)) for number in range(600))])
+    model = fit_quality(table, table.where("doc_id IS NOT NULL"), max_examples=400)
+    assert model.prior == pytest.approx(0.5, abs=0.1)
+    scored = records(score_quality(table, model))
+    assert np.mean([(row["score"] >= 0.3) == (row["doc_id"] is not None) for row in scored]) >= 0.98
+
+
 def test_odd_rows_get_scores(spark, model):
     rows = [*odd_rows(), (None, text_of(1)), (None, text_of(1))]
     scored = records(score_quality(with_clashing_columns(documents(spark, rows)), model))

@@ -2,23 +2,26 @@
 
 The share of good texts among the unlabelled is estimated first, by best-bin estimation (Garg et al., 2021). With it,
 the loss on bad texts can be written in terms of the two samples at hand, and a logistic model is fitted by minimising
-the non-negative form of that risk (Kiryo et al., 2017). Features are computed in tasks; the two samples are bounded,
-and only their feature vectors are gathered for the fit.
+the non-negative form of that risk (Kiryo et al., 2017). The features of all documents are stored once, and their
+means and spreads, the scores behind the prior and the unlabelled risk are summed over all of them in tasks. Only the
+trusted examples and an unlabelled sample are gathered; the sample proposes weights, and the whole corpus judges them.
 """
 
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from viewledger.llm.batches import list_array, map_texts, owners
 from viewledger.llm.tokens import CodePoints, distinct_per_text, hash_words, shingle_hashes, split_words
 from viewledger.llm.training import sample_texts, sigmoid
+from viewledger.operators.lineage import materialize
 
 CHARACTER_KINDS = ("blank", "letter", "capital", "digit", "stop", "exclamation", "sign")
 SHAPE_FEATURES = len(CHARACTER_KINDS) - 1 + 5
@@ -27,6 +30,12 @@ FEATURES = SHAPE_FEATURES + WORD_BUCKETS
 STEPS, LEARNING_RATE = 400, 0.05
 # The strength of the penalty on large weights, in examples, so that it fades as the samples grow.
 RIDGE = 1.0
+# Passes over the corpus go on until one lowers the risk by less than this. Each tries these shares of a proposed step.
+TOLERANCE = 1e-4
+STEP_SHARES = np.append(0, 0.5 ** np.arange(8))
+
+# Sums a function of feature rows over all parts of a corpus.
+Total = Callable[[Callable[[np.ndarray], np.ndarray]], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -57,19 +66,31 @@ def fit_quality(
 ) -> QualityModel:
     """Learn from the documents whose ``doc_id`` is in ``trusted`` and from all documents as unlabelled text.
 
-    At most ``max_examples`` of each are drawn. ``prior``, the share of good documents, is estimated unless it is
-    given. With fewer than two texts on either side nothing can be learned, and every text with a word scores 0.5.
+    At most ``max_examples`` trusted documents are drawn. Every row with a word counts as unlabelled text, however many
+    there are. ``prior``, the share of good documents, is estimated unless it is given. With fewer than two texts on
+    either side nothing can be learned, and every text with a word scores 0.5.
     """
     positive = _gather_features(sample_texts(documents, trusted.select("doc_id"), max_examples, seed=1))
     unlabelled = _gather_features(sample_texts(documents, documents.select("doc_id"), max_examples, seed=2))
     if min(len(positive), len(unlabelled)) < 2:
         return QualityModel(np.zeros(FEATURES), 0.0, 0.5)
-    centre, spread = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 0.05
+    corpus = materialize(_describe(documents))
+    moments = _sum_over(corpus, lambda rows: np.stack([(rows**power).sum(axis=0) for power in range(3)]))
+    count, sums, squares = moments.reshape(3, FEATURES)
+    centre = sums / count
+    spread = np.sqrt(np.maximum(squares / count - centre**2, 0)) + 0.05
     # All word buckets together get the say of one shape feature.
     spread[SHAPE_FEATURES:] *= np.sqrt(WORD_BUCKETS)
-    positive, unlabelled = (np.insert((rows - centre) / spread, 0, 1, axis=1) for rows in (positive, unlabelled))
-    prior = estimate_prior(positive, unlabelled) if prior is None else prior
-    bias, *scaled = minimise_non_negative_risk(positive, unlabelled, prior).tolist()
+
+    def standardised(rows: np.ndarray) -> np.ndarray:
+        return np.insert(((rows - centre) / spread).astype(np.float32), 0, 1, axis=1)
+
+    def total(measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        return _sum_over(corpus, lambda rows: measure(standardised(rows)))
+
+    positive, unlabelled = standardised(positive), standardised(unlabelled)
+    prior = estimate_prior(positive, unlabelled, total) if prior is None else prior
+    bias, *scaled = minimise_non_negative_risk(positive, unlabelled, prior, total).tolist()
     weights = np.array(scaled) / spread
     return QualityModel(weights, bias - float(weights @ centre), prior)
 
@@ -102,34 +123,108 @@ def text_features(texts: pa.Array) -> np.ndarray:
     return features * (counts > 0)[:, None]
 
 
-def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray, total: Total | None = None) -> float:
     """The share of positives among unlabelled feature rows, whose first column is the constant 1.
 
-    One half of each sample fits a model that tells the two apart. Above a high enough score of that model nearly all
-    unlabelled rows are positives, so in the other halves the ratio of the two samples' shares there is the prior.
+    One half of each side fits a model that tells the two apart. Above a high enough score of that model nearly all
+    unlabelled rows are positives, so in the other halves the ratio of the two sides' shares there is the prior.
+    If ``unlabelled`` is a sample, ``total`` sums over its corpus, and the halves are those of the corpus.
     """
-    known, mixed = positive[::2], unlabelled[::2]
-    weights = _descend(lambda at: _slope(known, at, 1) + _slope(mixed, at, 0), known)
-    cuts, others = np.sort(positive[1::2] @ weights), np.sort(unlabelled[1::2] @ weights)
-    positive_above, unlabelled_above = (1 - np.searchsorted(scores, cuts) / len(scores) for scores in (cuts, others))
-    slack = sum(np.sqrt(np.log(40) / (2 * len(scores))) for scores in (cuts, others))
+
+    def side(rows: np.ndarray) -> np.ndarray:
+        # A low digit of the features serves as a coin that falls the same way in every task.
+        return np.floor(rows.sum(axis=1, dtype=float) * 1024) % 2
+
+    can_split = len(np.unique(side(unlabelled))) == 2
+
+    def half(rows: np.ndarray, which: int) -> np.ndarray:
+        return rows[side(rows) == which] if can_split else rows
+
+    known = positive[::2]
+    weights = _minimise(
+        lambda at, loss: _loss(known, -at) + loss,
+        lambda at, loss, slope: _slope(known, at, 1) + slope,
+        known,
+        half(unlabelled, 0),
+        total and (lambda measure: total(lambda rows: measure(half(rows, 0)))),
+    )
+    cuts = np.sort((positive[1::2] * weights).sum(axis=1))
+
+    def histogram(rows: np.ndarray) -> np.ndarray:
+        scores = (half(rows, 1) * weights).sum(axis=1)
+        return np.bincount(np.searchsorted(cuts, scores, "right"), minlength=len(cuts) + 1)
+
+    others = total(histogram) if total else histogram(unlabelled)
+    positive_above = 1 - np.searchsorted(cuts, cuts) / len(cuts)
+    unlabelled_above = 1 - np.cumsum(others)[:-1] / others.sum()
+    slack = sum(np.sqrt(np.log(40) / (2 * count)) for count in (len(cuts), others.sum()))
     best = np.argmin((unlabelled_above + slack) / positive_above)
     # Too high a prior lets bad texts pass as good, while too low a one only lowers all scores a little.
     return float(np.clip(unlabelled_above[best] / positive_above[best] - slack / 4, 0.05, 0.99))
 
 
-def minimise_non_negative_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
+def minimise_non_negative_risk(
+    positive: np.ndarray, unlabelled: np.ndarray, prior: float, total: Total | None = None
+) -> np.ndarray:
     """Weights for ``prior * loss(positive, 1) + max(0, loss(unlabelled, 0) - prior * loss(positive, 0))``.
 
     The second term is the loss on the negatives. Only overfitting can push it below zero, and then it is pushed back.
+    If ``unlabelled`` is a sample, ``total`` sums over its corpus, and the risk is that of the corpus.
+    """
+
+    def risk(weights: np.ndarray, loss: float) -> float:
+        return prior * _loss(positive, -weights) + abs(loss - prior * _loss(positive, weights))
+
+    def gradient(weights: np.ndarray, loss: float, slope: np.ndarray) -> np.ndarray:
+        on_negatives = slope - prior * _slope(positive, weights, 0)
+        is_overfitted = loss < prior * _loss(positive, weights)
+        return -on_negatives if is_overfitted else prior * _slope(positive, weights, 1) + on_negatives
+
+    return _minimise(risk, gradient, positive, unlabelled, total)
+
+
+def _minimise(
+    risk_at: Callable, gradient_at: Callable, positive: np.ndarray, unlabelled: np.ndarray, total: Total | None
+) -> np.ndarray:
+    """Minimise a risk of the weights and the loss on unlabelled rows. Its gradient is given that loss's slope too.
+
+    With ``total``, the sample's loss is shifted and tilted to agree with the corpus at the weights so far. Its minimum
+    is the next proposal, and a pass over the corpus decides how far to follow it.
     """
 
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        risk = np.logaddexp(0, unlabelled @ weights).mean() - prior * np.logaddexp(0, positive @ weights).mean()
-        on_negatives = _slope(unlabelled, weights, 0) - prior * _slope(positive, weights, 0)
-        return prior * _slope(positive, weights, 1) + on_negatives if risk >= 0 else -on_negatives
+    def propose(shift: float, tilt: np.ndarray) -> np.ndarray:
+        def gradient(at: np.ndarray) -> np.ndarray:
+            return gradient_at(at, _loss(unlabelled, at) + shift + tilt @ at, _slope(unlabelled, at, 0) + tilt)
+
+        return _descend(gradient, positive)
+
+    def best_of(trials: np.ndarray) -> tuple[float, np.ndarray, float, np.ndarray]:
+        def measure(rows: np.ndarray) -> np.ndarray:
+            logits, counts = trials.astype(float) @ rows.T, np.full(len(trials), len(rows))
+            return np.column_stack([counts, np.logaddexp(0, logits).sum(axis=1), sigmoid(logits) @ rows])
+
+        sums = total(measure).reshape(len(trials), -1)
+        losses, slopes = sums[:, 1] / sums[:, 0], sums[:, 2:] / sums[:, :1]
+        penalties = RIDGE / len(positive) / 2 * (trials[:, 1:] ** 2).sum(axis=1)
+        risks = penalties + list(map(risk_at, trials, losses))
+        best = np.argmin(risks)
+        return risks[best], trials[best], losses[best], slopes[best]
+
+    weights = propose(0.0, np.zeros_like(positive[0]))
+    if total is None:
+        return weights
+    before, (risk, weights, loss, slope) = np.inf, best_of(weights[None])
+    while before - risk > TOLERANCE:
+        tilt = (slope - _slope(unlabelled, weights, 0)).astype(weights.dtype)
+        step = propose(loss - _loss(unlabelled, weights) - tilt @ weights, tilt) - weights
+        trials = (weights + np.outer(STEP_SHARES, step)).astype(weights.dtype)
+        before, (risk, weights, loss, slope) = risk, best_of(trials)
+    return weights
+
 
-    return _descend(gradient, positive)
+def _loss(rows: np.ndarray, weights: np.ndarray) -> float:
+    """The mean logistic loss if all rows were negatives."""
+    return np.logaddexp(0, rows @ weights).mean()
 
 
 def _slope(rows: np.ndarray, weights: np.ndarray, label: int) -> np.ndarray:
@@ -149,13 +244,32 @@ def _descend(gradient: Callable[[np.ndarray], np.ndarray], examples: np.ndarray)
     return weights
 
 
-def _gather_features(sample: DataFrame) -> np.ndarray:
+def _describe(documents: DataFrame) -> DataFrame:
     def describe(texts: pa.Array) -> dict:
         return {"features": list_array(text_features(texts).astype(np.float32).ravel(), np.full(len(texts), FEATURES))}
 
-    rows = map_texts(sample, describe, "features array<float>").toArrow().sort_by("doc_id")
-    features = rows["features"].combine_chunks().flatten().to_numpy().reshape(-1, FEATURES)
-    return features[features.any(axis=1)]
+    return map_texts(documents, describe, "features array<float>")
+
+
+def _gather_features(sample: DataFrame) -> np.ndarray:
+    return _worded_rows(_describe(sample).toArrow().sort_by("doc_id")["features"].combine_chunks())
+
+
+def _worded_rows(features: pa.ListArray) -> np.ndarray:
+    rows = features.flatten().to_numpy().reshape(-1, FEATURES)
+    return rows[rows.any(axis=1)]
+
+
+def _sum_over(corpus: DataFrame, measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The flat sum of ``measure`` over all batches of feature rows. Each task sums its own before the shuffle."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (_worded_rows(batch["features"]).astype(float) for batch in batches)
+        sums = np.ravel(sum(measure(rows) for rows in parts if len(rows))).astype(float)
+        yield pa.record_batch([np.arange(len(sums)), sums], ["place", "value"])
+
+    partial = corpus.select("features").mapInArrow(run, "place long, value double")
+    return partial.groupBy("place").agg(F.sum("value").alias("value")).toArrow().sort_by("place")["value"].to_numpy()
 
 
 def _histograms(values: np.ndarray, counts: np.ndarray, bins: int) -> np.ndarray:
