@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 from datetime import date, datetime
 from pathlib import Path
@@ -128,3 +129,14 @@ def test_one_account_is_fetched_from_an_export_and_a_new_export_replaces_it(spar
     assert tuples(export_account_data(spark, source, target, subscriber_id=2), "subscriber_id", "records") == [(2, 1)]
     assert sum(len(file.read_text().splitlines()) for file in Path(target, "accounts").rglob("part-*")) == 1
     assert all(account_records(spark, target, gone).isEmpty() for gone in (1, 3, 4))
+
+
+def test_the_export_of_all_accounts_holds_every_line_in_a_fraction_of_the_space(spark, source, target):
+    deliver(source, titles=[{"id": 1}], consumption=[{"id": key, "movie_id": 1} for key in range(500)])
+    assert ("consumption", 500) in tuples(export_account_data(spark, source, target), "section", "records")
+    stored = [file.read_bytes() for file in Path(target, "accounts").rglob("part-*")]
+    text = b"".join(map(gzip.decompress, stored))
+    lines = [json.loads(line) for line in text.splitlines()]
+    assert sorted(line["record"]["id"] for line in lines if line["section"] == "consumption") == list(range(500))
+    assert sorted(line["section"] for line in lines if "title_name" not in line) == ["subscribers", "viewer_profiles"]
+    assert 5 * sum(map(len, stored)) < len(text)

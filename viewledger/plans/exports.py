@@ -1,7 +1,8 @@
 """Copies of all that is stored about each account holder, for answering data-protection requests.
 
 An export is JSON lines under ``<target>/accounts``. Accounts are dealt into folders by a hash of their id, so one
-account's records are found without reading the others, and a huge account is still written by many tasks.
+account's records are found without reading the others, and a huge account is still written by many tasks. The
+lines repeat their field names, so the export of all accounts is gzipped; that of one account is left plain.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ _JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 def export_account_data(
@@ -49,12 +51,15 @@ def export_account_data(
     if subscriber_id is not None:
         accounts = accounts.where(F.col("subscriber_id") == subscriber_id)
     folders = max(MIN_FOLDERS, math.ceil(accounts.count() / accounts_per_folder))
-    lines = union_all(_lines(db, section, accounts) for section in SECTIONS)
-    dealt = lines.select("line", _folder_of(F.col("subscriber_id"), folders).alias("folder"))
+    sections = {section: _records(db, section, accounts) for section in SECTIONS}
+    dealt = union_all(sections.values()).withColumn("folder", _folder_of(F.col("subscriber_id"), folders))
+    # Records become text only after the shuffle and the sort, since the text is far larger.
+    in_order = dealt.hint("rebalance", "folder").sortWithinPartitions("folder", "subscriber_id")
+    lines = in_order.select(F.coalesce(*(_line(name, rows) for name, rows in sections.items())), "folder")
     export = Database.standalone(spark, f"{location}/{_AUDIENCE}")
     with export.transaction() as changes:
         written = changes.new_folder(_RECORDS)
-        dealt.hint("rebalance", "folder").write.partitionBy("folder").text(written)
+        lines.write.options(**(_GZIP if subscriber_id is None else {})).partitionBy("folder").text(written)
         changes.mark(_RECORDS, written)
         changes.mark(_FOLDERS, folders)
     withdraw_copies(Folder(spark, location), _AUDIENCE, [_RECORDS], [written])
@@ -85,9 +90,10 @@ def _folder_of(subscriber_id: Column, folders: int) -> Column:
     return F.pmod(F.xxhash64(subscriber_id.cast("bigint")), folders)
 
 
-def _lines(db: Database, section: str, accounts: DataFrame) -> DataFrame:
+def _records(db: Database, section: str, accounts: DataFrame) -> DataFrame:
+    """``subscriber_id``, the ``title_name`` if the section has one, and the record in a column named after it."""
     rows = db.distinct_plays() if section == "access_logs" else db.table(section)
-    record = F.struct("*").alias("record")
+    record = F.struct("*").alias(section)
     if "profile_id" in rows.columns:
         households = db.lookup("viewer_profiles", "subscriber_id").join(accounts, "subscriber_id", "semi")
         viewed = with_title_id(db, rows.select(*SESSION_KEY, record).join(households, "profile_id"))
@@ -95,6 +101,11 @@ def _lines(db: Database, section: str, accounts: DataFrame) -> DataFrame:
     else:
         owner = F.col("id" if section == "subscribers" else "subscriber_id").alias("subscriber_id")
         owned = rows.select(owner, record).join(accounts, "subscriber_id", "semi")
-    details = [name for name in ("title_name", "record") if name in owned.columns]
-    line = F.to_json(F.struct("subscriber_id", F.lit(section).alias("section"), *details), _JSON)
-    return owned.select("subscriber_id", line.alias("line"))
+    return owned.select(*(name for name in ("subscriber_id", "title_name", section) if name in owned.columns))
+
+
+def _line(section: str, records: DataFrame) -> Column:
+    """The text of a record of this section, and null for any other."""
+    title = ["title_name"] if "title_name" in records.columns else []
+    fields = F.struct("subscriber_id", F.lit(section).alias("section"), *title, F.col(section).alias("record"))
+    return F.when(F.isnotnull(section), F.to_json(fields, _JSON))
