@@ -131,3 +131,16 @@ def test_the_replay_weighs_a_long_chain_of_new_ids_in_three_passes(spark, tmp_pa
     assert tuples(replay_change_feed(spark, source, target), "verdict") == [("accepted",)] * 200
     assert tuples(Database(spark, target).table("viewer_profiles"), "id") == [(200,)]
     assert consulted.count(consulted[-1]) == 3
+
+
+def test_updates_of_plain_values_find_their_rows_in_one_pass(spark, tmp_path, target, monkeypatch):
+    seen, consult = [], History.consult
+    monkeypatch.setattr(History, "consult", lambda self, rows: seen.extend(tuples(rows, "seq")) or consult(self, rows))
+    renamed = {1: 1, 2: 2, 4: 1, 5: 2, 7: 2}
+    feed = [statement(n, "admin", "update", "viewer_profiles", profile_id=renamed[n], max_rating=12) for n in renamed]
+    feed.append(statement(3, "admin", "update", "viewer_profiles", profile_id=1, new_profile_id=2))
+    feed.append(statement(6, "admin", "delete", "viewer_profiles", profile_id=2))
+    source = write_source(tmp_path, subscribers=[{"id": 1}], viewer_profiles=[{"id": 1}], change_feed=feed)
+    verdicts = tuples(replay_change_feed(spark, source, target), "seq", "verdict")
+    assert verdicts == [(n, "missing" if n in (2, 4, 7) else "accepted") for n in range(1, 8)]
+    assert [seen.count((n,)) for n in renamed] == [1] * 5

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tests.support.sessions import with_task_rows
 from tests.support.tables import tuples
-from viewledger.operators import balance, overlap
+from viewledger.functions import text
+from viewledger.operators import balance, moves, overlap
 from viewledger.operators import claims as claiming
 from viewledger.operators.balance import bounded_balance
 from viewledger.operators.changes import renumber, update_rows, upsert
@@ -177,6 +178,25 @@ def test_a_chain_of_ten_tasks_takes_ten_passes(spark, monkeypatch):
     assert len(passes) == 10
 
 
+def test_claims_obey_their_collation_without_joining_under_it(spark, monkeypatch):
+    wishes = [(1, 11, "name", "CAFE "), (2, 12, "name", "Zoë"), (3, 13, "name", "zoe"), (4, 14, "name", "cafes")]
+    claims, held = frame(spark, wishes, "seq owner slot value"), frame(spark, [(1, "name", "café")], "owner slot value")
+    joined, join = [], type(claims).join
+    monkeypatch.setattr(type(claims), "join", lambda rows, *rest: joined.extend(rows.dtypes) or join(rows, *rest))
+    blocked = blocked_claims(*(rows.withColumn("value", text.folded("value")) for rows in (claims, held)))
+    assert tuples(blocked) == [(1, "name"), (3, "name")]
+    assert joined and not any("collate" in kind for _, kind in joined)
+
+
+def test_unrelated_moves_are_played_together(spark, monkeypatch):
+    played, play = [], moves._play
+    monkeypatch.setattr(moves, "_play", lambda block, holders: played.append(block) or play(block, holders))
+    stored = spark.range(300).selectExpr("'titles' AS table_name", "id")
+    requests = stored.selectExpr("id AS seq", "table_name", "id AS old_id", "id + 1000 AS new_id")
+    assert tuples(moves.follow_moves(requests, stored)) == [(key, "accepted", key) for key in range(300)]
+    assert [len(set(tuples(block, "group"))) for block in played] == [1]
+
+
 @pytest.mark.parametrize("tile", [4, 2048])
 def test_overlaps_equal_set_intersections(sliced, tile):
     pick = random.Random(4)

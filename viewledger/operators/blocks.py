@@ -10,6 +10,15 @@ from viewledger.operators.lineage import materialize
 from viewledger.operators.ordered import running_count, scan
 from viewledger.session import task_rows
 
+# Groups are dealt at random, so bundles average a fraction of a task in order that few need a second block.
+_BUNDLES_PER_TASK = 4
+
+
+def bundle_groups(rows: DataFrame) -> DataFrame:
+    """Merge the independent groups of a stored table into fewer, as a call to Python costs more than a small group."""
+    bundles = 1 + rows.count() * _BUNDLES_PER_TASK // task_rows(rows.sparkSession)
+    return rows.withColumn("group", F.pmod(F.xxhash64("group"), bundles))
+
 
 def in_blocks(rows: DataFrame) -> list[DataFrame]:
     """The rows in ``seq`` order, about one task's worth of every ``group`` at a time. Equal ``seq`` stay together."""

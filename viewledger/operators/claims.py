@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewledger.operators.blocks import in_blocks
+from viewledger.operators.blocks import bundle_groups, in_blocks
 from viewledger.operators.changes import latest_per_key, union_all, upsert
 from viewledger.operators.components import connected_components, link_through
 from viewledger.operators.joins import join_summary
@@ -41,15 +41,17 @@ def blocked_claims(claims: DataFrame, held: DataFrame) -> DataFrame:
 
     Values are compared under their collation.
     """
-    relevant = held.join(claims.select(*_VALUE).distinct(), _VALUE, "left_semi")
-    everything = materialize(union_all([claims.select(*_CLAIM), _in_force(relevant)]))
-    working = materialize(_in_one_spelling(_of_rivals(everything)))
+    spelled = materialize(_in_one_spelling(union_all([claims.select(*_CLAIM), _in_force(held)])))
+    wishes = spelled.where(F.isnull("accepted"))
+    relevant = spelled.where("accepted").join(wishes.select(*_VALUE).distinct(), _VALUE, "left_semi")
+    everything = materialize(union_all([wishes, relevant]))
+    working = materialize(_of_rivals(everything).withColumn("value", F.hex("value")))
     decided = []
     while (too_many := working.count() > task_rows(claims.sparkSession)) and len(decided) < _SCANS:
         decided.append(materialize(_decide_certain(working)))
         working = materialize(_still_relevant(decided[-1]))
     if too_many:
-        decided += _play_in_blocks(materialize(_independent_groups(working)))
+        decided += _play_in_blocks(bundle_groups(materialize(_independent_groups(working))))
     else:
         decided.append(_play_through(working.withColumn("group", F.lit(0))))
     return union_all(part.where("blocked").select("seq", "slot") for part in decided).distinct()
@@ -60,10 +62,16 @@ def _in_force(holdings: DataFrame) -> DataFrame:
 
 
 def _in_one_spelling(claims: DataFrame) -> DataFrame:
-    """Give equal values the same bytes, since neither hashing nor Python knows about collations."""
-    spellings = claims.groupBy(*_VALUE).agg(F.min(F.col("value").cast("binary")).alias("spelling"))
-    spelled = join_summary(claims, spellings, _VALUE, "left")
-    return spelled.withColumn("value", F.hex("spelling")).drop("spelling")
+    """Give equal values the same bytes, since neither hashing nor Python knows about collations.
+
+    Comparing under a collation is slow, so it is done only here, in one shuffle of the distinct spellings.
+    """
+    collated = F.collate(F.col("value").cast("string"), claims.schema["value"].dataType.collation)
+    as_sent = materialize(claims.withColumn("value", F.col("value").cast("binary")))
+    spellings = as_sent.select(*_VALUE).distinct().withColumn("collated", collated)
+    least = spellings.select(*_VALUE, F.min("value").over(Window.partitionBy("slot", "collated")).alias("spelling"))
+    spelled = as_sent.join(materialize(least.where(F.col("spelling") != F.col("value"))), _VALUE, "left")
+    return spelled.withColumn("value", F.coalesce("spelling", "value")).drop("spelling")
 
 
 def _of_rivals(claims: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.operators.blocks import in_blocks
+from viewledger.operators.blocks import bundle_groups, in_blocks
 from viewledger.operators.changes import union_all, upsert
 from viewledger.operators.components import connected_components
 from viewledger.operators.lineage import materialize
@@ -27,7 +27,7 @@ def follow_moves(requests: DataFrame, stored: DataFrame) -> DataFrame:
     """
     old, new = (F.xxhash64("table_name", F.coalesce(end, "old_id")) for end in ("old_id", "new_id"))
     groups = connected_components(requests.select(old.alias("a"), new.alias("b"))).toDF("node", "group")
-    grouped = materialize(requests.withColumn("node", old).join(groups, "node").drop("node"))
+    grouped = bundle_groups(materialize(requests.withColumn("node", old).join(groups, "node").drop("node")))
     holders, decided = stored.withColumn("row", F.col("id")), []
     for block in in_blocks(grouped):
         if decided:

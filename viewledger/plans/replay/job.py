@@ -17,12 +17,15 @@ from viewledger.plans.integrity import current_table, id_columns, store_tables,
 from viewledger.plans.replay.screening import does, screen_statements
 from viewledger.plans.replay.structure import PARENT_COLUMN, weigh_structure
 from viewledger.policy import DELETE, INSERT, UPDATE
+from viewledger.session import tuned
 from viewledger.sources.database import Database
 from viewledger.sources.journal import change_journal
 from viewledger.sources.statements import CARRIED, NEW_ID_COLUMN
 
 _UNIQUE_TEXT = {"subscribers": IDENTIFIERS, "studios": ("name",)}
 _INSERTABLE = [name for name in CARRIED if name not in SUBTYPES]
+# The rules are long expressions. Spark would put them in one method, and the JVM compiles none beyond this size.
+_SHORT_METHODS = "spark.sql.codegen.hugeMethodLimit", "8000"
 
 
 def replay_change_feed(spark: SparkSession, source: str, target: str | None = None, stretches: int = 1) -> DataFrame:
@@ -40,7 +43,7 @@ def replay_change_feed(spark: SparkSession, source: str, target: str | None = No
         pending = journal.pending(stretch)
         if journal and pending.isEmpty():
             continue
-        with db.transaction() as changes:
+        with tuned(spark, *_SHORT_METHODS), db.transaction() as changes:
             accepted = journal.record(changes, _decide(db, pending, _ids_in_use(db, feed)))
             store_tables(changes, _new_versions(db, accepted))
     new_row_id = F.when(is_accepted() & does(INSERT), F.coalesce("target_id", "id")).alias("new_row_id")

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
@@ -45,6 +46,18 @@ def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], object]]) ->
         return [action.result() for action in running]
 
 
+@contextmanager
+def tuned(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Change a setting for the length of a block. Other threads see it too, so it must have no bearing on results."""
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        if usual != value:
+            spark.conf.set(setting, usual)
+
+
 def task_rows(spark: SparkSession) -> int:
     """The size beyond which a group of rows is spread over several tasks."""
     return int(spark.conf.get(TASK_ROWS, str(DEFAULT_TASK_ROWS)))
