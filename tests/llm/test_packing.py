@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpora import ODD_TEXTS, documents, odd_rows, prose, with_clashing_columns
 from tests.support.tables import records
-from viewledger.llm.bm25 import CorpusStatistics, ShardIndex
+from viewledger.llm.bm25 import CorpusIndex, CorpusStatistics, ShardIndex
 from viewledger.llm.encoding import CodedWords, Encoder, read_definition
 from viewledger.llm.packing import Packing, list_pieces, pack_documents
 from viewledger.llm.tokens import hash_words
@@ -139,6 +139,25 @@ def test_a_seed_gets_its_best_unused_neighbours_from_all_shards(spark, monkeypat
     assert sum(window["n_tokens"] < 256 for window in windows) <= 1
 
 
+@pytest.mark.parametrize("lists_per_merge", [2, 8])
+def test_the_caller_of_a_search_receives_only_the_merged_lists(spark, monkeypatch, lists_per_merge):
+    monkeypatch.setattr("viewledger.llm.bm25._LISTS_PER_MERGE", lists_per_merge)
+    texts = ["the " * (1 + number % 7) + "of " * (number // 7) for number in range(800)]
+    statistics = CorpusStatistics.gather(documents(spark, list(enumerate(texts))))
+    places = {shard: slice(shard * 200, shard * 200 + 200) for shard in range(4)}
+    whole, *parts = (
+        ShardIndex(CodedWords(pa.chunked_array([texts[place]])), statistics) for place in (slice(800), *places.values())
+    )
+    shards = spark.createDataFrame(list(enumerate(part.to_bytes() for part in parts)), "shard long, postings binary")
+
+    received, to_arrow = [], type(shards).toArrow
+    monkeypatch.setattr(type(shards), "toArrow", lambda rows: received.append(to_arrow(rows)) or received[-1])
+    seeds, eligible = np.arange(7)[::-1], np.ones(800, bool)
+    found = CorpusIndex(shards, places).neighbours(seeds, eligible, 200)
+    assert [listed.tolist() for listed in found] == [whole.neighbours(seed, eligible, 200).tolist() for seed in seeds]
+    assert received[-1].nbytes < 4 * 200
+
+
 def test_a_seed_searches_with_all_of_its_words(spark):
     telling = " ".join(f"word{number}" for number in range(40))
     rows = [(0, f"{telling} {telling} link"), (1, telling), (2, "unrelated"), (3, "link")]
