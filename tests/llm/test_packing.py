@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpora import ODD_TEXTS, documents, odd_rows, prose, with_clashing_columns
 from tests.support.tables import records
-from viewledger.llm.bm25 import CorpusIndex, CorpusStatistics, ShardIndex
+from viewledger.llm.bm25 import CorpusIndex, CorpusStatistics, Postings, ShardIndex
 from viewledger.llm.encoding import CodedWords, Encoder, read_definition
 from viewledger.llm.packing import Packing, list_pieces, pack_documents
 from viewledger.llm.tokens import hash_words
@@ -107,6 +108,24 @@ def test_a_shard_ranks_by_bm25_with_the_statistics_of_the_whole_corpus(spark):
     assert index.neighbours(0, np.arange(40) > 0, 100).tolist() == sorted(matching, key=lambda n: -score(bags[n]))
 
 
+def test_long_queries_of_rare_words_are_scored_in_full_and_in_little_memory():
+    terms, width, holders, queries = 2000, 20_000, 30, 26
+    generator = np.random.default_rng(1)
+    holding = np.concatenate([generator.choice(width, holders, replace=False) for _ in range(terms)])
+    scores, vocabulary = generator.integers(1, 9, len(holding)).astype(np.float32), np.arange(terms, dtype=np.uint64)
+    index = Postings(vocabulary, np.full(terms, holders), holding, scores)
+    asked = vocabulary, np.full(terms, queries), np.tile(np.arange(terms), queries), np.arange(queries + 1) * terms
+    expected, eligible = np.bincount(holding, scores, width), np.ones(width, bool)
+    assert np.array_equal(np.vstack([totals for _, totals in index.score(*asked, eligible)]), [expected] * queries)
+
+    tracemalloc.start()
+    try:
+        list(index.score(*asked, eligible))
+        assert tracemalloc.get_traced_memory()[1] < 8 * queries * len(holding)
+    finally:
+        tracemalloc.stop()
+
+
 def assert_best_unused_neighbours(rows: list[tuple[int, str]], windows: list[dict], idf: np.ndarray) -> None:
     """Replay the windows, and hold each neighbour against the score of every document that is still untouched."""
     bags = {number: Counter(text.lower().split()) for number, text in rows}
