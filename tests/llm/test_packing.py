@@ -177,6 +177,18 @@ def test_the_caller_of_a_search_receives_only_the_merged_lists(spark, monkeypatc
     assert received[-1].nbytes < 4 * 200
 
 
+def test_copies_in_different_shards_score_alike_and_rank_by_number(spark):
+    copies = [prose(number, 300) for number in range(10)]
+    parts = [copies + [prose(100 * size + number, 20 * size) for number in range(90)] for size in (1, 5, 25)]
+    statistics = CorpusStatistics.gather(documents(spark, list(enumerate(sum(parts, [])))))
+    stored = [ShardIndex(CodedWords(pa.chunked_array([texts])), statistics).to_bytes() for texts in parts]
+    shards = spark.createDataFrame(list(enumerate(stored)), "shard long, postings binary")
+    index = CorpusIndex(shards, {shard: slice(shard * 100, shard * 100 + 100) for shard in range(3)})
+    for listed in index.neighbours(np.arange(200, 220), np.ones(300, bool), 300):
+        found = listed[listed % 100 < len(copies)].reshape(len(copies), 3)
+        assert (np.diff(found) == 100).all()
+
+
 def test_a_seed_searches_with_all_of_its_words(spark):
     telling = " ".join(f"word{number}" for number in range(40))
     rows = [(0, f"{telling} {telling} link"), (1, telling), (2, "unrelated"), (3, "link")]
