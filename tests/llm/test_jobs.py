@@ -133,6 +133,16 @@ def test_each_stage_of_the_pipeline_takes_effect(spark):
     assert survivors[3].keys() <= good.keys() and max(survivors[3].values()) == 2 and survivors[4] == survivors[3]
 
 
+@pytest.mark.parametrize("stage", ["exact_dedup", "near_dedup"])
+def test_deduplication_leaves_no_copy_of_the_texts_on_disk(spark, tmp_path, monkeypatch, stage):
+    monkeypatch.setattr("viewledger.sources.files.shared_folder", lambda _: str(tmp_path))
+    texts = [prose(number, 600) for number in range(300)]
+    rows = list(enumerate([*texts, *(edited(text, 1, 1) for text in texts), *texts[:1] * 200]))
+    kept = dict(corpus_pipeline.STAGES)[stage](spark, documents(spark, rows), "unused")
+    assert tuples(kept, "doc_id", "text") == rows[: 600 if stage == "exact_dedup" else 300]
+    assert 0 < sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < sum(map(len, texts)) / 10
+
+
 def test_the_pipeline_takes_an_empty_table(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

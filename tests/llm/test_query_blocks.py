@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -68,3 +70,13 @@ def test_only_keys_that_cannot_be_among_the_best_are_passed_over(monkeypatch, de
     for keys, own in zip(np.sort(best)[:, ::-1], scores.T):
         expected = np.argsort(-own, kind="stable")[: min(depth, np.count_nonzero(own))]
         assert (~keys[keys > 0]).astype(np.uint32).tolist() == expected.tolist()
+
+
+def test_picking_the_best_takes_little_more_memory_than_the_lists():
+    scores = np.random.default_rng(5).random((1024, 4096), np.float32)
+    tracemalloc.start()
+    try:
+        best = bm25._best_keys([(np.arange(len(scores)), scores)], scores.shape[1], 512)
+        assert tracemalloc.get_traced_memory()[1] < 2.5 * best.nbytes
+    finally:
+        tracemalloc.stop()
