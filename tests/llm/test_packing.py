@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,13 +17,14 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpora import ODD_TEXTS, documents, odd_rows, prose, with_clashing_columns
 from tests.support.tables import records
-from viewledger.llm.bm25 import CorpusIndex, CorpusStatistics, Postings, ShardIndex
+from viewledger.llm.bm25 import BUCKETS, CorpusIndex, CorpusStatistics, Postings, ShardIndex
 from viewledger.llm.encoding import CodedWords, Encoder, read_definition
-from viewledger.llm.packing import Packing, list_pieces, pack_documents
+from viewledger.llm.packing import Packing, _index_shard, list_pieces, pack_documents
 from viewledger.llm.tokens import hash_words
 
 TRICKY = "aAsté'. \n\u0301\u0338\u00a0=1İΣ"
 SMALL = Packing(window=256, pad_id=7, shard_bytes=40_000)
+EQUAL_WEIGHTS = CorpusStatistics(np.ones(BUCKETS, np.float32), mean_words=100.0, total_bytes=0)
 
 
 @pytest.fixture(scope="module")
@@ -126,6 +128,58 @@ def test_long_queries_of_rare_words_are_scored_in_full_and_in_little_memory():
         tracemalloc.stop()
 
 
+def test_indexing_a_shard_takes_a_few_bytes_per_word(encoder):
+    texts = [" ".join([prose(number, 100)] * 5) for number in range(100)]
+    rows = pa.concat_tables([pa.table({"doc_id": range(100), "text": texts})] * 40)
+    tracemalloc.start()
+    try:
+        _index_shard(0, rows, encoder, EQUAL_WEIGHTS)
+        assert tracemalloc.get_traced_memory()[1] < 16 * 500 * len(rows)
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.mark.parametrize("words_per_step", [1, 70])
+def test_ids_and_postings_do_not_depend_on_chunks_steps_or_remembered_words(tokenizer, monkeypatch, words_per_step):
+    texts = ["", *(prose(number, number % 40) for number in range(300)), "again " * 300, " ", ""]
+    whole = ShardIndex(CodedWords(pa.chunked_array([texts])), EQUAL_WEIGHTS).to_bytes()
+    monkeypatch.setattr("viewledger.llm.encoding._WORDS_PER_STEP", words_per_step)
+    monkeypatch.setattr("viewledger.llm.encoding.REMEMBERED_WORDS", 50)
+    chunked = CodedWords(pa.chunked_array([texts[:1], texts[1:200], texts[200:]]))
+    assert ShardIndex(chunked, EQUAL_WEIGHTS).to_bytes() == whole
+    encoder = Encoder(read_definition())
+    for some in (texts[:5], texts[::-1], texts):
+        assert encode(encoder, some) == [tokenizer.encode(text, add_special_tokens=False).ids for text in some]
+
+
+def test_texts_and_pieces_pass_through_tasks_in_small_batches(spark, monkeypatch):
+    table = documents(spark, list(enumerate([prose(number, 1000) for number in range(10)] * 80))).coalesce(1)
+    map_in_arrow, setting = type(table).mapInArrow, "spark.sql.execution.arrow.maxBytesPerBatch"
+    small, large, usual = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0), spark.conf.get(setting)
+
+    def weighed(batches):
+        for batch in batches:
+            if {"text", "sequence_id"} & set(batch.schema.names):
+                (small if batch.nbytes < 2 << 20 else large).add(1)
+            yield batch
+
+    def map_weighed(rows, work, schema):
+        return map_in_arrow(rows, lambda batches: weighed(work(weighed(batches))), schema)
+
+    monkeypatch.setattr(type(table), "mapInArrow", map_weighed)
+    windows = records(pack_documents(table, packing=Packing(end_id=70_000)))
+    assert small.value and not large.value and spark.conf.get(setting) == usual
+    assert sum(np.count_nonzero(np.frombuffer(window["ids"], "<u4") == 70_000) for window in windows) == 800
+
+
+def test_no_postings_stay_on_disk_once_the_order_is_known(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("viewledger.sources.files.shared_folder", lambda _: str(tmp_path))
+    windows = pack_documents(documents(spark, on_topics(50, topics=5)))
+    stored = {name for file in tmp_path.rglob("*.parquet") for name in pq.read_schema(file).names}
+    assert "ids" in stored and "postings" not in stored
+    assert {piece["doc_id"] for piece in records(list_pieces(windows))} == set(range(50))
+
+
 def assert_best_unused_neighbours(rows: list[tuple[int, str]], windows: list[dict], idf: np.ndarray) -> None:
     """Replay the windows, and hold each neighbour against the score of every document that is still untouched."""
     bags = {number: Counter(text.lower().split()) for number, text in rows}
