@@ -6,6 +6,7 @@ import random
 import tracemalloc
 from collections import Counter, defaultdict
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -243,6 +244,32 @@ def test_copies_in_different_shards_score_alike_and_rank_by_number(spark):
         assert (np.diff(found) == 100).all()
 
 
+def test_a_search_does_not_multiply_out_texts_that_cannot_enter_its_lists(spark, monkeypatch):
+    monkeypatch.setattr("viewledger.llm.bm25._SPARE_KEYS", 1)
+    monkeypatch.setattr("viewledger.llm.query_blocks._SCORES_PER_STEP", 2000)
+    generator, words = random.Random(1), [f"word{number}" for number in range(200)]
+    texts = [" ".join(generator.sample(words, 10 if number % 10 else 150)) for number in range(600)]
+    statistics = CorpusStatistics.gather(documents(spark, list(enumerate(texts))))
+    places = {shard: slice(shard * 300, shard * 300 + 300) for shard in range(2)}
+    parts = [ShardIndex(CodedWords(pa.chunked_array([texts[place]])), statistics) for place in places.values()]
+    shards = spark.createDataFrame(list(enumerate(part.to_bytes() for part in parts)), "shard long, postings binary")
+    map_in_arrow, products = type(shards).mapInArrow, spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        with mock.patch("numpy.matmul", wraps=np.matmul) as matmul:
+            yield from batches
+        products.add(sum(len(call.args[0]) * call.args[1].size for call in matmul.call_args_list))
+
+    def map_counted(rows, work, schema):
+        return map_in_arrow(rows, lambda batches: counted(work(batches)), schema)
+
+    monkeypatch.setattr(type(shards), "mapInArrow", map_counted)
+    index, seeds, eligible = CorpusIndex(shards, places), np.arange(0, 600, 10), np.ones(600, bool)
+    whole, whole_products = index.neighbours(seeds, eligible, 600), products.value
+    assert np.array_equal(index.neighbours(seeds, eligible, 5), [listed[:5] for listed in whole])
+    assert 0 < products.value - whole_products < whole_products / 5
+
+
 def test_a_seed_searches_with_all_of_its_words(spark):
     telling = " ".join(f"word{number}" for number in range(40))
     rows = [(0, f"{telling} {telling} link"), (1, telling), (2, "unrelated"), (3, "link")]

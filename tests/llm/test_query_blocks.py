@@ -22,13 +22,14 @@ def in_languages(seed: int, count: int) -> np.ndarray:
     return generator.random((count, WORDS)) < chances
 
 
-def scores_of(asked: np.ndarray, weights: np.ndarray, eligible: np.ndarray) -> np.ndarray:
+def scores_of(asked: np.ndarray, weights: np.ndarray, eligible: np.ndarray, floors=0.0) -> np.ndarray:
     """A row per document and a column per query. The rows of documents that were not scored are not numbers."""
     used, (terms, documents) = asked.any(axis=0), weights.T.nonzero()
     asked = asked[:, used]
     block = QueryBlock(HASHES[used], asked.sum(axis=0), asked.nonzero()[1], offsets_of(asked.sum(axis=1)))
     (held, sizes), found = np.unique(terms, return_counts=True), np.full((len(weights), len(asked)), np.nan)
-    for some, scores in block.score(HASHES[held], sizes, documents, weights[documents, terms], eligible):
+    floors = np.full(len(asked), floors, np.float32)[np.argsort(block.columns)]
+    for some, scores in block.score(HASHES[held], sizes, documents, weights[documents, terms], eligible, floors):
         found[some] = scores[:, block.columns]
     return found
 
@@ -61,6 +62,17 @@ def test_common_words_of_one_language_are_not_multiplied_for_the_others(weights,
     assert 0 < sum(products) < len(asked) * len(weights) * common / 3
 
 
+@pytest.mark.parametrize("depth", [1, 20])
+def test_scores_that_reach_their_floor_are_whole_even_if_they_only_tie(weights, monkeypatch, depth):
+    monkeypatch.setattr("viewledger.llm.query_blocks._SCORES_PER_STEP", 1)
+    asked, eligible = weights > 0, np.ones(len(weights), bool)
+    whole = scores_of(asked, weights, eligible)
+    floors = np.sort(whole, axis=0)[-depth]
+    found, reached = scores_of(asked, weights, eligible, floors), whole >= floors
+    assert np.array_equal(found[reached], whole[reached])
+    assert (found <= whole).all() and (found < whole).any()
+
+
 @pytest.mark.parametrize("depth", [1, 20, 900])
 def test_only_keys_that_cannot_be_among_the_best_are_passed_over(monkeypatch, depth):
     monkeypatch.setattr(bm25, "_SPARE_KEYS", 1)
